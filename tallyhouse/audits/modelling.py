@@ -7,6 +7,7 @@ from tallyhouse.functions.codes import LEVEL_DIGITS, ancestor, is_full_code
 from tallyhouse.functions.counts import total
 from tallyhouse.functions.rows import record
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reshape import summary_rows
 from tallyhouse.operators.votes import count_results, tally_ballots
 from tallyhouse.sources.scratch import checkpoint
 
@@ -52,7 +53,7 @@ def hierarchy_agreement(staged: DataFrame) -> DataFrame:
         *(F.count(level).alias(f"{level}_stated") for level in LEVEL_DIGITS),
         *(F.count_if(F.col(level) != ancestor(code, level)).alias(f"{level}_wrong") for level in LEVEL_DIGITS),
     )
-    return per_code.agg(F.array(*map(findings, LEVEL_DIGITS)).alias("levels")).select(F.inline("levels"))
+    return summary_rows(per_code, map(findings, LEVEL_DIGITS))
 
 
 def contested_titles(staged: DataFrame) -> DataFrame:

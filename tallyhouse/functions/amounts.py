@@ -14,36 +14,63 @@ SPEND = "decimal(38,6)"
 ABSOLUTE_TOLERANCE = Decimal("0.01")
 RELATIVE_TOLERANCE = Decimal("0.005")
 
-_NUMBER = r"^-?\d+(?:\.\d+)?\z"
+# Characters that a price may hold anywhere without changing its digits.
+_PRICE_MARKS = "()$,"
 
 
-def _as_amount(text: Column) -> Column:
-    return F.when(text.rlike(_NUMBER), text.try_cast(AMOUNT))
+def _amount_pattern(noise: str = "") -> str:
+    """An optional minus, digits and an optional fraction that round to fewer than fifteen whole digits.
+
+    Spaces may surround it, and ``noise`` may come between any two characters.
+    """
+    digit, zero, nine, point = (f"(?:{symbol}{noise})" for symbol in (r"\d", "0", "9", r"\."))
+    carries_over = f"{nine}{{14}}+{point}{nine}{{6}}+[5-9]"
+    whole = rf"(?=\d){zero}*+(?!{carries_over}){digit}{{0,14}}+"
+    return rf"^ *+{noise}-?+{noise}{whole}(?:{point}{digit}++)?+ *+\z"
+
+
+def is_number(text: Column) -> Column:
+    """Whether the text is a plain number such as ``-12.5`` that fits an amount."""
+    return text.rlike(_amount_pattern())
+
+
+def is_money(text: Column) -> Column:
+    """Whether the text is such a number once dollar signs, commas and parentheses are left out."""
+    return text.rlike(_amount_pattern(f"[{_PRICE_MARKS}]*+"))
+
+
+def number_value(text: Column) -> Column:
+    """The value, rounded to six decimals, of a text that has passed :func:`is_number`."""
+    return text.try_cast(AMOUNT)
+
+
+def money_value(text: Column) -> Column:
+    """The value of a text that has passed :func:`is_money`. Enclosing parentheses negate it, as in accounting."""
+    trimmed, amount = F.trim(text), number_value(without(text, _PRICE_MARKS))
+    return F.when(trimmed.startswith("(") & trimmed.endswith(")"), -amount).otherwise(amount)
 
 
 def parse_number(text: Column) -> Column:
-    """A plain number such as ``-12.5``, rounded to six decimals; null if it is anything else or too large."""
-    return _as_amount(F.trim(text))
+    """The value of a plain number; null for any other text."""
+    return F.when(is_number(text), number_value(text))
 
 
 def parse_money(text: Column) -> Column:
-    """A price such as ``$1,250.40``. Enclosing parentheses negate it, as in accounting; null if unreadable."""
-    trimmed = F.trim(text)
-    amount = _as_amount(without(trimmed, "()$,"))
-    return F.when(trimmed.startswith("(") & trimmed.endswith(")"), -amount).otherwise(amount)
+    """The value of a price such as ``$1,250.40`` or ``($8.10)``; null for any other text."""
+    return F.when(is_money(text), money_value(text))
 
 
 def is_price_inconsistent(quantity: Column, unit_price: Column, total: Column) -> Column:
     """Whether quantity times unit price misses the total by more than the tolerance; false if any is null.
 
-    The full product needs 40 digits and Spark has 38, so the whole and the fractional part of the quantity are
-    multiplied separately. A gap too wide for the narrower type is far beyond any tolerance.
+    An exact product of two amounts needs 40 digits and Spark has 38, so one factor is narrowed first. If neither
+    fits the narrower type, their product is beyond any total.
     """
-    fraction = (quantity % 1).cast("decimal(6,6)")
-    whole_gap = quantity.cast("long").cast("decimal(14,0)") * unit_price - total
-    gap = F.abs(whole_gap.try_cast("decimal(24,6)") + fraction * unit_price)
+    narrow = "decimal(14,6)"
+    product = F.coalesce(quantity.try_cast(narrow) * unit_price, quantity * unit_price.try_cast(narrow))
     tolerance = F.abs(total) * F.lit(RELATIVE_TOLERANCE) + F.lit(ABSOLUTE_TOLERANCE)
-    return F.coalesce(gap > tolerance, quantity.isNotNull() & unit_price.isNotNull() & total.isNotNull())
+    is_complete = quantity.isNotNull() & unit_price.isNotNull() & total.isNotNull()
+    return F.coalesce(F.abs(product - total) > tolerance, is_complete)
 
 
 def spend(amount: Column | str = "total_price") -> Column:

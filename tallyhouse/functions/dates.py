@@ -5,18 +5,33 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layout import CALENDAR_END, CALENDAR_START, FISCAL_START_MONTH
 
-_MONTH_DAY_YEAR = r"^\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
+_DAY_OF_ANY_YEAR = (
+    r"(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1\d|2[0-8])"  # up to the 28th
+    r"|(?:0?[13-9]|1[0-2])/(?:29|30)"  # all months but February
+    r"|(?:0?[13578]|1[02])/31"  # the long months
+)
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_DAY = rf"0?2/29/(?:\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00)"
 
 
-def parse_date(text: Column) -> Column:
-    """A real day written exactly as ``M/D/YYYY``; null for anything else, such as 2/30 or a time of day.
+def is_date(text: Column) -> Column:
+    """Whether the text is a real Gregorian day written exactly as ``M/D/YYYY``."""
+    return text.rlike(rf"^(?:(?:{_DAY_OF_ANY_YEAR})/(?!0000)\d{{4}}|{_LEAP_DAY})\z")
+
+
+def date_value(text: Column) -> Column:
+    """The day named by a text that has passed :func:`is_date`.
 
     Moving the year to the front and casting is faster than a pattern parser, and does not depend on the session's
     parser policy.
     """
     month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
-    year_first = F.concat_ws("-", F.substring_index(text, "/", -1), month_day)
-    return F.when(text.rlike(_MONTH_DAY_YEAR), year_first.try_cast("date"))
+    return F.concat(F.substring_index(text, "/", -1), F.lit("-"), month_day).try_cast("date")
+
+
+def parse_date(text: Column) -> Column:
+    """The day written as ``M/D/YYYY``; null for any other text, such as 2/30 or a time of day."""
+    return F.when(is_date(text), date_value(text))
 
 
 def fiscal_year(day: Column, start_month: int = FISCAL_START_MONTH) -> Column:

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from decimal import Decimal
 from functools import reduce
 from operator import or_
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,22 @@ def _band(value: Column) -> Column:
     return F.floor(F.signum(number) * F.log1p(F.abs(number)) * _BANDS_PER_E_FOLD)
 
 
+class _Position(NamedTuple):
+    """The zero-based indexes on either side of a quantile, and how far it lies from the one to the other."""
+
+    low: Column
+    high: Column
+    progress: Column
+
+    @classmethod
+    def of(cls, fraction: Decimal) -> "_Position":
+        numerator, denominator = fraction.as_integer_ratio()
+        scaled = (F.col("value_count") - 1) * numerator
+        low, remainder = F.call_function("div", scaled, F.lit(denominator)), (scaled % denominator).cast("int")
+        progress = (remainder * F.lit(1 / Decimal(denominator))).cast("decimal(9,9)")
+        return cls(low, low + (remainder > 0).cast("int"), progress)
+
+
 class Distribution:
     """The non-null values of a numeric column, per group of non-null ``keys``. The input is scanned once.
 
@@ -54,15 +71,12 @@ class Distribution:
 
     def quantiles(self, **fractions: Decimal) -> DataFrame:
         """Per group with values: ``value_count`` and each named quantile, interpolated at ``fraction * (n - 1)``."""
-        positions = {name: (F.col("value_count") - 1) * F.lit(fraction) for name, fraction in fractions.items()}
-        touched = ((F.col("_start") <= F.ceil(at)) & (F.floor(at) < F.col("_end")) for at in positions.values())
-
-        def value_at(index: Column) -> Column:
-            return F.min(F.when(F.col("_reach") > index, F.col(self._value)))
+        positions = {name: _Position.of(fraction) for name, fraction in fractions.items()}
+        touched = ((F.col("_start") <= at.high) & (at.low < F.col("_end")) for at in positions.values())
 
-        def interpolated(at: Column) -> Column:
-            low, high = value_at(F.floor(at)), value_at(F.ceil(at))
-            return low + (high - low) * (at % 1).cast("decimal(9,9)")
+        def interpolated(at: _Position) -> Column:
+            low, high = (F.min(F.when(F.col("_reach") > index, F.col(self._value))) for index in (at.low, at.high))
+            return low + (high - low) * at.progress
 
         return (
             self._cumulated(reduce(or_, touched))

@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,8 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame:
     """One row per value. Stacked under a frame before grouping, it makes groups without rows appear."""
     return spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, values))).alias(column))
+
+
+def summary_rows(table: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """One row per struct of whole-table aggregates, all evaluated in one pass, also if the table is empty."""
+    return table.agg(F.array(*records).alias("records")).select(F.inline("records"))

@@ -9,32 +9,33 @@ from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
 
 MAX_EDITS = 2
 
-# A segment shared by more texts than this says too little; those texts are compared by their deletions instead.
-CROWD = 32
+# Beyond this many texts with the same segment, listing a text's deletions is cheaper than comparing it with each.
+CROWD = 256
 
 _SEGMENTS = MAX_EDITS + 1
 
+# Where a text has its own segments, as (length gap, segment, shift).
+_OWN_PLACES = [(0, segment, 0) for segment in range(_SEGMENTS)]
 
-def _segment_key(length: Column, segment: int, shift: int = 0) -> Column:
-    """A hash of what lies where a text of ``length`` has one of its segments, moved by ``shift``."""
-    start, end = (F.floor(length * edge / _SEGMENTS).cast("int") for edge in (segment, segment + 1))
-    return F.xxhash64("group", length, F.lit(segment), F.substring("text", start + shift + 1, end - start))
+# Where it can hold an untouched segment of a partner that is shorter by a gap. Some untouched segment has no more
+# edits before it than there are segments before it, and likewise after it (Li et al., Pass-Join, VLDB 2011).
+_PARTNER_PLACES = [
+    (gap, segment, shift)
+    for gap in range(MAX_EDITS + 1)
+    for segment in range(_SEGMENTS)
+    for shift in range(-segment, segment + 1)
+    if abs(gap - shift) <= MAX_EDITS - segment
+]
 
 
-def _probe_keys() -> list[Column]:
-    """Where a text can hold an untouched segment of a partner that is as long or shorter.
-
-    Moving a segment by ``shift`` takes that many edits before it, and the rest of the length gap after it. The
-    first segment cannot move, and the last one ends where the text does.
-    """
-    length = F.length("text")
-    return [
-        _segment_key(length - gap, segment, shift)
-        for gap in range(MAX_EDITS + 1)
-        for segment in range(_SEGMENTS)
-        for shift in range(-segment, segment + 1)
-        if abs(gap - shift) <= MAX_EDITS - segment
-    ]
+def _segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
+    """Each text with a hash of what it holds in each of the places."""
+    structs = ", ".join(f"struct{place}" for place in places)
+    placed = texts.selectExpr("*", f"inline(array({structs})) AS (gap, segment, shift)")
+    length, segment = F.length("text") - F.col("gap"), F.col("segment")
+    start, end = ((length * edge / _SEGMENTS).cast("int") for edge in (segment, segment + 1))
+    content = F.substring("text", start + F.col("shift") + 1, end - start)
+    return placed.select("group", "text", F.xxhash64("group", length, segment, content).alias("key"))
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
@@ -55,20 +56,18 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     Two edits leave one of a text's three segments untouched, so near texts share a segment. Where a segment is too
     common to join on, both texts are crowded, and they meet again at a common deletion variant.
     """
-    length = F.length("text")
-    own_keys = [_segment_key(length, segment) for segment in range(_SEGMENTS)]
-    index = texts.select(F.explode(F.array(*own_keys)).alias("key"), F.col("text").alias("other"))
-    probes = texts.select("*", F.explode(F.array_distinct(F.array(*_probe_keys()))).alias("key"))
+    index = _segment_keys(texts, _OWN_PLACES).withColumnRenamed("text", "other")
+    probes = _segment_keys(texts, _PARTNER_PLACES)
     common, seen = checkpoint_and_measure(
         index.groupBy("key").count().where(F.col("count") > crowd).select("key"), keys=F.count("*")
     )
     if not seen["keys"]:
-        return lookup(probes, index, ["key"], spread_by="text").drop("key")
+        return lookup(probes, index, ["group", "key"], spread_by="text").drop("key")
     telling = lookup(index, common, ["key"], spread_by="other", how="left_anti")
     crowded = lookup(probes, common, ["key"], spread_by="text", how="left_semi").drop("key").distinct()
     deletions = _deletion_keys(crowded).hint("merge")
     by_deletion = deletions.join(deletions.toDF("group", "other", "key"), ["group", "key"]).where("text < other")
-    return lookup(probes, telling, ["key"], spread_by="text").unionByName(by_deletion).drop("key")
+    return lookup(probes, telling, ["group", "key"], spread_by="text").unionByName(by_deletion).drop("key")
 
 
 def similar_pairs(rows: DataFrame, item: str, text: str, within: str, crowd: int = CROWD) -> DataFrame:

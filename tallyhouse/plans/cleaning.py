@@ -17,8 +17,10 @@ _ADDRESS = ("supplier_zip_code_raw", "supplier_zip5", "is_foreign_zip", "locatio
 
 def parsed_amounts(raw: DataFrame) -> DataFrame:
     """The quantity and the two prices as decimals, and how many of their texts could not be read."""
-    failures = reduce(add, (rule.fails.cast("int") for rule in HARD_RULES if rule.column in _AMOUNTS))
-    return raw.select("raw_row_id", *staged_columns(*_AMOUNTS), failures.alias("failed_count"))
+    rules = [rule for rule in HARD_RULES if rule.column in _AMOUNTS]
+    amounts = (F.when(~rule.fails, rule.value).alias(rule.column) for rule in rules)
+    failures = reduce(add, (rule.fails.cast("int") for rule in rules))
+    return raw.select("raw_row_id", *amounts, failures.alias("failed_count"))
 
 
 def repaired_texts(raw: DataFrame) -> DataFrame:

@@ -4,8 +4,6 @@ Each reads the tables in ``data_dir``. Those that store something do so under ``
 scratch space if none is given.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +30,8 @@ from tallyhouse.plans.tables import (
 )
 from tallyhouse.plans.views import register_view
 from tallyhouse.plans.warehouse import FILE_REPORT, Warehouse
-from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import records_of_texts, records_of_unpacked
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 
 
@@ -64,10 +60,15 @@ def warehouse_reload(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def warehouse_resume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Stop a build short of the fact, finish it from what is stored, and show which attempt wrote each table."""
+    """Rehearse a restart, and show which attempt wrote each table.
+
+    The first attempt stops at the worst moment: the fact's files are written but not published. The second knows
+    nothing but what is stored.
+    """
     stopped = Warehouse(spark, target)
     stopped.link_raw(data_dir)
     stopped.build(leave_out=[FACT, BRIDGE])
+    stopped.write(FACT, stopped.tables[FACT])
 
     restarted = Warehouse(spark, stopped.store.folder.uri)
     restarted.build()
@@ -112,57 +113,49 @@ def staging_purchase_orders(spark: SparkSession, data_dir: str, target: str | No
     return warehouse.store.read(STAGED)
 
 
-def _refresh(name: str, tables: Tables, target: str | None) -> DataFrame:
-    return Warehouse(tables.spark, target).replace(name, SPECS[name].derive(tables))
-
-
 def staging_rejected_rows(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the quarantine table and return each unusable line with all its reasons."""
-    return _refresh(REJECTED, Tables.at(spark, data_dir), target).select("raw_row_id", "reason")
+    return Warehouse(spark, target).rebuild(REJECTED, Tables.at(spark, data_dir)).select("raw_row_id", "reason")
 
 
 def transform_supplier_canonical(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the table of each supplier code's commonest name."""
-    return _refresh(CANONICAL_NAMES, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(CANONICAL_NAMES, Tables.at(spark, data_dir))
 
 
 def transform_unspsc_codes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the table of commodity codes with their hierarchy and voted titles."""
-    return _refresh(CODES, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(CODES, Tables.at(spark, data_dir))
 
 
 def transform_purchase_orders_enriched(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the table of quality flags, with a newly computed outlier threshold."""
-    return _refresh(ENRICHED, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(ENRICHED, Tables.at(spark, data_dir))
 
 
 def transform_po_classification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the table of accepted lines paired with their listed codes."""
-    return _refresh(CLASSIFICATION, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(CLASSIFICATION, Tables.at(spark, data_dir))
 
 
 def dim_department(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the department dimension, numbering its keys from 1."""
-    return _refresh(DIM_DEPARTMENT, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(DIM_DEPARTMENT, Tables.at(spark, data_dir))
 
 
 def dim_supplier(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the supplier dimension."""
-    return _refresh(DIM_SUPPLIER, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(DIM_SUPPLIER, Tables.at(spark, data_dir))
 
 
 def dim_unspsc(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the commodity code dimension."""
-    return _refresh(DIM_UNSPSC, Tables.at(spark, data_dir), target)
+    return Warehouse(spark, target).rebuild(DIM_UNSPSC, Tables.at(spark, data_dir))
 
 
 def fact_purchase_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the fact table, warning of lines without a department and of keys without a dimension row."""
-    tables = Tables.at(spark, data_dir)
-    fact, _ = concurrently(
-        spark, partial(_refresh, FACT, tables, target), partial(quality.warn_of_fact_gaps, tables, tables.lines())
-    )
-    return fact
+    return Warehouse(spark, target).rebuild(FACT, Tables.at(spark, data_dir))
 
 
 def bridge_po_classification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -179,12 +172,7 @@ def bridge_po_classification(spark: SparkSession, data_dir: str, target: str | N
 def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fact line and dimension key that points at no dimension row."""
     tables = Tables.at(spark, data_dir)
-    keys, parents = concurrently(
-        spark,
-        lambda: checkpoint(tables.keyed_lines().select("raw_row_id", *quality.FOREIGN_KEYS)),
-        partial(quality.dimension_keys, tables),
-    )
-    return orphans(keys, "raw_row_id", parents)
+    return orphans(tables.keyed_lines(), "raw_row_id", quality.dimension_keys(tables))
 
 
 def spend_by_department_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import fiscal_quarter, fiscal_year, in_calendar, quarter_label
 from tallyhouse.layout import CALENDAR_END, CALENDAR_START, FISCAL_START_MONTH
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.operators.votes import count_results, tally_ballots, winner
 from tallyhouse.plans.transform import FLAGS, po_classification
-from tallyhouse.sources.scratch import checkpoint
 
 FACT_COLUMNS = (
     "raw_row_id",
@@ -107,15 +106,13 @@ def dim_supplier(staged: DataFrame) -> DataFrame:
 def dim_unspsc(codes: DataFrame, staged: DataFrame) -> DataFrame:
     """The code dimension. Family and segment titles are voted over the whole family or segment.
 
-    A title that is cut off on all lines of one commodity is thus outvoted by its siblings. Only codes of four
-    digits and four zeros can match a derived code, so at most 10,000 titles are broadcast per level.
+    A title that is cut off on all lines of one commodity is thus outvoted by its siblings.
     """
     levels = ("segment", "family")
-    tallies = tally_ballots(staged, {level: (level, f"{level}_title") for level in levels})
-    results = checkpoint(count_results(tallies.where(F.col("key").rlike(r"^\d{4}0000\z"))))
+    results = count_results(tally_ballots(staged, {level: (level, f"{level}_title") for level in levels}))
     for level in levels:
-        titles = results.where(F.col("ballot") == level).select("key", "winner").toDF(f"{level}_code", f"{level}_title")
-        codes = codes.drop(f"{level}_title").join(F.broadcast(titles), f"{level}_code", "left")
+        titles = results.where(F.col("ballot") == level).select("key", "winner")
+        codes = codes.drop(f"{level}_title").join(titles.toDF(f"{level}_code", f"{level}_title"), f"{level}_code", "left")
     return codes.select(
         "unspsc_code",
         "code_length",
@@ -139,7 +136,7 @@ def fact_lines(staged: DataFrame) -> DataFrame:
     )
 
 
-def with_department_key(lines: DataFrame, departments: DataFrame) -> DataFrame:
+def with_department_key(lines: DataFrame, departments: DataFrame | JoinSide) -> DataFrame:
     """Add the key that the department dimension gives to each line's department."""
     return lookup(lines, departments, ["department_name"], spread_by="raw_row_id")
 

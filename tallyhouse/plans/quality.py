@@ -8,12 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import total
+from tallyhouse.functions.dates import in_calendar
 from tallyhouse.functions.rows import record
 from tallyhouse.functions.text import is_repairable
 from tallyhouse.layout import DROPPED_COLUMN, REPORTING_END, REPORTING_START
 from tallyhouse.operators.constraints import any_null, check_key, dangling_values
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import stack, summary_rows
 from tallyhouse.plans.staging import texts_to_repair
 from tallyhouse.plans.tables import (
     BRIDGE,
@@ -30,7 +31,6 @@ from tallyhouse.plans.tables import (
     Tables,
 )
 from tallyhouse.plans.transform import BOOLEAN_FLAGS, FLAGS
-from tallyhouse.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -50,10 +50,9 @@ class QualityError(RuntimeError):
     """A hard check failed."""
 
 
-def dimension_keys(tables: Tables, *foreign_keys: str) -> dict[str, DataFrame]:
-    """For the named foreign keys of the fact, or all of them, the values that each may take."""
-    dimensions = {column: FOREIGN_KEYS[column] for column in foreign_keys or FOREIGN_KEYS}
-    return {column: tables[name].select(*SPECS[name].key) for column, name in dimensions.items()}
+def dimension_keys(tables: Tables) -> dict[str, DataFrame]:
+    """For each foreign key of the fact, the values that it may take."""
+    return {column: tables[name].select(*SPECS[name].key) for column, name in FOREIGN_KEYS.items()}
 
 
 def unresolved_bridge_rows(bridge: DataFrame, fact: DataFrame, codes: DataFrame) -> DataFrame:
@@ -67,27 +66,30 @@ def unresolved_bridge_rows(bridge: DataFrame, fact: DataFrame, codes: DataFrame)
     )
 
 
-def warn_of_fact_gaps(tables: Tables, fact: DataFrame) -> None:
-    """Log the staged lines that the fact leaves out, and its keys that point nowhere.
+def warn_of_fact_gaps(staged: DataFrame) -> None:
+    """Log the lines that the fact leaves out and those whose keys will dangle, all found in one narrow scan.
 
-    Only the two keys that are copied from the source unchecked can dangle after a correct build.
+    After a correct build only two keys can: a supplier code that never has a name, and a date beyond the calendar.
     """
-    dangling = dangling_values(fact, dimension_keys(tables, "supplier_code", "creation_date_key"))
-    lost, per_key = concurrently(
-        tables.spark,
-        tables[STAGED].where(F.col("department_name").isNull()).count,
-        dangling.groupBy("key_column").agg(F.sum("row_count")).collect,
+    in_fact = F.col("department_name").isNotNull()
+    suppliers = staged.groupBy("supplier_code").agg(
+        F.count_if(~in_fact).alias("lost"),
+        F.count_if(in_fact & ~in_calendar(F.col("creation_date"))).alias("undated"),
+        F.when(F.count("supplier_name") == 0, F.count_if(in_fact)).alias("unnamed"),
     )
-    if lost:
-        log.warning("%d staged line(s) have no department and are not in the fact", lost)
-    for column, lines in per_key:
-        log.warning("%d fact line(s) have a %s that is not in %s", lines, column, FOREIGN_KEYS[column])
+    gaps = {
+        "have no department and are not in the fact": total("lost"),
+        f"have a creation_date_key that is not in {DIM_DATE}": total("undated"),
+        f"have a supplier_code that is not in {DIM_SUPPLIER}": total("unnamed", F.col("supplier_code").isNotNull()),
+    }
+    for finding, lines in zip(gaps, suppliers.agg(*gaps.values()).first()):
+        if lines:
+            log.warning("%d line(s) %s", lines, finding)
 
 
 def _counts(table: DataFrame, **checks: Column) -> DataFrame:
     """Evaluate several counting aggregates in one pass, as rows of ``(check_name, violations)``."""
-    found = F.array(*(record(check_name=F.lit(name), violations=count) for name, count in checks.items()))
-    return table.agg(found.alias("found")).select(F.inline("found"))
+    return summary_rows(table, (record(check_name=F.lit(name), violations=count) for name, count in checks.items()))
 
 
 def quality_report(tables: Tables) -> DataFrame:

@@ -1,6 +1,7 @@
 """The staging layer: each raw line is either typed and cleaned, or quarantined with its reasons.
 
-Everything here looks at one row at a time, so it needs no shuffle and works on streams as well.
+Everything here looks at one row at a time, so it needs no shuffle and works on streams as well. Whether a row is
+accepted is decided by patterns alone, so a query pays for converting only those columns that it reads.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,16 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import addresses
-from tallyhouse.functions.amounts import parse_money, parse_number
-from tallyhouse.functions.dates import parse_date
+from tallyhouse.functions.amounts import is_money, is_number, money_value, number_value
+from tallyhouse.functions.dates import date_value, is_date
 from tallyhouse.functions.text import collapse_whitespace, repair_mojibake
 from tallyhouse.layout import DROPPED_COLUMN, TEXT_COLUMNS
 
-# Shapes that are certain to parse. They cover nearly every value and spare the filter a full parse.
-_ORDINARY_DATE = r"^(?:0?[1-9]|1[0-2])/(?:0?[1-9]|1\d|2[0-8])/[12]\d{3}\z"
-_ORDINARY_NUMBER = r"^\d{1,13}\z"
-_ORDINARY_PRICE = r"^\$\d[\d,]{0,12}+\.\d\d ?\z"
-
 
 class ReconciliationError(RuntimeError):
     """Rows were lost or doubled between two layers."""
@@ -32,24 +28,20 @@ class HardRule:
     """A column whose text must parse for its row to be accepted. Null passes unless the column is required."""
 
     column: str
-    parse: Callable[[Column], Column]
-    ordinary: str | None = None
+    is_valid: Callable[[Column], Column]
+    convert: Callable[[Column], Column]
     required: bool = False
     complaint: str = "unparseable"
 
     @cached_property
     def value(self) -> Column:
-        """The typed value, null if the text does not parse."""
-        return self.parse(F.col(self.column))
+        """The typed value, for a row that keeps the rule."""
+        return self.convert(F.col(self.column))
 
     @cached_property
     def fails(self) -> Column:
         """Whether the row breaks the rule; never null."""
-        text = F.col(self.column)
-        verdict = F.when(text.isNull(), self.required)
-        if self.ordinary:
-            verdict = verdict.when(text.rlike(self.ordinary), False)
-        return verdict.otherwise(self.value.isNull())
+        return F.coalesce(~self.is_valid(F.col(self.column)), F.lit(self.required))
 
     @cached_property
     def message(self) -> Column:
@@ -58,17 +50,19 @@ class HardRule:
         return F.when(self.fails, F.concat(F.lit(f"{self.column} {self.complaint}: "), quoted))
 
 
-def _parse_yes_no(text: Column) -> Column:
-    return F.when(text == "YES", True).when(text == "NO", False)
-
-
 HARD_RULES = (
-    HardRule("creation_date", parse_date, _ORDINARY_DATE, required=True),
-    HardRule("purchase_date", parse_date, _ORDINARY_DATE),
-    HardRule("calcard", _parse_yes_no, required=True, complaint="not in {YES,NO}"),
-    HardRule("quantity", parse_number, _ORDINARY_NUMBER),
-    HardRule("unit_price", parse_money, _ORDINARY_PRICE),
-    HardRule("total_price", parse_money, _ORDINARY_PRICE),
+    HardRule("creation_date", is_date, date_value, required=True),
+    HardRule("purchase_date", is_date, date_value),
+    HardRule(
+        "calcard",
+        is_valid=lambda text: text.isin("YES", "NO"),
+        convert=lambda text: text == "YES",
+        required=True,
+        complaint="not in {YES,NO}",
+    ),
+    HardRule("quantity", is_number, number_value),
+    HardRule("unit_price", is_money, money_value),
+    HardRule("total_price", is_money, money_value),
 )
 
 
@@ -96,7 +90,7 @@ def texts_to_repair() -> dict[str, Column]:
 
 @cache
 def staged_values() -> dict[str, Column]:
-    """Every staged column as an expression over the raw row, in the order of the export.
+    """Every staged column as an expression over an accepted raw row, in the order of the export.
 
     A text column that has no treatment of its own is trimmed of spaces.
     """

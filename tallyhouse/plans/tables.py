@@ -2,13 +2,12 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from decimal import Decimal
 from threading import Lock
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.joins import JoinSide, broadcast_if_small
+from tallyhouse.operators.votes import majority
 from tallyhouse.plans import marts, staging, transform
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import RAW, read_input
@@ -45,14 +44,13 @@ def _not_loaded(tables: "Tables") -> DataFrame:
     raise LookupError("no export has been loaded")
 
 
-def _enriched(tables: "Tables") -> DataFrame:
-    copies, threshold = concurrently(tables.spark, tables.copies, tables.outlier_threshold)
-    return transform.with_flags(tables[STAGED], copies, threshold).select("raw_row_id", *transform.FLAGS)
-
-
 def _fact(tables: "Tables") -> DataFrame:
-    parts = concurrently(tables.spark, tables.keyed_lines, tables.copies, tables.outlier_threshold)
-    return transform.with_flags(*parts).select(*marts.FACT_COLUMNS)
+    lines, departments = concurrently(
+        tables.spark,
+        lambda: tables.with_flags(marts.fact_lines(tables[STAGED])),
+        lambda: JoinSide(tables[DIM_DEPARTMENT]),
+    )
+    return marts.with_department_key(lines, departments).select(*marts.FACT_COLUMNS)
 
 
 SPECS = {
@@ -90,7 +88,7 @@ SPECS = {
         "The quality flags of each accepted line.",
         ("raw_row_id",),
         (RAW, STAGED),
-        _enriched,
+        lambda tables: tables.with_flags(tables[STAGED]).select("raw_row_id", *transform.FLAGS),
     ),
     CLASSIFICATION: TableSpec(
         "transform",
@@ -163,7 +161,7 @@ class Tables:
     def __init__(self, spark: SparkSession, raw: DataFrame | None = None, store: TableStore | None = None):
         self.spark = spark
         self._store = store
-        self._derived: dict[str, Any] = {} if raw is None else {RAW: raw}
+        self._derived: dict[str, DataFrame] = {} if raw is None else {RAW: raw}
         self._locks: dict[str, Lock] = {}
 
     @classmethod
@@ -176,32 +174,26 @@ class Tables:
         """Whether the table is read rather than derived."""
         return self._store is not None and name in self._store
 
-    def _once(self, name: str, derive: Callable[[], Any]) -> Any:
+    def __getitem__(self, name: str) -> DataFrame:
+        if self.is_stored(name):
+            return self._store.read(name)
         with self._locks.setdefault(name, Lock()):
             if name not in self._derived:
-                self._derived[name] = derive()
+                self._derived[name] = SPECS[name].derive(self)
             return self._derived[name]
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return self._store.read(name) if self.is_stored(name) else self._once(name, lambda: SPECS[name].derive(self))
-
-    def outlier_threshold(self) -> Decimal | None:
-        """The total price above which a line is an outlier."""
-        return self._once("threshold", lambda: transform.outlier_threshold(self[STAGED]))
-
-    def copies(self) -> DataFrame:
-        """The few lines that have an exact copy. Joining only these leaves the wide lines unshuffled if they fit."""
+    def _copies(self) -> DataFrame:
+        return broadcast_if_small(transform.exact_copies(self[RAW]))
 
-        def find() -> DataFrame:
-            if not self.is_stored(ENRICHED):
-                return transform.exact_copies(self[RAW])
-            return self[ENRICHED].where("is_exact_duplicate").selectExpr("raw_row_id", "dup_occurrence AS occurrence")
-
-        return self._once("copies", lambda: broadcast_if_small(find()))
-
-    def keyed_lines(self) -> DataFrame:
-        """The staged lines that belong in the fact, with all of its dimension keys."""
-        return marts.with_department_key(marts.fact_lines(self[STAGED]), self[DIM_DEPARTMENT])
+    def with_flags(self, lines: DataFrame) -> DataFrame:
+        """Some or all staged lines with their quality flags, judged among all staged lines."""
+        lines = lines.withColumns(transform.own_flags())
+        if self.is_stored(ENRICHED):
+            flagged = self[ENRICHED].where("is_exact_duplicate OR is_price_outlier").drop(*transform.own_flags())
+            return transform.with_rare_flags(lines, broadcast_if_small(flagged))
+        copies, threshold = concurrently(self.spark, self._copies, lambda: transform.outlier_threshold(self[STAGED]))
+        lines = lines.withColumn("is_price_outlier", transform.is_price_outlier(threshold))
+        return transform.with_rare_flags(lines, copies)
 
     def lines(self) -> DataFrame:
         """The fact's lines with their department's name, for reports that need no flags."""
@@ -209,15 +201,30 @@ class Tables:
             return self[FACT].join(self[DIM_DEPARTMENT], "department_key")
         return marts.fact_lines(self[STAGED])
 
+    def keyed_lines(self) -> DataFrame:
+        """The fact's lines with all their dimension keys, for checks that need no flags."""
+        return self[FACT] if self.is_stored(FACT) else marts.with_department_key(self.lines(), self[DIM_DEPARTMENT])
+
     def numbered_lines(self) -> DataFrame:
         """:meth:`lines` with the two duplicate flags."""
-        return self.lines() if self.is_stored(FACT) else transform.with_copy_flags(self.lines(), self.copies())
+        return self.lines() if self.is_stored(FACT) else transform.with_rare_flags(self.lines(), self._copies())
 
     def flagged_lines(self) -> DataFrame:
         """:meth:`lines` with all quality flags."""
-        if self.is_stored(FACT):
-            return self.lines()
-        return transform.with_flags(self.lines(), *concurrently(self.spark, self.copies, self.outlier_threshold))
+        return self.lines() if self.is_stored(FACT) else self.with_flags(self.lines())
+
+    def commodity_titles(self) -> DataFrame:
+        """The code dimension's ``commodity_title`` per ``unspsc_code``, without deriving the rest of it."""
+        return self._titles("unspsc_code", "commodity_title", voted_by="normalized_unspsc")
+
+    def segment_titles(self) -> DataFrame:
+        """The code dimension's ``segment_title`` per ``segment_code``, without deriving the rest of it."""
+        return self._titles("segment_code", "segment_title", voted_by="segment")
+
+    def _titles(self, code: str, title: str, voted_by: str) -> DataFrame:
+        if self.is_stored(DIM_UNSPSC):
+            return self[DIM_UNSPSC].select(code, title).distinct()
+        return majority(self[STAGED], voted_by, title).toDF(code, title)
 
 
 def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,23 +47,24 @@ def unspsc_codes(staged: DataFrame) -> DataFrame:
 
     ``title_has_majority`` is true where no title was contested, and null for codes that are only listed.
     """
+    code, listed = F.col("unspsc_code"), listed_codes(F.coalesce("classification_codes_raw", F.lit("")))
+    used = staged.select(F.explode(F.array_append(listed, F.col("normalized_unspsc"))).alias("unspsc_code"))
     results = count_results(tally_ballots(staged, {title: ("normalized_unspsc", title) for title in TITLES}))
-    sightings = stack([results.withColumnRenamed("key", "unspsc_code"), _distinct_listed_codes(staged)])
-    code = F.col("unspsc_code")
-    return sightings.groupBy(code).agg(
+    titles = results.groupBy(F.col("key").alias("unspsc_code")).agg(
+        *(F.max(F.when(F.col("ballot") == title, F.col("winner"))).alias(title) for title in TITLES),
+        (F.max("candidates") <= 1).alias("title_has_majority"),
+    )
+    return used.dropna().distinct().join(titles, "unspsc_code", "left").select(
+        code,
         F.length(code).alias("code_length"),
         is_full_code(code).alias("is_full_code"),
         *(ancestor(code, level).alias(f"{level}_code") for level in LEVEL_DIGITS),
-        *(F.max(F.when(F.col("ballot") == title, F.col("winner"))).alias(title) for title in TITLES),
-        F.when(F.count("ballot") > 0, "from_normalized").otherwise("code_only").alias("title_source"),
-        (F.max("candidates") <= 1).alias("title_has_majority"),
+        *TITLES,
+        F.nvl2("title_has_majority", F.lit("from_normalized"), F.lit("code_only")).alias("title_source"),
+        "title_has_majority",
     )
 
 
-def _distinct_listed_codes(staged: DataFrame) -> DataFrame:
-    return po_classification(staged).select("unspsc_code").distinct()
-
-
 def outlier_threshold(staged: DataFrame) -> Decimal | None:
     """The exact 99.9th percentile of the total prices; None if there are none."""
     return Distribution(staged, "total_price").quantile(OUTLIER_QUANTILE)
@@ -75,19 +76,23 @@ def is_price_outlier(threshold: Decimal | None) -> Column:
 
 
 def exact_copies(raw: DataFrame) -> DataFrame:
-    """The ``occurrence`` of each row whose raw text equals another's.
+    """The two duplicate flags of just those rows whose raw text equals another's.
 
     Equal rows are accepted or rejected together, so this needs no staging. They are flagged and kept: without a
     line identifier, an export glitch cannot be told from an item that was ordered twice.
     """
-    return number_copies(raw, "raw_row_id", TEXT_COLUMNS)
+    return number_copies(raw, "raw_row_id", TEXT_COLUMNS).select(
+        "raw_row_id", F.lit(True).alias("is_exact_duplicate"), F.col("occurrence").cast("int").alias("dup_occurrence")
+    )
+
 
+def with_rare_flags(lines: DataFrame, flagged: DataFrame) -> DataFrame:
+    """Add flags that are given for the few lines that have them; all other lines are unflagged.
 
-def with_copy_flags(lines: DataFrame, copies: DataFrame) -> DataFrame:
-    """Add ``is_exact_duplicate`` and ``dup_occurrence`` from the result of :func:`exact_copies`."""
-    occurrence = F.col("occurrence")
-    flags = {"is_exact_duplicate": occurrence.isNotNull(), "dup_occurrence": F.coalesce(occurrence.cast("int"), F.lit(1))}
-    return lines.join(copies, "raw_row_id", "left").withColumns(flags).drop("occurrence")
+    Joining only those few leaves the wide lines unshuffled as long as they fit a broadcast.
+    """
+    unflagged = {flag: 1 if flag == "dup_occurrence" else False for flag in FLAGS if flag in flagged.columns}
+    return lines.join(flagged, "raw_row_id", "left").fillna(unflagged)
 
 
 @cache
@@ -101,8 +106,3 @@ def own_flags() -> dict[str, Column]:
         "fiscal_year_mismatch": F.coalesce(F.col("fiscal_year") != fiscal_year(created), F.lit(False)),
         "purchase_date_out_of_range": is_implausible_purchase(F.col("purchase_date"), created),
     }
-
-
-def with_flags(lines: DataFrame, copies: DataFrame, threshold: Decimal | None) -> DataFrame:
-    """Add all quality flags to staged lines, given :func:`exact_copies` and :func:`outlier_threshold`."""
-    return with_copy_flags(lines.withColumns({**own_flags(), "is_price_outlier": is_price_outlier(threshold)}), copies)

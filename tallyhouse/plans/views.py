@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import spend, spend_and_lines, summed_spend_and_lines
-from tallyhouse.functions.codes import UNCLASSIFIED
+from tallyhouse.functions.codes import UNCLASSIFIED, ancestor
 from tallyhouse.functions.counts import share
-from tallyhouse.plans.tables import DIM_DATE, DIM_SUPPLIER, DIM_UNSPSC, Tables
+from tallyhouse.plans.tables import DIM_DATE, DIM_SUPPLIER, Tables
 
 
 def in_periods(lines: DataFrame, calendar: DataFrame, *periods: str) -> DataFrame:
@@ -56,10 +56,10 @@ def spend_by_acquisition_method(lines: DataFrame) -> DataFrame:
     return _largest_first(totals.withColumn("spend_share", share(F.col("total_spend"), overall)))
 
 
-def spend_by_unspsc_segment(lines: DataFrame, codes: DataFrame) -> DataFrame:
+def spend_by_unspsc_segment(lines: DataFrame, segment_titles: DataFrame) -> DataFrame:
     """Spend and lines per segment title. Lines without a code, or whose code has no title, are unclassified."""
-    per_code = lines.groupBy("unspsc_code").agg(*spend_and_lines())
-    titled = per_code.join(codes.select("unspsc_code", "segment_title"), "unspsc_code", "left")
+    totals = lines.groupBy(ancestor(F.col("unspsc_code"), "segment").alias("segment_code")).agg(*spend_and_lines())
+    titled = totals.join(segment_titles, "segment_code", "left")
     segment = F.coalesce("segment_title", F.lit(UNCLASSIFIED)).alias("segment_title")
     return _largest_first(titled.groupBy(segment).agg(*summed_spend_and_lines()))
 
@@ -69,7 +69,7 @@ VIEWS: dict[str, Callable[[Tables], DataFrame]] = {
     "v_spend_by_fiscal_year": lambda star: spend_by_fiscal_year(star.lines(), star[DIM_DATE]),
     "v_top_suppliers": lambda star: top_suppliers(star.lines(), star[DIM_SUPPLIER]),
     "v_spend_by_acquisition_method": lambda star: spend_by_acquisition_method(star.lines()),
-    "v_spend_by_unspsc_segment": lambda star: spend_by_unspsc_segment(star.lines(), star[DIM_UNSPSC]),
+    "v_spend_by_unspsc_segment": lambda star: spend_by_unspsc_segment(star.lines(), star.segment_titles()),
 }
 
 

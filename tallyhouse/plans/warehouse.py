@@ -79,28 +79,24 @@ class Warehouse:
         self.store.publish(marks={"attempt": self.store.marks.get("attempt", 0) + 1})
         if STAGED not in self.store or REJECTED not in self.store:
             self.stage(self.store.read(RAW))
-        tables = self.tables
         missing = {name for name, spec in SPECS.items() if spec.layer in layers and name not in self.store} - skipped
         while missing:
             ready = missing - {name for name in missing if missing.intersection(SPECS[name].inputs)}
-            concurrently(self.spark, *(partial(self._build_table, tables, name) for name in sorted(ready)))
+            concurrently(self.spark, *(partial(self.rebuild, name, self.tables) for name in sorted(ready)))
             missing -= ready
         self.register()
 
-    def _build_table(self, tables: Tables, name: str) -> None:
-        stored = self.replace(name, SPECS[name].derive(tables))
-        if name == FACT:
-            quality.warn_of_fact_gaps(tables, stored)
+    def rebuild(self, name: str, tables: Tables) -> DataFrame:
+        """Replace one table by what ``tables`` derive for it, and return it as stored."""
+        reports = [partial(quality.warn_of_fact_gaps, tables[STAGED])] if name == FACT else []
+        version, *_ = concurrently(self.spark, lambda: self.write(name, SPECS[name].derive(tables)), *reports)
+        self.publish(version)
+        return self.store.read(name)
 
     def write(self, name: str, rows: DataFrame) -> TableVersion:
         """Write a version of a warehouse table without publishing it."""
         return self.store.write(name, rows, **self._tags(name))
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace one warehouse table and return it as stored."""
-        self.publish(self.write(name, rows))
-        return self.store.read(name)
-
     def _tags(self, name: str) -> dict[str, object]:
         spec = SPECS[name]
         return {"layer": spec.layer, "description": spec.description, "attempt": self.store.marks.get("attempt")}

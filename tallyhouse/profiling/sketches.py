@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import distinct_sketch
 from tallyhouse.functions.rows import named, record
-from tallyhouse.profiling.columns import unpivot
+from tallyhouse.operators.reshape import summary_rows
 
 DOMINANT_SHARE = 0.01
 
@@ -20,22 +20,23 @@ def distinct_estimates(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         distinct = F.least(F.hll_sketch_estimate(distinct_sketch(named(name))), present)
         return record(column_name=F.lit(name), non_null=present, distinct_estimate=distinct)
 
-    return table.agg(F.array(*map(estimate, columns)).alias("columns")).select(F.inline("columns"))
+    return summary_rows(table, map(estimate, columns))
 
 
 def dominant_values(table: DataFrame, columns: Sequence[str], min_share: float = DOMINANT_SHARE) -> DataFrame:
     """Per column, every value that makes up ``min_share`` of its non-null rows and none below half of that.
 
-    A frequent-items sketch is off by at most 3.5 n / size. Its size is set so that this is under a quarter of
-    ``min_share``, and the cut is made at three quarters.
+    A frequent-items sketch is off by at most 3.5 n / size, where n leaves out a dominant item such as null. The
+    size keeps that under a quarter of ``min_share``, and the cut is made at three quarters.
     """
-    cut, tracked = 0.75 * min_share, round(16 / min_share)
-    commonest = F.call_function("approx_top_k", F.col("value"), F.lit(round(2 / min_share)), F.lit(tracked))
+    reported, size = F.lit(round(2 / min_share)), F.lit(round(16 / min_share))
+
+    def sketch(name: str) -> Column:
+        commonest = F.call_function("approx_top_k", named(name), reported, size)
+        return record(column_name=F.lit(name), commonest=commonest, non_null=F.count(named(name)))
+
     return (
-        unpivot(table, columns)
-        .where(F.col("value").isNotNull())
-        .groupBy("column_name")
-        .agg(commonest.alias("commonest"), F.count("*").alias("non_null"))
+        summary_rows(table, map(sketch, columns))
         .select("column_name", F.inline("commonest").alias("value", "count_estimate"), "non_null")
-        .where(F.col("count_estimate") >= cut * F.col("non_null"))
+        .where(F.col("value").isNotNull() & (F.col("count_estimate") >= 0.75 * min_share * F.col("non_null")))
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rows import record
+from tallyhouse.functions.rows import named, record
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import labels, stack
+from tallyhouse.operators.reshape import summary_rows
 from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
 
 
@@ -25,18 +25,16 @@ def variants(table: DataFrame, key: str, value: str) -> DataFrame:
 
 def values_per_key(table: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
     """Per attribute: how many non-null keys there are, how many have several values, and the most that any has."""
-    cells = F.array(*(record(attribute_column=F.lit(name), value=F.col(name).cast("string")) for name in attributes))
-    counts = (
-        table.where(F.col(key).isNotNull())
-        .select(key, *attributes)
-        .distinct()
-        .select(key, F.inline(cells))
-        .groupBy("attribute_column", key)
-        .agg(F.count_distinct("value").alias("value_count"))
-    )
-    every_attribute = labels(table.sparkSession, "attribute_column", attributes).withColumn("value_count", F.lit(0))
-    return stack([counts, every_attribute]).groupBy(F.lit(key).alias("key_column"), "attribute_column").agg(
-        F.count(key).alias("key_count"),
-        F.count_if(F.col("value_count") > 1).alias("multi_valued_keys"),
-        F.max("value_count").alias("max_values"),
+    combinations = table.where(named(key).isNotNull()).select(*map(named, (key, *attributes))).distinct()
+    counts = combinations.groupBy(named(key)).agg(*(F.count_distinct(named(name)).alias(name) for name in attributes))
+    findings = (
+        record(
+            key_column=F.lit(key),
+            attribute_column=F.lit(name),
+            key_count=F.count("*"),
+            multi_valued_keys=F.count_if(named(name) > 1),
+            max_values=F.coalesce(F.max(named(name)), F.lit(0)),
+        )
+        for name in attributes
     )
+    return summary_rows(counts, findings)

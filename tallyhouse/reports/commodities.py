@@ -40,7 +40,7 @@ def _with_code_lists(staged_lines: DataFrame) -> DataFrame:
     return staged_lines.withColumn("listed", listed_codes(F.col("classification_codes_raw")))
 
 
-def spend_by_listed_code(staged_lines: DataFrame, codes: DataFrame) -> DataFrame:
+def spend_by_listed_code(staged_lines: DataFrame, commodity_titles: DataFrame) -> DataFrame:
     """Per listed code: the whole spend of the lines that list it, and its even share of that spend."""
     allocated = F.round(F.try_divide("total_price", F.size("listed")), 6)
     totals = (
@@ -55,7 +55,7 @@ def spend_by_listed_code(staged_lines: DataFrame, codes: DataFrame) -> DataFrame
             spend("allocated").alias("allocated_spend"),
         )
     )
-    return codes.select("unspsc_code", "commodity_title").join(totals, "unspsc_code", "right")
+    return commodity_titles.join(totals, "unspsc_code", "right")
 
 
 def hierarchy_rollup(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.marts import fact_lines
-from tallyhouse.plans.tables import CODES, DIM_DATE, DIM_SUPPLIER, STAGED, Tables, staged_table
+from tallyhouse.plans.tables import DIM_DATE, DIM_SUPPLIER, STAGED, Tables, staged_table
 from tallyhouse.plans.views import supplier_totals
 from tallyhouse.reports import commodities, departments, estimates, suppliers
 from tallyhouse.sources.store import TableStore
@@ -61,7 +61,7 @@ def spend_by_item_keyword(spark: SparkSession, data_dir: str, keywords: Sequence
 def spend_by_listed_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per listed commodity code, both in full and split so that nothing counts twice."""
     tables = Tables.at(spark, data_dir)
-    return commodities.spend_by_listed_code(fact_lines(tables[STAGED]), tables[CODES])
+    return commodities.spend_by_listed_code(fact_lines(tables[STAGED]), tables.commodity_titles())
 
 
 def spend_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

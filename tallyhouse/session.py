@@ -15,6 +15,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM interprets larger methods instead of compiling them; such a stage is faster in smaller pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A warehouse build compiles several hundred distinct stages; the default cache holds one hundred.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }

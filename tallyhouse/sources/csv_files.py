@@ -4,6 +4,7 @@ A file without any text yields a single row whose record is null, so that it is
 """
 
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 from uuid import uuid4
 
 import numpy as np
@@ -51,15 +52,20 @@ def records_of_folder(
     small, large = files.where(F.col("size") <= piece_bytes), files.where(F.col("size") > piece_bytes)
     pieces = [
         small.select("uri", F.lit(0).alias("first_record"), F.col("content").cast("string").alias("csv_text")),
-        # Spark lists empty files but does not scan them.
-        spark.createDataFrame(pa.table({"uri": pa.array(listing.inputFiles(), pa.string())})),
+        _listed_files(listing),
     ]
     large_bytes = large.agg(F.sum("size")).first()[0]
     if large_bytes:
-        pieces.append(_cut_at_records(large.drop("content"), piece_bytes, tasks=large_bytes // piece_bytes + 1))
+        pieces.append(_cut_at_records(large.drop("content"), piece_bytes, tasks=large_bytes // PIECE_BYTES + 1))
     return _records(stack(pieces).withColumn("file_id", identify(F.col("uri"))))
 
 
+def _listed_files(listing: DataFrame) -> DataFrame:
+    """The URI of every file, spelled as a scan spells it. Spark lists empty files but does not scan them."""
+    uris = [uri.replace(":///", ":/", 1) for uri in listing.inputFiles()]
+    return listing.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+
+
 def _arrow_uri(uri: Column) -> Column:
     """Arrow knows S3 by one scheme where Hadoop has three."""
     return F.regexp_replace(uri, "^s3[an]:", "s3:")
@@ -138,9 +144,8 @@ def unpack_exports(files: DataFrame, folder: str) -> None:
 
     destination = Folder(files.sparkSession, folder)
     destination.create()
-    contents = files.select(
-        "file_id", F.col("csv_text").cast("binary").alias("content"), _arrow_uri(F.lit(destination.uri)).alias("address")
-    )
+    address = _arrow_uri(F.lit(quote(destination.uri, safe=":/@")))
+    contents = files.select("file_id", F.col("csv_text").cast("binary").alias("content"), address.alias("address"))
     contents.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
 
 

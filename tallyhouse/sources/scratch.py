@@ -9,8 +9,6 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from tallyhouse.sources.files import Folder
-
 SETTING = "spark.checkpoint.dir"
 
 _setup = Lock()
@@ -31,11 +29,9 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _setup:
-        configured, current = spark.conf.get(SETTING, None), context.getCheckpointDir()
-        if configured and not (current or "").startswith(Folder(spark, configured).uri):
-            context.setCheckpointDir(configured)
-        elif current is None:
-            context.setCheckpointDir(_own_temporary_folder(context.master))
+        if context.getCheckpointDir() is None:
+            folder = spark.conf.get(SETTING, None) or _own_temporary_folder(context.master)
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,6 +33,13 @@ def _route(store: TableStore, raw: DataFrame, raw_count: int, keep: list[str], *
     return [store.appended(staged), store.appended(rejected)]
 
 
+def arriving_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+    """The CSV files that appear in a folder, as a stream for :func:`ingest_exports`. A file's id is its path."""
+    reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
+    return files.selectExpr("path AS file_id", "string(content) AS csv_text")
+
+
 def ingest_exports(files: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Validate, land and stage a stream of ``file_id`` and ``csv_text``. Row ids count on from batch to batch."""
 

@@ -10,7 +10,7 @@ from tallyhouse.layout import TEXT_COLUMNS
 from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import staging, transform
-from tallyhouse.plans.tables import CODES, DIM_DEPARTMENT, DIM_SUPPLIER, Tables
+from tallyhouse.plans.tables import CODES, DIM_DEPARTMENT, DIM_SUPPLIER, STAGED, Tables
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore, TableVersion
@@ -64,7 +64,7 @@ class LineAlerts:
         dimensions = {"supplier_code": DIM_SUPPLIER, "department_name": DIM_DEPARTMENT, "unspsc_code": CODES}
         self._threshold, *members = concurrently(
             warehouse.spark,
-            warehouse.outlier_threshold,
+            lambda: transform.outlier_threshold(warehouse[STAGED]),
             *(lambda key=key: JoinSide(warehouse[dimensions[key]].select(key, F.lit(True).alias(f"has_{key}"))) for key in dimensions),
         )
         self._members = dict(zip(dimensions, members))

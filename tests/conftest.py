@@ -6,8 +6,13 @@ from tallyhouse.session import get_session
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = get_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
+def spark(tmp_path_factory):
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
+    session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
