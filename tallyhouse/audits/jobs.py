@@ -7,7 +7,7 @@ from tallyhouse.audits import lines, modelling, suppliers
 from tallyhouse.operators.constraints import check_key
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.marts import SUPPLIER_ADDRESS
-from tallyhouse.plans.tables import DIM_SUPPLIER, Tables, raw_table, staged_table
+from tallyhouse.plans.tables import DIM_SUPPLIER, REJECTED, Tables, raw_table, staged_table
 from tallyhouse.profiling.variants import values_per_key
 from tallyhouse.sources.inputs import CORRECTIONS, LINE_FEED, RAW, read_input
 
@@ -50,6 +50,11 @@ def code_hierarchy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.hierarchy_agreement(staged_table(spark, data_dir))
 
 
+def fiscal_year_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much spend would change year if the source's fiscal year labels were trusted over the creation date."""
+    return modelling.fiscal_year_labels(staged_table(spark, data_dir))
+
+
 def title_vote_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every code with competing titles, and which title wins the vote."""
     return modelling.contested_titles(staged_table(spark, data_dir))
@@ -60,6 +65,12 @@ def rejects_by_department(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.rejects_by_department(raw_table(spark, data_dir))
 
 
+def rejected_rows_traced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine as a work list: every rejected row with its reasons and its raw text."""
+    tables = Tables.at(spark, data_dir)
+    return lines.trace_rejects(tables[REJECTED], tables[RAW])
+
+
 def price_outlier_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines above the exact 99.9th percentile of total price."""
     return lines.price_outliers(staged_table(spark, data_dir))
@@ -72,7 +83,7 @@ def purchase_date_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaned_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that become identical only after cleaning, which the exact duplicate flag misses."""
-    return lines.duplicates_after_cleaning(raw_table(spark, data_dir))
+    return lines.duplicates_after_cleaning(raw_table(spark, data_dir, heavy=True))
 
 
 def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:

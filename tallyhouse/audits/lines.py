@@ -37,6 +37,12 @@ def rejects_by_department(raw: DataFrame) -> DataFrame:
     )
 
 
+def trace_rejects(rejected: DataFrame, raw: DataFrame) -> DataFrame:
+    """Each quarantined row's reason beside its whole raw text, for the person who is to correct it."""
+    reasons = broadcast_if_small(rejected.select("raw_row_id", "reason"))
+    return raw.join(reasons, "raw_row_id").select("raw_row_id", "reason", *TEXT_COLUMNS)
+
+
 def price_outliers(staged: DataFrame) -> DataFrame:
     """The lines above the outlier threshold, with their rank by total price and the threshold itself."""
     prices = Distribution(staged, "total_price")
@@ -66,7 +72,11 @@ def purchase_dates(staged: DataFrame) -> DataFrame:
         staged.groupBy("department_name", F.when(~implausible, F.datediff(created, purchased)).alias("lag"))
         .agg(*(F.count_if(case).alias(name) for name, case in cases.items()))
         .groupBy("department_name")
-        .agg(*(total(name).alias(name) for name in cases), lags[0].alias("median_lag_days"), lags[1].alias("p90_lag_days"))
+        .agg(
+            *(total(name).alias(name) for name in cases),
+            lags[0].alias("median_lag_days"),
+            lags[1].alias("p90_lag_days"),
+        )
     )
 
 

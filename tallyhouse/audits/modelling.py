@@ -1,10 +1,12 @@
-"""Whether postcodes, codes and titles behave as the dimensions assume."""
+"""Whether postcodes, codes, fiscal years and titles behave as the dimensions assume."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import spend_and_lines
 from tallyhouse.functions.codes import LEVEL_DIGITS, ancestor, is_full_code
 from tallyhouse.functions.counts import total
+from tallyhouse.functions.dates import fiscal_year
 from tallyhouse.functions.rows import record
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import summary_rows
@@ -56,6 +58,13 @@ def hierarchy_agreement(staged: DataFrame) -> DataFrame:
     return summary_rows(per_code, map(findings, LEVEL_DIGITS))
 
 
+def fiscal_year_labels(staged: DataFrame) -> DataFrame:
+    """Lines and spend for each pairing of the year that the source states with the year of the creation date."""
+    stated, derived = F.col("fiscal_year"), fiscal_year(F.col("creation_date"))
+    pairings = staged.groupBy(stated.alias("stated_year"), derived.alias("derived_year")).agg(*spend_and_lines())
+    return pairings.withColumn("agrees", F.col("stated_year") == F.col("derived_year"))
+
+
 def contested_titles(staged: DataFrame) -> DataFrame:
     """Every title of each commodity, class, family or segment that has several, with its votes and the winner."""
     ballots = {level: (level, f"{level}_title") for level in LEVEL_DIGITS}

@@ -49,8 +49,9 @@ def firms(staged: DataFrame) -> DataFrame:
     code = F.col("supplier_code")
     spellings = staged.where(code != "").groupBy(code, "supplier_name").agg(spend().alias("spend"))
     spellings = checkpoint(spellings.select(code, match_form(F.col("supplier_name")).alias("form"), "spend"))
-    shared = spellings.where(F.col("form") != "").groupBy("form").agg(F.min(code).alias("low"), F.max(code).alias("high"))
-    links = lookup(spellings, shared.where("low < high").drop("high"), ["form"], spread_by="supplier_code")
+    forms = spellings.groupBy("form").agg(F.min(code).alias("low"), F.max(code).alias("high"))
+    shared = forms.where("form <> '' AND low < high").drop("high")
+    links = lookup(spellings, shared, ["form"], spread_by="supplier_code")
     components = connected_components(links.select(code, "low")).toDF("supplier_code", "firm_code")
 
     members = spellings.groupBy(code).agg(spend("spend").alias("spend")).join(components, "supplier_code", "left")

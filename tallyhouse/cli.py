@@ -31,6 +31,12 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return warehouse.inventory()
 
 
+def _tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """List a warehouse's tables with their descriptions and sizes."""
+    warehouse = Warehouse(spark, options.warehouse)
+    return warehouse.describe().join(warehouse.inventory(), "table_name")
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store a warehouse's quality report."""
     return Warehouse(spark, options.warehouse).check(options.strict)
@@ -78,6 +84,7 @@ def _parser() -> argparse.ArgumentParser:
         staged.add_argument("--stage", choices=STAGES, default="all", help="the last layer to build")
     build.add_argument("--strict", action="store_true", help="fail if a file is refused")
     command(_check, "warehouse").add_argument("--strict", action="store_true", help="fail on a hard violation")
+    command(_tables, "warehouse")
     command(_export, "warehouse", "target")
     command(_sql, "warehouse", "query")
     command(_profile, "source", "target")

@@ -52,7 +52,7 @@ def money_value(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a plain number; null for any other text."""
-    return F.when(is_number(text), number_value(text))
+    return number_value(F.regexp_substr(text, F.lit(_amount_pattern())))
 
 
 def parse_money(text: Column) -> Column:

@@ -13,7 +13,8 @@ def named(name: str) -> Column:
 
 def record(**fields: Column | str) -> Column:
     """A struct with the given field names."""
-    return F.struct(*((F.col(value) if isinstance(value, str) else value).alias(name) for name, value in fields.items()))
+    columns = {name: F.col(value) if isinstance(value, str) else value for name, value in fields.items()}
+    return F.struct(*(column.alias(name) for name, column in columns.items()))
 
 
 @cache

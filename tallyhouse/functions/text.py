@@ -32,8 +32,13 @@ def is_suspect(text: Column) -> Column:
 
 def _decoded_again(text: Column) -> Column:
     """Suspect text with one layer of misreading undone; null if it is sound or cannot be undone."""
-    fits_latin1 = ~text.rlike(r"[^\x00-\xFF]")
-    return F.when(is_suspect(text) & fits_latin1, F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string")))
+    is_suspect_latin1 = text.rlike(rf"(?s)^(?=.*?[{MOJIBAKE_MARKS}])[\x00-\xFF]*+\z")
+    return F.when(is_suspect_latin1, F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string")))
+
+
+def _passes() -> Column:
+    """What a repair folds over. Nesting the passes instead would multiply the plan's size with each one."""
+    return F.sequence(F.lit(1), F.lit(MAX_REPAIR_PASSES))
 
 
 def is_repairable(text: Column) -> Column:
@@ -42,10 +47,7 @@ def is_repairable(text: Column) -> Column:
 
 
 def repair_outcome(text: Column) -> Column:
-    """A struct of the ``repaired`` text and the number of successful ``passes``.
-
-    Folding over the passes keeps the plan small; nesting them would multiply its size with each one.
-    """
+    """A struct of the ``repaired`` text and the number of successful ``passes``."""
 
     def outcome(repaired: Column, passes: Column) -> Column:
         return F.struct(repaired.alias("repaired"), passes.alias("passes"))
@@ -54,12 +56,13 @@ def repair_outcome(text: Column) -> Column:
         decoded = _decoded_again(state["repaired"])
         return F.when(decoded.isNull(), state).otherwise(outcome(decoded, number))
 
-    return F.aggregate(F.sequence(F.lit(1), F.lit(MAX_REPAIR_PASSES)), outcome(text, F.lit(0)), attempt)
+    return F.aggregate(_passes(), outcome(text, F.lit(0)), attempt)
 
 
 def repair_mojibake(text: Column) -> Column:
     """Undo up to five layers of UTF-8 misread as Latin-1. Sound and unrecoverable text is left as it is."""
-    return F.when(is_suspect(text), repair_outcome(text)["repaired"]).otherwise(text)
+    repaired = F.aggregate(_passes(), text, lambda best, _: F.coalesce(_decoded_again(best), best))
+    return F.when(is_suspect(text), repaired).otherwise(text)
 
 
 def collapse_whitespace(text: Column) -> Column:

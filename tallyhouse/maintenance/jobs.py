@@ -20,7 +20,7 @@ def fiscal_year_replace(
     """Replace one fiscal year of the stored lines from the re-export, and compare every year before and after."""
     store = TableStore(spark, target)
     if fiscal_years.STAGED_BY_YEAR not in store:
-        fiscal_years.store_by_year(store, staged_table(spark, data_dir))
+        fiscal_years.store_by_year(store, staged_table(spark, data_dir, heavy=True))
     before = store.read(fiscal_years.STAGED_BY_YEAR)
     fiscal_years.replace_year(store, read_input(spark, data_dir, REEXPORT), fiscal_year)
     return fiscal_years.compare_years(before, store.read(fiscal_years.STAGED_BY_YEAR))
@@ -30,7 +30,7 @@ def order_upsert(spark: SparkSession, data_dir: str, target: str | None = None)
     """Merge the feed's new and re-sent orders into the stored lines, and return the lines that are then current."""
     store = TableStore(spark, target)
     if orders.ORDER_LINES not in store:
-        orders.store_export(store, raw_table(spark, data_dir))
+        orders.store_export(store, raw_table(spark, data_dir, heavy=True))
     orders.merge_feed(store, read_input(spark, data_dir, LINE_FEED))
     lines = store.read(orders.ORDER_LINES)
     return lines.select("origin", "row_id", *ORDER_KEY, "supplier_code", "creation_date", "total_price")

@@ -31,7 +31,8 @@ def _order_lines(rows: DataFrame, origin: str, row_id: str) -> DataFrame:
 def store_export(store: TableStore, raw: DataFrame) -> None:
     """Start the order lines from an export. Its lines have no ``changed_at``, and any feed version replaces them."""
     undated = raw.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-    store.publish(store.write(ORDER_LINES, _order_lines(undated, FROM_EXPORT, "raw_row_id")), withdraw=[FEED_QUARANTINE])
+    lines = store.write(ORDER_LINES, _order_lines(undated, FROM_EXPORT, "raw_row_id"))
+    store.publish(lines, withdraw=[FEED_QUARANTINE])
 
 
 def _current_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def _current_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 def _new_quarantine_entries(store: TableStore, feed: DataFrame) -> DataFrame:
     reason = F.coalesce(staging.reject_reason(), F.lit(NO_ORDER_KEY)).alias("reason")
     entries = feed.where(staging.is_rejected() | any_null(ORDER_KEY)).select("feed_row_id", reason).distinct()
-    return entries.join(store.read(FEED_QUARANTINE), "feed_row_id", "left_anti") if FEED_QUARANTINE in store else entries
+    if FEED_QUARANTINE not in store:
+        return entries
+    return entries.join(store.read(FEED_QUARANTINE), "feed_row_id", "left_anti")
 
 
 def merge_feed(store: TableStore, feed: DataFrame) -> None:

@@ -10,7 +10,7 @@ from tallyhouse.plans.tables import Tables, staged_table
 
 def segment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """A commodity segment for every line, learnt from item text; most useful for lines without a usable code."""
-    return suggest_segments(staged_table(spark, data_dir))
+    return suggest_segments(staged_table(spark, data_dir, heavy=True))
 
 
 def unit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

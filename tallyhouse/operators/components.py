@@ -16,10 +16,10 @@ from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import checkpoint
 
 
-def _contract_partitions(edges: DataFrame) -> DataFrame:
+def _collapse_partitions(edges: DataFrame) -> DataFrame:
     """Replace each partition's edges by links to the lowest node that they reach. It costs no shuffle."""
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batches = list(batches)
         if not batches:
             return
@@ -34,7 +34,7 @@ def _contract_partitions(edges: DataFrame) -> DataFrame:
         members = np.flatnonzero(root != np.arange(len(nodes)))
         yield pa.record_batch({"high": nodes.take(members), "low": nodes.take(root[members])})
 
-    return edges.mapInArrow(contract, edges.schema)
+    return edges.mapInArrow(collapse, edges.schema)
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        edges = checkpoint(_contract_partitions(edges.distinct()))
+        edges = checkpoint(_collapse_partitions(edges.distinct()))
         if _is_settled(edges):
             return edges.toDF("node", "root")
         edges = _small_star(checkpoint(_large_star(edges)))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import percent, total
 from tallyhouse.functions.rows import fingerprint
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
+from tallyhouse.sources.scratch import checkpoint
 
 # A set with more copies than this is numbered by several tasks.
 LARGE_SET = 100_000
@@ -18,14 +18,13 @@ LARGE_SET = 100_000
 def number_copies(rows: DataFrame, row_id: str, columns: Sequence[str], large_set: int = LARGE_SET) -> DataFrame:
     """For each row that has a copy: its unique ``row_id`` and its ``occurrence`` among the copies, by that id."""
     contents = checkpoint(rows.select(row_id, fingerprint(*columns).alias("content")))
-    repeated, sizes = checkpoint_and_measure(
-        contents.groupBy("content").agg(F.count("*").alias("copies")).where("copies > 1"), largest=F.max("copies")
-    )
+    sets = contents.groupBy("content").agg(F.count("*").alias("copies"))
+    repeated = JoinSide(sets.where("copies > 1"), largest=F.max("copies"))
     members = lookup(contents, repeated, ["content"], spread_by=row_id)
     is_large = F.col("copies") > large_set
     by_id = Window.partitionBy("content").orderBy(row_id)
     numbered = members.where(~is_large).withColumn("occurrence", F.row_number().over(by_id).cast("long"))
-    if (sizes["largest"] or 0) > large_set:
+    if (repeated.measures["largest"] or 0) > large_set:
         numbered = numbered.unionByName(number_rows(members.where(is_large), "occurrence", [row_id], ["content"]))
     return numbered.select(row_id, "occurrence")
 

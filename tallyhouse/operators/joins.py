@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from tallyhouse.functions.counts import total
 from tallyhouse.functions.rows import named
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import checkpoint_and_measure
@@ -29,12 +30,13 @@ def _row_bytes(table: DataFrame) -> Column:
 class JoinSide:
     """A table computed once and measured against the session's broadcast threshold.
 
-    Adaptive execution would find a small side too, but only after it has shuffled the large one.
+    Adaptive execution would find a small side too, but only after it has shuffled the large one. Further
+    ``aggregates`` are evaluated in the same pass and kept in ``measures``.
     """
 
-    def __init__(self, table: DataFrame):
-        self.rows, size = checkpoint_and_measure(table, bytes=F.sum(_row_bytes(table)))
-        self.is_small: bool = (size["bytes"] or 0) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    def __init__(self, table: DataFrame, **aggregates: Column):
+        self.rows, self.measures = checkpoint_and_measure(table, bytes=total(_row_bytes(table)), **aggregates)
+        self.is_small: bool = self.measures["bytes"] <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark does not cut a file into smaller splits than this, although much less Parquet keeps a task busy.
+_SMALLEST_SPLIT = 4 * 1024 * 1024
+_BYTES_WORTH_A_TASK = 300 * 1024
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name; a column that a frame lacks is null in its rows."""
@@ -20,3 +24,15 @@ def labels(spark: SparkSession, column: str, values: Iterable[str]) -> DataFrame
 def summary_rows(table: DataFrame, records: Iterable[Column]) -> DataFrame:
     """One row per struct of whole-table aggregates, all evaluated in one pass, also if the table is empty."""
     return table.agg(F.array(*records).alias("records")).select(F.inline("records"))
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to be split among the cores, ahead of heavy work on each row.
+
+    A larger input is returned as it is, so this never shuffles more than a few megabytes per core.
+    """
+    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    is_cramped = 2 * (size // _SMALLEST_SPLIT + 1) <= tasks and 2 * len(scan.inputFiles()) <= tasks
+    return scan.repartition(tasks) if is_cramped else scan

@@ -1,11 +1,11 @@
 """An exact self-join on edit distance that never compares all the texts of a group with each other."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.session import shuffle_partitions
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
+from tallyhouse.sources.scratch import checkpoint
 
 MAX_EDITS = 2
 
@@ -58,10 +58,8 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     """
     index = _segment_keys(texts, _OWN_PLACES).withColumnRenamed("text", "other")
     probes = _segment_keys(texts, _PARTNER_PLACES)
-    common, seen = checkpoint_and_measure(
-        index.groupBy("key").count().where(F.col("count") > crowd).select("key"), keys=F.count("*")
-    )
-    if not seen["keys"]:
+    common = JoinSide(index.groupBy("key").count().where(F.col("count") > crowd).select("key"), keys=F.count("*"))
+    if not common.measures["keys"]:
         return lookup(probes, index, ["group", "key"], spread_by="text").drop("key")
     telling = lookup(index, common, ["key"], spread_by="other", how="left_anti")
     crowded = lookup(probes, common, ["key"], spread_by="text", how="left_semi").drop("key").distinct()

@@ -35,7 +35,9 @@ from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
 from tallyhouse.sources.store import TableStore
 
 
-def warehouse_build(spark: SparkSession, data_dir: str, target: str | None = None, last_stage: str = "all") -> DataFrame:
+def warehouse_build(
+    spark: SparkSession, data_dir: str, target: str | None = None, last_stage: str = "all"
+) -> DataFrame:
     """Build the warehouse from the CSV exports, up to ``last_stage``, and list its tables with rows and spend."""
     warehouse = Warehouse(spark, target)
     warehouse.load_exports(records_of_unpacked(read_input(spark, data_dir, EXPORT_FILES)))
@@ -72,13 +74,13 @@ def warehouse_resume(spark: SparkSession, data_dir: str, target: str | None = No
 
     restarted = Warehouse(spark, stopped.store.folder.uri)
     restarted.build()
-    names = [name for name in SPECS if name != RAW]
-    attempts = ((name, restarted.store.versions[name].tags["attempt"]) for name in names)
-    attempt_of = F.create_map(*(F.lit(item) for pair in attempts for item in pair))
-    return restarted.inventory(names).withColumn("built_in_attempt", attempt_of[F.col("table_name")])
+    attempts = restarted.describe().select("table_name", "built_in_attempt")
+    return restarted.inventory([name for name in SPECS if name != RAW]).join(attempts, "table_name")
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False) -> DataFrame:
+def data_quality_report(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
     """Build the warehouse and store its quality report; if ``strict``, fail on any hard violation."""
     warehouse = Warehouse(spark, target)
     warehouse.link_raw(data_dir)
@@ -88,14 +90,14 @@ def data_quality_report(spark: SparkSession, data_dir: str, target: str | None =
 
 def marts_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the star schema as CSV and Parquet, and report what each folder holds when read back."""
-    return export.export_tables(Tables.at(spark, data_dir), TableStore(spark, target))
+    return export.export_tables(Tables.at(spark, data_dir, heavy=True), TableStore(spark, target))
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Check the header and record shape of every export. The stored report also quotes each wrong header."""
     records = records_of_texts(read_input(spark, data_dir, EXPORT_FILES))
     files = TableStore(spark, target).save(FILE_REPORT, landing.inspect_files(records))
-    landing.report_refusals(files)
+    landing.report_files(files)
     return files.select("file_id", "status", "record_count", "bad_width_count")
 
 
@@ -155,7 +157,7 @@ def dim_unspsc(spark: SparkSession, data_dir: str, target: str | None = None) ->
 
 def fact_purchase_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the fact table, warning of lines without a department and of keys without a dimension row."""
-    return Warehouse(spark, target).rebuild(FACT, Tables.at(spark, data_dir))
+    return Warehouse(spark, target).rebuild(FACT, Tables.at(spark, data_dir, heavy=True))
 
 
 def bridge_po_classification(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -62,17 +62,25 @@ def inspect_files(records: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
-def report_refusals(files: DataFrame, strict: bool = False) -> None:
-    """Log how many inspected files were refused for each reason, with an example; if ``strict``, raise instead."""
+def report_files(files: DataFrame, strict: bool = False) -> int:
+    """Log how many inspected files are refused for each reason, with an example; if ``strict``, raise instead.
+
+    Returns the number of records in the sound files.
+    """
     example = F.min(F.struct("file_id", "expected_header", "found_header"))
-    refusals = files.where(F.col("status") != OK).groupBy("status").agg(F.count("*"), example)
-    for status, count, (file_id, expected, found) in sorted(refusals.collect()):
+    verdicts = files.groupBy("status").agg(F.count("*"), F.sum("record_count"), example)
+    sound_records = 0
+    for status, count, records, (file_id, expected, found) in sorted(verdicts.collect()):
+        if status == OK:
+            sound_records = records
+            continue
         message = f"{count} file(s) refused as {status}, such as {file_id}"
         if status == BAD_HEADER:
             message += f": expected {expected!r}, found {found!r}"
         if strict:
             raise (HeaderMismatchError if status == BAD_HEADER else RefusedExportError)(message)
         log.warning(message)
+    return sound_records
 
 
 def raw_rows(records: DataFrame, files: DataFrame, rows_before: int = 0) -> DataFrame:

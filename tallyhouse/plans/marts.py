@@ -111,8 +111,9 @@ def dim_unspsc(codes: DataFrame, staged: DataFrame) -> DataFrame:
     levels = ("segment", "family")
     results = count_results(tally_ballots(staged, {level: (level, f"{level}_title") for level in levels}))
     for level in levels:
-        titles = results.where(F.col("ballot") == level).select("key", "winner")
-        codes = codes.drop(f"{level}_title").join(titles.toDF(f"{level}_code", f"{level}_title"), f"{level}_code", "left")
+        code, title = f"{level}_code", f"{level}_title"
+        winners = results.where(F.col("ballot") == level).select("key", "winner").toDF(code, title)
+        codes = codes.drop(title).join(winners, code, "left")
     return codes.select(
         "unspsc_code",
         "code_length",

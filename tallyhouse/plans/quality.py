@@ -1,6 +1,7 @@
 """Validation of a warehouse. Hard checks are broken promises; soft ones are findings about the source data."""
 
 import logging
+from collections.abc import Iterator
 from functools import reduce
 from operator import or_
 
@@ -43,8 +44,6 @@ FOREIGN_KEYS = {
     "purchase_date_key": DIM_DATE,
 }
 
-SOFT_CHECKS = (*BOOLEAN_FLAGS, "repaired_rows", "dropped_column")
-
 
 class QualityError(RuntimeError):
     """A hard check failed."""
@@ -92,32 +91,43 @@ def _counts(table: DataFrame, **checks: Column) -> DataFrame:
     return summary_rows(table, (record(check_name=F.lit(name), violations=count) for name, count in checks.items()))
 
 
+def _hard_checks(tables: Tables) -> Iterator[DataFrame]:
+    """Counts of broken promises. Those of the same name add up; for the reconciliation they should cancel out."""
+    staged, fact, codes, rows = tables[STAGED], tables[FACT], tables[DIM_UNSPSC], F.count("*")
+
+    out_of_period = ~F.col("creation_date").between(REPORTING_START, REPORTING_END)
+    yield _counts(tables[RAW], reconciliation=rows)
+    yield _counts(staged, reconciliation=-rows, creation_date_range=F.count_if(out_of_period))
+    yield _counts(tables[REJECTED], reconciliation=-rows)
+    yield _counts(staged.join(fact, "raw_row_id", "left_anti"), fact_grain=rows)
+
+    for name, spec in SPECS.items():
+        yield _counts(check_key(tables[name], spec.key), primary_keys=total("surplus_rows"))
+    yield _counts(fact, required_columns=F.count_if(any_null(["department_key", "creation_date_key", *FLAGS])))
+
+    yield _counts(dangling_values(fact, dimension_keys(tables)), fact_references=total("row_count"))
+    yield _counts(unresolved_bridge_rows(tables[BRIDGE], fact, codes), bridge_references=rows)
+
+    families = codes.where(F.col("family_code").isNotNull()).groupBy("family_code")
+    titles = families.agg(F.count_distinct("family_title").alias("titles"))
+    yield _counts(titles.where("titles > 1"), family_titles=rows)
+
+
+def _soft_checks(tables: Tables) -> Iterator[DataFrame]:
+    """Counts of what is odd in the source but was kept."""
+    repaired = tables[RAW].where(reduce(or_, map(is_repairable, texts_to_repair().values())))
+    yield _counts(tables[STAGED].join(repaired, "raw_row_id", "left_semi"), repaired_rows=F.count("*"))
+    yield _counts(tables[ENRICHED], **{flag: F.count_if(flag) for flag in BOOLEAN_FLAGS})
+    yield _counts(tables[RAW], dropped_column=F.count(DROPPED_COLUMN))
+
+
 def quality_report(tables: Tables) -> DataFrame:
     """One row per check with its ``severity``, its number of ``violations`` and whether it ``passed``."""
-    raw, staged, fact, codes = tables[RAW], tables[STAGED], tables[FACT], tables[DIM_UNSPSC]
-    rows = F.count("*")
-    repaired = raw.where(reduce(or_, map(is_repairable, texts_to_repair().values())))
-    families = codes.where(F.col("family_code").isNotNull()).groupBy("family_code")
-    out_of_period = ~F.col("creation_date").between(REPORTING_START, REPORTING_END)
-    parts = [
-        _counts(raw, reconciliation=rows, dropped_column=F.count(DROPPED_COLUMN)),
-        _counts(staged, reconciliation=-rows, creation_date_range=F.count_if(out_of_period)),
-        _counts(tables[REJECTED], reconciliation=-rows),
-        _counts(staged.join(fact, "raw_row_id", "left_anti"), fact_grain=rows),
-        *(_counts(check_key(tables[name], spec.key), primary_keys=total("surplus_rows")) for name, spec in SPECS.items()),
-        _counts(fact, required_columns=F.count_if(any_null(["department_key", "creation_date_key", *FLAGS]))),
-        _counts(dangling_values(fact, dimension_keys(tables)), fact_references=total("row_count")),
-        _counts(unresolved_bridge_rows(tables[BRIDGE], fact, codes), bridge_references=rows),
-        _counts(families.agg(F.count_distinct("family_title").alias("n")).where("n > 1"), family_titles=rows),
-        _counts(tables[ENRICHED], **{flag: F.count_if(flag) for flag in BOOLEAN_FLAGS}),
-        _counts(staged.join(repaired, "raw_row_id", "left_semi"), repaired_rows=rows),
-    ]
+    hard = stack(_hard_checks(tables)).withColumn("severity", F.lit("hard"))
+    soft = stack(_soft_checks(tables)).withColumn("severity", F.lit("soft"))
     violations = F.abs(F.sum("violations"))
-    return stack(parts).groupBy("check_name").agg(
-        F.when(F.col("check_name").isin(*SOFT_CHECKS), "soft").otherwise("hard").alias("severity"),
-        violations.alias("violations"),
-        (violations == 0).alias("passed"),
-    )
+    checks = hard.unionByName(soft).groupBy("check_name", "severity")
+    return checks.agg(violations.alias("violations"), (violations == 0).alias("passed"))
 
 
 def enforce(report: DataFrame) -> None:

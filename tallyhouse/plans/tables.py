@@ -7,6 +7,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.joins import JoinSide, broadcast_if_small
+from tallyhouse.operators.reshape import spread
 from tallyhouse.operators.votes import majority
 from tallyhouse.plans import marts, staging, transform
 from tallyhouse.session import concurrently
@@ -165,10 +166,16 @@ class Tables:
         self._locks: dict[str, Lock] = {}
 
     @classmethod
-    def at(cls, spark: SparkSession, data_dir: str) -> "Tables":
-        """The tables of a folder that is either a warehouse or holds ``raw_purchase_orders.parquet``."""
+    def at(cls, spark: SparkSession, data_dir: str, heavy: bool = False) -> "Tables":
+        """The tables of a folder that is either a warehouse or holds ``raw_purchase_orders.parquet``.
+
+        ``heavy`` says that the job does enough work per row to make a small input worth dealing out to all cores.
+        """
         store = TableStore(spark, data_dir)
-        return cls(spark, store=store) if RAW in store else cls(spark, raw=read_input(spark, data_dir))
+        if RAW in store:
+            return cls(spark, store=store)
+        raw = read_input(spark, data_dir)
+        return cls(spark, raw=spread(raw) if heavy else raw)
 
     def is_stored(self, name: str) -> bool:
         """Whether the table is read rather than derived."""
@@ -227,11 +234,11 @@ class Tables:
         return majority(self[STAGED], voted_by, title).toDF(code, title)
 
 
-def raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows of a warehouse or data folder."""
-    return Tables.at(spark, data_dir)[RAW]
+def raw_table(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+    """The raw rows of a warehouse or data folder; see :meth:`Tables.at`."""
+    return Tables.at(spark, data_dir, heavy)[RAW]
 
 
-def staged_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted lines of a warehouse or data folder."""
-    return Tables.at(spark, data_dir)[STAGED]
+def staged_table(spark: SparkSession, data_dir: str, heavy: bool = False) -> DataFrame:
+    """The accepted lines of a warehouse or data folder; see :meth:`Tables.at`."""
+    return Tables.at(spark, data_dir, heavy)[STAGED]

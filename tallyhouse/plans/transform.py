@@ -12,7 +12,6 @@ from tallyhouse.functions.dates import fiscal_year, is_implausible_purchase
 from tallyhouse.layout import TEXT_COLUMNS
 from tallyhouse.operators.duplicates import number_copies
 from tallyhouse.operators.quantiles import Distribution
-from tallyhouse.operators.reshape import stack
 from tallyhouse.operators.votes import count_results, majority, tally_ballots
 
 OUTLIER_QUANTILE = Decimal("0.999")

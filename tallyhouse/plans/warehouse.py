@@ -4,11 +4,12 @@ import logging
 from collections.abc import Collection, Sequence
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import AMOUNT, spend
-from tallyhouse.operators.reshape import labels, stack
+from tallyhouse.operators.reshape import labels, spread, stack
 from tallyhouse.plans import landing, quality, staging, views
 from tallyhouse.plans.tables import FACT, LAYERS, RAW, REJECTED, SPECS, STAGED, Tables, built_on
 from tallyhouse.session import concurrently
@@ -23,6 +24,10 @@ STAGES = (*LAYERS[1:], "all")
 FILE_REPORT = "export_file_report"
 QUALITY_REPORT = "data_quality_report"
 
+_DESCRIPTION = pa.schema(
+    {"table_name": pa.string(), "layer": pa.string(), "description": pa.string(), "built_in_attempt": pa.int32()}
+)
+
 
 class Warehouse:
     """The warehouse in the folder ``target``; without one, a new warehouse in the session's scratch space.
@@ -44,14 +49,17 @@ class Warehouse:
         """Replace the raw layer from CSV records. Faulty files are left out and reported; if ``strict``, they raise."""
         report = self.store.write(FILE_REPORT, landing.inspect_files(records))
         files = self.store.read_version(report)
-        _, rows = concurrently(
-            self.spark, partial(landing.report_refusals, files, strict), partial(landing.raw_rows, records, files)
+        expected, rows = concurrently(
+            self.spark, partial(landing.report_files, files, strict), partial(landing.raw_rows, records, files)
         )
-        self.publish(self.write(RAW, rows), report)
+        raw = self.write(RAW, rows)
+        if raw.rows != expected:
+            raise staging.ReconciliationError(f"{expected} records were validated but {raw.rows} landed")
+        self.publish(raw, report)
 
     def load_raw(self, raw: DataFrame) -> None:
         """Replace the raw layer by a copy of rows that are already landed."""
-        self.publish(self.write(RAW, raw))
+        self.publish(self.write(RAW, spread(raw)))
 
     def link_raw(self, data_dir: str) -> None:
         """Replace the raw layer by a data folder's raw table, which stays where it is."""
@@ -64,7 +72,7 @@ class Warehouse:
         raw_count, staged, rejected = concurrently(
             self.spark,
             raw.count,
-            partial(self.write, STAGED, staging.accepted_lines(raw)),
+            partial(self.write, STAGED, staging.accepted_lines(spread(raw))),
             partial(self.write, REJECTED, staging.rejected_lines(raw)),
         )
         staging.reconcile(raw_count, staged.rows, rejected.rows)
@@ -81,7 +89,7 @@ class Warehouse:
             self.stage(self.store.read(RAW))
         missing = {name for name, spec in SPECS.items() if spec.layer in layers and name not in self.store} - skipped
         while missing:
-            ready = missing - {name for name in missing if missing.intersection(SPECS[name].inputs)}
+            ready = {name for name in missing if missing.isdisjoint(SPECS[name].inputs)}
             concurrently(self.spark, *(partial(self.rebuild, name, self.tables) for name in sorted(ready)))
             missing -= ready
         self.register()
@@ -98,13 +106,15 @@ class Warehouse:
         return self.store.write(name, rows, **self._tags(name))
 
     def _tags(self, name: str) -> dict[str, object]:
-        spec = SPECS[name]
-        return {"layer": spec.layer, "description": spec.description, "attempt": self.store.marks.get("attempt")}
+        spec, attempt = SPECS[name], None if name == RAW else self.store.marks.get("attempt")
+        return {"layer": spec.layer, "description": spec.description, "built_in_attempt": attempt}
 
     def publish(self, *versions: TableVersion) -> None:
         """Make written tables visible, and withdraw every table and view that was built on their old rows."""
         replaced = [version.name for version in versions]
-        stale = built_on(*replaced)
+        stale = {*built_on(*replaced), QUALITY_REPORT}
+        if RAW in replaced:
+            stale.add(FILE_REPORT)
         outdated = [name for name in (*replaced, *stale) if name in self.store]
         self.store.publish(*versions, withdraw=stale, marks={"attempt": 0} if RAW in replaced else None)
         if outdated:
@@ -125,11 +135,19 @@ class Warehouse:
 
     def check(self, strict: bool = False) -> DataFrame:
         """Store and return the quality report; if ``strict``, then raise on any hard violation."""
+        if missing := [name for name in SPECS if name not in self.store]:
+            raise LookupError(f"the warehouse has not been built up to {', '.join(missing)}")
         report = self.store.save(QUALITY_REPORT, quality.quality_report(self.tables))
         if strict:
             quality.enforce(report)
         return report
 
+    def describe(self) -> DataFrame:
+        """The stored tables with their layer, their description and the build attempt that wrote them."""
+        stored = (self.store.versions[name] for name in SPECS if name in self.store)
+        entries = pa.Table.from_pylist([{"table_name": each.name, **each.tags} for each in stored], _DESCRIPTION)
+        return self.spark.createDataFrame(entries)
+
     def inventory(self, names: Sequence[str] = tuple(SPECS)) -> DataFrame:
         """What a reader finds now: each table's ``row_count``, 0 if it is withdrawn, and its ``total_spend``."""
         found = [labels(self.spark, "table_name", names).withColumn("total_price", F.lit(None).cast(AMOUNT))]

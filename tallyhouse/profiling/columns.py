@@ -5,9 +5,8 @@ column, and a dominant value is a single row by the time it is shuffled.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -76,7 +75,8 @@ def top_values(counted: DataFrame, limit: int = TOP_VALUES) -> DataFrame:
         counted.where(F.col("value").isNotNull())
         .withColumn("value_rank", F.row_number().over(commonest))
         .where(F.col("value_rank") <= limit)
-        .select("column_name", "value_rank", "value", "value_count", display_safe(F.col("value")).alias("display_value"))
+        .select("column_name", "value_rank", "value", "value_count")
+        .withColumn("display_value", display_safe(F.col("value")))
     )
 
 
@@ -102,7 +102,7 @@ def date_formats(found: DataFrame) -> DataFrame:
         label: total("value_count", F.col("value").rlike(rf"^{shape}\n?\z")) for label, shape in DATE_FORMATS.items()
     }
     present = total("value_count", F.col("value").isNotNull())
-    counts: dict[str, Column] = {**known, UNRECOGNIZED: reduce(lambda rest, count: rest - count, known.values(), present)}
+    counts = {**known, UNRECOGNIZED: present - sum(known.values())}
     formats = F.array(*(record(date_format=F.lit(label), value_count=count) for label, count in counts.items()))
     return (
         found.groupBy("column_name")

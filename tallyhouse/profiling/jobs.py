@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.layout import LATEST_FISCAL_YEAR, TEXT_COLUMNS
 from tallyhouse.operators.duplicates import duplicate_summary
+from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.tables import raw_table
 from tallyhouse.profiling import columns, report, sketches, vintages
 from tallyhouse.profiling.variants import variants
@@ -22,22 +23,22 @@ def csv_profile_report(spark: SparkSession, data_dir: str, target: str | None =
 
 def csv_line_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each sound export has more physical lines than records."""
-    return report.line_counts(records_of_texts(read_input(spark, data_dir, EXPORT_FILES)))
+    return report.line_counts(records_of_texts(spread(read_input(spark, data_dir, EXPORT_FILES))))
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and range of every text column."""
-    return columns.profile(columns.counted_cells(raw_table(spark, data_dir), TEXT_COLUMNS))
+    return columns.profile(columns.counted_cells(raw_table(spark, data_dir, heavy=True), TEXT_COLUMNS))
 
 
 def column_top_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest values of every text column, with a form that is safe to display."""
-    return columns.top_values(columns.counted_cells(raw_table(spark, data_dir), TEXT_COLUMNS))
+    return columns.top_values(columns.counted_cells(raw_table(spark, data_dir, heavy=True), TEXT_COLUMNS))
 
 
 def column_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values of each column are padded, span lines, look wrongly decoded or carry currency marks."""
-    return columns.anomalies(columns.cells(raw_table(spark, data_dir), TEXT_COLUMNS))
+    return columns.anomalies(columns.cells(raw_table(spark, data_dir, heavy=True), TEXT_COLUMNS))
 
 
 def date_format_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +71,7 @@ def approx_column_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that make up a hundredth of their column or more, such as hot keys and placeholders."""
-    return sketches.dominant_values(raw_table(spark, data_dir), TEXT_COLUMNS)
+    return sketches.dominant_values(raw_table(spark, data_dir, heavy=True), TEXT_COLUMNS)
 
 
 def _vintages(spark: SparkSession, data_dir: str, fiscal_year: str) -> list[DataFrame]:

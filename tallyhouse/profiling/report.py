@@ -12,8 +12,7 @@ from tallyhouse.functions.text import contains_any
 from tallyhouse.layout import EXPORT_HEADER
 from tallyhouse.operators.duplicates import duplicate_summary
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import stack
-from tallyhouse.plans.landing import BAD_WIDTH, OK, inspect_files, report_refusals
+from tallyhouse.plans.landing import BAD_WIDTH, OK, inspect_files, report_files
 from tallyhouse.profiling import columns
 from tallyhouse.profiling.variants import variants
 from tallyhouse.session import concurrently
@@ -61,7 +60,7 @@ def _read_leniently(records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     """
     files = checkpoint(inspect_files(records))
     is_usable = F.col("status").isin(OK, BAD_WIDTH)
-    report_refusals(files.where(~is_usable))
+    report_files(files.where(~is_usable))
     usable = lookup(records, files.where(is_usable).select("file_id"), ["file_id"], "record_number", "left_semi")
     is_body = F.col("record_number") > 0
     is_kept = is_body & (F.col("record") != "") & (F.size("fields") <= len(EXPORT_HEADER))
@@ -114,17 +113,21 @@ def write_profile(records: DataFrame, store: TableStore) -> None:
 
 def overview(store: TableStore) -> DataFrame:
     """One row per column of a stored profile: its statistics, its commonest value and whether anything is amiss."""
+    statistics = store.read("profile_columns")
     top = store.read("profile_top_values").where("value_rank = 1")
-    findings = stack(
-        [
-            top.selectExpr("column_name", "value AS top_value", "value_count AS top_count"),
-            store.read("profile_anomalies").select("column_name", (F.greatest(*columns.ANOMALY_COUNTS) > 0).alias("odd")),
-            store.read("profile_date_formats").selectExpr("column_name", "is_mixed AS odd"),
-        ]
-    )
-    per_column = findings.groupBy("column_name").agg(
-        F.max("top_value").alias("top_value"), F.max("top_count").alias("top_count"), F.bool_or("odd").alias("has_anomaly")
-    )
-    joined = store.read("profile_columns").join(per_column, "column_name")
+    dates = store.read("profile_date_formats").where(F.col("date_format") == columns.UNRECOGNIZED)
     position = F.array_position(F.lit(list(EXPORT_HEADER)), F.col("column_name")).cast("int")
-    return joined.select("column_name", position.alias("column_position"), *joined.columns[1:])
+    has_anomaly = (F.greatest(*columns.ANOMALY_COUNTS) > 0) | F.col("is_mixed").eqNullSafe(True)
+    return (
+        statistics.join(store.read("profile_anomalies"), "column_name")
+        .join(top, "column_name", "left")
+        .join(dates.select("column_name", "is_mixed"), "column_name", "left")
+        .select(
+            "column_name",
+            position.alias("column_position"),
+            *statistics.columns[1:],
+            F.col("value").alias("top_value"),
+            F.col("value_count").alias("top_count"),
+            has_anomaly.alias("has_anomaly"),
+        )
+    )

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.rows import named, record
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.reshape import summary_rows
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
+from tallyhouse.sources.scratch import checkpoint
 
 
 def variants(table: DataFrame, key: str, value: str) -> DataFrame:
@@ -18,9 +18,9 @@ def variants(table: DataFrame, key: str, value: str) -> DataFrame:
     stay rows: a catch-all key may have too many for a list.
     """
     pairs = checkpoint(table.select(key, value).dropna().groupBy(key, value).agg(F.count("*").alias("row_count")))
-    sizes, seen = checkpoint_and_measure(pairs.groupBy(key).agg(F.count("*").alias("variant_count")), keys=F.count("*"))
-    varying = lookup(pairs, sizes.where("variant_count > 1"), [key], spread_by=value)
-    return varying.withColumn("keys_examined", F.lit(seen["keys"]).cast("long"))
+    sizes = JoinSide(pairs.groupBy(key).agg(F.count("*").alias("variant_count")), keys=F.count("*"))
+    varying = lookup(pairs, sizes, [key], spread_by=value).where("variant_count > 1")
+    return varying.withColumn("keys_examined", F.lit(sizes.measures["keys"]).cast("long"))
 
 
 def values_per_key(table: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:

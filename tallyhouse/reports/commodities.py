@@ -10,7 +10,7 @@ from tallyhouse.functions.amounts import spend, spend_and_lines, summed_spend_an
 from tallyhouse.functions.codes import LEVEL_DIGITS, UNCLASSIFIED, ancestor, is_full_code, listed_codes
 from tallyhouse.functions.counts import share, total
 from tallyhouse.functions.rows import record
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.reports.suppliers import supplier_count
 from tallyhouse.session import concurrently, shuffle_partitions
@@ -89,7 +89,7 @@ def price_benchmark(lines: DataFrame) -> DataFrame:
     own, market = concurrently(
         lines.sparkSession,
         lambda: checkpoint(medians("unspsc_code", "supplier_code")),
-        lambda: checkpoint(medians("unspsc_code")).toDF("unspsc_code", "code_lines", "code_median"),
+        lambda: JoinSide(medians("unspsc_code").toDF("unspsc_code", "code_lines", "code_median")),
     )
     return lookup(own, market, ["unspsc_code"], spread_by="supplier_code").select(
         "unspsc_code",
@@ -108,7 +108,8 @@ def codes_listed_together(staged_lines: DataFrame) -> DataFrame:
     Equal lists are counted first and expanded once. Pairs come from within a row, never from joining a code's
     lines, and a long list is shared out among tasks.
     """
-    lists = _with_code_lists(staged_lines).groupBy(F.sort_array("listed").alias("listed")).agg(F.count("*").alias("lines"))
+    sorted_list = F.sort_array("listed").alias("listed")
+    lists = _with_code_lists(staged_lines).groupBy(sorted_list).agg(F.count("*").alias("lines"))
     lists, listing = checkpoint_and_measure(lists, lines=total("lines", F.size("listed") > 0))
     singles = checkpoint(lists.select(F.explode("listed").alias("code"), "lines").groupBy("code").agg(F.sum("lines")))
 

@@ -1,4 +1,4 @@
-"""How departments spend: by quality of the data, by month, by order and by supplier."""
+"""How departments spend: by quality of the data, by day and month, by order and by supplier."""
 
 from datetime import date
 from functools import reduce
@@ -7,7 +7,7 @@ from operator import or_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.amounts import SPEND, spend, spend_and_lines, spend_or_zero, summed_spend_and_lines
+from tallyhouse.functions.amounts import SPEND, spend, spend_and_lines, spend_or_zero
 from tallyhouse.functions.counts import share
 from tallyhouse.functions.dates import fiscal_year
 from tallyhouse.functions.rows import record
@@ -36,6 +36,14 @@ def spend_by_flags(flagged_lines: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def daily_spend(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Every day of the calendar with all its attributes, the lines created on it and the departments behind them."""
+    days = lines.groupBy(F.col("creation_date_key").alias("date_key")).agg(
+        *spend_and_lines(), F.count_distinct("department_name").alias("department_count")
+    )
+    return calendar.join(days, "date_key", "left").fillna(0, ["line_count", "department_count"])
+
+
 def monthly_trend(lines: DataFrame, first: date = REPORTING_START, last: date = REPORTING_END) -> DataFrame:
     """Every department's spend in every month of a period, with year-to-date and year-over-year figures."""
     created, zero = F.col("creation_date_key"), F.lit(0).cast(SPEND)

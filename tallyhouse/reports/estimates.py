@@ -23,13 +23,16 @@ def price_percentiles(staged: DataFrame, per_mille: Sequence[int] = PER_MILLE) -
     """Percentiles of total price, overall and per fiscal year. Each is a real price within ``RANK_ERROR`` of its rank.
 
     The sketch works on doubles. Should an estimate be too large to convert back, a second scan looks its price up.
+    Years have four digits, so there are few enough estimates to broadcast.
     """
     period = F.explode(F.array(F.lit(ALL_TIME), fiscal_year(F.col("creation_date"))))
     prices = staged.withColumn("rough", F.col("total_price").cast("double")).withColumn("period", period)
     sketched = F.percentile_approx("rough", [part / 1000 for part in per_mille], round(2 / RANK_ERROR))
     found = prices.groupBy("period").agg(F.count("rough").alias("price_count"), sketched.alias("estimates"))
     pairs = F.explode(F.map_from_arrays(F.lit(list(per_mille)), "estimates")).alias("per_mille", "rough")
-    estimates, size = checkpoint_and_measure(found.select("period", "price_count", pairs), largest=F.max(F.abs("rough")))
+    estimates, size = checkpoint_and_measure(
+        found.select("period", "price_count", pairs), largest=F.max(F.abs("rough"))
+    )
     if (size["largest"] or 0) < _EXACT_IN_DOUBLE:
         exact = estimates.withColumn("price_estimate", F.col("rough").cast(AMOUNT))
     else:

@@ -19,6 +19,12 @@ def spend_resliced_by_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return departments.spend_by_flags(tables.flagged_lines(), tables[DIM_DATE])
 
 
+def spend_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole date dimension with each day's spend, to show weekend entries and the rush before a year ends."""
+    tables = Tables.at(spark, data_dir)
+    return departments.daily_spend(tables.lines(), tables[DIM_DATE])
+
+
 def department_spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly spend per department without gaps, with fiscal year-to-date and year-over-year comparison."""
     return departments.monthly_trend(Tables.at(spark, data_dir).lines())
@@ -55,7 +61,7 @@ def supplier_spend_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_by_item_keyword(spark: SparkSession, data_dir: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
     """Spend per department on the items whose text contains each keyword."""
-    return commodities.spend_by_keyword(Tables.at(spark, data_dir).lines(), keywords)
+    return commodities.spend_by_keyword(Tables.at(spark, data_dir, heavy=True).lines(), keywords)
 
 
 def spend_by_listed_code(spark: SparkSession, data_dir: str) -> DataFrame:

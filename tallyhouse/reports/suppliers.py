@@ -32,8 +32,9 @@ def spend_by_centroid(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
 
 def spend_by_qualification(lines: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per fiscal year, the spend with suppliers holding each qualification. A line counts under each that it lists."""
-    totals = in_periods(lines, calendar, "fiscal_year").groupBy("fiscal_year", "supplier_qualifications", "supplier_code")
-    totals = checkpoint(totals.agg(*spend_and_lines()))
+    dated = in_periods(lines, calendar, "fiscal_year")
+    per_supplier = dated.groupBy("fiscal_year", "supplier_qualifications", "supplier_code")
+    totals = checkpoint(per_supplier.agg(*spend_and_lines()))
     years = totals.groupBy("fiscal_year").agg(spend("total_spend").alias("year_spend"))
     held = distinct_pieces(F.col("supplier_qualifications"), " ")
     return (

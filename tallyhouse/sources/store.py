@@ -57,6 +57,7 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, root or scratch_folder(spark, "tables"))
         self._lock = Lock()
+        self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
         self.refresh()
 
     def refresh(self) -> None:
@@ -71,10 +72,14 @@ class TableStore:
         return name in self.versions
 
     def read(self, name: str) -> DataFrame:
-        """The published rows of a table."""
+        """The published rows of a table. Its files are listed once per version."""
         if name not in self:
             raise LookupError(f"{self.folder.uri} has no table {name}")
-        return self.read_version(self.versions[name])
+        version, (opened, rows) = self.versions[name], self._opened.get(name, (None, None))
+        if opened is not version:
+            rows = self.read_version(version)
+            self._opened[name] = version, rows
+        return rows
 
     def read_version(self, version: TableVersion) -> DataFrame:
         """The rows of a version, published or not."""

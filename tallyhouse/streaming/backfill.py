@@ -1,51 +1,64 @@
-"""Feeding a stored table to a streaming job, in the order and in the instalments in which it might have arrived."""
+"""Feeding a stored input table to a streaming job, in several micro-batches of bounded size."""
 
+import math
 from collections.abc import Callable
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import TimestampNTZType
 
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.files import Folder
+from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.store import TableStore
 
+StreamingJob = Callable[[DataFrame, TableStore], StreamingQuery]
+
 INSTALMENTS = 3
 
 
-def _write_instalments(table: DataFrame, arrival: str, instalments: int, folder: Folder) -> None:
-    moment = F.col(arrival)
-    if isinstance(table.schema[arrival].dataType, TimestampNTZType):
-        moment = moment.cast("timestamp")
-    moment = moment.cast("double")
-    (cuts,) = table.agg(F.percentile_approx(moment, [n / instalments for n in range(1, instalments + 1)])).first()
-    number = sum((F.when(moment > cut, 1).otherwise(0) for cut in (cuts or [])[:-1]), F.lit(0))
-    draft = f"_draft-{uuid4().hex}"
+def _arrival(table: DataFrame) -> Column:
+    """A number that rises with a row's arrival."""
+    if "received_at" in table.columns:
+        return F.unix_micros(F.col("received_at").cast("timestamp"))
+    return F.col("raw_row_id")
+
+
+def _write_instalments(table: DataFrame, folder: Folder) -> None:
+    """Cut the table by arrival into about equal parts, which appear together in the folder ``waiting``."""
+    fractions = [part / INSTALMENTS for part in range(1, INSTALMENTS)]
+    (cuts,) = table.agg(F.percentile_approx(_arrival(table), fractions)).first()
+    number = sum((F.when(_arrival(table) > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
+    draft = f"draft-{uuid4().hex}"
     table.withColumn("instalment", number).write.partitionBy("instalment").parquet(folder.resolve(draft))
     if not folder.names(draft):
-        table.limit(0).write.parquet(folder.resolve(f"{draft}/instalment=0"))
+        table.write.parquet(folder.resolve(f"{draft}/empty"))
     folder.move(draft, "waiting")
 
 
-def backfill(
-    table: DataFrame,
-    arrival: str,
-    store: TableStore,
-    job: Callable[[DataFrame, TableStore], StreamingQuery],
-    instalments: int = INSTALMENTS,
-) -> None:
-    """Deliver the table to ``job`` in about equal instalments, ordered by the ``arrival`` column.
+def backfill(data_dir: str, name: str, store: TableStore, job: StreamingJob) -> None:
+    """Run ``job`` over an input table. A backfill that was interrupted goes on where it stopped.
 
-    The job is started for each instalment and stops once it has caught up, so each start resumes from its
-    checkpoint. Instalments wait in the store's folder; a backfill that was interrupted goes on where it stopped.
+    A table of many files is streamed where it lies. One of too few files for that is first cut into instalments;
+    the job is started for each and stops once it has caught up.
     """
-    spark = table.sparkSession
-    folder = Folder(spark, store.folder.resolve(f"_backfills/{job.__name__}"))
+    spark, path = store.spark, input_path(data_dir, name)
+    table, folder = read_input(spark, data_dir, name), Folder(spark, store.folder.resolve(f"backfills/{job.__name__}"))
+
+    def catch_up(source: str, files_per_batch: int) -> None:
+        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+        job(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source), store).awaitTermination()
+
     if "waiting" not in folder.names("."):
-        _write_instalments(table, arrival, instalments, folder)
-    arrivals = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    for instalment in folder.names("waiting") or [None]:
-        if instalment:
-            folder.move(f"waiting/{instalment}", f"inbox/{instalment.replace('=', '-')}")
-        job(arrivals.parquet(folder.resolve("inbox")), store).awaitTermination()
+        file_count = len(table.inputFiles())
+        if file_count >= INSTALMENTS:
+            catch_up(path, min(math.ceil(file_count / INSTALMENTS), shuffle_partitions(spark)))
+            return
+        _write_instalments(table, folder)
+    waiting = folder.names("waiting")
+    for instalment in waiting:
+        folder.move(f"waiting/{instalment}", f"inbox/{instalment.replace('=', '-')}")
+        catch_up(folder.resolve("inbox"), shuffle_partitions(spark))
+    if not waiting:
+        catch_up(folder.resolve("inbox"), shuffle_partitions(spark))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.amounts import spend
-from tallyhouse.functions.counts import total
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import landing, staging
 from tallyhouse.plans.tables import RAW, REJECTED, STAGED
@@ -22,19 +21,24 @@ FEED_STAGED = "feed_staging"
 FEED_REJECTED = "feed_rejected_rows"
 
 
-def _route(store: TableStore, raw: DataFrame, raw_count: int, keep: list[str], *names: str) -> list[TableVersion]:
+def _route(
+    store: TableStore, raw: DataFrame, raw_count: int, keep: list[str], accepted_to: str, rejected_to: str
+) -> list[TableVersion]:
     """Append a batch's rows to a staging and a quarantine table, checking that each went to exactly one."""
     staged, rejected = concurrently(
         store.spark,
-        partial(store.write, names[0], staging.accepted_lines(raw, keep)),
-        partial(store.write, names[1], staging.rejected_lines(raw, keep)),
+        partial(store.write, accepted_to, staging.accepted_lines(raw, keep)),
+        partial(store.write, rejected_to, staging.rejected_lines(raw, keep)),
     )
     staging.reconcile(raw_count, staged.rows, rejected.rows)
     return [store.appended(staged), store.appended(rejected)]
 
 
 def arriving_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """The CSV files that appear in a folder, as a stream for :func:`ingest_exports`. A file's id is its path."""
+    """The CSV files that appear in a folder, as a stream for :func:`ingest_exports`. A file's id is its path.
+
+    Each file is read by one task and empty ones are not seen. Exports of gigabytes belong in a batch load.
+    """
     reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
     return files.selectExpr("path AS file_id", "string(content) AS csv_text")
@@ -56,16 +60,19 @@ def ingest_exports(files: DataFrame, store: TableStore, trigger: Trigger = CATCH
 
 def file_outcomes(store: TableStore) -> DataFrame:
     """Each ingested file's status, its rows in the three tables, and the spend of its staged lines."""
-    counted = {"raw_rows": RAW, "staged_rows": STAGED, "rejected_rows": REJECTED}
-    counts = stack(
-        store.read(table).groupBy("file_id").agg(
-            F.count("*").alias(name), *([spend().alias("total_spend")] if table == STAGED else [])
-        )
-        for name, table in counted.items()
+    one = F.lit(1)
+    entries = stack(
+        [
+            store.read(RAW).select("file_id", one.alias("raw_rows")),
+            store.read(STAGED).select("file_id", one.alias("staged_rows"), "total_price"),
+            store.read(REJECTED).select("file_id", one.alias("rejected_rows")),
+        ]
     )
-    return stack([store.read(FILE_REPORT).select("file_id", "status"), counts]).groupBy("file_id").agg(
-        F.max("status").alias("status"), *(total(name).alias(name) for name in counted), spend("total_spend").alias("total_spend")
+    counts = ["raw_rows", "staged_rows", "rejected_rows"]
+    totals = entries.groupBy("file_id").agg(
+        *(F.count(name).alias(name) for name in counts), spend().alias("total_spend")
     )
+    return store.read(FILE_REPORT).select("file_id", "status").join(totals, "file_id", "left").fillna(0, counts)
 
 
 def stage_feed(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.reshape import stack
-from tallyhouse.plans.tables import Tables, raw_table, staged_table
-from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, read_input
+from tallyhouse.plans.tables import Tables, staged_table
+from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, RAW
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import ingest, monitors, orders
 from tallyhouse.streaming.backfill import backfill
@@ -18,14 +18,14 @@ from tallyhouse.streaming.backfill import backfill
 def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Validate, land and stage each CSV export as it arrives, and report what became of every file."""
     store = TableStore(spark, target)
-    backfill(read_input(spark, data_dir, EXPORT_FILES), "received_at", store, ingest.ingest_exports)
+    backfill(data_dir, EXPORT_FILES, store, ingest.ingest_exports)
     return ingest.file_outcomes(store)
 
 
 def stream_staging(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Clean the feed, dropping redeliveries and quarantining bad rows, and list every message once."""
     store = TableStore(spark, target)
-    backfill(read_input(spark, data_dir, LINE_FEED), "received_at", store, ingest.stage_feed)
+    backfill(data_dir, LINE_FEED, store, ingest.stage_feed)
     messages = stack([store.read(ingest.FEED_STAGED), store.read(ingest.FEED_REJECTED)])
     shown = ("creation_date", "department_name", "supplier_code", "item_name", "quantity", "total_price")
     return messages.select("feed_row_id", F.col("reason").isNotNull().alias("is_rejected"), "reason", *shown)
@@ -34,7 +34,7 @@ def stream_staging(spark: SparkSession, data_dir: str, target: str | None = None
 def stream_order_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the current version of every order in the feed."""
     store = TableStore(spark, target)
-    backfill(read_input(spark, data_dir, LINE_FEED), "received_at", store, orders.track_orders)
+    backfill(data_dir, LINE_FEED, store, orders.track_orders)
     return orders.CURRENT_ORDERS.read(store)
 
 
@@ -43,26 +43,27 @@ def stream_spend_by_department_quarter(spark: SparkSession, data_dir: str, targe
     store = TableStore(spark, target)
     if orders.QUARTERLY_SPEND not in store:
         orders.store_quarterly_spend(store, staged_table(spark, data_dir))
-    backfill(read_input(spark, data_dir, LINE_FEED), "received_at", store, orders.track_quarterly_spend)
+    backfill(data_dir, LINE_FEED, store, orders.track_quarterly_spend)
     return store.read(orders.QUARTERLY_SPEND).drop("priced_lines")
 
 
 def stream_duplicate_groups(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Find exact duplicate rows while they land, however far apart the copies arrive."""
     store = TableStore(spark, target)
-    backfill(raw_table(spark, data_dir), "raw_row_id", store, monitors.watch_duplicates)
-    return monitors.DUPLICATE_SETS.read(store).select("first_row_id", "last_row_id", "copy_count", "purchase_order_number")
+    backfill(data_dir, RAW, store, monitors.watch_duplicates)
+    sets = monitors.DUPLICATE_SETS.read(store)
+    return sets.select("first_row_id", "last_row_id", "copy_count", "purchase_order_number")
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Monitor the feed per day of change: volume, reject rate, redeliveries and late arrivals."""
     store = TableStore(spark, target)
-    backfill(read_input(spark, data_dir, LINE_FEED), "received_at", store, monitors.watch_daily_quality)
+    backfill(data_dir, LINE_FEED, store, monitors.watch_daily_quality)
     return monitors.DAILY_QUALITY.read(store)
 
 
 def stream_line_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Raise alerts for feed lines with outlying or inconsistent prices, or unknown suppliers, departments or codes."""
     store, alerts = TableStore(spark, target), monitors.LineAlerts(Tables.at(spark, data_dir))
-    backfill(read_input(spark, data_dir, LINE_FEED), "received_at", store, alerts.watch_lines)
+    backfill(data_dir, LINE_FEED, store, alerts.watch_lines)
     return store.read(monitors.ALERTS)

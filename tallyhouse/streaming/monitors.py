@@ -1,5 +1,7 @@
 """Watching arriving lines: daily feed quality, exact duplicates, and alerts against the warehouse."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +24,21 @@ ALERTS = "line_alerts"
 
 LATE_AFTER = "INTERVAL 24 HOURS"
 
+# The alerts for unknown members, each with its key column and the table that lists the known ones.
+_MEMBERSHIPS = {
+    "unknown_supplier": ("supplier_code", DIM_SUPPLIER),
+    "unknown_department": ("department_name", DIM_DEPARTMENT),
+    "unknown_code": ("unspsc_code", CODES),
+}
+
 
 def _keep_current(figures: DataFrame, store: TableStore, table: KeyedTable, trigger: Trigger) -> StreamingQuery:
     """Upsert the rows of a streaming aggregate as they change."""
-    return start(figures, store, table.name, lambda rows, number: [table.upsert(store, rows, number)], trigger, "update")
+
+    def upsert(changed: DataFrame, batch_id: int) -> list[TableVersion]:
+        return [table.upsert(store, changed, batch_id)]
+
+    return start(figures, store, table.name, upsert, trigger, output_mode="update")
 
 
 def watch_daily_quality(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -58,16 +71,16 @@ def watch_duplicates(raw: DataFrame, store: TableStore, trigger: Trigger = CATCH
 class LineAlerts:
     """Checks of feed lines against a warehouse as it is when this is created."""
 
-    _UNKNOWN = {"supplier_code": "unknown_supplier", "department_name": "unknown_department", "unspsc_code": "unknown_code"}
-
     def __init__(self, warehouse: Tables):
-        dimensions = {"supplier_code": DIM_SUPPLIER, "department_name": DIM_DEPARTMENT, "unspsc_code": CODES}
-        self._threshold, *members = concurrently(
+        def members(key: str, table: str) -> JoinSide:
+            return JoinSide(warehouse[table].select(key, F.lit(True).alias(f"has_{key}")))
+
+        self._threshold, *known = concurrently(
             warehouse.spark,
-            lambda: transform.outlier_threshold(warehouse[STAGED]),
-            *(lambda key=key: JoinSide(warehouse[dimensions[key]].select(key, F.lit(True).alias(f"has_{key}"))) for key in dimensions),
+            partial(transform.outlier_threshold, warehouse[STAGED]),
+            *(partial(members, key, table) for key, table in _MEMBERSHIPS.values()),
         )
-        self._members = dict(zip(dimensions, members))
+        self._known = dict(zip(_MEMBERSHIPS, known))
 
     def raised_by(self, lines: DataFrame) -> DataFrame:
         """One row per staged feed line and alert that applies to it. A null value raises none."""
@@ -75,16 +88,17 @@ class LineAlerts:
             "price_outlier": transform.is_price_outlier(self._threshold),
             "price_inconsistent": transform.own_flags()["price_consistency_flag"],
         }
-        for key, members in self._members.items():
-            lines = lookup(lines, members, [key], spread_by="feed_row_id", how="left")
-            alerts[self._UNKNOWN[key]] = F.col(key).isNotNull() & F.col(f"has_{key}").isNull()
+        for name, (key, _) in _MEMBERSHIPS.items():
+            lines = lookup(lines, self._known[name], [key], spread_by="feed_row_id", how="left")
+            alerts[name] = F.col(key).isNotNull() & F.col(f"has_{key}").isNull()
         alert = F.explode(F.array(*(F.when(applies, name) for name, applies in alerts.items())))
         return lines.select("feed_row_id", alert.alias("alert"), "total_price").where(F.col("alert").isNotNull())
 
     def watch_lines(self, feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
         """Append the alerts of each accepted message, once, to the stored alerts."""
         lines = staging.accepted_lines(feed, ["feed_row_id"]).withColumnRenamed("normalized_unspsc", "unspsc_code")
-        checked = lines.select("feed_row_id", "quantity", "unit_price", "total_price", *self._members)
+        keys = (key for key, _ in _MEMBERSHIPS.values())
+        checked = lines.select("feed_row_id", "quantity", "unit_price", "total_price", *keys)
 
         def append(batch: DataFrame, batch_id: int) -> list[TableVersion]:
             return [store.write_more(ALERTS, self.raised_by(checkpoint(batch)))]

@@ -85,8 +85,12 @@ def _adjustments(ledger: DataFrame, additions: DataFrame) -> DataFrame:
     is_known, changed_at = F.col("is_known"), F.col("changed_at")
     known = _history(ledger, additions).withColumn("is_known", F.lit(True))
     rows = checkpoint(stack([known, additions.withColumn("is_known", F.lit(False))]))
-    latest = rows.groupBy(*ORDER_KEY).agg(F.max(F.when(is_known, changed_at)).alias("was"), F.max(changed_at).alias("now"))
-    sign = changed_at.eqNullSafe(F.col("now")).cast("int") - (is_known & changed_at.eqNullSafe(F.col("was"))).cast("int")
+    latest = rows.groupBy(*ORDER_KEY).agg(
+        F.max(F.when(is_known, changed_at)).alias("latest_before"), F.max(changed_at).alias("latest")
+    )
+    was_current = is_known & changed_at.eqNullSafe(F.col("latest_before"))
+    is_current = changed_at.eqNullSafe(F.col("latest"))
+    sign = is_current.cast("int") - was_current.cast("int")
     signed = (F.when(sign > 0, F.col(name)).otherwise(-F.col(name)).alias(name) for name in _MEASURES)
     return lookup(rows, latest, ORDER_KEY, spread_by="changed_at").where(sign != 0).select(*_GROUP, *signed)
 

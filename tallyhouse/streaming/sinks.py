@@ -1,9 +1,11 @@
 """Writing micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +21,29 @@ COMPACT_AFTER = 24
 
 _BATCH = "batch_id"
 
+# Without a watermark, state grows with the keys seen, so it is kept in RocksDB and not on the executors' heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_starting = Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Supply the state settings that the session leaves open, just while a query starts and copies them."""
+    with _starting:
+        supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+        for name in supplied:
+            spark.conf.set(name, _STATE_SETTINGS[name])
+        try:
+            yield
+        finally:
+            for name in supplied:
+                spark.conf.unset(name)
+
 
 def start(
     stream: DataFrame,
@@ -40,13 +65,9 @@ def start(
         else:
             store.publish(*apply(batch, batch_id), marks={name: batch_id})
 
-    return (
-        stream.writeStream.foreachBatch(publish_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", store.folder.resolve(f"_streams/{name}"))
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(publish_batch).outputMode(output_mode).trigger(**trigger)
+    with _state_on_disk(stream.sparkSession):
+        return writer.option("checkpointLocation", store.folder.resolve(f"_streams/{name}")).start()
 
 
 class KeyedTable:

@@ -2,16 +2,16 @@
 
 import random
 
-from tallyhouse.layout import TEXT_COLUMNS
 from tests.support import HEADER, csv_text, garbled, line, message, moment, numbered
 
 _TEXTS = [None, "", " ", "\n", "N/A", " a\t\tPUMP\r\n", "CAFÉ gloves", "help\ndesk", "bâton", "Â", "€ Ã©", "x|y" * 40]
-_TEXTS += ['say "hi", \\n', "\xa0a\xa0", "😀", "￿", *(garbled("café à la crème", layers) for layers in (1, 2, 5, 6))]
+_TEXTS += ['say "hi", \\n', "\xa0a\xa0", "😀", "\uffff", *(garbled("café à la crème", layers) for layers in (1, 2, 5, 6))]
 _DATES = ["7/1/2012", "6/30/2015", "06/30/2016", "7/1/2016", "1/1/2000", "12/31/1999", "2/29/2012", "8/6/2014"]
 _DATES += ["2/28/2013", "3/1/2013", "8/5/2013", "10/10/1582", "1/1/0001", "1/1/7013"]
 _PRICES = [None, "$0.00", "($0.00)", "($10.00)", "-10", "(-8)", "(8", "$1,250.40 ", "10.0000005", "10.06", "10.07"]
 _PRICES += ["0.000001", "$7,337,000,000.123456", "10"]
 _CODES = [None, "", "27112004", "27112103", "27122003", "44112003", " 44112003 ", "271120", "2711200X", "27112003\n"]
+_NAMES = [None, "", "...", "BIRCH SUPPLY.", "Birch Suply", "Birk Supply"]
 _TITLES = [None, "", "Tools", "tools", "ools", " Tools", garbled("Outils à main")]
 
 SOUND_ODDITIES = {
@@ -20,9 +20,9 @@ SOUND_ODDITIES = {
     "fiscal_year": [None, "", " 2014-2015 ", "2013-2014", "FY14"],
     "purchase_order_number": [None, "", "A-2", "A-3", " A-1", "a-1"],
     "acquisition_method": [None, "", "Direct", "direct"],
-    "department_name": [None, "", " Parks ", "parks", "Parks\xa0", "Roads", "😀", "￿"],
+    "department_name": [None, "", " Parks ", "parks", "Parks\xa0", "Roads", "😀", "\uffff"],
     "supplier_code": [None, "", "010", "11", "12", "13", "14", " 10", "nameless"],
-    "supplier_name": [None, "", "...", "BIRCH SUPPLY.", "Birch Suply", "Birk Supply", "Oak", "Oa", "K", garbled("Bïrch")],
+    "supplier_name": [*_NAMES, "Oak", "Oa", "\u212a", garbled("Bïrch")],
     "supplier_qualifications": ["", " ", "SB", "SB  SB MB", "sb", "MB\tSB", "(none)"],
     "supplier_zip_code": [None, "", "22222-1234", "222221234", "2222", " 11111 ", "K1A 0B1", "11111\n"],
     "calcard": ["YES"],
@@ -67,7 +67,7 @@ def _files(chance):
     def export(count, ending="\r\n"):
         return csv_text(_odd_lines(chance, count), ending)
 
-    texts = [export(40), export(30, "\n"), export(5).removesuffix("\r\n"), HEADER, None, "", "﻿" + export(2)]
+    texts = [export(40), export(30, "\n"), export(5).removesuffix("\r\n"), HEADER, None, "", "\ufeff" + export(2)]
     texts += [export(2).lower(), export(2) + "\r\n", export(2) + "a,b", export(2) + "," * 32, export(2) + '1,"cut\n']
     texts.append(texts[2])
     arrivals = [None, *(moment(day) for day in range(1, 9))]
@@ -93,7 +93,7 @@ def awkward_tables(seed=0):
         message(1001, 2, department_name="Airports", supplier_code="nameless", price=9 * 10**10),
         *chance.choices(feed, k=20),
     ]
-    cells = [*FAULTS.items(), *SOUND_ODDITIES.items(), *((name, [line()[name]]) for name in TEXT_COLUMNS if name in FAULTS)]
+    cells = [*FAULTS.items(), *SOUND_ODDITIES.items(), *((name, [line()[name]]) for name in FAULTS)]
     cells += [(None, ["x"]), ("Quantity", ["3"]), ("raw_row_id", ["3"])]
     targets = [row["raw_row_id"] for row in raw[:120]] + [-1]
     corrections = [

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from tallyhouse.session import get_session
+from tests.support import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -25,15 +26,5 @@ def sample_dir():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small frames take the paths of large ones: nothing fits a broadcast and shuffles keep their partitions."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    usual = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in usual.items():
-        spark.conf.set(name, value)
+    with large_data_paths(spark):
+        yield

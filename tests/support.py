@@ -1,6 +1,8 @@
 """Building small inputs and comparing results. Every order, firm and fault here is made up for the tests."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -113,6 +115,34 @@ def write_inputs(folder: Path, **tables):
     return str(folder)
 
 
+@contextmanager
+def large_data_paths(spark):
+    """Make small frames take the paths of large ones: nothing fits a broadcast and shuffles keep their partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "4",
+    }
+    usual = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
+def run_ahead(request, check):
+    """Run ``check`` for the job of each selected test that uses the calling fixture, and keep every outcome.
+
+    On small data a job mostly waits for Spark to plan and schedule, so several run at a time.
+    """
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(check, name) for name in names}
+
+
 def apply(spark, function, values):
     """The results of a column function on each of the texts."""
     texts = spark.createDataFrame(pa.table({"text": pa.array(values, pa.string())}))

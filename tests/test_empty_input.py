@@ -3,7 +3,7 @@
 import pytest
 
 from tallyhouse.jobs import all_jobs
-from tests.support import write_inputs
+from tests.support import run_ahead, write_inputs
 
 # Jobs that report on a fixed set of things, with the number of those.
 FIXED_ROWS = {
@@ -24,6 +24,7 @@ FIXED_ROWS = {
     "single_value_audit": 9,
     "zip_location_audit": 1,
     "code_hierarchy_audit": 3,
+    "spend_by_calendar_day": 6026,
 }
 
 # Counts that are null by design where they do not apply.
@@ -31,14 +32,19 @@ OPTIONAL_COUNTS = {"top_count", "currency_count", "parenthesized_count"}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def results(request, spark, tmp_path_factory):
+    data_dir = write_inputs(tmp_path_factory.mktemp("empty"))
+
+    def run(name):
+        result = all_jobs()[name](spark, data_dir)
+        return result, result.collect()
+
+    return run_ahead(request, run)
 
 
 @pytest.mark.parametrize("name", all_jobs())
-def test_fixed_rows_remain_and_counts_are_not_null(spark, empty_dir, name):
-    result = all_jobs()[name](spark, empty_dir)
-    found = result.collect()
+def test_fixed_rows_remain_and_counts_are_not_null(results, name):
+    result, found = results[name].result()
     assert len(found) == FIXED_ROWS.get(name, 0)
     counts = {column for column, kind in result.dtypes if kind == "bigint"} - OPTIONAL_COUNTS
     assert all(row[column] is not None for row in found for column in counts)

@@ -33,13 +33,15 @@ def staged(spark, *lines):
 
 def test_distinct_estimates_are_within_five_percent(spark, sample_dir):
     expected = exact(sample_dir, "column_name, non_null, distinct_count", "column_profile", "ORDER BY 1")
-    for found, (name, present, distinct) in zip(rows(profiling.approx_column_distinct(spark, sample_dir)), expected, strict=True):
+    estimates = rows(profiling.approx_column_distinct(spark, sample_dir))
+    for found, (name, present, distinct) in zip(estimates, expected, strict=True):
         assert found[:2] == (name, present) and abs(found[2] - distinct) <= 0.05 * distinct
 
 
 def test_frequent_values_are_complete_and_close(spark, sample_dir):
     columns = "column_name, value, count(*), sum(count(*)) OVER (PARTITION BY column_name)"
-    found = {(name, value): rest for name, value, *rest in profiling.approx_frequent_values(spark, sample_dir).collect()}
+    reported = profiling.approx_frequent_values(spark, sample_dir).collect()
+    found = {(name, value): counts for name, value, *counts in reported}
     for name, value, count, present in exact(sample_dir, columns, "raw_cells", "WHERE value NOT NULL GROUP BY 1, 2"):
         if (name, value) in found:
             estimate, non_null = found.pop((name, value))
@@ -59,7 +61,8 @@ def test_sketches_see_empty_text_in_a_column_that_is_mostly_null(spark):
 
 def test_price_percentiles_are_real_prices_near_their_rank(spark, sample_dir):
     prices = defaultdict(list)
-    for year, price in exact(sample_dir, "year_created, total_price", "dated_lines", "WHERE total_price NOT NULL ORDER BY 2"):
+    ascending = exact(sample_dir, "year_created, total_price", "dated_lines", "WHERE total_price NOT NULL ORDER BY 2")
+    for year, price in ascending:
         prices[year].append(price)
         prices["all"].append(price)
     found = rows(reports.approx_price_percentiles(spark, sample_dir))
@@ -98,7 +101,8 @@ def test_segments_are_predicted_on_held_out_lines(spark, sample_dir):
 
 def test_segments_are_learnt_from_training_lines_and_text_alone(spark):
     pen = {"item_description": None, "normalized_unspsc": "44121701"}
-    lines = [line(), line(), line(item_name="blue pen", **pen), line(item_name=None, **pen | {"normalized_unspsc": "44"})]
+    lines = [line(), line(), line(item_name="blue pen", **pen)]
+    lines.append(line(item_name=None, **pen | {"normalized_unspsc": "44"}))
     lines.append(line(item_name="BLUE PEN", **pen | {"normalized_unspsc": "99000000"}))
     assert rows(suggest_segments(staged(spark, *lines)))[2:] == [
         (3, "train", "44000000", "44000000"),

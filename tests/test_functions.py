@@ -78,7 +78,8 @@ def test_dates_match_the_gregorian_calendar(spark):
         except ValueError:
             return None
 
-    days = [*itertools.product([0, 1, 1582, 1911, 2012, 6070], range(14), range(33)), *((y, 2, 29) for y in range(10_000))]
+    days = [*itertools.product([0, 1, 1582, 1911, 2012, 6070], range(14), range(33))]
+    days += [(year, 2, 29) for year in range(10_000)]
     cases = {f"{m:0{width}}/{d:0{width}}/{y:04}": real(y, m, d) for y, m, d in days for width in (1, 2)}
     malformed = [None, "", "2013-09-01", "9/1/2013 0:00", "9/1/2013\n", " 9/1/2013", "9/1/13", "９/1/2013", "009/1/2013"]
     assert_maps(spark, dates.parse_date, cases | dict.fromkeys(malformed))
@@ -118,7 +119,7 @@ def test_white_space_is_collapsed_and_blank_text_is_null(spark):
 
 
 def test_padding_includes_unicode_white_space(spark):
-    values = [" a", "a\n", "a\nb\x85", "\xa0a", "a　", "a b", "a\nb", "", " "]
+    values = [" a", "a\n", "a\nb\x85", "\xa0a", "a\u3000", "a b", "a\nb", "", " "]
     assert_maps(spark, text.is_padded, {value: value != value.strip() for value in values})
     assert_maps(spark, text.strip_padding, {value: value.strip() for value in values})
 
@@ -162,7 +163,8 @@ def test_code_lists_lose_repeats_and_blanks_only(spark):
 
 
 def test_fingerprints_tell_null_from_empty_and_respect_column_borders(spark):
-    pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", ""), ("þ", ""), ("aÿ", "b"), ("a", "ÿb")]
+    pairs = [("ab", "c"), ("a", "bc"), ("", None), (None, ""), (None, None), ("", "")]
+    pairs += [("\xfe", ""), ("a\xff", "b"), ("a", "\xffb")]
     table = spark.createDataFrame(pairs * 2, "`a.x` string, b string")
     assert table.select(fingerprint("a.x", "b")).distinct().count() == len(pairs)
 
@@ -175,7 +177,8 @@ def test_fingerprints_tell_null_from_empty_and_respect_column_borders(spark):
 def test_csv_text_splits_back_into_the_values_it_was_written_from(spark, table, ending):
     written = "".join(csv_record(values) + ending for values in table)
     assert len(list(csv.reader(io.StringIO(written, newline="")))) == len(table)
-    assert_maps(spark, lambda whole: F.transform(csv_text.split_records(whole), csv_text.split_fields), {written: table})
+    found = apply(spark, lambda whole: F.transform(csv_text.split_records(whole), csv_text.split_fields), [written])
+    assert found == [table]
 
 
 def test_a_field_full_of_quotes_does_not_exhaust_the_stack(spark):

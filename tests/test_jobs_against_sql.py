@@ -4,23 +4,57 @@ import pytest
 
 from tallyhouse.definitions import is_defined, sql_for
 from tallyhouse.jobs import all_jobs
+from tallyhouse.plans.views import VIEWS
+from tallyhouse.plans.warehouse import Warehouse
 from tests.awkward import awkward_tables
-from tests.support import assert_same_as_sql, write_inputs
+from tests.support import assert_same_as_sql, large_data_paths, run_ahead, write_inputs
 
 JOBS = {name: job for name, job in all_jobs().items() if is_defined(name)}
 
+STAR_READERS = [
+    *(view.removeprefix("v_") for view in VIEWS),
+    *(name for name, job in JOBS.items() if job.__module__ == "tallyhouse.reports.jobs"),
+    "foreign_key_orphans",
+    "credit_matching",
+    "rejected_rows_traced",
+]
+
+
+def comparison(spark, data_dir, job_dir=None):
+    return lambda name: assert_same_as_sql(JOBS[name](spark, job_dir or data_dir), data_dir, sql_for(name))
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_dir):
+    return run_ahead(request, comparison(spark, sample_dir))
+
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+def on_awkward_rows(request, spark, tmp_path_factory):
+    data_dir = write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables())
+    with large_data_paths(spark):
+        return run_ahead(request, comparison(spark, data_dir))
+
+
+@pytest.fixture(scope="module")
+def on_a_warehouse(request, spark, tmp_path_factory):
+    data_dir = write_inputs(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=2))
+    warehouse = Warehouse(spark)
+    warehouse.link_raw(data_dir)
+    warehouse.build()
+    return run_ahead(request, comparison(spark, data_dir, warehouse.store.folder.uri))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_data(spark, sample_dir, name):
-    assert_same_as_sql(JOBS[name](spark, sample_dir), sample_dir, sql_for(name))
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_rows_without_broadcasts(spark, awkward_dir, name):
-    assert_same_as_sql(JOBS[name](spark, awkward_dir), awkward_dir, sql_for(name))
+def test_on_awkward_rows_without_broadcasts(on_awkward_rows, name):
+    on_awkward_rows[name].result()
+
+
+@pytest.mark.parametrize("name", STAR_READERS)
+def test_on_the_stored_star_schema(on_a_warehouse, name):
+    on_a_warehouse[name].result()

@@ -12,12 +12,19 @@ from tests.support import feed_frame, frame, line, message, moment, raw_frame, r
 
 def test_orders_merge_in_pieces_out_of_order_and_twice(spark):
     store = TableStore(spark)
-    orders.store_export(store, raw_frame(spark, line(), line(department_name="Roads"), line(purchase_order_number=None)))
+    export = raw_frame(spark, line(), line(department_name="Roads"), line(purchase_order_number=None))
+    orders.store_export(store, export)
     unusable = [message(5, 9, quantity="many"), message(6, 9, department_name=None)]
-    pieces = [[message(1, 2)], [message(2, 3), message(2, 3), *unusable], [message(3, 1)], [message(4, 3), message(2, 3), *unusable]]
+    pieces = [
+        [message(1, day=2)],
+        [message(2, day=3), message(2, day=3), *unusable],
+        [message(3, day=1)],
+        [message(4, day=3), message(2, day=3), *unusable],
+    ]
     for piece in pieces:
         orders.merge_feed(store, feed_frame(spark, *piece))
-    assert rows(store.read(orders.ORDER_LINES), "origin", "row_id") == [("export", 2), ("export", 3), ("feed", 2), ("feed", 4)]
+    current = rows(store.read(orders.ORDER_LINES), "origin", "row_id")
+    assert current == [("export", 2), ("export", 3), ("feed", 2), ("feed", 4)]
     assert rows(store.read(orders.FEED_QUARANTINE)) == [(5, "quantity unparseable: many"), (6, orders.NO_ORDER_KEY)]
 
 
@@ -44,7 +51,8 @@ def test_name_votes_add_up_across_loads_but_a_message_votes_once(spark):
 
     renamed = [message(number, 1, supplier_name="Cedar") for number in range(3)]
     assert after(*renamed[:2]) == after(*renamed[:2]) == [("Birch Supply", "11111")]
-    assert after(renamed[2], message(9, 1, supplier_code="11", supplier_name="Fir")) == [("Cedar", "11111"), ("Fir", "99999")]
+    named = message(9, 1, supplier_code="11", supplier_name="Fir")
+    assert after(renamed[2], named) == [("Cedar", "11111"), ("Fir", "99999")]
 
 
 def test_departments_keep_their_keys(spark):
@@ -60,8 +68,8 @@ def test_corrections_move_rows_between_the_stored_tables_once(spark):
     raw = raw_frame(spark, line(quantity="two"), line(), line(calcard="?"), line())
     edits = [(1, "quantity", "2", 2), (1, "quantity", "9", 1), (2, "calcard", None, 1), (3, "item_name", "hoe", 1)]
     log = [
-        {"correction_id": number, "raw_row_id": row, "column_name": name, "new_value": value, "corrected_at": moment(day)}
-        for number, (row, name, value, day) in enumerate(edits)
+        {"correction_id": n, "raw_row_id": row, "column_name": name, "new_value": value, "corrected_at": moment(day)}
+        for n, (row, name, value, day) in enumerate(edits)
     ]
     warehouse = Warehouse(spark)
     warehouse.stage(raw)

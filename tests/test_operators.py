@@ -45,7 +45,8 @@ def test_a_join_side_is_judged_by_its_bytes_not_its_rows(spark):
 
 
 def test_majority_ignores_nulls_and_gives_ties_to_the_lowest(spark):
-    votes = [("a", "y"), ("a", "x"), ("a", None), ("a", None), ("b", "z"), ("b", "z"), ("b", "Z"), ("c", None), (None, "x")]
+    votes = [("a", "y"), ("a", "x"), ("a", None), ("a", None), ("b", "z"), ("b", "z"), ("b", "Z")]
+    votes += [("c", None), (None, "x")]
     assert rows(majority(spark.createDataFrame(votes, ["key", "name"]), "key", "name")) == [("a", "x"), ("b", "z")]
 
 
@@ -127,7 +128,8 @@ def test_components_of_long_chains_hubs_and_random_links(spark):
     chance = random.Random(4)
     nodes = [f"{number}é" for number in chance.sample(range(10**6), 1500)]
     links = [*itertools.pairwise(nodes[:400]), *itertools.pairwise(sorted(nodes[400:700]))]
-    links += [(nodes[700], node) for node in nodes[700:1000]] + [tuple(chance.choices(nodes[1000:], k=2)) for _ in range(300)]
+    links += [(nodes[700], node) for node in nodes[700:1000]]
+    links += [tuple(chance.choices(nodes[1000:], k=2)) for _ in range(300)]
     component = {node: {node} for node in nodes}
     for a, b in links:
         merged = component[a] | component[b]
@@ -148,10 +150,8 @@ def edits(a, b):
 @pytest.mark.parametrize("crowd", [0, 4, 1000])
 def test_similar_pairs_equal_all_pairs_within_two_edits(spark, crowd):
     chance = random.Random(5)
-    table = [
-        (item, chance.choice("xxxy"), "".join(chance.choices("abc", k=chance.randint(1, 9))) + chance.choice(["", "ltd"]))
-        for item in range(350)
-    ]
+    names = ["".join(chance.choices("abc", k=chance.randint(1, 9))) + chance.choice(["", "ltd"]) for _ in range(350)]
+    table = [(item, chance.choice("xxxy"), name) for item, name in enumerate(names)]
     groups = defaultdict(list)
     for item, group, name in table:
         groups[group].append((item, name))

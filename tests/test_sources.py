@@ -97,7 +97,7 @@ def test_appending_needs_the_same_columns_and_a_withdrawn_table_cannot_be_read(s
 
 
 def test_csv_tables_lose_nothing(spark):
-    values = [None, "", " ", " x ", "a\r", "a\r\nb", "\n", '"', '""', '"a"', '\\"', "a,b", "#c", "﻿z", "é😀", "null"]
+    values = [None, "", " ", " x ", "a\r", "a\r\nb", "\n", '"', '""', '"a"', '\\"', "a,b", "#c", "\ufeffz", "é😀", "null"]
     table = spark.createDataFrame([(value, value) for value in values], "first string, last string")
     assert rows(TableStore(spark).save("texts", table, file_format="csv")) == rows(table)
 

@@ -38,7 +38,7 @@ def test_the_result_survives_any_order_and_a_repeated_batch(spark, tmp_path, mon
     tables, source, inbox = awkward_tables(seed=1), SOURCES[name], tmp_path / "inbox"
     arriving = random.Random(1).sample(tables[source], len(tables[source]))
 
-    def deliver_badly(table, arrival, store, job):
+    def deliver_badly(data_dir, table, store, job):
         inbox.mkdir()
         stream = spark.readStream.schema(SCHEMAS[source]).parquet(str(inbox))
         pq.write_table(arrow_table(source, arriving[::2]), inbox / "first.parquet")
@@ -61,6 +61,15 @@ def test_a_backfill_takes_several_batches_and_is_not_applied_twice(spark, tmp_pa
     assert TableStore(spark, target).marks == {"stage_feed": 2}
 
 
+def test_a_table_of_many_files_is_streamed_without_being_copied(spark, tmp_path):
+    feed, target = tmp_path / f"{LINE_FEED}.parquet", tmp_path / "target"
+    feed.mkdir()
+    for day in range(1, 7):
+        pq.write_table(arrow_table(LINE_FEED, [message(day, day), message(0, 1)]), feed / f"{day}.parquet")
+    assert jobs.stream_staging(spark, str(tmp_path), str(target)).count() == 7
+    assert TableStore(spark, str(target)).marks == {"stage_feed": 2} and not (target / "backfills").exists()
+
+
 def test_csv_files_dropped_into_a_folder_are_ingested_once(spark, tmp_path):
     store = TableStore(spark)
     for name, lines in {"monday.csv": [line(), line("?")], "tuesday.csv": [line(5)]}.items():

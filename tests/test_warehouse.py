@@ -10,7 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
-from tallyhouse.plans import export, marts, staging
+from tallyhouse.plans import export, landing, marts, staging
 from tallyhouse.plans.landing import HeaderMismatchError
 from tallyhouse.plans.quality import QualityError
 from tallyhouse.plans.tables import (
@@ -31,7 +31,7 @@ from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.store import TableStore
 from tests.support import HEADER, csv_text, garbled, line, raw_frame, rows
 
-ROADS = {"department_name": " Roads ", "supplier_code": "20", "supplier_name": "Elm, Ltd", "purchase_order_number": "R-1"}
+ROADS = {"department_name": " Roads ", "supplier_code": "20", "supplier_name": "Elm, Ltd"}
 
 # Row ids are positions in this list, from 1. The garbled name is made up for the test.
 EXPORT = [
@@ -66,8 +66,8 @@ def built(spark, source, tmp_path_factory):
 def copy(spark, built, tmp_path):
     """Another warehouse with the same tables, free to be changed."""
     warehouse = Warehouse(spark, str(tmp_path))
-    versions = built.store.versions.values()
-    warehouse.store.publish(*(replace(each, paths=list(map(built.store.folder.resolve, each.paths))) for each in versions))
+    versions, resolve = built.store.versions.values(), built.store.folder.resolve
+    warehouse.store.publish(*(replace(version, paths=list(map(resolve, version.paths))) for version in versions))
     return warehouse
 
 
@@ -137,6 +137,12 @@ def test_views(spark, built, query, expected):
     assert spark.sql(f"SELECT * FROM {query}").collect() == expected
 
 
+def test_a_filter_on_a_view_reaches_the_fact_and_its_dimension(spark, built, capsys):
+    built.register()
+    spark.sql("SELECT * FROM v_top_suppliers WHERE supplier_code = '20'").explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(supplier_code,20)") == 2
+
+
 def test_a_reload_withdraws_tables_and_views_until_they_are_built_again(spark, copy, caplog):
     copy.register()
     with caplog.at_level(logging.INFO, "tallyhouse"):
@@ -144,6 +150,8 @@ def test_a_reload_withdraws_tables_and_views_until_they_are_built_again(spark, c
         copy.build("staging")
         assert SPECS.keys() & copy.store.versions.keys() == {RAW, STAGED, REJECTED, DIM_DATE}
         assert not spark.catalog.tableExists("v_top_suppliers") and not spark.catalog.tableExists(FACT)
+        with pytest.raises(LookupError, match=FACT):
+            copy.check()
         copy.build()
     assert rows(copy.tables[DIM_DEPARTMENT]) == [(1, "Zoo")]
     assert f"staging layer: {STAGED} has 2 rows" in caplog.text and "1 line(s) have no department" in caplog.text
@@ -156,6 +164,19 @@ def test_a_strict_load_fails_on_a_wrong_header_and_changes_nothing(spark, source
     assert copy.store.versions == before
 
 
+def test_a_file_that_changes_between_validation_and_landing_stops_the_load(spark, tmp_path, monkeypatch):
+    export_file, raw_rows = tmp_path / "orders.csv", landing.raw_rows
+    export_file.write_bytes(csv_text([line()] * 2).encode())
+
+    def land_after_truncation(*given):
+        export_file.write_bytes(csv_text([line()]).encode())
+        return raw_rows(*given)
+
+    monkeypatch.setattr(landing, "raw_rows", land_after_truncation)
+    with pytest.raises(staging.ReconciliationError, match="2 records were validated but 1 landed"):
+        Warehouse(spark).load_exports(records_of_folder(spark, str(export_file)))
+
+
 def test_staging_publishes_nothing_if_a_row_goes_missing(copy, monkeypatch):
     before, rejected_lines = copy.store.versions, staging.rejected_lines
     monkeypatch.setattr(staging, "rejected_lines", lambda *given: rejected_lines(*given).where("raw_row_id <> 2"))
