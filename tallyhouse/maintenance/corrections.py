@@ -31,8 +31,8 @@ def corrected_rows(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy("raw_row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "new_value"))).alias("edits"))
     )
-    edited = raw.join(broadcast_if_small(edits), "raw_row_id").withColumn("was_rejected", staging.is_rejected())
-    return edited.selectExpr(
+    edited = checkpoint(raw.join(broadcast_if_small(edits), "raw_row_id"))
+    return edited.withColumn("was_rejected", staging.is_rejected()).selectExpr(
         "raw_row_id",
         "size(edits) AS corrected_cells",
         "was_rejected",

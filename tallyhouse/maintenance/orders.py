@@ -58,7 +58,7 @@ def merge_feed(store: TableStore, feed: DataFrame) -> None:
 
     Rows that are rejected or name no order go to the feed's quarantine.
     """
-    incoming = checkpoint(_order_lines(feed.where(~any_null(ORDER_KEY)), FROM_FEED, "feed_row_id").distinct())
+    incoming = checkpoint(_order_lines(feed.where(~any_null(ORDER_KEY)).distinct(), FROM_FEED, "feed_row_id"))
     orders = JoinSide(incoming.select(*ORDER_KEY).distinct())
     changes = concurrently(
         store.spark,

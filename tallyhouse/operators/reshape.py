@@ -26,13 +26,17 @@ def summary_rows(table: DataFrame, records: Iterable[Column]) -> DataFrame:
     return table.agg(F.array(*records).alias("records")).select(F.inline("records"))
 
 
+def scanned_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain scan, as found when they were listed."""
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal out an input that is too small to be split among the cores, ahead of heavy work on each row.
 
     A larger input is returned as it is, so this never shuffles more than a few megabytes per core.
     """
-    size = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = scan.sparkSession.sparkContext.defaultParallelism
+    size, cores = scanned_bytes(scan), scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     is_cramped = 2 * (size // _SMALLEST_SPLIT + 1) <= tasks and 2 * len(scan.inputFiles()) <= tasks
     return scan.repartition(tasks) if is_cramped else scan

@@ -101,8 +101,10 @@ def _hard_checks(tables: Tables) -> Iterator[DataFrame]:
     yield _counts(tables[REJECTED], reconciliation=-rows)
     yield _counts(staged.join(fact, "raw_row_id", "left_anti"), fact_grain=rows)
 
-    for name, spec in SPECS.items():
-        yield _counts(check_key(tables[name], spec.key), primary_keys=total("surplus_rows"))
+    for key in dict.fromkeys(spec.key for spec in SPECS.values()):
+        alike = (tables[name] for name, spec in SPECS.items() if spec.key == key)
+        keys = stack(table.select(F.lit(number).alias("table"), *key) for number, table in enumerate(alike))
+        yield _counts(check_key(keys, keys.columns), primary_keys=total("surplus_rows"))
     yield _counts(fact, required_columns=F.count_if(any_null(["department_key", "creation_date_key", *FLAGS])))
 
     yield _counts(dangling_values(fact, dimension_keys(tables)), fact_references=total("row_count"))

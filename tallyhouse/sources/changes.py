@@ -23,6 +23,8 @@ def write_partitioned(store: TableStore, name: str, rows: DataFrame, partition:
 def replace_partition(store: TableStore, name: str, value: str, rows: DataFrame) -> TableVersion:
     """Put ``rows``, even none, in place of one partition. The other partitions' files are neither read nor written."""
     current, folder = store.versions[name], f"{_PARTITION}={value}"
+    if not all(f"/{_PARTITION}=" in path for path in current.paths):
+        raise ValueError(f"{name} is not stored in partitions")
     path = f"{name}/{uuid4().hex}/{folder}"
     rows.write.parquet(store.folder.resolve(path))
     return replace(current, paths=[kept for kept in current.paths if folder not in kept.split("/")] + [path], rows=None)
@@ -63,3 +65,8 @@ def upsert(
         return lookup(stored, keys, key, key[0], "left_anti").unionByName(rows)
 
     return merge(store, name, keys, key[0], rewrite)
+
+
+def compact(store: TableStore, name: str) -> TableVersion:
+    """The same rows in files of a good size, for a table that many appends or merges have left in small ones."""
+    return store.write(name, store.read(name).hint("rebalance"), **store.versions[name].tags)

@@ -13,14 +13,18 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.counts import total
 from tallyhouse.functions.csv_text import split_records
-from tallyhouse.operators.reshape import stack
+from tallyhouse.operators.reshape import scanned_bytes, stack
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import checkpoint, scratch_folder
 
 # The most that one task reads of a file at a time, unless a single record is longer.
 PIECE_BYTES = 8 * 1024 * 1024
 
+# The text that one task works through, which makes a Parquet file of a useful size.
+_TASK_BYTES = 256 * 1024 * 1024
+
 
 def _records(pieces: DataFrame) -> DataFrame:
     """Split pieces of text, each made of whole records, that know the number of their ``first_record``."""
@@ -50,16 +54,20 @@ def records_of_folder(
         F.col("_metadata.file_path").alias("uri"), F.col("_metadata.file_size").alias("size"), "content"
     )
     small, large = files.where(F.col("size") <= piece_bytes), files.where(F.col("size") > piece_bytes)
-    pieces = [
-        small.select("uri", F.lit(0).alias("first_record"), F.col("content").cast("string").alias("csv_text")),
-        _listed_files(listing),
-    ]
-    large_bytes = large.agg(F.sum("size")).first()[0]
+    large_bytes = large.agg(total("size")).first()[0]
+    whole = small.select("uri", F.lit(0).alias("first_record"), F.col("content").cast("string").alias("csv_text"))
+    # Spark gives a task a few dozen files however tiny they are, and each task would write a tiny file in turn.
+    packed = whole.coalesce(_tasks_for(spark, scanned_bytes(listing) - large_bytes))
+    pieces = [packed, _listed_files(listing).coalesce(1)]
     if large_bytes:
-        pieces.append(_cut_at_records(large.drop("content"), piece_bytes, tasks=large_bytes // PIECE_BYTES + 1))
+        pieces.append(_cut_at_records(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
     return _records(stack(pieces).withColumn("file_id", identify(F.col("uri"))))
 
 
+def _tasks_for(spark: SparkSession, text_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, text_bytes // _TASK_BYTES)
+
+
 def _listed_files(listing: DataFrame) -> DataFrame:
     """The URI of every file, spelled as a scan spells it. Spark lists empty files but does not scan them."""
     uris = [uri.replace(":///", ":/", 1) for uri in listing.inputFiles()]

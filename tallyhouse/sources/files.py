@@ -32,6 +32,11 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._at(relative)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def last_match(self, pattern: str) -> str | None:
+        """The URI that sorts last among the matches of a glob; None if nothing matches."""
+        matches = self._files.globStatus(self._at(pattern))
+        return matches[-1].getPath().toString() if matches else None
+
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(relative))

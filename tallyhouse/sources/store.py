@@ -62,8 +62,8 @@ class TableStore:
 
     def refresh(self) -> None:
         """Catch up with what other applications have published."""
-        manifests = self.folder.names(_MANIFESTS)
-        latest = json.loads(self.folder.read_text(f"{_MANIFESTS}/{manifests[-1]}")) if manifests else {}
+        manifest = self.folder.last_match(f"{_MANIFESTS}/*.json")
+        latest = json.loads(self.folder.read_text(manifest)) if manifest else {}
         self._sequence: int = latest.get("sequence", 0)
         self.marks: dict[str, Any] = latest.get("marks", {})
         self.versions = {table["name"]: TableVersion(**table) for table in latest.get("tables", [])}

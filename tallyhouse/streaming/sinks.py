@@ -1,14 +1,14 @@
 """Writing micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from threading import Lock
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.store import TableStore, TableVersion
 
 Trigger = Mapping[str, Any]
@@ -31,20 +31,6 @@ _STATE_SETTINGS = {
 _starting = Lock()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Supply the state settings that the session leaves open, just while a query starts and copies them."""
-    with _starting:
-        supplied = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
-        for name in supplied:
-            spark.conf.set(name, _STATE_SETTINGS[name])
-        try:
-            yield
-        finally:
-            for name in supplied:
-                spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame,
     store: TableStore,
@@ -62,12 +48,18 @@ def start(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.marks.get(name, -1):
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        # A stateful query turns adaptive execution off. Its own plan is fixed by now, and without adaptive
+        # execution every batch would write a file for each shuffle partition.
+        with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
             store.publish(*apply(batch, batch_id), marks={name: batch_id})
 
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode(output_mode).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
-        return writer.option("checkpointLocation", store.folder.resolve(f"_streams/{name}")).start()
+    with _starting:
+        spark = stream.sparkSession
+        unset = {setting: value for setting, value in _STATE_SETTINGS.items() if spark.conf.get(setting, None) is None}
+        with temporary_settings(spark, unset):
+            return writer.option("checkpointLocation", store.folder.resolve(f"_streams/{name}")).start()
 
 
 class KeyedTable:

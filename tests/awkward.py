@@ -5,7 +5,8 @@ import random
 from tests.support import HEADER, csv_text, garbled, line, message, moment, numbered
 
 _TEXTS = [None, "", " ", "\n", "N/A", " a\t\tPUMP\r\n", "CAFÉ gloves", "help\ndesk", "bâton", "Â", "€ Ã©", "x|y" * 40]
-_TEXTS += ['say "hi", \\n', "\xa0a\xa0", "😀", "\uffff", *(garbled("café à la crème", layers) for layers in (1, 2, 5, 6))]
+_TEXTS += ['say "hi", \\n', "\xa0a\xa0", "😀", "\uffff"]
+_TEXTS += [garbled("café à la crème", layers) for layers in (1, 2, 5, 6)]
 _DATES = ["7/1/2012", "6/30/2015", "06/30/2016", "7/1/2016", "1/1/2000", "12/31/1999", "2/29/2012", "8/6/2014"]
 _DATES += ["2/28/2013", "3/1/2013", "8/5/2013", "10/10/1582", "1/1/0001", "1/1/7013"]
 _PRICES = [None, "$0.00", "($0.00)", "($10.00)", "-10", "(-8)", "(8", "$1,250.40 ", "10.0000005", "10.06", "10.07"]

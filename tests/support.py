@@ -2,7 +2,6 @@
 
 import math
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import EXPORT_HEADER, TEXT_COLUMNS
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.inputs import LINE_FEED, RAW, SCHEMAS, input_path
 
 SOUND_LINE = dict.fromkeys(TEXT_COLUMNS) | {
@@ -115,7 +115,6 @@ def write_inputs(folder: Path, **tables):
     return str(folder)
 
 
-@contextmanager
 def large_data_paths(spark):
     """Make small frames take the paths of large ones: nothing fits a broadcast and shuffles keep their partitions."""
     settings = {
@@ -123,14 +122,7 @@ def large_data_paths(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "4",
     }
-    usual = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
+    return temporary_settings(spark, settings)
 
 
 def run_ahead(request, check):

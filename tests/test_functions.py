@@ -44,8 +44,8 @@ def test_prices_in_their_usual_forms(spark):
 def test_amounts_match_plain_python_on_every_short_text_and_at_the_limits(spark):
     texts = ["".join(symbols) for size in range(6) for symbols in itertools.product("05.-$() ", repeat=size)]
     wholes = ["0", "9" * 14, "0" * 60 + "9" * 14, "99,999,999,999,999", "9" * 13 + "8", "1" + "0" * 14, "9" * 50]
-    fractions = ["", ".9999994999", ".9999995", ".999,999$5", ".0000005", "." + "4" * 60]
-    texts += ["".join(parts) for parts in itertools.product(["", "-", " $"], wholes, fractions)]
+    fractions = ["", ".25 ", ".9999994999", ".9999995", ".999,999$5", ".0000005", "." + "4" * 60]
+    texts += ["".join(parts) for parts in itertools.product(["", "-", "$", " $"], wholes, fractions)]
     assert_maps(spark, amounts.parse_money, {price: plain_money(price) for price in texts})
     assert_maps(spark, amounts.parse_number, {number: plain_amount(number.strip(" ")) for number in texts})
 

@@ -8,6 +8,7 @@ from tallyhouse.jobs import all_jobs
 from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.staging import HARD_RULES
 from tallyhouse.plans.tables import BRIDGE, FACT, REJECTED, STAGED, Tables
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources.csv_files import records_of_folder
 from tests.support import csv_text, line
 
@@ -50,8 +51,5 @@ def test_a_large_input_is_not_dealt_out_again(spark):
 
 def test_a_large_file_is_never_read_whole(spark, tmp_path):
     (tmp_path / "large.csv").write_bytes(csv_text([line()] * 100).encode())
-    spark.conf.set("spark.sql.sources.binaryFile.maxLength", 2000)
-    try:
+    with temporary_settings(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
         assert records_of_folder(spark, str(tmp_path), piece_bytes=2000).dropna().count() == 101
-    finally:
-        spark.conf.unset("spark.sql.sources.binaryFile.maxLength")

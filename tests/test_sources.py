@@ -97,7 +97,8 @@ def test_appending_needs_the_same_columns_and_a_withdrawn_table_cannot_be_read(s
 
 
 def test_csv_tables_lose_nothing(spark):
-    values = [None, "", " ", " x ", "a\r", "a\r\nb", "\n", '"', '""', '"a"', '\\"', "a,b", "#c", "\ufeffz", "é😀", "null"]
+    values = [None, "", " ", " x ", "a\r", "a\r\nb", "\n", '"', '""', '"a"', '\\"', "a,b"]
+    values += ["#c", "\ufeffz", "é😀", "null"]
     table = spark.createDataFrame([(value, value) for value in values], "first string, last string")
     assert rows(TableStore(spark).save("texts", table, file_format="csv")) == rows(table)
 
@@ -113,6 +114,20 @@ def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark):
     assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark):
+    store = TableStore(spark)
+    before = store.save("numbers", spark.range(40, numPartitions=8))
+    store.publish(changes.compact(store, "numbers"))
+    assert rows(store.read("numbers")) == rows(before) and len(store.read("numbers").inputFiles()) == 1
+
+
+def test_a_partition_cannot_be_replaced_in_a_table_that_has_none(spark):
+    store = TableStore(spark)
+    store.save("numbers", spark.range(4))
+    with pytest.raises(ValueError, match="partitions"):
+        changes.replace_partition(store, "numbers", "odd", spark.range(1))
+
+
 def test_scratch_space_lies_in_the_configured_folder(spark):
     configured = spark.conf.get(scratch.SETTING)
     assert scratch.scratch_folder(spark, "any").startswith(f"file:{configured}/")
