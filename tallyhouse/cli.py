@@ -9,19 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.export import export_tables
-from tallyhouse.plans.warehouse import STAGES, Warehouse
+from tallyhouse.plans.warehouse import STAGES, Warehouse, build_warehouse
 from tallyhouse.profiling import report
 from tallyhouse.session import get_session
-from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.store import TableStore
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a warehouse, replacing what it held, and build it."""
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.load_exports(records_of_folder(spark, options.source), options.strict)
-    warehouse.build(options.stage)
-    return warehouse.inventory()
+    return build_warehouse(spark, options.source, options.warehouse, options.stage, options.strict).inventory()
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -55,9 +51,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile CSV exports and store the findings."""
-    store = TableStore(spark, options.target)
-    report.write_profile(records_of_folder(spark, options.source), store)
-    return report.overview(store)
+    return report.overview(report.profile_exports(spark, options.source, options.target))
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

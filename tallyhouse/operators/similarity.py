@@ -74,7 +74,9 @@ def similar_pairs(rows: DataFrame, item: str, text: str, within: str, crowd: int
     Distinct texts are matched first and only then expanded to their items.
     """
     items = checkpoint(rows.select(F.col(within).alias("group"), F.col(text).alias("text"), F.col(item).alias("item")))
-    texts = checkpoint(items.select("group", "text").dropna().distinct())
+    # The joins below multiply rows, so partitions are fixed here and not left to be merged by their present size.
+    partitions = shuffle_partitions(rows.sparkSession)
+    texts = checkpoint(items.select("group", "text").dropna().distinct().repartition(partitions))
     distance = F.levenshtein("text", "other", MAX_EDITS)
     near = (
         _candidates(texts, crowd)
@@ -83,7 +85,7 @@ def similar_pairs(rows: DataFrame, item: str, text: str, within: str, crowd: int
         .distinct()
         .unionByName(texts.withColumn("other", F.col("text")))
     )
-    halves = lookup(items, near, ["group", "text"], spread_by="item")
+    halves = lookup(items, near, ["group", "text"], spread_by="item").repartition(partitions)
     pairs = lookup(halves, items.toDF("group", "other", "partner"), ["group", "other"], spread_by="item")
     return pairs.where("text < other OR item < partner").select(
         F.col("group").alias(within),

@@ -29,8 +29,8 @@ from tallyhouse.plans.tables import (
     raw_table,
 )
 from tallyhouse.plans.views import register_view
-from tallyhouse.plans.warehouse import FILE_REPORT, Warehouse
-from tallyhouse.sources.csv_files import records_of_texts, records_of_unpacked
+from tallyhouse.plans.warehouse import FILE_REPORT, Warehouse, build_warehouse
+from tallyhouse.sources.csv_files import records_of_folder, records_of_texts, unpack_exports, unpacked_file_id
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
 from tallyhouse.sources.store import TableStore
 
@@ -39,10 +39,8 @@ def warehouse_build(
     spark: SparkSession, data_dir: str, target: str | None = None, last_stage: str = "all"
 ) -> DataFrame:
     """Build the warehouse from the CSV exports, up to ``last_stage``, and list its tables with rows and spend."""
-    warehouse = Warehouse(spark, target)
-    warehouse.load_exports(records_of_unpacked(read_input(spark, data_dir, EXPORT_FILES)))
-    warehouse.build(last_stage)
-    return warehouse.inventory()
+    source = unpack_exports(read_input(spark, data_dir, EXPORT_FILES))
+    return build_warehouse(spark, source, target, last_stage, identify=unpacked_file_id).inventory()
 
 
 def warehouse_reload(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -103,8 +101,9 @@ def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None =
 
 def csv_raw_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the raw table by the records of all sound exports, verbatim and numbered."""
+    source = unpack_exports(read_input(spark, data_dir, EXPORT_FILES))
     warehouse = Warehouse(spark, target)
-    warehouse.load_exports(records_of_unpacked(read_input(spark, data_dir, EXPORT_FILES)))
+    warehouse.load_exports(records_of_folder(spark, source, identify=unpacked_file_id))
     return warehouse.store.read(RAW)
 
 

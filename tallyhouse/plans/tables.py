@@ -203,7 +203,10 @@ class Tables:
         return transform.with_rare_flags(lines, copies)
 
     def lines(self) -> DataFrame:
-        """The fact's lines with their department's name, for reports that need no flags."""
+        """The fact's lines with their department's name, for reports that need no flags.
+
+        Spark broadcasts the stored dimension by the size of its files, and beyond that splits a skewed join itself.
+        """
         if self.is_stored(FACT):
             return self[FACT].join(self[DIM_DEPARTMENT], "department_key")
         return marts.fact_lines(self[STAGED])

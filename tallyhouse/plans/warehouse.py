@@ -1,11 +1,11 @@
 """Loading, building, resuming and publishing a stored warehouse."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import AMOUNT, spend
@@ -13,6 +13,7 @@ from tallyhouse.operators.reshape import labels, spread, stack
 from tallyhouse.plans import landing, quality, staging, views
 from tallyhouse.plans.tables import FACT, LAYERS, RAW, REJECTED, SPECS, STAGED, Tables, built_on
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.store import TableStore, TableVersion
@@ -156,3 +157,21 @@ class Warehouse:
             found.append(self.store.read(name).select(F.lit(name).alias("table_name"), *price))
         rows_but_label = (F.count("*") - 1).alias("row_count")
         return stack(found).groupBy("table_name").agg(rows_but_label, spend().alias("total_spend"))
+
+
+def build_warehouse(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    last_stage: str = "all",
+    strict: bool = False,
+    identify: Callable[[Column], Column] | None = None,
+) -> Warehouse:
+    """Replace the warehouse at ``target`` by one built from the CSV exports at ``source``, up to ``last_stage``.
+
+    Rows are numbered in the order of the files' paths, or of the ids that ``identify`` reads from them.
+    """
+    warehouse = Warehouse(spark, target)
+    warehouse.load_exports(records_of_folder(spark, source, identify), strict)
+    warehouse.build(last_stage)
+    return warehouse

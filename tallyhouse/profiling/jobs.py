@@ -9,16 +9,14 @@ from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.tables import raw_table
 from tallyhouse.profiling import columns, report, sketches, vintages
 from tallyhouse.profiling.variants import variants
-from tallyhouse.sources.csv_files import records_of_texts, records_of_unpacked
+from tallyhouse.sources.csv_files import records_of_texts, unpack_exports
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
-from tallyhouse.sources.store import TableStore
 
 
 def csv_profile_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Profile the CSV exports, store the findings under ``target`` and return one summary row per column."""
-    store = TableStore(spark, target)
-    report.write_profile(records_of_unpacked(read_input(spark, data_dir, EXPORT_FILES)), store)
-    return report.overview(store)
+    source = unpack_exports(read_input(spark, data_dir, EXPORT_FILES))
+    return report.overview(report.profile_exports(spark, source, target))
 
 
 def csv_line_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:

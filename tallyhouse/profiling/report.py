@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import total
@@ -16,6 +16,7 @@ from tallyhouse.plans.landing import BAD_WIDTH, OK, inspect_files, report_files
 from tallyhouse.profiling import columns
 from tallyhouse.profiling.variants import variants
 from tallyhouse.session import concurrently
+from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
 from tallyhouse.sources.store import TableStore
 
@@ -82,11 +83,12 @@ def _read_leniently(records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     return split.where("is_kept").selectExpr(*headed), counts
 
 
-def write_profile(records: DataFrame, store: TableStore) -> None:
-    """Profile CSV records and publish all findings together as the store's ``profile_*`` tables."""
-    table, counts = _read_leniently(records)
+def profile_exports(spark: SparkSession, source: str, target: str | None = None) -> TableStore:
+    """Profile the CSV exports at ``source`` and publish all findings together, as tables under ``target``."""
+    store = TableStore(spark, target)
+    table, counts = _read_leniently(records_of_folder(spark, source))
     counted, names = concurrently(
-        store.spark,
+        spark,
         lambda: checkpoint(columns.counted_cells(table, EXPORT_HEADER)),
         lambda: variants(table, "Supplier Code", "Supplier Name"),
     )
@@ -108,7 +110,8 @@ def write_profile(records: DataFrame, store: TableStore) -> None:
             F.array_intersect(F.lit(list(EXPORT_HEADER)), F.collect_set("column_name")).alias("multiline_columns"),
         ),
     }
-    store.publish(*concurrently(store.spark, *(partial(store.write, name, rows) for name, rows in findings.items())))
+    store.publish(*concurrently(spark, *(partial(store.write, name, rows) for name, rows in findings.items())))
+    return store
 
 
 def overview(store: TableStore) -> DataFrame:

@@ -42,12 +42,12 @@ def records_of_texts(files: DataFrame) -> DataFrame:
 def records_of_folder(
     spark: SparkSession,
     source: str,
-    identify: Callable[[Column], Column] = lambda uri: uri,
+    identify: Callable[[Column], Column] | None = None,
     piece_bytes: int = PIECE_BYTES,
 ) -> DataFrame:
     """The records of the files at ``source``: a folder, a glob or one file. Large files are read by many tasks.
 
-    ``identify`` turns a file's URI into its ``file_id``, which is also the order in which files are loaded.
+    A file's ``file_id``, by which files are ordered, is its URI or what ``identify`` makes of that.
     """
     listing = spark.read.format("binaryFile").load(source)
     files = listing.select(
@@ -61,7 +61,7 @@ def records_of_folder(
     pieces = [packed, _listed_files(listing).coalesce(1)]
     if large_bytes:
         pieces.append(_cut_at_records(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
-    return _records(stack(pieces).withColumn("file_id", identify(F.col("uri"))))
+    return _records(stack(pieces).withColumn("file_id", identify(F.col("uri")) if identify else F.col("uri")))
 
 
 def _tasks_for(spark: SparkSession, text_bytes: int) -> int:
@@ -134,10 +134,11 @@ def _cut_at_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame
     )
 
 
-def unpack_exports(files: DataFrame, folder: str) -> None:
+def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
     """Write each row of ``file_id`` and ``csv_text`` to ``<folder>/<file_id>.csv``, byte for byte.
 
-    A file gets its name only once it is complete, so a task that is lost or run twice does no harm.
+    Returns the folder, by default a new one in the session's scratch space. A file gets its name only once it is
+    complete, so a task that is lost or run twice does no harm.
     """
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,17 +151,14 @@ def unpack_exports(files: DataFrame, folder: str) -> None:
                 system.move(pending, f"{path}/{file_id}.csv")
             yield batch.select(["file_id"])
 
-    destination = Folder(files.sparkSession, folder)
+    destination = Folder(files.sparkSession, folder or scratch_folder(files.sparkSession, "exports"))
     destination.create()
     address = _arrow_uri(F.lit(quote(destination.uri, safe=":/@")))
     contents = files.select("file_id", F.col("csv_text").cast("binary").alias("content"), address.alias("address"))
     contents.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
+    return destination.uri
 
 
-def records_of_unpacked(files: DataFrame) -> DataFrame:
-    """Unpack a table of exports into a scratch folder and read them from there, under their own ids."""
-    folder = scratch_folder(files.sparkSession, "exports")
-    unpack_exports(files, folder)
-    return records_of_folder(
-        files.sparkSession, folder, identify=lambda uri: F.regexp_extract(uri, r"/(-?\d+)\.csv\z", 1).cast("long")
-    )
+def unpacked_file_id(uri: Column) -> Column:
+    """The id after which :func:`unpack_exports` named a file."""
+    return F.regexp_extract(uri, r"/(-?\d+)\.csv\z", 1).cast("long")

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,15 +11,19 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import landing, staging
 from tallyhouse.plans.tables import RAW, REJECTED, STAGED
 from tallyhouse.plans.warehouse import FILE_REPORT
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.csv_files import records_of_texts
 from tallyhouse.sources.scratch import checkpoint_and_measure
 from tallyhouse.sources.store import TableStore, TableVersion
+from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.sinks import CATCH_UP, Trigger, start
 
 FEED_STAGED = "feed_staging"
 FEED_REJECTED = "feed_rejected_rows"
 
+# If a file has more records than this, its batch is dealt out over all tasks before it is landed and staged.
+LARGE_FILE_RECORDS = 20_000
+
 
 def _route(
     store: TableStore, raw: DataFrame, raw_count: int, keep: list[str], accepted_to: str, rejected_to: str
@@ -48,8 +52,11 @@ def ingest_exports(files: DataFrame, store: TableStore, trigger: Trigger = CATCH
     """Validate, land and stage a stream of ``file_id`` and ``csv_text``. Row ids count on from batch to batch."""
 
     def ingest(batch: DataFrame, batch_id: int) -> list[TableVersion]:
-        records = records_of_texts(batch)
-        report = store.write(FILE_REPORT, landing.inspect_files(records))
+        records, sizes = records_of_texts(batch), Observation()
+        inspected = landing.inspect_files(records).observe(sizes, F.max("record_count").alias("largest"))
+        report = store.write(FILE_REPORT, inspected)
+        if (sizes.get["largest"] or 0) > LARGE_FILE_RECORDS:
+            records = records.repartition(shuffle_partitions(store.spark), "file_id", "record_number")
         rows_before = store.row_count(RAW) if RAW in store else 0
         raw = store.write(RAW, landing.raw_rows(records, store.read_version(report), rows_before))
         routed = _route(store, store.read_version(raw), raw.rows, ["raw_row_id", "file_id"], STAGED, REJECTED)
@@ -83,4 +90,4 @@ def stage_feed(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP)
         keep = ["feed_row_id", "changed_at", "received_at"]
         return _route(store, messages, size["rows"], keep, FEED_STAGED, FEED_REJECTED)
 
-    return start(feed.dropDuplicates(["feed_row_id"]), store, "stage_feed", stage, trigger)
+    return start(first_deliveries(feed), store, "stage_feed", stage, trigger)

@@ -16,6 +16,7 @@ from tallyhouse.plans.tables import CODES, DIM_DEPARTMENT, DIM_SUPPLIER, STAGED,
 from tallyhouse.session import concurrently
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore, TableVersion
+from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.sinks import CATCH_UP, KeyedTable, Trigger, start
 
 DAILY_QUALITY = KeyedTable("feed_daily_quality", ["change_day"])
@@ -47,7 +48,7 @@ def watch_daily_quality(feed: DataFrame, store: TableStore, trigger: Trigger = C
     is_late = F.col("received_at") > F.col("changed_at") + F.expr(LATE_AFTER)
     judged = feed.select("feed_row_id", day, staging.is_rejected().alias("is_rejected"), is_late.alias("is_late"))
     messages, rejected = F.count("feed_row_id"), F.count_if("is_rejected")
-    rows = stack([judged.dropDuplicates(["feed_row_id"]), feed.select(day, F.lit(1).alias("deliveries"))])
+    rows = stack([first_deliveries(judged), feed.select(day, F.lit(1).alias("deliveries"))])
     figures = rows.groupBy("change_day").agg(
         messages.alias("message_count"),
         (total("deliveries") - messages).alias("redelivered_count"),
@@ -103,4 +104,4 @@ class LineAlerts:
         def append(batch: DataFrame, batch_id: int) -> list[TableVersion]:
             return [store.write_more(ALERTS, self.raised_by(checkpoint(batch)))]
 
-        return start(checked.dropDuplicates(["feed_row_id"]), store, ALERTS, append, trigger)
+        return start(first_deliveries(checked), store, ALERTS, append, trigger)

@@ -17,6 +17,7 @@ from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import staging
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore, TableVersion
+from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.sinks import CATCH_UP, KeyedTable, Trigger, start
 
 CURRENT_ORDERS = KeyedTable("current_orders", ORDER_KEY)
@@ -33,7 +34,7 @@ def _order_messages(feed: DataFrame) -> DataFrame:
     """The accepted messages that name an order, each once."""
     lines = staging.accepted_lines(feed.where(~any_null(ORDER_KEY)), ["feed_row_id", "changed_at"])
     narrow = lines.select("feed_row_id", *ORDER_KEY, "changed_at", "creation_date", "total_price")
-    return narrow.dropDuplicates(["feed_row_id"])
+    return first_deliveries(narrow)
 
 
 def _history(ledger: DataFrame, additions: DataFrame) -> DataFrame:

@@ -79,6 +79,25 @@ def test_csv_files_dropped_into_a_folder_are_ingested_once(spark, tmp_path):
     assert rows(store.read(RAW), "raw_row_id") == [(1,), (2,), (3,)]
 
 
+def test_a_large_export_is_landed_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "LARGE_FILE_RECORDS", 10)
+    (tmp_path / "large.csv").write_bytes(csv_text(map(line, range(1, 41))).encode())
+    store = TableStore(spark)
+    ingest.ingest_exports(ingest.arriving_exports(spark, str(tmp_path)), store).awaitTermination()
+    assert rows(store.read(RAW), "raw_row_id", "total_price") == [(number, str(number)) for number in range(1, 41)]
+    assert len(store.read(RAW).inputFiles()) > 1
+
+
+def test_an_endlessly_repeated_message_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    pq.write_table(arrow_table(LINE_FEED, [message(1, 1)] * 3000 + [message(2, 1)]), tmp_path / "feed.parquet")
+    store = TableStore(spark)
+    query = ingest.stage_feed(spark.readStream.schema(SCHEMAS[LINE_FEED]).parquet(str(tmp_path)), store)
+    query.awaitTermination()
+    assert rows(store.read(ingest.FEED_STAGED), "feed_row_id") == [(1,), (2,)]
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] == 0 and "rocksdbPutCount" in state.customMetrics
+
+
 def test_a_keyed_table_is_compacted_without_changing_its_rows(spark):
     store, table = TableStore(spark), KeyedTable("latest", ["key"], compact_after=3)
     for batch_id, changes in enumerate([[(1, "a"), (2, "a")], [(2, None)], [(3, "c")], [(3, "d")]]):
