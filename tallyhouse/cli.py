@@ -3,39 +3,46 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyhouse.errors import DataError
 from tallyhouse.jobs import all_jobs
 from tallyhouse.plans.export import export_tables
+from tallyhouse.plans.tables import SPECS
 from tallyhouse.plans.warehouse import STAGES, Warehouse, build_warehouse
 from tallyhouse.profiling import report
 from tallyhouse.session import get_session
 from tallyhouse.sources.store import TableStore
 
 
+def _contents(warehouse: Warehouse) -> DataFrame:
+    place = F.array_position(F.lit(list(SPECS)), F.col("table_name"))
+    return warehouse.inventory().join(warehouse.describe(), "table_name").orderBy(place)
+
+
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load CSV exports into a warehouse, replacing what it held, and build it."""
-    return build_warehouse(spark, options.source, options.warehouse, options.stage, options.strict).inventory()
+    return _contents(build_warehouse(spark, options.source, options.warehouse, options.stage, options.strict))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Build the tables that a warehouse lacks."""
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.build(options.stage)
-    return warehouse.inventory()
+    return _contents(warehouse)
 
 
 def _tables(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """List a warehouse's tables with their descriptions and sizes."""
-    warehouse = Warehouse(spark, options.warehouse)
-    return warehouse.describe().join(warehouse.inventory(), "table_name")
+    return _contents(Warehouse(spark, options.warehouse))
 
 
 def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store a warehouse's quality report."""
-    return Warehouse(spark, options.warehouse).check(options.strict)
+    return Warehouse(spark, options.warehouse).check(options.strict).orderBy("severity", "check_name")
 
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -51,7 +58,7 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Profile CSV exports and store the findings."""
-    return report.overview(report.profile_exports(spark, options.source, options.target))
+    return report.overview(report.profile_exports(spark, options.source, options.target)).orderBy("column_position")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -66,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows of the result to print otherwise")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(action, *arguments: str) -> argparse.ArgumentParser:
+    def command(action: Callable[..., DataFrame], *arguments: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.removeprefix("_"), help=action.__doc__)
         added.set_defaults(action=action)
         for argument in arguments:
@@ -98,7 +105,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("tallyhouse").setLevel(logging.INFO)
-    result = options.action(get_session(), options)
+    try:
+        result = options.action(get_session(), options)
+    except DataError as error:
+        raise SystemExit(f"{type(error).__name__}: {error}") from error
     if options.output:
         result.write.parquet(options.output)
     else:

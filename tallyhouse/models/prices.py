@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 # A parent's level weighs as much as this many of the child's own lines.
 PRIOR_LINES = 5
 
+# A unit price that falls faster than the quantity rises would make more cost less than fewer.
+MAX_ELASTICITY = 1.0
+
 
 def _fit(lines: DataFrame) -> tuple[DataFrame, float]:
     """The ``level`` of every commodity among the lines, and the elasticity, learnt from the training lines only."""
@@ -36,7 +39,8 @@ def _fit(lines: DataFrame) -> tuple[DataFrame, float]:
     if not overall["n"]:
         return sums.select("commodity", F.lit(None).cast("double").alias("level")), 0.0
 
-    elasticity = overall["xy"] / (overall["xx"] + PRIOR_LINES)
+    slope = overall["xy"] / (overall["xx"] + PRIOR_LINES)
+    elasticity = max(-MAX_ELASTICITY, min(slope, MAX_ELASTICITY))
     residual = F.col("y") - elasticity * F.col("x")
     level = F.lit((overall["y"] - elasticity * overall["x"]) / overall["n"])
     # These windows hold one row per commodity, and eight digits allow at most a million in a segment.

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark does not cut a file into smaller splits than this, although much less Parquet keeps a task busy.
+# By default Spark cuts no smaller splits than this, although much less Parquet keeps a task busy.
 _SMALLEST_SPLIT = 4 * 1024 * 1024
 _BYTES_WORTH_A_TASK = 300 * 1024
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tallyhouse.errors import ExportError
 from tallyhouse.functions.amounts import AMOUNT, spend
 from tallyhouse.functions.counts import total
 from tallyhouse.functions.rows import named
@@ -19,10 +20,6 @@ from tallyhouse.sources.store import TableStore, TableVersion
 STAR_SCHEMA = tuple(name for name, spec in SPECS.items() if spec.layer == "marts")
 
 
-class ExportError(RuntimeError):
-    """Exported files do not give back the table."""
-
-
 def _measure(store: TableStore, table_name: str, version: TableVersion) -> DataFrame:
     """One row of figures on the files as read back, with a checksum that ignores row order."""
     rows = store.read_version(version)

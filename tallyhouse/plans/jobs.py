@@ -7,6 +7,7 @@ scratch space if none is given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import QualityError
 from tallyhouse.operators.constraints import orphans
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import cleaning, export, landing, marts, quality
@@ -30,9 +31,10 @@ from tallyhouse.plans.tables import (
 )
 from tallyhouse.plans.views import register_view
 from tallyhouse.plans.warehouse import FILE_REPORT, Warehouse, build_warehouse
-from tallyhouse.sources.csv_files import records_of_folder, records_of_texts, unpack_exports, unpacked_file_id
+from tallyhouse.sources.csv_files import records_of_folder, records_of_texts
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.unpacking import unpack_exports, unpacked_file_id
 
 
 def warehouse_build(
@@ -165,7 +167,7 @@ def bridge_po_classification(spark: SparkSession, data_dir: str, target: str | N
     bridge = warehouse.write(BRIDGE, marts.bridge_po_classification(tables[STAGED]))
     unresolved = quality.unresolved_bridge_rows(warehouse.store.read_version(bridge), tables.lines(), tables[CODES])
     if count := unresolved.count():
-        raise quality.QualityError(f"{count} bridge rows lack their fact line or their code")
+        raise QualityError(f"{count} bridge rows lack their fact line or their code")
     warehouse.publish(bridge)
     return warehouse.store.read(BRIDGE)
 

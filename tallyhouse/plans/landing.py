@@ -8,6 +8,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import HeaderMismatchError, RefusedExportError
 from tallyhouse.functions.csv_text import ends_inside_quotes, has_width, split_fields
 from tallyhouse.layout import EXPORT_HEADER, TEXT_COLUMNS
 from tallyhouse.operators.joins import lookup
@@ -22,14 +23,6 @@ BAD_WIDTH = "bad_width"
 BAD_ENCODING = "bad_encoding"
 
 
-class RefusedExportError(ValueError):
-    """An export cannot be loaded without mis-mapping or losing values."""
-
-
-class HeaderMismatchError(RefusedExportError):
-    """An export does not begin with the expected header."""
-
-
 def inspect_files(records: DataFrame, *measures: Column) -> DataFrame:
     """One row per file: its ``status``, its record counts and, where the header is wrong, both headers.
 

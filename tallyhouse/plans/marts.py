@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.codes import LEVEL_DIGITS
 from tallyhouse.functions.dates import fiscal_quarter, fiscal_year, in_calendar, quarter_label
 from tallyhouse.layout import CALENDAR_END, CALENDAR_START, FISCAL_START_MONTH
 from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.ranking import number_rows
-from tallyhouse.operators.votes import count_results, tally_ballots, winner
-from tallyhouse.plans.transform import FLAGS, po_classification
+from tallyhouse.operators.votes import winner
+from tallyhouse.plans.transform import FLAGS, VOTED_LEVELS, po_classification, title_results
 
 FACT_COLUMNS = (
     "raw_row_id",
@@ -108,9 +109,8 @@ def dim_unspsc(codes: DataFrame, staged: DataFrame) -> DataFrame:
 
     A title that is cut off on all lines of one commodity is thus outvoted by its siblings.
     """
-    levels = ("segment", "family")
-    results = count_results(tally_ballots(staged, {level: (level, f"{level}_title") for level in levels}))
-    for level in levels:
+    results = title_results(staged)
+    for level in VOTED_LEVELS:
         code, title = f"{level}_code", f"{level}_title"
         winners = results.where(F.col("ballot") == level).select("key", "winner").toDF(code, title)
         codes = codes.drop(title).join(winners, code, "left")
@@ -118,7 +118,7 @@ def dim_unspsc(codes: DataFrame, staged: DataFrame) -> DataFrame:
         "unspsc_code",
         "code_length",
         "is_full_code",
-        *(f"{level}_{part}" for level in (*levels, "class") for part in ("code", "title")),
+        *(f"{level}_{part}" for level in LEVEL_DIGITS for part in ("code", "title")),
         "commodity_title",
         "title_source",
         "title_has_majority",

@@ -8,6 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import QualityError
 from tallyhouse.functions.counts import total
 from tallyhouse.functions.dates import in_calendar
 from tallyhouse.functions.rows import record
@@ -45,10 +46,6 @@ FOREIGN_KEYS = {
 }
 
 
-class QualityError(RuntimeError):
-    """A hard check failed."""
-
-
 def dimension_keys(tables: Tables) -> dict[str, DataFrame]:
     """For each foreign key of the fact, the values that it may take."""
     return {column: tables[name].select(*SPECS[name].key) for column, name in FOREIGN_KEYS.items()}

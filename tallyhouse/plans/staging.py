@@ -12,6 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import ReconciliationError
 from tallyhouse.functions import addresses
 from tallyhouse.functions.amounts import is_money, is_number, money_value, number_value
 from tallyhouse.functions.dates import date_value, is_date
@@ -19,10 +20,6 @@ from tallyhouse.functions.text import collapse_whitespace, repair_mojibake
 from tallyhouse.layout import DROPPED_COLUMN, TEXT_COLUMNS
 
 
-class ReconciliationError(RuntimeError):
-    """Rows were lost or doubled between two layers."""
-
-
 @dataclass(frozen=True)
 class HardRule:
     """A column whose text must parse for its row to be accepted. Null passes unless the column is required."""

@@ -6,6 +6,7 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.operators.joins import JoinSide, broadcast_if_small
 from tallyhouse.operators.reshape import spread
 from tallyhouse.operators.votes import majority
@@ -27,8 +28,6 @@ DIM_UNSPSC = "dim_unspsc"
 FACT = "fact_purchase_orders"
 BRIDGE = "bridge_po_classification"
 
-LAYERS = ("raw", "staging", "transform", "marts")
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -42,7 +41,7 @@ class TableSpec:
 
 
 def _not_loaded(tables: "Tables") -> DataFrame:
-    raise LookupError("no export has been loaded")
+    raise MissingTableError("no export has been loaded")
 
 
 def _fact(tables: "Tables") -> DataFrame:

@@ -18,6 +18,9 @@ OUTLIER_QUANTILE = Decimal("0.999")
 
 TITLES = ("commodity_title", "class_title", "family_title", "segment_title")
 
+# The levels whose title is voted over all their commodities together.
+VOTED_LEVELS = ("segment", "family")
+
 FLAGS = (
     "is_credit",
     "is_zero_price",
@@ -41,6 +44,16 @@ def po_classification(staged: DataFrame) -> DataFrame:
     return staged.select("raw_row_id", F.explode(listed_codes(F.col("classification_codes_raw"))).alias("unspsc_code"))
 
 
+def title_results(staged: DataFrame) -> DataFrame:
+    """The outcome of every title vote: of each title per main code, and per stated family and segment.
+
+    All come from one grouping, so a plan that uses several of them scans the lines once.
+    """
+    per_code = {title: ("normalized_unspsc", title) for title in TITLES}
+    per_level = {level: (level, f"{level}_title") for level in VOTED_LEVELS}
+    return count_results(tally_ballots(staged, per_code | per_level))
+
+
 def unspsc_codes(staged: DataFrame) -> DataFrame:
     """Every code that is a line's main code or on a code list, with its hierarchy and its commonest titles.
 
@@ -48,7 +61,7 @@ def unspsc_codes(staged: DataFrame) -> DataFrame:
     """
     code, listed = F.col("unspsc_code"), listed_codes(F.coalesce("classification_codes_raw", F.lit("")))
     used = staged.select(F.explode(F.array_append(listed, F.col("normalized_unspsc"))).alias("unspsc_code"))
-    results = count_results(tally_ballots(staged, {title: ("normalized_unspsc", title) for title in TITLES}))
+    results = title_results(staged).where(F.col("ballot").isin(*TITLES))
     titles = results.groupBy(F.col("key").alias("unspsc_code")).agg(
         *(F.max(F.when(F.col("ballot") == title, F.col("winner"))).alias(title) for title in TITLES),
         (F.max("candidates") <= 1).alias("title_has_majority"),

@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.errors import MissingTableError, ReconciliationError
 from tallyhouse.functions.amounts import AMOUNT, spend
 from tallyhouse.operators.reshape import labels, spread, stack
 from tallyhouse.plans import landing, quality, staging, views
-from tallyhouse.plans.tables import FACT, LAYERS, RAW, REJECTED, SPECS, STAGED, Tables, built_on
+from tallyhouse.plans.tables import FACT, RAW, REJECTED, SPECS, STAGED, Tables, built_on
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.files import Folder
@@ -20,7 +21,13 @@ from tallyhouse.sources.store import TableStore, TableVersion
 
 log = logging.getLogger(__name__)
 
-STAGES = (*LAYERS[1:], "all")
+# The points at which a build can stop, each with the layers that it then has derived.
+STAGES = {
+    "staging": ("staging",),
+    "transform": ("staging", "transform"),
+    "marts": ("staging", "transform", "marts"),
+    "all": ("staging", "transform", "marts"),
+}
 
 FILE_REPORT = "export_file_report"
 QUALITY_REPORT = "data_quality_report"
@@ -30,6 +37,12 @@ _DESCRIPTION = pa.schema(
 )
 
 
+def _checked(stage: str) -> str:
+    if stage not in STAGES:
+        raise ValueError(f"the stage must be one of {', '.join(STAGES)}, not {stage!r}")
+    return stage
+
+
 class Warehouse:
     """The warehouse in the folder ``target``; without one, a new warehouse in the session's scratch space.
 
@@ -55,7 +68,7 @@ class Warehouse:
         )
         raw = self.write(RAW, rows)
         if raw.rows != expected:
-            raise staging.ReconciliationError(f"{expected} records were validated but {raw.rows} landed")
+            raise ReconciliationError(f"{expected} records were validated but {raw.rows} landed")
         self.publish(raw, report)
 
     def load_raw(self, raw: DataFrame) -> None:
@@ -81,9 +94,7 @@ class Warehouse:
 
     def build(self, last_stage: str = "all", leave_out: Collection[str] = ()) -> None:
         """Build the tables up to ``last_stage`` that the warehouse lacks, publishing each as it completes."""
-        if last_stage not in STAGES:
-            raise ValueError(f"last_stage must be one of {', '.join(STAGES)}")
-        layers = LAYERS[1 : STAGES.index(last_stage) + 2]
+        layers = STAGES[_checked(last_stage)]
         skipped = {*leave_out, *built_on(*leave_out)}
         self.store.publish(marks={"attempt": self.store.marks.get("attempt", 0) + 1})
         if STAGED not in self.store or REJECTED not in self.store:
@@ -137,7 +148,7 @@ class Warehouse:
     def check(self, strict: bool = False) -> DataFrame:
         """Store and return the quality report; if ``strict``, then raise on any hard violation."""
         if missing := [name for name in SPECS if name not in self.store]:
-            raise LookupError(f"the warehouse has not been built up to {', '.join(missing)}")
+            raise MissingTableError(f"the warehouse lacks {', '.join(missing)}")
         report = self.store.save(QUALITY_REPORT, quality.quality_report(self.tables))
         if strict:
             quality.enforce(report)
@@ -171,7 +182,7 @@ def build_warehouse(
 
     Rows are numbered in the order of the files' paths, or of the ids that ``identify`` reads from them.
     """
-    warehouse = Warehouse(spark, target)
+    last_stage, warehouse = _checked(last_stage), Warehouse(spark, target)
     warehouse.load_exports(records_of_folder(spark, source, identify), strict)
     warehouse.build(last_stage)
     return warehouse

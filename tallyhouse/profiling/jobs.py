@@ -9,8 +9,9 @@ from tallyhouse.operators.reshape import spread
 from tallyhouse.plans.tables import raw_table
 from tallyhouse.profiling import columns, report, sketches, vintages
 from tallyhouse.profiling.variants import variants
-from tallyhouse.sources.csv_files import records_of_texts, unpack_exports
+from tallyhouse.sources.csv_files import records_of_texts
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
+from tallyhouse.sources.unpacking import unpack_exports
 
 
 def csv_profile_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

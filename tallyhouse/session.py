@@ -8,12 +8,16 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Exports compress so well that a megabyte of Parquet is worth a task of its own.
+    "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression triples the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The JVM interprets larger methods instead of compiling them; such a stage is faster in smaller pieces.
@@ -26,7 +30,10 @@ _SETTINGS = {
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session tuned for this library. Without ``master``, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
+        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 @contextmanager
@@ -47,7 +54,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -3,21 +3,16 @@
 A file without any text yields a single row whose record is null, so that it is still reported.
 """
 
-from collections.abc import Callable, Iterator
-from urllib.parse import quote
-from uuid import uuid4
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import total
 from tallyhouse.functions.csv_text import split_records
 from tallyhouse.operators.reshape import scanned_bytes, stack
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.scratch import checkpoint, scratch_folder
+from tallyhouse.sources.large_csv import read_in_pieces
 
 # The most that one task reads of a file at a time, unless a single record is longer.
 PIECE_BYTES = 8 * 1024 * 1024
@@ -60,7 +55,7 @@ def records_of_folder(
     packed = whole.coalesce(_tasks_for(spark, scanned_bytes(listing) - large_bytes))
     pieces = [packed, _listed_files(listing).coalesce(1)]
     if large_bytes:
-        pieces.append(_cut_at_records(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
+        pieces.append(read_in_pieces(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
     return _records(stack(pieces).withColumn("file_id", identify(F.col("uri")) if identify else F.col("uri")))
 
 
@@ -72,93 +67,3 @@ def _listed_files(listing: DataFrame) -> DataFrame:
     """The URI of every file, spelled as a scan spells it. Spark lists empty files but does not scan them."""
     uris = [uri.replace(":///", ":/", 1) for uri in listing.inputFiles()]
     return listing.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-
-
-def _arrow_uri(uri: Column) -> Column:
-    """Arrow knows S3 by one scheme where Hadoop has three."""
-    return F.regexp_replace(uri, "^s3[an]:", "s3:")
-
-
-def _cut_at_records(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Read files in pieces that begin and end between records, although quoted fields hold line breaks.
-
-    A line feed ends a record if an even number of quotes precedes it. Each byte range is first searched for both
-    cases. A running count of quotes over a file's ranges then picks the true one, and a second pass reads the
-    adjusted ranges. Only offsets are shuffled, never text.
-    """
-
-    def find_record_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            system, path = FileSystem.from_uri(span["address"])
-            with system.open_input_file(path) as file:
-                data = np.frombuffer(file.read_at(piece_bytes, span["start"]), np.uint8)
-            quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-            parities = np.searchsorted(quotes, line_feeds) % 2
-            ends = [line_feeds[parities == parity] + span["start"] + 1 for parity in (0, 1)]
-            found = {"quotes": len(quotes), "ends": [len(e) for e in ends], "last": [e.max(initial=0) for e in ends]}
-            yield pa.RecordBatch.from_pylist([span | found])
-
-    def read_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            system, path = FileSystem.from_uri(span["address"])
-            with system.open_input_file(path) as file:
-                content = file.read_at(span["stop"] - span["start"], span["start"])
-            yield pa.record_batch({"uri": [span["uri"]], "first_record": [span["first_record"]], "content": [content]})
-
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes)))
-    searched = (
-        files.select("uri", _arrow_uri(F.col("uri")).alias("address"), "size", starts.alias("start"))
-        .repartition(tasks)
-        .mapInArrow(
-            find_record_ends,
-            "uri string, address string, size long, start long, quotes long, ends array<long>, last array<long>",
-        )
-    )
-    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    parity = (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int")
-    is_final = F.col("start") + piece_bytes >= F.col("size")
-    decided = searched.withColumns(
-        {"ends": F.get("ends", parity), "stop": F.when(is_final, F.col("size")).otherwise(F.get("last", parity))}
-    )
-    spans = decided.select(
-        "uri",
-        "address",
-        F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("first_record"),
-        F.coalesce(F.max("stop").over(earlier), F.lit(0)).alias("start"),
-        "stop",
-    )
-    return (
-        checkpoint(spans.where("stop > start").repartition(tasks))
-        .mapInArrow(read_pieces, "uri string, first_record long, content binary")
-        .select("uri", "first_record", F.col("content").cast("string").alias("csv_text"))
-    )
-
-
-def unpack_exports(files: DataFrame, folder: str | None = None) -> str:
-    """Write each row of ``file_id`` and ``csv_text`` to ``<folder>/<file_id>.csv``, byte for byte.
-
-    Returns the folder, by default a new one in the session's scratch space. A file gets its name only once it is
-    complete, so a task that is lost or run twice does no harm.
-    """
-
-    def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            system, path = FileSystem.from_uri(batch["address"][0].as_py())
-            for file_id, content in zip(batch["file_id"].to_pylist(), batch["content"]):
-                pending = f"{path}/_{uuid4().hex}"
-                with system.open_output_stream(pending) as file:
-                    file.write(content.as_py() or b"")
-                system.move(pending, f"{path}/{file_id}.csv")
-            yield batch.select(["file_id"])
-
-    destination = Folder(files.sparkSession, folder or scratch_folder(files.sparkSession, "exports"))
-    destination.create()
-    address = _arrow_uri(F.lit(quote(destination.uri, safe=":/@")))
-    contents = files.select("file_id", F.col("csv_text").cast("binary").alias("content"), address.alias("address"))
-    contents.mapInArrow(write_files, "file_id long").write.format("noop").mode("append").save()
-    return destination.uri
-
-
-def unpacked_file_id(uri: Column) -> Column:
-    """The id after which :func:`unpack_exports` named a file."""
-    return F.regexp_extract(uri, r"/(-?\d+)\.csv\z", 1).cast("long")

@@ -2,7 +2,13 @@
 
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
+
+
+def arrow_uri(uri: Column) -> Column:
+    """The URI under which a task opens a file with PyArrow, which knows S3 by one scheme where Hadoop has three."""
+    return F.regexp_replace(uri, "^s3[an]:", "s3:")
 
 
 class Folder:

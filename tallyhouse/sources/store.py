@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.errors import MissingTableError
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
@@ -74,7 +75,7 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         """The published rows of a table. Its files are listed once per version."""
         if name not in self:
-            raise LookupError(f"{self.folder.uri} has no table {name}")
+            raise MissingTableError(f"{self.folder.uri} has no table {name}")
         version, (opened, rows) = self.versions[name], self._opened.get(name, (None, None))
         if opened is not version:
             rows = self.read_version(version)

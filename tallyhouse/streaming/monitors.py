@@ -90,7 +90,11 @@ class LineAlerts:
             "price_inconsistent": transform.own_flags()["price_consistency_flag"],
         }
         for name, (key, _) in _MEMBERSHIPS.items():
-            lines = lookup(lines, self._known[name], [key], spread_by="feed_row_id", how="left")
+            known = self._known[name]
+            if not known.is_small:
+                # A large dimension is scanned for the batch's keys, so that it is not shuffled for every batch.
+                known = lookup(known.rows, lines.select(key).distinct(), [key], spread_by=key, how="left_semi")
+            lines = lookup(lines, known, [key], spread_by="feed_row_id", how="left")
             alerts[name] = F.col(key).isNotNull() & F.col(f"has_{key}").isNull()
         alert = F.explode(F.array(*(F.when(applies, name) for name, applies in alerts.items())))
         return lines.select("feed_row_id", alert.alias("alert"), "total_price").where(F.col("alert").isNotNull())

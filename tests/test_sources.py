@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from tallyhouse.layout import TEXT_COLUMNS
 from tallyhouse.plans import landing
 from tallyhouse.sources import changes, scratch
-from tallyhouse.sources.csv_files import records_of_folder, unpack_exports
+from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.inputs import EXPORT_FILES
 from tallyhouse.sources.store import TableStore
+from tallyhouse.sources.unpacking import unpack_exports
 from tests.awkward import awkward_tables
 from tests.support import HEADER, csv_text, frame, line, rows
 
@@ -44,6 +45,7 @@ def test_each_kind_of_faulty_file_is_told_apart(spark, tmp_path, piece_bytes):
         "swapped": (sound.replace(b"Class,Class Title", b"Class Title,Class"), "bad_header", None, None),
         "short": (sound.replace(b",Location", b""), "bad_header", None, None),
         "cut": (sound + b'x\r\na,"b\r\n', "open_quote", None, None),
+        "stray": (sound + b'5" pipe\r\n' + b"a,b\r\n" * 400, "open_quote", None, None),
         "blank": (sound + b"\r\n", "bad_width", 2, 1),
         "latin": (sound.replace(b"rake", b"r\xe2teau"), "bad_encoding", 1, 0),
         "alone": (HEADER.encode(), "ok", 0, 0),

@@ -10,9 +10,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
+from tallyhouse.errors import ExportError, HeaderMismatchError, MissingTableError, QualityError, ReconciliationError
 from tallyhouse.plans import export, landing, marts, staging
-from tallyhouse.plans.landing import HeaderMismatchError
-from tallyhouse.plans.quality import QualityError
 from tallyhouse.plans.tables import (
     BRIDGE,
     DIM_DATE,
@@ -150,7 +149,7 @@ def test_a_reload_withdraws_tables_and_views_until_they_are_built_again(spark, c
         copy.build("staging")
         assert SPECS.keys() & copy.store.versions.keys() == {RAW, STAGED, REJECTED, DIM_DATE}
         assert not spark.catalog.tableExists("v_top_suppliers") and not spark.catalog.tableExists(FACT)
-        with pytest.raises(LookupError, match=FACT):
+        with pytest.raises(MissingTableError, match=FACT):
             copy.check()
         copy.build()
     assert rows(copy.tables[DIM_DEPARTMENT]) == [(1, "Zoo")]
@@ -173,14 +172,14 @@ def test_a_file_that_changes_between_validation_and_landing_stops_the_load(spark
         return raw_rows(*given)
 
     monkeypatch.setattr(landing, "raw_rows", land_after_truncation)
-    with pytest.raises(staging.ReconciliationError, match="2 records were validated but 1 landed"):
+    with pytest.raises(ReconciliationError, match="2 records were validated but 1 landed"):
         Warehouse(spark).load_exports(records_of_folder(spark, str(export_file)))
 
 
 def test_staging_publishes_nothing_if_a_row_goes_missing(copy, monkeypatch):
     before, rejected_lines = copy.store.versions, staging.rejected_lines
     monkeypatch.setattr(staging, "rejected_lines", lambda *given: rejected_lines(*given).where("raw_row_id <> 2"))
-    with pytest.raises(staging.ReconciliationError, match="9 raw rows became 7 staged and 1 rejected"):
+    with pytest.raises(ReconciliationError, match="9 raw rows became 7 staged and 1 rejected"):
         copy.stage(copy.tables[RAW])
     assert copy.store.versions == before
 
@@ -243,11 +242,16 @@ def test_an_export_that_reads_back_changed_is_not_published(spark, built, monkey
         return table.replace("Parks", "Perks") if version.file_format == "csv" else table
 
     monkeypatch.setattr(store, "read_version", read_csv_wrongly)
-    with pytest.raises(export.ExportError):
+    with pytest.raises(ExportError):
         export.export_tables(built.tables, store, [DIM_DEPARTMENT])
     assert not store.versions
 
 
+def test_command_line_exits_with_a_message_on_bad_data(spark, source, tmp_path):
+    with pytest.raises(SystemExit, match="HeaderMismatchError: 1 file"):
+        main(["build", source, str(tmp_path), "--strict"])
+
+
 def test_command_line_queries_reports_and_profiles(spark, source, built, tmp_path, capsys):
     main(["sql", built.store.folder.uri, "SELECT max(supplier_name) FROM v_top_suppliers"])
     assert "Elm, Ltd" in capsys.readouterr().out
