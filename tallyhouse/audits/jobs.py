@@ -91,6 +91,11 @@ def credit_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.match_credits(Tables.at(spark, data_dir).lines())
 
 
+def split_purchase_candidates(spark: SparkSession, data_dir: str, limit: int = lines.APPROVAL_LIMIT) -> DataFrame:
+    """Runs of small orders from one department to one supplier that pass the approval limit within a week."""
+    return lines.split_purchases(Tables.at(spark, data_dir).lines(), limit)
+
+
 def supplier_names_with_many_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supplier names that are registered under several codes."""
     return suppliers.names_with_many_codes(staged_table(spark, data_dir))

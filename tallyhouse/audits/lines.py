@@ -1,8 +1,9 @@
-"""Lines that deserve a second look: rejects, outliers, odd dates, hidden duplicates and credits."""
+"""Lines that deserve a second look: rejects, outliers, odd dates, hidden duplicates, split orders and credits."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import spend
 from tallyhouse.functions.counts import share, total
 from tallyhouse.functions.dates import in_calendar, is_implausible_purchase
 from tallyhouse.functions.rows import fingerprint, record
@@ -13,6 +14,10 @@ from tallyhouse.plans.staging import HARD_RULES, accepted_lines, is_rejected, st
 from tallyhouse.plans.transform import OUTLIER_QUANTILE
 from tallyhouse.sources.scratch import checkpoint
 
+# The order value from which a purchase needs approval, and the days within which smaller orders count as one.
+APPROVAL_LIMIT = 5000
+SPLIT_WINDOW_DAYS = 7
+
 
 def rejects_by_department(raw: DataFrame) -> DataFrame:
     """How often each department breaks each hard rule, with its first failing row as an example."""
@@ -99,6 +104,28 @@ def duplicates_after_cleaning(raw: DataFrame) -> DataFrame:
     )
 
 
+def split_purchases(lines: DataFrame, limit: int = APPROVAL_LIMIT, days: int = SPLIT_WINDOW_DAYS) -> DataFrame:
+    """Days on which a department's recent orders with one supplier, each below the limit, together reach it.
+
+    Buying in such parts avoids the approval that one order would need. An order counts with its net value on the day
+    of its first line, and the window runs over daily totals, so its length is bounded by the calendar.
+    """
+    pair = ["department_name", "supplier_code"]
+    orders = lines.groupBy(*pair, "purchase_order_number").agg(
+        F.min("creation_date_key").alias("last_day"), spend().alias("value")
+    )
+    small = orders.dropna().where((F.col("value") > 0) & (F.col("value") < limit))
+    daily = small.groupBy(*pair, "last_day").agg(F.count("*").alias("orders"), spend("value").alias("value"))
+    recent = Window.partitionBy(pair).orderBy(F.unix_date("last_day")).rangeBetween(1 - days, 0)
+    return daily.select(
+        *pair,
+        F.min("last_day").over(recent).alias("first_day"),
+        "last_day",
+        F.sum("orders").over(recent).alias("order_count"),
+        F.sum("value").over(recent).alias("total_spend"),
+    ).where(F.col("total_spend") >= limit)
+
+
 def match_credits(lines: DataFrame) -> DataFrame:
     """Each credit with the latest charge up to its day that has the same department, supplier and amount.
 

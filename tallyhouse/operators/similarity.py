@@ -14,6 +14,9 @@ CROWD = 256
 
 _SEGMENTS = MAX_EDITS + 1
 
+# Candidates are joined on these. The hash comes first, because sorting is slow on a column that is mostly equal.
+_BLOCK = ["key", "group"]
+
 # Where a text has its own segments, as (length gap, segment, shift).
 _OWN_PLACES = [(0, segment, 0) for segment in range(_SEGMENTS)]
 
@@ -39,7 +42,7 @@ def _segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataF
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Each text with a hash of every way to delete up to ``MAX_EDITS`` of its characters."""
+    """Each text with a hash of every way to delete up to ``MAX_EDITS`` of its characters, ready to be joined."""
     partitions = shuffle_partitions(texts.sparkSession)
     variants = texts.withColumns({"rest": F.col("text"), "at": F.lit(1)})
     for _ in range(MAX_EDITS):
@@ -47,7 +50,8 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
         positions = F.explode(F.sequence("at", F.length("rest") + 1))
         variants = variants.repartition(partitions, "text", "at").withColumn("at", positions)
         variants = variants.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
-    return variants.select("group", "text", F.xxhash64("group", "rest").alias("key")).distinct()
+    keyed = variants.select("group", "text", F.xxhash64("group", "rest").alias("key"))
+    return keyed.repartition(partitions, *_BLOCK).distinct()
 
 
 def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
@@ -60,12 +64,12 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     probes = _segment_keys(texts, _PARTNER_PLACES)
     common = JoinSide(index.groupBy("key").count().where(F.col("count") > crowd).select("key"), keys=F.count("*"))
     if not common.measures["keys"]:
-        return lookup(probes, index, ["group", "key"], spread_by="text").drop("key")
+        return lookup(probes, index, _BLOCK, spread_by="text").drop("key")
     telling = lookup(index, common, ["key"], spread_by="other", how="left_anti")
     crowded = lookup(probes, common, ["key"], spread_by="text", how="left_semi").drop("key").distinct()
     deletions = _deletion_keys(crowded).hint("merge")
-    by_deletion = deletions.join(deletions.toDF("group", "other", "key"), ["group", "key"]).where("text < other")
-    return lookup(probes, telling, ["group", "key"], spread_by="text").unionByName(by_deletion).drop("key")
+    by_deletion = deletions.join(deletions.toDF("group", "other", "key"), _BLOCK).where("text < other")
+    return lookup(probes, telling, _BLOCK, spread_by="text").unionByName(by_deletion).drop("key")
 
 
 def similar_pairs(rows: DataFrame, item: str, text: str, within: str, crowd: int = CROWD) -> DataFrame:

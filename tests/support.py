@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import EXPORT_HEADER, TEXT_COLUMNS
+from tallyhouse.plans.staging import accepted_lines
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.inputs import LINE_FEED, RAW, SCHEMAS, input_path
 
@@ -104,6 +105,10 @@ def raw_frame(spark, *lines):
     return frame(spark, RAW, numbered(lines))
 
 
+def staged_frame(spark, *lines):
+    return accepted_lines(raw_frame(spark, *lines))
+
+
 def feed_frame(spark, *messages):
     return frame(spark, LINE_FEED, messages)
 

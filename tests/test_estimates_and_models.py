@@ -15,22 +15,17 @@ from tallyhouse.models.markets import supplier_markets
 from tallyhouse.models.prices import expected_prices
 from tallyhouse.models.segments import suggest_segments
 from tallyhouse.plans.marts import fact_lines
-from tallyhouse.plans.staging import accepted_lines
 from tallyhouse.profiling import jobs as profiling
 from tallyhouse.profiling.sketches import distinct_estimates, dominant_values
 from tallyhouse.reports import jobs as reports
 from tallyhouse.reports.estimates import price_percentiles
-from tests.support import database, line, raw_frame, rows
+from tests.support import database, line, rows, staged_frame
 
 
 def exact(data_dir, columns, definition, rest=""):
     return database(data_dir).execute(f"SELECT {columns} FROM ({sql_for(definition)}) {rest}").fetchall()
 
 
-def staged(spark, *lines):
-    return accepted_lines(raw_frame(spark, *lines))
-
-
 def test_distinct_estimates_are_within_five_percent(spark, sample_dir):
     expected = exact(sample_dir, "column_name, non_null, distinct_count", "column_profile", "ORDER BY 1")
     estimates = rows(profiling.approx_column_distinct(spark, sample_dir))
@@ -75,7 +70,7 @@ def test_price_percentiles_are_real_prices_near_their_rank(spark, sample_dir):
 
 def test_a_percentile_keeps_digits_that_a_double_would_lose(spark):
     price = Decimal("98765432109876.543211")
-    lines = staged(spark, line(price), line(total_price=None, creation_date="1/1/2001"))
+    lines = staged_frame(spark, line(price), line(total_price=None, creation_date="1/1/2001"))
     assert rows(price_percentiles(lines, [500])) == [("2014-2015", 500, 1, price), ("all", 500, 1, price)]
 
 
@@ -104,13 +99,14 @@ def test_segments_are_learnt_from_training_lines_and_text_alone(spark):
     lines = [line(), line(), line(item_name="blue pen", **pen)]
     lines.append(line(item_name=None, **pen | {"normalized_unspsc": "44"}))
     lines.append(line(item_name="BLUE PEN", **pen | {"normalized_unspsc": "99000000"}))
-    assert rows(suggest_segments(staged(spark, *lines)))[2:] == [
+    assert rows(suggest_segments(staged_frame(spark, *lines)))[2:] == [
         (3, "train", "44000000", "44000000"),
         (4, "unlabeled", None, "27000000"),
         (5, "test", "99000000", "44000000"),
     ]
-    assert rows(suggest_segments(staged(spark, lines[3]))) == [(1, "unlabeled", None, None)]
-    assert rows(suggest_segments(staged(spark, line(item_name=None, **pen)))) == [(1, "train", "44000000", "44000000")]
+    assert rows(suggest_segments(staged_frame(spark, lines[3]))) == [(1, "unlabeled", None, None)]
+    wordless = staged_frame(spark, line(item_name=None, **pen))
+    assert rows(suggest_segments(wordless)) == [(1, "train", "44000000", "44000000")]
 
 
 def test_expected_prices_beat_the_median_on_held_out_lines(spark, sample_dir):
@@ -125,9 +121,9 @@ def test_expected_prices_beat_the_median_on_held_out_lines(spark, sample_dir):
 def test_expected_prices_ignore_test_lines_and_cover_unseen_ones(spark):
     unseen = line(10**13, normalized_unspsc="99999999", quantity=None)
     lines = [line(4, quantity="0"), line(4, normalized_unspsc=None), line(4, quantity="9" * 14), line(0), unseen]
-    found = rows(expected_prices(staged(spark, *lines)), "raw_row_id", "expected_price")
+    found = rows(expected_prices(staged_frame(spark, *lines)), "raw_row_id", "expected_price")
     assert found == [(number, pytest.approx(4)) for number in (1, 2, 3, 5)]
-    assert rows(expected_prices(staged(spark, *[line(0)] * 4, line(3)))) == [(5, "test", 3, None, None)]
+    assert rows(expected_prices(staged_frame(spark, *[line(0)] * 4, line(3)))) == [(5, "test", 3, None, None)]
 
 
 def test_markets_are_tight_and_distances_are_to_their_means(spark, sample_dir):
@@ -148,5 +144,5 @@ def test_markets_are_tight_and_distances_are_to_their_means(spark, sample_dir):
 
 
 def test_suppliers_with_one_profile_form_one_market(spark):
-    lines = fact_lines(staged(spark, line(), line(supplier_code="11"), line(supplier_code=None)))
+    lines = fact_lines(staged_frame(spark, line(), line(supplier_code="11"), line(supplier_code=None)))
     assert rows(supplier_markets(lines)) == [("10", 1, "27000000", 0, 0.0), ("11", 1, "27000000", 0, 0.0)]

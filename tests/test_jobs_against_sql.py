@@ -16,6 +16,7 @@ STAR_READERS = [
     *(name for name, job in JOBS.items() if job.__module__ == "tallyhouse.reports.jobs"),
     "foreign_key_orphans",
     "credit_matching",
+    "split_purchase_candidates",
     "rejected_rows_traced",
 ]
 
