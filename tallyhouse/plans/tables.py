@@ -88,7 +88,7 @@ SPECS = {
         "The quality flags of each accepted line.",
         ("raw_row_id",),
         (RAW, STAGED),
-        lambda tables: tables.with_flags(tables[STAGED]).select("raw_row_id", *transform.FLAGS),
+        lambda tables: tables.judge(tables[STAGED]).select("raw_row_id", *transform.FLAGS),
     ),
     CLASSIFICATION: TableSpec(
         "transform",
@@ -191,15 +191,18 @@ class Tables:
     def _copies(self) -> DataFrame:
         return broadcast_if_small(transform.exact_copies(self[RAW]))
 
-    def with_flags(self, lines: DataFrame) -> DataFrame:
-        """Some or all staged lines with their quality flags, judged among all staged lines."""
-        lines = lines.withColumns(transform.own_flags())
-        if self.is_stored(ENRICHED):
-            flagged = self[ENRICHED].where("is_exact_duplicate OR is_price_outlier").drop(*transform.own_flags())
-            return transform.with_rare_flags(lines, broadcast_if_small(flagged))
+    def judge(self, lines: DataFrame) -> DataFrame:
+        """Some or all staged lines with their quality flags, worked out anew among all staged lines."""
         copies, threshold = concurrently(self.spark, self._copies, lambda: transform.outlier_threshold(self[STAGED]))
-        lines = lines.withColumn("is_price_outlier", transform.is_price_outlier(threshold))
-        return transform.with_rare_flags(lines, copies)
+        flags = {**transform.own_flags(), "is_price_outlier": transform.is_price_outlier(threshold)}
+        return transform.with_rare_flags(lines.withColumns(flags), copies)
+
+    def with_flags(self, lines: DataFrame) -> DataFrame:
+        """Like :meth:`judge`, but the flags that depend on other lines are read if they are stored."""
+        if not self.is_stored(ENRICHED):
+            return self.judge(lines)
+        flagged = self[ENRICHED].where("is_exact_duplicate OR is_price_outlier").drop(*transform.own_flags())
+        return transform.with_rare_flags(lines.withColumns(transform.own_flags()), broadcast_if_small(flagged))
 
     def lines(self) -> DataFrame:
         """The fact's lines with their department's name, for reports that need no flags.
