@@ -8,7 +8,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
@@ -31,8 +31,8 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     """Return a session tuned for this library. Without ``master``, the choice is left to spark-submit."""
     builder = SparkSession.builder.appName("tallyhouse").config(map={**_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    if spark.sparkContext.master.startswith("local") and spark.conf.get(_PARTITIONS, None) is None:
-        spark.conf.set(_PARTITIONS, spark.sparkContext.defaultParallelism)
+    if spark.sparkContext.master.startswith("local") and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
@@ -54,7 +54,7 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get(_PARTITIONS))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -2,21 +2,26 @@
 
 import math
 from collections.abc import Callable
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.session import shuffle_partitions
+from tallyhouse.operators.reshape import scanned_bytes
+from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.inputs import input_path, read_input
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.sinks import starting_with
 
 StreamingJob = Callable[[DataFrame, TableStore], StreamingQuery]
 
 INSTALMENTS = 3
 
+_BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
+
 
 def _arrival(table: DataFrame) -> Column:
     """A number that rises with a row's arrival."""
@@ -37,28 +42,37 @@ def _write_instalments(table: DataFrame, folder: Folder) -> None:
     folder.move(draft, "waiting")
 
 
+def _catch_up(job: StreamingJob, store: TableStore, table: DataFrame, source: str, files_per_batch: int) -> None:
+    """Run the job until it has read the files of ``table`` that are in ``source``.
+
+    Spark never merges partitions of state, so a small table gets no more of them than there are cores.
+    """
+    spark = store.spark
+    needed = max(spark.sparkContext.defaultParallelism, scanned_bytes(table) // _BYTES_PER_STATE_PARTITION)
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    with starting_with(spark, {SHUFFLE_PARTITIONS: str(min(needed, shuffle_partitions(spark)))}):
+        query = job(reader.parquet(source), store)
+    query.awaitTermination()
+
+
 def backfill(data_dir: str, name: str, store: TableStore, job: StreamingJob) -> None:
     """Run ``job`` over an input table. A backfill that was interrupted goes on where it stopped.
 
     A table of many files is streamed where it lies. One of too few files for that is first cut into instalments;
     the job is started for each and stops once it has caught up.
     """
-    spark, path = store.spark, input_path(data_dir, name)
-    table, folder = read_input(spark, data_dir, name), Folder(spark, store.folder.resolve(f"backfills/{job.__name__}"))
-
-    def catch_up(source: str, files_per_batch: int) -> None:
-        reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        job(reader.option("maxFilesPerTrigger", files_per_batch).parquet(source), store).awaitTermination()
-
+    table, most_files = read_input(store.spark, data_dir, name), shuffle_partitions(store.spark)
+    folder = Folder(store.spark, store.folder.resolve(f"backfills/{job.__name__}"))
+    catch_up = partial(_catch_up, job, store, table)
     if "waiting" not in folder.names("."):
         file_count = len(table.inputFiles())
         if file_count >= INSTALMENTS:
-            catch_up(path, min(math.ceil(file_count / INSTALMENTS), shuffle_partitions(spark)))
+            catch_up(input_path(data_dir, name), min(math.ceil(file_count / INSTALMENTS), most_files))
             return
         _write_instalments(table, folder)
     waiting = folder.names("waiting")
     for instalment in waiting:
         folder.move(f"waiting/{instalment}", f"inbox/{instalment.replace('=', '-')}")
-        catch_up(folder.resolve("inbox"), shuffle_partitions(spark))
+        catch_up(folder.resolve("inbox"), most_files)
     if not waiting:
-        catch_up(folder.resolve("inbox"), shuffle_partitions(spark))
+        catch_up(folder.resolve("inbox"), most_files)

@@ -1,12 +1,13 @@
 """Writing micro-batches to a table store exactly once."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from threading import Lock
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.store import TableStore, TableVersion
@@ -28,7 +29,31 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_starting = Lock()
+
+# On a mounted file system, Hadoop already keeps checksums and renames are atomic. Spark's defaults would only add
+# a second checksum file and several subprocesses to every checkpoint file.
+_MOUNTED_FILE_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+_starting = RLock()
+
+
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query that is started in this block. It takes its own copy, and the session's are put back."""
+    with _starting, temporary_settings(spark, settings):
+        yield
+
+
+def _start_with_defaults(writer: DataStreamWriter, spark: SparkSession, checkpoints: str) -> StreamingQuery:
+    """Start a query, supplying those of the settings above that the session leaves open."""
+    defaults = _STATE_SETTINGS | (_MOUNTED_FILE_SETTINGS if checkpoints.startswith("file:") else {})
+    with starting_with(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
+        return writer.option("checkpointLocation", checkpoints).start()
 
 
 def start(
@@ -55,11 +80,7 @@ def start(
             store.publish(*apply(batch, batch_id), marks={name: batch_id})
 
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode(output_mode).trigger(**trigger)
-    with _starting:
-        spark = stream.sparkSession
-        unset = {setting: value for setting, value in _STATE_SETTINGS.items() if spark.conf.get(setting, None) is None}
-        with temporary_settings(spark, unset):
-            return writer.option("checkpointLocation", store.folder.resolve(f"_streams/{name}")).start()
+    return _start_with_defaults(writer, stream.sparkSession, store.folder.resolve(f"_streams/{name}"))
 
 
 class KeyedTable:
