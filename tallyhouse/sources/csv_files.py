@@ -20,6 +20,10 @@ PIECE_BYTES = 8 * 1024 * 1024
 # The text that one task works through, which makes a Parquet file of a useful size.
 _TASK_BYTES = 256 * 1024 * 1024
 
+# Spark gives a task a few dozen files however small they are, and each task would write a tiny file in turn. Below
+# this average size, files are gathered into fuller tasks; moving one then costs less than opening it.
+_TINY_FILE_BYTES = 256 * 1024
+
 
 def _records(pieces: DataFrame) -> DataFrame:
     """Split pieces of text, each made of whole records, that know the number of their ``first_record``."""
@@ -51,9 +55,10 @@ def records_of_folder(
     small, large = files.where(F.col("size") <= piece_bytes), files.where(F.col("size") > piece_bytes)
     large_bytes = large.agg(total("size")).first()[0]
     whole = small.select("uri", F.lit(0).alias("first_record"), F.col("content").cast("string").alias("csv_text"))
-    # Spark gives a task a few dozen files however tiny they are, and each task would write a tiny file in turn.
-    packed = whole.coalesce(_tasks_for(spark, scanned_bytes(listing) - large_bytes))
-    pieces = [packed, _listed_files(listing).coalesce(1)]
+    uris, small_bytes = listing.inputFiles(), scanned_bytes(listing) - large_bytes
+    if small_bytes < len(uris) * _TINY_FILE_BYTES:
+        whole = whole.repartition(_tasks_for(spark, small_bytes), "uri")
+    pieces = [whole, _listed_files(spark, uris)]
     if large_bytes:
         pieces.append(read_in_pieces(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
     return _records(stack(pieces).withColumn("file_id", identify(F.col("uri")) if identify else F.col("uri")))
@@ -63,7 +68,7 @@ def _tasks_for(spark: SparkSession, text_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, text_bytes // _TASK_BYTES)
 
 
-def _listed_files(listing: DataFrame) -> DataFrame:
+def _listed_files(spark: SparkSession, uris: list[str]) -> DataFrame:
     """The URI of every file, spelled as a scan spells it. Spark lists empty files but does not scan them."""
-    uris = [uri.replace(":///", ":/", 1) for uri in listing.inputFiles()]
-    return listing.sparkSession.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
+    spelled = pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())
+    return spark.createDataFrame(pa.table({"uri": spelled})).coalesce(1)
