@@ -15,15 +15,14 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.scratch import checkpoint
 
+# A task holds about this many edges at a time.
+EDGES_IN_MEMORY = 1_000_000
 
-def _collapse_partitions(edges: DataFrame) -> DataFrame:
-    """Replace each partition's edges by links to the lowest node that they reach. It costs no shuffle."""
 
-    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+def _collapse_locally(edges: DataFrame) -> DataFrame:
+    """Replace each stretch of a partition's edges by links to the lowest node that they reach. It costs no shuffle."""
+
+    def stars(table: pa.Table) -> pa.RecordBatch:
         nodes = pc.unique(pa.chunked_array(table["high"].chunks + table["low"].chunks)).sort()
         high, low = (pc.index_in(ends, nodes).to_numpy() for ends in table.columns)
         root = np.arange(len(nodes))
@@ -32,7 +31,17 @@ def _collapse_partitions(edges: DataFrame) -> DataFrame:
             while (root[root] != root).any():
                 root = root[root]
         members = np.flatnonzero(root != np.arange(len(nodes)))
-        yield pa.record_batch({"high": nodes.take(members), "low": nodes.take(root[members])})
+        return pa.record_batch({"high": nodes.take(members), "low": nodes.take(root[members])})
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= EDGES_IN_MEMORY:
+                yield stars(pa.Table.from_batches(held))
+                held = []
+        if held:
+            yield stars(pa.Table.from_batches(held))
 
     return edges.mapInArrow(collapse, edges.schema)
 
@@ -68,7 +77,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     edges = ends.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
     while True:
-        edges = checkpoint(_collapse_partitions(edges.distinct()))
+        edges = checkpoint(_collapse_locally(edges.distinct()))
         if _is_settled(edges):
             return edges.toDF("node", "root")
         edges = _small_star(checkpoint(_large_star(edges)))

@@ -35,7 +35,8 @@ class JoinSide:
     """
 
     def __init__(self, table: DataFrame, **aggregates: Column):
-        self.rows, self.measures = checkpoint_and_measure(table, bytes=total(_row_bytes(table)), **aggregates)
+        sizes = {"bytes": total(_row_bytes(table)), "row_count": F.count("*")}
+        self.rows, self.measures = checkpoint_and_measure(table, **sizes, **aggregates)
         self.is_small: bool = self.measures["bytes"] <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
@@ -53,16 +54,19 @@ def _hot_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame | JoinSide, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, table: DataFrame | JoinSide, keys: Sequence[str], spread_by: str | None, how: str = "inner"
 ) -> DataFrame:
     """Join ``rows``, in which one key may dominate, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise the rows of hot keys are dealt over all shuffle partitions by the
     ``spread_by`` column, and only those keys' table rows are copied to each. ``how`` is inner, left, semi or anti.
+    Without ``spread_by``, the keys are taken to be evenly spread, as ids are.
     """
     side = table if isinstance(table, JoinSide) else JoinSide(table)
     if side.is_small:
         return rows.join(F.broadcast(side.rows), list(keys), how)
+    if spread_by is None:
+        return rows.join(side.rows.hint("merge"), list(keys), how)
     key_hash = F.xxhash64(*keys)
     salts = F.when(key_hash.isin(_hot_hashes(rows, key_hash)), 4 * shuffle_partitions(rows.sparkSession)).otherwise(1)
     dealt = rows.withColumn(_SALT, F.pmod(F.hash(named(spread_by)), salts))

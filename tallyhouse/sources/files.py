@@ -12,7 +12,7 @@ def arrow_uri(uri: Column) -> Column:
 
 
 class Folder:
-    """A folder whose contents are addressed by relative path. Nothing here deletes or overwrites."""
+    """A folder whose contents are addressed by relative path. Nothing here overwrites."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -31,6 +31,10 @@ class Folder:
         """Make the folder if it does not exist."""
         self._files.mkdirs(self._root)
 
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for one that the application has just made."""
+        self._files.deleteOnExit(self._root)
+
     def names(self, relative: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
         if not self._files.exists(self._at(relative)):

@@ -9,6 +9,8 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.sources.files import Folder
+
 SETTING = "spark.checkpoint.dir"
 
 _setup = Lock()
@@ -51,3 +53,15 @@ def checkpoint_and_measure(frame: DataFrame, **aggregates: Column) -> tuple[Data
     observation = Observation()
     saved = checkpoint(frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
     return saved, observation.get
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table, so that later steps read only the columns that they need.
+
+    The table lasts as long as the application.
+    """
+    spark = frame.sparkSession
+    path = scratch_folder(spark, "table")
+    frame.write.parquet(path, compression="zstd")
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(frame.schema).parquet(path)
