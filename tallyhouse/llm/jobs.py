@@ -55,7 +55,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that each document gives to a mix in which sources weigh 1, 2 and 3 in turn, over three epochs at most."""
+    """Each document's words in a mix of at most three epochs, in which sources weigh 1, 2 and 3 in turn."""
     text = F.col("text")
     measures = word_count(text).alias("size"), prose_weight(text).alias("quality")
     measured = checkpoint(read_table(spark, data_dir, "documents").select("doc_id", "source", *measures))

@@ -23,7 +23,7 @@ def _nearest_with_even_sum(points: np.ndarray) -> np.ndarray:
 
 
 def nearest_lattice_points(points: np.ndarray) -> np.ndarray:
-    """Decode the last axis to E8, the integer points of even sum and their shift by a half (Conway and Sloane, 1982)."""
+    """Decode the last axis to E8: integer points of even sum, and their shift by a half (Conway and Sloane, 1982)."""
     whole, half = _nearest_with_even_sum(points), _nearest_with_even_sum(points - 0.5) + 0.5
     is_whole_nearer = np.square(points - whole).sum(axis=-1) <= np.square(points - half).sum(axis=-1)
     return np.where(is_whole_nearer[..., None], whole, half)
@@ -65,7 +65,8 @@ class LatticeHash:
 
         # A key is linear in the lattice point, so a neighbour's key is the home's plus that of a root.
         factors = random.integers(1 << 63, size=shape)
-        home_keys = ((2 * homes).astype(np.int64) * factors).sum(axis=(2, 3)) + random.integers(1 << 63, size=self.tables)
+        table_keys = random.integers(1 << 63, size=self.tables)
+        home_keys = ((2 * homes).astype(np.int64) * factors).sum(axis=(2, 3)) + table_keys
         root_keys = (factors @ (2 * ROOTS.T).astype(np.int64)).reshape(self.tables, -1)
         keys = np.repeat(home_keys[..., None], 1 + self.probes, axis=2)
         for table in range(self.tables):

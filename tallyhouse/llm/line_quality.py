@@ -27,7 +27,7 @@ _FEATURES = _KIND_COUNT + 7
 
 _STEPS, _RATE, _PENALTY, _LEAST_SPREAD = 150, 0.15, 0.03, 0.1
 
-# Labels name whole documents, which never change state. Joining every fifth one to the next shows the model some changes.
+# Labels name whole documents, which never change state. Joining every fifth to the next shows the model some changes.
 _SPLICE_EVERY = 5
 
 # Neighbours nearly always share a line's label. Scaled down, they settle doubtful lines but cannot overrule clear ones.
@@ -114,7 +114,9 @@ def _messages(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray,
     return messages
 
 
-def forward_backward(evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def forward_backward(
+    evidence: np.ndarray, transitions: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Each line's probability of being good, and the expected number of each of the four transitions.
 
     ``evidence`` is each line's score for good over bad, ``transitions[a, b]`` that of state b following state a.

@@ -33,8 +33,9 @@ def prose_weight(text: Column) -> Column:
 
 def cyclic_weights(sources: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Add a ``weight`` that runs through ``cycle`` over the sources in code point order, null last."""
-    numbered = number_rows(sources, "weight", [F.asc_nulls_last("source")])
-    return numbered.withColumn("weight", F.lit(list(map(float, cycle)))[((F.col("weight") - 1) % len(cycle)).cast("int")])
+    numbered = number_rows(sources, "number", [F.asc_nulls_last("source")])
+    place = ((F.col("number") - 1) % len(cycle)).cast("int")
+    return numbered.withColumn("weight", F.lit(list(map(float, cycle)))[place]).drop("number")
 
 
 def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
@@ -45,7 +46,8 @@ def source_targets(sources: DataFrame, share: float, max_epochs: int) -> DataFra
     is null or not positive gives the target 0.
     """
     limit, weight = max_epochs * F.col("source_size"), F.col("weight").cast("double")
-    sources, whole = checkpoint_and_measure(sources, size=F.sum("source_size"), weight=F.sum(F.when(weight > 0, weight)))
+    totals = {"size": F.sum("source_size"), "weight": F.sum(F.when(weight > 0, weight))}
+    sources, whole = checkpoint_and_measure(sources, **totals)
     summed = running_totals(sources.where(weight > 0), [limit / weight, "source"], limits=limit, weights=weight)
     size_left = share * (whole["size"] or 0) - (F.col("limits") - limit)
     weight_left = F.greatest((whole["weight"] or 0) - (F.col("weights") - weight), weight)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import slices
+from tallyhouse.llm.arrays import WORD, slices
 from tallyhouse.llm.shingles import MinHash
 from tallyhouse.operators.bloom import sparse_lookup
 from tallyhouse.operators.components import connected_components
@@ -87,7 +87,8 @@ def _star_tiles(members: DataFrame) -> DataFrame:
 def _remaining_tiles(members: DataFrame, roots: DataFrame, block_load: int) -> DataFrame:
     """Seat each block of strays, the texts outside a bucket's largest component, with every block of that bucket."""
     known = lookup(members, roots.toDF("doc_id", "root"), ["doc_id"], None, "left")
-    grouped = checkpoint(known.select("bucket", "doc_id", "load", F.coalesce("root", "doc_id").alias("group")))
+    group = F.coalesce("root", "doc_id").alias("group")
+    grouped = checkpoint(known.select("bucket", "doc_id", "load", group).distinct())
     groups = grouped.groupBy("bucket", "group").agg(
         F.sum("load").alias("load"), F.bit_xor(F.xxhash64("doc_id")).alias("roster")
     )
@@ -136,7 +137,8 @@ def near_duplicate_groups(documents: DataFrame, method: MinHash = MinHash(), blo
     members = checkpoint(_shared_buckets(originals, method, block_load))
 
     signed = sparse_lookup(worded.select("doc_id", "signature"), members.select("doc_id").distinct(), ["doc_id"], None)
-    candidates = materialize(sparse_lookup(texts, signed.distinct(), ["doc_id"], None).distinct())
+    fetched = sparse_lookup(texts.where(F.col("text").rlike(WORD)), signed.distinct(), ["doc_id"], None)
+    candidates = materialize(fetched.distinct())
     roots = connected_components(_links_in_tiles(_star_tiles(members), candidates, method))
     further = _links_in_tiles(_remaining_tiles(members, roots, block_load), candidates, method)
     roots = connected_components(roots.union(further).union(copies))

@@ -50,7 +50,8 @@ def non_negative_least_squares(matrix: np.ndarray, target: np.ndarray) -> np.nda
 
 def repeat_counts(histogram: np.ndarray, depth: int) -> dict[tuple[int, ...], int]:
     """How often to use each filling combination, rounded. ``histogram[n]`` counts the pieces of size ``n + 1``."""
-    combinations = [sizes for sizes in filling_combinations(len(histogram), depth) if histogram[np.subtract(sizes, 1)].all()]
+    present = set(np.flatnonzero(histogram) + 1)
+    combinations = list(filter(present.issuperset, filling_combinations(len(histogram), depth)))
     if not combinations:
         return {}
     matrix = np.zeros((len(histogram), len(combinations)), order="F")

@@ -51,7 +51,9 @@ def trusted_documents(documents: DataFrame, trusted_ids: DataFrame, limit: int =
     return documents.join(F.broadcast(first_by_hash(trusted_ids.select("doc_id"), limit)), "doc_id", "left_semi")
 
 
-def fit_log_ratios(trusted: DataFrame, corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 2.0) -> list[float]:
+def fit_log_ratios(
+    trusted: DataFrame, corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 2.0
+) -> list[float]:
     """For each bucket, the log of its probability in all ``trusted`` texts over that in the whole ``corpus``.
 
     The trusted counts gain ``smoothing`` in each bucket, and the corpus is mixed with the uniform distribution in the

@@ -120,6 +120,7 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 300, per_document
     chosen = F.broadcast(first_by_hash(documents.select("doc_id"), max_documents))
     texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi").distinct()
     own = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit("(?<![a-z0-9])[a-z]{2,24}(?![a-z0-9])"), 0))
+    code_words = F.split(F.lit(" ".join(_CODE_WORDS)), " ")
 
     def pick(words: Column, draw: Column) -> Column:
         places = (F.pmod(F.hash("doc_id", draw, F.lit(place)), F.size(words)) for place in range(3))
@@ -127,13 +128,14 @@ def labelled_tokens(documents: DataFrame, max_documents: int = 300, per_document
 
     def phrase(draw: Column) -> Column:
         is_own = (draw % 2 == 0) & (F.size("own") > 0)
-        return F.when(is_own, pick(F.col("own"), draw)).otherwise(pick(F.split(F.lit(" ".join(_CODE_WORDS)), " "), draw))
+        return F.when(is_own, pick(F.col("own"), draw)).otherwise(pick(code_words, draw))
 
     draws = F.transform(F.sequence(F.lit(1), F.lit(per_document)), phrase)
     phrases = texts.select("doc_id", own.alias("own")).select(F.explode(draws).alias("words"))
     seed = F.array_join("words", " ")
-    both = F.create_map(F.lit(True), F.array(*_random_strings(seed)), F.lit(False), F.array(*_identifiers(F.col("words"), seed)))
-    return phrases.select(F.explode(both).alias("is_random", "tokens")).select(F.explode("tokens").alias("token"), "is_random")
+    random, ordinary = F.array(*_random_strings(seed)), F.array(*_identifiers(F.col("words"), seed))
+    by_label = F.explode(F.create_map(F.lit(True), random, F.lit(False), ordinary)).alias("is_random", "tokens")
+    return phrases.select(by_label).select(F.explode("tokens").alias("token"), "is_random")
 
 
 def _log_probabilities(counts: np.ndarray) -> np.ndarray:

@@ -45,7 +45,7 @@ def with_spans(documents: DataFrame, find: Finder) -> DataFrame:
 
 
 def redact(text: str, spans: Iterable[Span]) -> str:
-    """The text with ``[KIND]`` in place of each of its sorted spans. Overlapping spans go under the first one's kind."""
+    """The text with ``[KIND]`` in place of each of its sorted spans. Overlapping spans take the first one's kind."""
     parts, done = [], 0
     for span in spans:
         if span.start >= done:

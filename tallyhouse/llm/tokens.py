@@ -50,7 +50,8 @@ def _merge_ranks(definition: str) -> dict[bytes, int] | None:
     if (model["type"], splitter.get("type"), splitter.get("use_regex")) != ("BPE", "ByteLevel", True) or any(extras):
         return None
     merged = ["".join(merge).replace(" ", "") for merge in model["merges"]]
-    if (np.diff([model["vocab"][token] for token in merged]) <= 0).any() or not all(token["special"] for token in added):
+    is_ordered = (np.diff([model["vocab"][token] for token in merged]) > 0).all()
+    if not is_ordered or not all(token["special"] for token in added):
         return None
     alphabet = _byte_alphabet()
     return {bytes(map(alphabet.get, token)): model["vocab"][token] for token in (*alphabet, *merged)}
@@ -78,8 +79,9 @@ class WordEncoder:
     def __init__(self, ranks: dict[bytes, int], definition: str):
         self._definition = definition
         self._separator_id = max(ranks.values()) + 1
-        special = {_SEPARATOR: self._separator_id}
-        self._encoding = tiktoken.Encoding("words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._encoding = tiktoken.Encoding(
+            "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self._separator_id}
+        )
 
     @cached_property
     def _general(self) -> TextEncoder:
@@ -91,7 +93,8 @@ class WordEncoder:
             return self._merge(words)
         ids, bounds = self._general.encode(words.filter(is_long))
         both = [self._merge(pc.if_else(is_long, "", words)), pa.LargeListArray.from_arrays(bounds, ids)]
-        return pa.concat_arrays(both).take(np.where(is_long, len(words) + np.cumsum(is_long) - 1, np.arange(len(words))))
+        places = np.where(is_long, len(words) + np.cumsum(is_long) - 1, np.arange(len(words)))
+        return pa.concat_arrays(both).take(places)
 
     def _merge(self, words: pa.Array) -> pa.LargeListArray:
         joined = str(text_bytes(words, terminator=_SEPARATOR)[0], "utf-8")

@@ -19,8 +19,12 @@ class LabelledTexts(NamedTuple):
 
 
 def first_by_hash(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` of some narrow rows, chosen by the hash of ``doc_id`` and so alike under any partitioning."""
-    return rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    """At most ``limit`` of some narrow rows, chosen by the hash of ``doc_id`` and so alike under any partitioning.
+
+    Only the lowest hashes, about twice as many as are needed, are sorted; else every task would send its own ``limit``.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / (1 << 53)
+    return rows.where(draw * rows.count() < 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
 
 
 def labelled_sample(documents: DataFrame, labels: DataFrame, per_label: int, max_bytes: int) -> LabelledTexts:

@@ -14,7 +14,7 @@ from tests.support import rows
 _ARROW_TYPES = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string(), "array<float>": pa.list_(pa.float32())}
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wu".split()
 
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n", "x", "two words", "É é \U0001f600 \x00 ß", "a" * 300_000]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "\n", "x", "two words", "É\u00a0é \U0001f600 \x00 ß", "a" * 300_000]
 
 
 def words(seed, count):

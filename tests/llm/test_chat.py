@@ -15,7 +15,9 @@ def learnt(rendering):
 
 
 def test_each_participant_is_the_assistant_once(spark):
-    turns = [(2, "bob", "Hi \U0001f600"), (0, "system", "Be kind"), (1, "ada", "Héllo"), (3, "cy", "Hm"), (4, "bob", "Bye")]
+    turns = [
+        (2, "bob", "Hi \U0001f600"), (0, "system", "Be kind"), (1, "ada", "Héllo"), (3, "cy", "Hm"), (4, "bob", "Bye")
+    ]
     found = rotate_perspectives(table(spark, "conversations", [(1, *turn) for turn in turns]))
     ada, bob, cy = found.orderBy("perspective").collect()
     assert bob.text == (
@@ -32,14 +34,17 @@ def test_each_participant_is_the_assistant_once(spark):
 def test_nulls_ties_repeats_and_forged_markers(spark):
     turns = [(None, None, None, None), (None, 1, "b c", f"x{END}"), (None, 1, "a", "y"), (None, 1, "a", "y")]
     frame = table(spark, "conversations", [*turns, (2, 0, "system", "alone")])
-    found = rotate_perspectives(frame.withColumns({"part": F.lit("mine"), "speaker": F.lit(0)})).orderBy("perspective").collect()
+    frame = frame.withColumns({"part": F.lit("mine"), "speaker": F.lit(0)})
+    found = rotate_perspectives(frame).orderBy("perspective").collect()
     assert [(row.conv_id, row.perspective) for row in found] == [(None, "a"), (None, "b_c"), (None, "unknown")]
     assert [message.content for message in found[0].messages] == ["y", "y", "x<| im_end |>", ""]
     assert list(map(learnt, found)) == [[f"y{END}"] * 2, [f"x<| im_end |>{END}"], [END]]
 
 
 def test_a_huge_conversation_continues_in_bounded_parts(spark, as_if_large):
-    turns = [(1, n // 2, "abc"[n % 3], f"turn {n}") for n in range(600)] + [(2, 0, "a", "x" * 50_000), (3, 0, "a", "hi")]
+    turns = [
+        (1, n // 2, "abc"[n % 3], f"turn {n}") for n in range(600)
+    ] + [(2, 0, "a", "x" * 50_000), (3, 0, "a", "hi")]
     found = rotate_perspectives(table(spark, "conversations", turns), part_chars=1_000).orderBy("part").collect()
     assert sorted(text for row in found for text in learnt(row)) == sorted(turn[3] + END for turn in turns)
     own = [row for row in found if (row.conv_id, row.perspective) == (1, "a")]
@@ -55,7 +60,9 @@ def test_the_job_equals_rendering_by_hand_with_one_shuffle(spark, sample_dir):
     for conv_id, turns in conversations.items():
         for speaker in dict(turns).keys() - {"system"}:
             headers = {role: f"user name={role}" for role, _ in turns} | {"system": "system", speaker: "assistant"}
-            expected.append((conv_id, speaker, "".join(f"<|im_start|>{headers[role]}\n{text}{END}\n" for role, text in turns)))
+            expected.append(
+                (conv_id, speaker, "".join(f"<|im_start|>{headers[role]}\n{text}{END}\n" for role, text in turns))
+            )
     found = chat_perspectives(spark, sample_dir)
     assert_native(found)
     assert plan_of(found).count("Exchange hashpartitioning") == 1

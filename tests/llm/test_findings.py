@@ -48,7 +48,7 @@ DISGUISES = [
     ("email", "ada(AT)example.org"),
     ("email", "ada dot byron at mail dot example dot org"),
     ("email", "ada dot byron@example.org"),
-    ("email", "аdа＠exа​mple．org"),
+    ("email", "аdа＠exа\u200bmple．org"),
     ("email", "ﬁona_at_example_dot_org"),
     ("ip", "192[.]0[.]2[.]7"),
     ("ip", "one nine two dot zero dot two dot seven"),
@@ -61,7 +61,12 @@ DISGUISES = [
 
 
 def brute_force(rules, text):
-    found = [(kind, *match.span()) for kind, rule in rules.items() for match in re.finditer(rule[0], text) if rule[1](match)]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in rules.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match)
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -85,13 +90,13 @@ def test_secret_rules_equal_their_plain_statement(text):
 
 
 @settings(max_examples=1000)
-@given(texts_of("a", "_", "@", "b@c.d", ".", "1.2", ".255", ".0256", "0", "000000", "4111 1111", "+1", " ", "-", "(", " at "))
+@given(texts_of(*"a_@.0 -(", "b@c.d", "1.2", ".255", ".0256", "000000", "4111 1111", "+1", " at "))
 def test_personal_rules_equal_their_plain_statement(text):
     assert [span[:3] for span in spans_in(text) if span.by_rule] == brute_force(PERSONAL_RULES, text)
 
 
 @settings(max_examples=500)
-@given(texts_of("x", " ", "at", " at ", " Dot ", "[at]", "(.)", "_", "one", "un", "Zéro", "plus", "-", "1", "ﬁ", "​", "о"))
+@given(texts_of(*"x _-1ﬁ\u200bо", "at", " at ", " Dot ", "[at]", "(.)", "one", "un", "Zéro", "plus"))
 def test_cues_change_nothing_and_untouched_characters_map_back_to_themselves(text):
     plain, expected = next(deobfuscate(pa.array([text]))), text
     for transducer in TRANSDUCERS:
@@ -104,7 +109,7 @@ def test_cues_change_nothing_and_untouched_characters_map_back_to_themselves(tex
 
 @pytest.mark.parametrize("kind, disguise", DISGUISES)
 def test_a_disguised_finding_covers_exactly_its_source(kind, disguise):
-    before = "ﬂy \U0001f600 two three​; write to: "
+    before = "ﬂy \U0001f600 two three\u200b; write to: "
     added = [span[:3] for span in spans_in(f"{before}{disguise}; thanks") if not span.by_rule]
     assert added == [(kind, len(before), len(before + disguise))]
 
@@ -113,7 +118,9 @@ def test_prose_is_left_alone():
     assert not spans_in("We met at noon. One or two looked at example.org, at 3.5 points, a dot on the map, un ami.")
 
 
-@pytest.mark.parametrize("alphabet", [ascii_letters + digits + "+/", ascii_uppercase + digits, ascii_lowercase + digits])
+@pytest.mark.parametrize(
+    "alphabet", [ascii_letters + digits + "+/", ascii_uppercase + digits, ascii_lowercase + digits]
+)
 def test_random_keys_are_found(scanner, alphabet):
     generator = random.Random(0)
     keys = ["".join(generator.choices(alphabet, k=generator.randint(24, 48))) for _ in range(300)]
@@ -122,7 +129,8 @@ def test_random_keys_are_found(scanner, alphabet):
 
 def test_identifiers_are_left_alone(scanner):
     names = """getElementsByClassName MAXIMUM_RECONNECT_ATTEMPTS internationalization /usr/local/share/fonts
-        quarterly-report-2019-final ThreadPoolTaskScheduler2 sha256_of_the_payload -------------------- aaaaaaaaaaaaaaaaa"""
+        quarterly-report-2019-final ThreadPoolTaskScheduler2 sha256_of_the_payload
+        -------------------- aaaaaaaaaaaaaaaaa"""
     assert [names[span.start : span.end] for span in scanner.spans(names)] == []
 
 
@@ -140,7 +148,8 @@ def test_redaction_changes_only_the_findings_of_odd_rows(spark, scanner):
     scrubbed = redact_personal_data(redact_secrets(frame.union(frame), scanner))
     expected = [*ODD_TEXTS[:-1], 'é [ASSIGN]", [RANDOM], [EMAIL]', "[HEX] [HEX] [IP]"]
     assert [row.text for row in scrubbed.collect()] == expected * 2
-    counts = [[len(row.spans) for row in found.collect()] for found in (find_secrets(frame, scanner), find_personal_data(frame))]
+    scans = find_secrets(frame, scanner), find_personal_data(frame)
+    counts = [[len(row.spans) for row in found.collect()] for found in scans]
     assert counts == [[0] * 7 + [3, 2], [0] * 7 + [1, 1]]
 
 

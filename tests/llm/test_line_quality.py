@@ -56,6 +56,8 @@ def test_held_out_documents_are_predicted_and_their_labels_never_read(spark, sam
     assert all(row.held_out == (crc32(str(row.doc_id).encode()) % 5 == 0) for row in scored)
 
     held_out = {row.doc_id for row in scored if row.held_out}
-    flipped = [(row["doc_id"], row["quality"] ^ (row["doc_id"] in held_out)) for row in support.read(sample_dir, "labels")]
+    flipped = [
+        (row["doc_id"], row["quality"] ^ (row["doc_id"] in held_out)) for row in support.read(sample_dir, "labels")
+    ]
     texts = [(row["doc_id"], row["text"]) for row in support.read(sample_dir, "documents")]
     assert quality_scores(spark, support.write_corpus(tmp_path, documents=texts, labels=flipped)).collect() == scored

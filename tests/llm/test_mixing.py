@@ -26,7 +26,7 @@ def reshared_targets(sizes):
 
 
 def test_sources_come_near_their_reshared_targets(spark, tmp_path, as_if_large):
-    counts = {"Z": 400, "a": 2, "b": 50, "é": 90, "￿": 120, "\U0001f600": 30, "": 60, None: 70}
+    counts = {"Z": 400, "a": 2, "b": 50, "é": 90, "\uffff": 120, "\U0001f600": 30, "": 60, None: 70}
     texts = [(prose(n, 1, 5 + n % 40), source) for source, count in counts.items() for n in range(count)]
     texts += [(text, "Z") for text in ODD_TEXTS] + [(None, "wordless")]
     records = [(n, text, None, source) for n, (text, source) in enumerate(texts)]
@@ -56,7 +56,9 @@ def test_documents_are_drawn_in_proportion_to_quality_under_any_partitioning(spa
 
 
 def test_own_weights_repeated_rows_and_clashing_columns(spark):
-    records = [(1, "a", 10, None), (1, "a", 10, None), (2, "b", 10, float("nan")), (3, "c", 30, -1.0), (None, "b", None, 1.0)]
+    records = [
+        (1, "a", 10, None), (1, "a", 10, None), (2, "b", 10, float("nan")), (3, "c", 30, -1.0), (None, "b", None, 1.0)
+    ]
     frame = spark.createDataFrame(records, "doc_id long, source string, size long, quality double")
     frame = frame.withColumns({"target": F.lit("old"), "weight": F.lit("mine")})
 

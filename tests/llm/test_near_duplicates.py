@@ -60,7 +60,7 @@ def test_crowded_buckets_chains_and_ties_equal_brute_force(spark, as_if_large):
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     near = prose(1) + " extra"
     records = [(5, near), (3, prose(1)), (3, prose(1)), (8, prose(2)), (9, None), (10, None), (None, near), (5, near)]
-    frame = table(spark, "documents", records).withColumns({"kept": F.lit("mine"), "rows": F.lit(0)})
+    frame = table(spark, "documents", [*records, (5, "")]).withColumns({"kept": F.lit("mine"), "rows": F.lit(0)})
     kept = drop_near_duplicates(frame)
     assert kept.columns == frame.columns
     assert rows(kept, "doc_id", "kept") == [(doc_id, "mine") for doc_id in (None, 3, 8, 9, 10)]

@@ -17,7 +17,9 @@ from tallyhouse.llm.tokens import ID_TYPE, TextEncoder, WordEncoder, default_tok
 from tests.llm.support import ODD_TEXTS, documents, prose, read
 from tests.support import rows
 
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", " ", " ", "'s", "'", "é", "the", "42", "<", ">", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from(
+    [" ", "  ", "\n", "\u00a0", "\u2003", "'s", "'", "é", "the", "42", "<", ">", "<|endoftext|>"]
+)
 
 
 @pytest.fixture(scope="module")

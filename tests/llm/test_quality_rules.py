@@ -50,7 +50,9 @@ def test_the_threshold_itself_passes_and_nothing_trusted_judges_nothing(spark):
 
 def test_the_job_keeps_good_documents_without_python_or_a_shuffle(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir)
-    assert rows(judged, *MEASURES) == sorted(measures(row["doc_id"], row["text"]) for row in read(sample_dir, "documents"))
+    assert rows(judged, *MEASURES) == sorted(
+        measures(row["doc_id"], row["text"]) for row in read(sample_dir, "documents")
+    )
     kept = dict(rows(judged.where("NOT base_failed"), "doc_id", "kept"))
     outcomes = [kept[row["doc_id"]] == row["quality"] for row in read(sample_dir, "labels") if row["doc_id"] in kept]
     assert sum(outcomes) > 0.99 * len(outcomes)

@@ -37,7 +37,9 @@ def test_pairs_at_the_threshold_meet_and_strangers_do_not():
         a, b = method.cells(vectors), method.cells(others)
         return ((a[..., :1] == b) | (b[..., :1] == a)).any(axis=(1, 2)).mean()
 
-    assert share_met(turned(vectors, 0.93), LatticeHash()) > 0.99 > share_met(turned(vectors, 0.93), LatticeHash(probes=0))
+    assert share_met(turned(vectors, 0.93), LatticeHash()) > 0.99 > share_met(
+        turned(vectors, 0.93), LatticeHash(probes=0)
+    )
     assert share_met(directions(1, 3000), LatticeHash()) < 0.01
 
 
@@ -60,8 +62,12 @@ def test_the_job_equals_its_definition_on_chains_and_odd_vectors(spark, tmp_path
     chain, pairs, short = [directions(0, 1)], directions(1, 20), directions(2, 5, 3)
     for seed in range(30):
         chain.append(turned(chain[-1], 0.95, 10 + seed))
-    usual = [*np.vstack([*chain, pairs, 1e20 * turned(pairs, 0.94), turned(pairs, 0.929, 7)]), *short, *turned(short, 0.99)]
+    usual = [
+        *np.vstack([*chain, pairs, 1e20 * turned(pairs, 0.94), turned(pairs, 0.929, 7)]), *short, *turned(short, 0.99)
+    ]
     odd = [None, [], [0.0] * 64, [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, 0.0], [1.0, -0.0]] * 2
-    labelled = [(vector, 1) for vector in [*map(list, usual), *odd]] + [(list(pairs[0]), label) for label in (2, None, None)]
+    labelled = [(vector, 1) for vector in [*map(list, usual), *odd]] + [
+        (list(pairs[0]), label) for label in (2, None, None)
+    ]
     data_dir = write_corpus(tmp_path, embeddings=[(500 - 3 * n, *row) for n, row in enumerate(labelled)])
     assert_as_defined(embedding_duplicates, spark, data_dir)

@@ -63,7 +63,9 @@ def test_a_score_does_not_depend_on_the_texts_around_it(model):
 
 
 def test_wider_filters_learn_word_order():
-    texts = [f"{prose(seed, 1, 3)} {'grum dax' if seed % 2 else 'dax grum'} {prose(-seed, 1, 3)}" for seed in range(500)]
+    texts = [
+        f"{prose(seed, 1, 3)} {'grum dax' if seed % 2 else 'dax grum'} {prose(-seed, 1, 3)}" for seed in range(500)
+    ]
     model = train_cnn(sample(texts[:400], [0, 1] * 200))
     assert np.mean((model.predict(pa.array(texts[400:])) > 0.5) == [False, True] * 50) > 0.95
 
@@ -72,7 +74,9 @@ def test_each_language_gets_its_best_cut(spark):
     cases = {"low": (0.1, 0.305), "high": (0.805, 0.95), "wide": (0.0, 1.0), None: (0.605, 0.9)}
     scored = [(lang, score, label) for lang, pair in cases.items() for label, score in enumerate(pair)] * 5
     scored += [("rare", 0.1, 0), ("rare", 0.2, 1), ("low", 0.9, None), ("low", 0.05, 1)]
-    frame = spark.createDataFrame([(n, *row) for n, row in enumerate(scored)], "doc_id long, lang string, score double, label int")
+    frame = spark.createDataFrame(
+        [(n, *row) for n, row in enumerate(scored)], "doc_id long, lang string, score double, label int"
+    )
     assert rows(calibrate_thresholds(frame, frame)) == [(None, 0.61), ("high", 0.81), ("low", 0.3), ("wide", 0.5)]
 
 
