@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 _RECORD = r'(?!\z)((?:[^"\r\n]++|"[^"]*+"?+|\r(?!\n))*+)(?:\r?\n|\z)'
 _FIELD = r'(?:[^",]++|"[^"]*+")*+'
-_QUOTED = r'"((?:[^"]++|"")*+)"'
 
 
 def split_records(text: Column) -> Column:
@@ -34,10 +33,13 @@ def has_width(record: Column, width: int) -> Column:
 
 
 def split_fields(record: Column) -> Column:
-    """The values of a record. An unquoted empty field is null, a quoted one is empty text."""
+    """The values of a record. An unquoted empty field is null, a quoted one is empty text.
+
+    Only a field that begins and ends with a quote is unquoted; in any other, quotes are ordinary characters.
+    """
 
     def value(field: Column) -> Column:
-        unquoted = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-        return F.when(field.contains('"'), unquoted).when(field != "", field)
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), unquoted).when(field != "", field)
 
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1), value)

@@ -26,15 +26,15 @@ BAD_ENCODING = "bad_encoding"
 def inspect_files(records: DataFrame, *measures: Column) -> DataFrame:
     """One row per file: its ``status``, its record counts and, where the header is wrong, both headers.
 
-    The counts are null where the header or an open quote makes them meaningless. ``measures`` are further
-    aggregates to take in the same pass.
+    The counts are null where the header or an open quote makes them meaningless. The header found is the file's first
+    line. ``measures`` are further aggregates to take in the same pass.
     """
     record, is_first = F.col("record"), F.col("record_number") == 0
     checked = records.withColumn("fits", has_width(record, len(EXPORT_HEADER))).select(
         "*",
         (is_first & F.col("fits") & (split_fields(record) == F.lit(list(EXPORT_HEADER)))).alias("is_header"),
         (~F.col("fits") & ends_inside_quotes(record)).alias("is_open"),
-        F.when(is_first, record).alias("first_record"),
+        F.when(is_first, F.substring_index(record, "\n", 1)).alias("first_line"),
     )
     has_header, is_closed = F.count_if("is_header") > 0, F.count_if("is_open") == 0
     misfits = F.count_if(~F.col("fits"))
@@ -50,7 +50,7 @@ def inspect_files(records: DataFrame, *measures: Column) -> DataFrame:
         F.when(has_header & is_closed, F.count("fits") - 1).alias("record_count"),
         F.when(has_header & is_closed, misfits).alias("bad_width_count"),
         F.when(~has_header, ",".join(EXPORT_HEADER)).alias("expected_header"),
-        F.when(~has_header, F.max("first_record")).alias("found_header"),
+        F.when(~has_header, F.max("first_line")).alias("found_header"),
         *measures,
     )
 

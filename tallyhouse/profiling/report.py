@@ -3,7 +3,7 @@
 import logging
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import total
@@ -17,7 +17,7 @@ from tallyhouse.profiling import columns
 from tallyhouse.profiling.variants import variants
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import records_of_folder
-from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
+from tallyhouse.sources.scratch import checkpoint, materialize
 from tallyhouse.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -66,21 +66,18 @@ def _read_leniently(records: DataFrame) -> tuple[DataFrame, dict[str, int]]:
     is_body = F.col("record_number") > 0
     is_kept = is_body & (F.col("record") != "") & (F.size("fields") <= len(EXPORT_HEADER))
     values = F.transform(split_fields(F.col("record")), lambda value: F.when(~value.isin(*MISSING_MARKERS), value))
-    split, counts = checkpoint_and_measure(
-        usable.withColumn("fields", values).select(
-            "fields",
-            is_kept.alias("is_kept"),
-            (is_body & ~is_kept).alias("is_skipped"),
-            line_span(F.col("record")).alias("lines"),
-        ),
-        record_count=F.count_if("is_kept"),
-        skipped_records=F.count_if("is_skipped"),
-        physical_lines=total("lines"),
+    counted = Observation()
+    split = usable.withColumn("fields", values).observe(
+        counted,
+        F.count_if(is_kept).alias("record_count"),
+        F.count_if(is_body & ~is_kept).alias("skipped_records"),
+        total(line_span(F.col("record"))).alias("physical_lines"),
     )
+    headed = (f"get(fields, {position}) AS `{heading}`" for position, heading in enumerate(EXPORT_HEADER))
+    table, counts = materialize(split.where(is_kept).selectExpr(*headed)), counted.get
     if counts["skipped_records"]:
         log.warning("%d blank or overlong record(s) are not in the profile", counts["skipped_records"])
-    headed = (f"get(fields, {position}) AS `{heading}`" for position, heading in enumerate(EXPORT_HEADER))
-    return split.where("is_kept").selectExpr(*headed), counts
+    return table, counts
 
 
 def profile_exports(spark: SparkSession, source: str, target: str | None = None) -> TableStore:

@@ -5,7 +5,7 @@ A file without any text yields a single row whose record is null, so that it is
 
 from collections.abc import Callable
 
-import pyarrow as pa
+from py4j.java_collections import JavaArray
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,20 +55,25 @@ def records_of_folder(
     small, large = files.where(F.col("size") <= piece_bytes), files.where(F.col("size") > piece_bytes)
     large_bytes = large.agg(total("size")).first()[0]
     whole = small.select("uri", F.lit(0).alias("first_record"), F.col("content").cast("string").alias("csv_text"))
-    uris, small_bytes = listing.inputFiles(), scanned_bytes(listing) - large_bytes
+    uris, small_bytes = listing._jdf.inputFiles(), scanned_bytes(listing) - large_bytes
     if small_bytes < len(uris) * _TINY_FILE_BYTES:
-        whole = whole.repartition(_tasks_for(spark, small_bytes), "uri")
+        whole = whole.repartition(max(spark.sparkContext.defaultParallelism, small_bytes // _TASK_BYTES), "uri")
     pieces = [whole, _listed_files(spark, uris)]
     if large_bytes:
-        pieces.append(read_in_pieces(large.drop("content"), piece_bytes, _tasks_for(spark, large_bytes)))
+        pieces.append(read_in_pieces(spark, source, piece_bytes))
     return _records(stack(pieces).withColumn("file_id", identify(F.col("uri")) if identify else F.col("uri")))
 
 
-def _tasks_for(spark: SparkSession, text_bytes: int) -> int:
-    return max(spark.sparkContext.defaultParallelism, text_bytes // _TASK_BYTES)
+def as_scanned(listed_uri: Column) -> Column:
+    """A URI from a listing, spelled as a scan spells it."""
+    return F.regexp_replace(listed_uri, "^([^/]+:)///", "$1/")
 
 
-def _listed_files(spark: SparkSession, uris: list[str]) -> DataFrame:
-    """The URI of every file, spelled as a scan spells it. Spark lists empty files but does not scan them."""
-    spelled = pa.array([uri.replace(":///", ":/", 1) for uri in uris], pa.string())
-    return spark.createDataFrame(pa.table({"uri": spelled})).coalesce(1)
+def _listed_files(spark: SparkSession, uris: JavaArray) -> DataFrame:
+    """The URI of every file, since Spark lists empty files but does not scan them.
+
+    Spark's own listing becomes a table without leaving the JVM, and is dealt over the tasks.
+    """
+    values, encoder = spark._jvm.scala.Predef.genericWrapArray(uris).toSeq(), spark._jvm.Encoders.STRING()
+    listed = spark._jsparkSession.createDataset(values, encoder)
+    return DataFrame(listed.toDF(), spark).select(as_scanned(F.col("value")).alias("uri"))

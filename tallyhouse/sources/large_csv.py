@@ -1,82 +1,106 @@
 """Reading a large CSV file in many tasks, although its quoted fields hold line breaks.
 
-A line feed ends a record if an even number of quotes precedes it. Each byte range is first searched for both cases.
-A running count of quotes over a file's ranges then picks the true one, and a second pass reads the adjusted ranges.
-Only offsets are shuffled, never text.
+Spark's text source splits the file at line feeds, and tasks glue the lines together again into chunks. A line feed
+ends a record if an even number of quotes precedes it, so each chunk is measured for both cases and a running count of
+quotes over a file's chunks picks the true one. Only the records that straddle two chunks are shuffled.
 """
 
+from codecs import BOM_UTF8
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import arrow_uri
-from tallyhouse.sources.scratch import checkpoint
-
-
-def _search_ranges(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Per byte range: its quotes, and the number and the last of its line feeds after even and after odd quotes."""
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            system, path = FileSystem.from_uri(span["address"])
-            with system.open_input_file(path) as file:
-                data = np.frombuffer(file.read_at(piece_bytes, span["start"]), np.uint8)
-            quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
-            parities = np.searchsorted(quotes, line_feeds) % 2
-            ends = [line_feeds[parities == parity] + span["start"] + 1 for parity in (0, 1)]
-            found = {"quotes": len(quotes), "ends": [len(e) for e in ends], "last": [e.max(initial=0) for e in ends]}
-            yield pa.RecordBatch.from_pylist([span | found])
-
-    starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(piece_bytes)))
-    ranges = files.select("uri", arrow_uri(F.col("uri")).alias("address"), "size", starts.alias("start"))
-    schema = "uri string, address string, size long, start long, quotes long, ends array<long>, last array<long>"
-    return ranges.repartition(tasks).mapInArrow(search, schema)
-
-
-def _align_with_records(searched: DataFrame, piece_bytes: int) -> DataFrame:
-    """Move each range's borders back to the end of a record, and number the first record in it."""
-    earlier = Window.partitionBy("uri").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    parity = (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2).cast("int")
-    is_final = F.col("start") + piece_bytes >= F.col("size")
-    is_closed = (parity + F.col("quotes")) % 2 == 0
-    decided = searched.withColumns(
-        {
-            "ends": F.get("ends", parity),
-            "stop": F.when(is_final & is_closed, F.col("size")).otherwise(F.get("last", parity)),
-            "is_left_open": is_final & ~is_closed,
-        }
+from tallyhouse.functions.rows import record
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.scratch import checkpoint, materialize
+
+
+def _chunks(spark: SparkSession, source: str, piece_bytes: int) -> DataFrame:
+    """Runs of whole lines with their quotes, and their line ends after even and after odd numbers of quotes."""
+
+    def measure(content: bytes) -> dict:
+        data = np.frombuffer(content, np.uint8)
+        quotes, line_feeds = np.flatnonzero(data == ord('"')), np.flatnonzero(data == ord("\n"))
+        parities = np.searchsorted(quotes, line_feeds) % 2
+        cases = (line_feeds[parities == parity] + 1 for parity in (0, 1))
+        ends = [{"count": len(at), "first": at[:1].sum(), "last": at[-1:].sum()} for at in cases]
+        return {"bytes": len(data), "quotes": len(quotes), "ends": ends, "content": content}
+
+    def glue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pieces = np.cumsum(pc.binary_length(batch["line"]).to_numpy()) // piece_bytes
+            cuts = np.flatnonzero(np.diff(pieces) | np.diff(batch["split"].to_numpy())) + 1
+            for first, last in pairwise([0, *cuts, len(batch)]):
+                (place,) = batch.slice(first, 1).drop_columns(["split", "line"]).to_pylist()
+                content = pc.binary_join(pa.ListArray.from_arrays([first, last], batch["line"]), b"")[0].as_py()
+                yield pa.RecordBatch.from_pylist([place | measure(content)])
+
+    lines = spark.read.text(source, lineSep="\n").where(F.col("_metadata.file_size") > piece_bytes)
+    return lines.select(
+        F.col("_metadata.file_path").alias("uri"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("chunk"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        F.concat(F.col("value").cast("binary"), F.lit(b"\n")).alias("line"),
+    ).mapInArrow(
+        glue,
+        "uri string, size long, block long, chunk long, bytes long, quotes long, "
+        "ends array<struct<count: long, first: long, last: long>>, content binary",
     )
-    spans = decided.select(
-        "uri",
-        "address",
-        F.coalesce(F.sum("ends").over(earlier), F.lit(0)).alias("first_record"),
-        F.coalesce(F.max("stop").over(earlier), F.lit(0)).alias("start"),
-        "stop",
-        "is_left_open",
+
+
+def _record_ends(chunks: DataFrame) -> DataFrame:
+    """Per chunk, which of its line ends truly end records, and how many records end before it and in its file.
+
+    The text source drops a byte order mark and hides whether the last line is ended; the file's size tells both.
+    """
+    file = Window.partitionBy("uri")
+    ordered = file.orderBy("block", "chunk")
+    parity = ((F.sum("quotes").over(ordered) - F.col("quotes")) % 2).cast("int")
+    unread = F.col("size") - F.sum("bytes").over(file)
+    lacks_ending = F.lead("chunk").over(ordered).isNull() & unread.isin(-1, len(BOM_UTF8) - 1)
+    return chunks.withColumns({"ends": F.get("ends", parity), "begins_record": parity == 0}).select(
+        "chunk",
+        "ends",
+        "begins_record",
+        (F.sum("ends.count").over(ordered) - F.col("ends.count")).alias("ended_before"),
+        F.sum("ends.count").over(file).alias("ended_in_file"),
+        (F.col("bytes") - lacks_ending.cast("int")).alias("bytes"),
+        (~unread.isin(-1, 0)).alias("is_marked"),
     )
-    return spans.where("stop > start OR is_left_open")
 
 
-def read_in_pieces(files: DataFrame, piece_bytes: int, tasks: int) -> DataFrame:
-    """Files, given as ``uri`` and ``size``, in pieces of whole records: ``(uri, first_record, csv_text)``.
+def _stretch(number: Column, start: Column, stop: Column) -> Column:
+    """Part of a chunk, which begins in the record of that ``number``."""
+    length = F.least(stop, "bytes") - start
+    return record(first_record=number, text=F.substring("content", start.cast("int") + 1, length.cast("int")))
+
+
+def read_in_pieces(spark: SparkSession, source: str, piece_bytes: int) -> DataFrame:
+    """The files at ``source`` over ``piece_bytes``, in pieces of whole records: ``(uri, first_record, csv_text)``.
 
     A last record that never closes its quote may be most of the file. Such a file is refused whatever that record
-    holds, so a lone quote stands in for it.
+    holds, so its first lines stand in for it.
     """
+    chunks = materialize(_chunks(spark, source, piece_bytes))
+    cut = lookup(chunks.select("uri", "block", "chunk", "content"), _record_ends(chunks), ["chunk"], None)
+    before, count, first, last = map(F.col, ("ended_before", "ends.count", "ends.first", "ends.last"))
+    inner = cut.where(count > 1).select("uri", F.inline(F.array(_stretch(before + 1, first, last))))
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for span in (span for batch in batches for span in batch.to_pylist()):
-            system, path = FileSystem.from_uri(span["address"])
-            with system.open_input_file(path) as file:
-                content = file.read_at(max(span["stop"] - span["start"], 0), span["start"])
-            if span["is_left_open"]:
-                content += b'"'
-            yield pa.record_batch({"uri": [span["uri"]], "first_record": [span["first_record"]], "content": [content]})
-
-    spans = _align_with_records(_search_ranges(files, piece_bytes, tasks), piece_bytes)
-    pieces = checkpoint(spans.repartition(tasks)).mapInArrow(read, "uri string, first_record long, content binary")
-    return pieces.select("uri", "first_record", F.col("content").cast("string").alias("csv_text"))
+    is_needed = (before + count < F.col("ended_in_file")) | (count > 0) | F.col("begins_record")
+    head, tail = _stretch(before, F.lit(0), first), _stretch(before + count, last, F.col("bytes"))
+    borders = F.array(head, F.when(is_needed, tail))
+    fragments = cut.select("uri", "is_marked", "block", "chunk", F.inline(borders)).where(F.length("text") > 0)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "chunk", "text")))["text"]
+    mark = F.when(F.col("is_marked") & (F.col("first_record") == 0), BOM_UTF8).otherwise(b"")
+    straddling = fragments.groupBy("uri", "is_marked", "first_record").agg(
+        F.aggregate(in_order, mark, lambda glued, text: F.concat(glued, text)).alias("text")
+    )
+    pieces = inner.unionByName(checkpoint(straddling.drop("is_marked")))
+    return pieces.select("uri", "first_record", F.col("text").cast("string").alias("csv_text"))
