@@ -15,7 +15,7 @@ ABSOLUTE_TOLERANCE = Decimal("0.01")
 RELATIVE_TOLERANCE = Decimal("0.005")
 
 # Characters that a price may hold anywhere without changing its digits.
-_PRICE_MARKS = "()$,"
+PRICE_MARKS = "()$,"
 
 # The form of nearly all prices. It is a special case of the full pattern, and matches in half the time.
 _USUAL_PRICE = r"\$\d[\d,]{0,12}+\.\d\d ?\z"
@@ -32,15 +32,18 @@ def _amount_pattern(noise: str = "") -> str:
     return rf"^ *+{noise}-?+{noise}{whole}(?:{point}{digit}++)?+ *+\z"
 
 
+NUMBER_PATTERN = _amount_pattern()
+MONEY_PATTERN = f"^(?:{_USUAL_PRICE}|{_amount_pattern(f'[{PRICE_MARKS}]*+')})"
+
+
 def is_number(text: Column) -> Column:
     """Whether the text is a plain number such as ``-12.5`` that fits an amount."""
-    return text.rlike(_amount_pattern())
+    return text.rlike(NUMBER_PATTERN)
 
 
 def is_money(text: Column) -> Column:
     """Whether the text is such a number once dollar signs, commas and parentheses are left out."""
-    any_price = _amount_pattern(f"[{_PRICE_MARKS}]*+")
-    return text.rlike(f"^(?:{_USUAL_PRICE}|{any_price})")
+    return text.rlike(MONEY_PATTERN)
 
 
 def number_value(text: Column) -> Column:
@@ -50,13 +53,13 @@ def number_value(text: Column) -> Column:
 
 def money_value(text: Column) -> Column:
     """The value of a text that has passed :func:`is_money`. Enclosing parentheses negate it, as in accounting."""
-    trimmed, amount = F.trim(text), number_value(without(text, _PRICE_MARKS))
+    trimmed, amount = F.trim(text), number_value(without(text, PRICE_MARKS))
     return F.when(trimmed.startswith("(") & trimmed.endswith(")"), -amount).otherwise(amount)
 
 
 def parse_number(text: Column) -> Column:
     """The value of a plain number; null for any other text."""
-    return number_value(F.regexp_substr(text, F.lit(_amount_pattern())))
+    return number_value(F.regexp_substr(text, F.lit(NUMBER_PATTERN)))
 
 
 def parse_money(text: Column) -> Column:

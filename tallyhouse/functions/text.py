@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # What the common lead bytes of UTF-8 look like when they are misread as Latin-1.
 MOJIBAKE_MARKS = "ÃÂâ"
+SUSPECT_LATIN1_PATTERN = rf"(?s)^(?=.*?[{MOJIBAKE_MARKS}])[\x00-\xFF]*+\z"
 MAX_REPAIR_PASSES = 5
 
 DISPLAY_WIDTH = 60
@@ -32,7 +33,7 @@ def is_suspect(text: Column) -> Column:
 
 def _decoded_again(text: Column) -> Column:
     """Suspect text with one layer of misreading undone; null if it is sound or cannot be undone."""
-    is_suspect_latin1 = text.rlike(rf"(?s)^(?=.*?[{MOJIBAKE_MARKS}])[\x00-\xFF]*+\z")
+    is_suspect_latin1 = text.rlike(SUSPECT_LATIN1_PATTERN)
     return F.when(is_suspect_latin1, F.try_validate_utf8(F.encode(text, "ISO-8859-1").cast("string")))
 
 

@@ -3,12 +3,17 @@
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.amounts import spend_or_zero
+from tallyhouse.functions.counts import total
 from tallyhouse.functions.rows import record
+from tallyhouse.functions.sql_functions import CLEANING_FUNCTIONS, register_cleaning_functions
 from tallyhouse.functions.text import is_suspect, repair_outcome
+from tallyhouse.layout import TEXT_COLUMNS
 from tallyhouse.plans.staging import HARD_RULES, staged_columns, staged_values, texts_to_repair
+from tallyhouse.profiling.columns import cells
 
 _AMOUNTS = ("quantity", "unit_price", "total_price")
 _ITEM_TEXTS = ("item_name", "item_description")
@@ -48,3 +53,26 @@ def cleaned_item_texts(raw: DataFrame) -> DataFrame:
 def split_addresses(raw: DataFrame) -> DataFrame:
     """The supplier's postcode in its staged forms, and the location as postcode and coordinates."""
     return raw.select("raw_row_id", *staged_columns(*_ADDRESS))
+
+
+def _effect(rule: str, is_text: bool) -> Column:
+    """Aggregates over the ``value`` of cells and the rule's result for them, in the column of its name."""
+    value, result = F.col("value"), F.col(rule)
+    return record(
+        rule_name=F.lit(rule),
+        result_count=F.count(result),
+        lost_count=F.count(value) - F.count(result),
+        result_sum=F.lit(None) if is_text else spend_or_zero(result),
+        changed_count=F.count_if(result != value) if is_text else F.lit(None),
+        result_length=total(F.length(result)) if is_text else F.lit(None),
+    )
+
+
+def rule_effects(raw: DataFrame) -> DataFrame:
+    """What each cleaning rule, called from SQL, makes of each text column. One scan serves all of them."""
+    register_cleaning_functions(raw.sparkSession)
+    calls = ", ".join(f"{rule}(value) AS {rule}" for rule in CLEANING_FUNCTIONS)
+    results = raw.sparkSession.sql(f"SELECT column_name, value, {calls} FROM {{cells}}", cells=cells(raw, TEXT_COLUMNS))
+    effects = F.array(*(_effect(rule, kind == "string") for rule, (kind, *_) in CLEANING_FUNCTIONS.items()))
+    figures = results.groupBy("column_name").agg(effects.alias("effects")).select("column_name", F.inline("effects"))
+    return figures.select("rule_name", *figures.drop("rule_name").columns)
