@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import DataError
 from tallyhouse.jobs import all_jobs
+from tallyhouse.maintenance.housekeeping import clean_up
+from tallyhouse.plans import catalog
 from tallyhouse.plans.export import export_tables
 from tallyhouse.plans.tables import SPECS
 from tallyhouse.plans.warehouse import STAGES, Warehouse, build_warehouse
 from tallyhouse.profiling import report
 from tallyhouse.session import get_session
-from tallyhouse.sources.store import TableStore
 
 
 def _contents(warehouse: Warehouse) -> DataFrame:
@@ -47,13 +48,23 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Export a warehouse's star schema as CSV and Parquet."""
-    return export_tables(Warehouse(spark, options.warehouse).tables, TableStore(spark, options.target))
+    return export_tables(Warehouse(spark, options.warehouse).tables, options.target)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Run Spark SQL on a warehouse's tables and views."""
-    Warehouse(spark, options.warehouse).register()
-    return spark.sql(options.query)
+    """Run Spark SQL on a warehouse's layers, views and cleaning functions."""
+    return Warehouse(spark, options.warehouse).sql(options.query)
+
+
+def _publish(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Enter a warehouse's layers, tables and views in Spark's catalog."""
+    Warehouse(spark, options.warehouse).publish_catalog()
+    return catalog.contents(spark)
+
+
+def _tidy(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Fold patches in, merge small files, and list the folders that no table uses any more."""
+    return clean_up(Warehouse(spark, options.warehouse))
 
 
 def _profile(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -85,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
         staged.add_argument("--stage", choices=STAGES, default="all", help="the last layer to build")
     build.add_argument("--strict", action="store_true", help="fail if a file is refused")
     command(_check, "warehouse").add_argument("--strict", action="store_true", help="fail on a hard violation")
-    command(_tables, "warehouse")
+    for action in (_tables, _publish, _tidy):
+        command(action, "warehouse")
     command(_export, "warehouse", "target")
     command(_sql, "warehouse", "query")
     command(_profile, "source", "target")

@@ -27,3 +27,7 @@ class QualityError(DataError):
 
 class ExportError(DataError):
     """Exported files do not give back the table."""
+
+
+class CatalogError(DataError):
+    """A name that the warehouse needs is taken by something else."""

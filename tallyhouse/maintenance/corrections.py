@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import TEXT_COLUMNS
-from tallyhouse.operators.joins import broadcast_if_small
+from tallyhouse.operators.bloom import sparse_lookup
+from tallyhouse.operators.joins import lookup
 from tallyhouse.plans import staging
+from tallyhouse.plans.revisions import FROM_EXPORT, REVISED, REVISION_COLUMNS, SUPERSEDED, as_revisions, later_lines
 from tallyhouse.plans.tables import REJECTED, STAGED
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.session import concurrently
@@ -31,7 +33,7 @@ def corrected_rows(raw: DataFrame, corrections: DataFrame) -> DataFrame:
         .groupBy("raw_row_id")
         .agg(F.map_from_entries(F.collect_list(F.struct("column_name", "new_value"))).alias("edits"))
     )
-    edited = checkpoint(raw.join(broadcast_if_small(edits), "raw_row_id"))
+    edited = checkpoint(sparse_lookup(raw, edits, ["raw_row_id"], None))
     return edited.withColumn("was_rejected", staging.is_rejected()).selectExpr(
         "raw_row_id",
         "size(edits) AS corrected_cells",
@@ -40,33 +42,40 @@ def corrected_rows(raw: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
+def _quarantine_entries(rows: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """The entries of the rows that are rejected. One that was there before keeps its time."""
+    entries = staging.rejected_lines(rows)
+    earlier = sparse_lookup(quarantine, entries.select("reject_id"), ["reject_id"], None)
+    dated = entries.join(earlier.selectExpr("reject_id", "rejected_at AS first_rejected_at"), "reject_id", "left")
+    return dated.withColumn("rejected_at", F.coalesce("first_rejected_at", "rejected_at")).drop("first_rejected_at")
+
+
 def replay(warehouse: Warehouse, raw: DataFrame, corrections: DataFrame) -> DataFrame:
     """Move each corrected row into staging or quarantine and out of the other, and return what became of it.
 
-    ``corrections`` is the whole log of edits, not only the new ones. Nothing is published unless every raw row is
-    still in exactly one of the two tables.
+    ``corrections`` is the whole log of edits, not only the new ones. A line that a later delivery has superseded stays
+    out. Nothing is published unless every other raw row is still in exactly one of the two tables. Only the corrected
+    rows are shuffled and written.
     """
     store, corrected = warehouse.store, checkpoint(corrected_rows(raw, corrections))
-    first_rejected = store.read(REJECTED).selectExpr("reject_id", "rejected_at AS first_rejected_at")
-    rejects = (
-        staging.rejected_lines(corrected)
-        .join(first_rejected, "reject_id", "left")
-        .withColumn("rejected_at", F.coalesce("first_rejected_at", "rejected_at"))
-        .drop("first_rejected_at")
-    )
+    moving, expected = corrected, raw.count()
+    if SUPERSEDED in store:
+        moving = lookup(corrected, store.read(SUPERSEDED), ["raw_row_id"], None, "left_anti")
+        expected += later_lines(store.read(REVISED)).count() - store.row_count(SUPERSEDED)
+    revisions = as_revisions(moving, FROM_EXPORT, "raw_row_id").select(*REVISION_COLUMNS)
 
     def move_into(name: str, rows: DataFrame) -> TableVersion:
-        version = upsert(store, name, ["raw_row_id"], rows, remove=corrected)
+        version = upsert(store, name, "raw_row_id", rows, remove=moving)
         return replace(version, rows=store.read_version(version).count())
 
-    raw_count, staged, rejected = concurrently(
+    staged, rejected, revised = concurrently(
         warehouse.spark,
-        raw.count,
-        lambda: move_into(STAGED, staging.accepted_lines(corrected)),
-        lambda: move_into(REJECTED, rejects),
+        lambda: move_into(STAGED, staging.accepted_lines(moving)),
+        lambda: move_into(REJECTED, _quarantine_entries(moving, store.read(REJECTED))),
+        lambda: upsert(store, REVISED, "raw_row_id", revisions),
     )
-    staging.reconcile(raw_count, staged.rows, rejected.rows)
-    warehouse.publish(staged, rejected)
+    staging.reconcile(expected, staged.rows, rejected.rows)
+    warehouse.publish(staged, rejected, revised)
     return _outcomes(corrected)
 
 

@@ -41,7 +41,7 @@ def update_suppliers(store: TableStore, feed: DataFrame) -> None:
     codes = messages.select("supplier_code").distinct()
     affected = lookup(store.read_version(tallies), codes, ["supplier_code"], "supplier_name", "left_semi")
     settled = checkpoint(marts.resolve_suppliers(affected))
-    store.publish(tallies, counted, upsert(store, DIM_SUPPLIER, ["supplier_code"], settled))
+    store.publish(tallies, counted, upsert(store, DIM_SUPPLIER, "supplier_code", settled))
 
 
 def with_change_kind(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Staged lines stored by the fiscal year of their creation, so that a re-exported year is swapped on its own."""
+"""Swapping one fiscal year of a warehouse's staged lines for a re-export of it."""
 
 import logging
 
@@ -7,41 +7,39 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import spend_or_zero
 from tallyhouse.functions.dates import fiscal_year
-from tallyhouse.operators.reshape import stack
+from tallyhouse.maintenance.deliveries import Delivery, staged_form
+from tallyhouse.operators.reshape import spread, stack
 from tallyhouse.plans import staging
-from tallyhouse.session import concurrently
-from tallyhouse.sources.changes import replace_partition, write_partitioned
-from tallyhouse.sources.store import TableStore
+from tallyhouse.plans.revisions import FROM_REEXPORT, REEXPORT_QUARANTINE, REVISED, with_origins
+from tallyhouse.plans.tables import STAGED
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.changes import replace_partition
 
 log = logging.getLogger(__name__)
 
-STAGED_BY_YEAR = "staging_by_fiscal_year"
-REEXPORT_QUARANTINE = "reexport_quarantine"
 
-
-def _year_created() -> Column:
+def year_created() -> Column:
+    """A staged line's fiscal year. Lines that are staged by it have their year swapped as one folder."""
     return fiscal_year(F.col("creation_date"))
 
 
-def store_by_year(store: TableStore, staged: DataFrame) -> None:
-    """Replace the whole table."""
-    store.publish(write_partitioned(store, STAGED_BY_YEAR, staged, _year_created()))
-
-
-def replace_year(store: TableStore, reexport: DataFrame, year: str) -> int:
+def replace_year(warehouse: Warehouse, reexport: DataFrame, year: str) -> int:
     """Replace one year by the re-export's accepted lines of that year, and quarantine its rejected rows.
 
-    Returns the number of accepted lines that belong to other years; these are not loaded.
+    No line of another year is written. Returns the number of accepted lines that belong to other years; these are
+    not loaded.
     """
-    accepted, in_year = staging.accepted_lines(reexport), _year_created() == year
-    stray_count, lines, rejected = concurrently(
-        store.spark,
-        accepted.where(~in_year).count,
-        lambda: replace_partition(store, STAGED_BY_YEAR, year, accepted.where(in_year)),
+    store, in_year = warehouse.store, year_created() == year
+    delivery = Delivery(warehouse, spread(reexport), FROM_REEXPORT, "raw_row_id")
+    incoming = delivery.lines.where(in_year)
+    replaced = store.read(STAGED).where(in_year).select("raw_row_id")
+    delivery.publish(
+        incoming,
+        with_origins(replaced, store.read(REVISED) if REVISED in store else None),
+        lambda: replace_partition(store, STAGED, "raw_row_id", year_created(), year, staged_form(incoming)),
         lambda: store.write(REEXPORT_QUARANTINE, staging.rejected_lines(reexport)),
     )
-    store.publish(lines, rejected)
-    if stray_count:
+    if stray_count := delivery.lines.where(~in_year).count():
         log.warning("%d re-exported line(s) were not created in %s and were not loaded", stray_count, year)
     return stray_count
 
@@ -50,7 +48,7 @@ def compare_years(before: DataFrame, after: DataFrame) -> DataFrame:
     """Lines and spend per fiscal year in two versions of the table."""
     sides = {"before": before, "after": after}
     both = stack(lines.withColumn("side", F.lit(side)) for side, lines in sides.items())
-    return both.groupBy(_year_created().alias("fiscal_year")).agg(
+    return both.groupBy(year_created().alias("fiscal_year")).agg(
         *(F.count_if(F.col("side") == side).alias(f"lines_{side}") for side in sides),
         *(spend_or_zero(F.when(F.col("side") == side, F.col("total_price"))).alias(f"spend_{side}") for side in sides),
     )

@@ -1,38 +1,77 @@
 """Entry points that apply the changes in ``data_dir`` to the tables stored under ``target``.
 
 A table that the target lacks is first built from the folder's export. Without a target, the session's scratch
-space is used.
+space is used. Changing a warehouse's lines withdraws the tables built on them: reports then derive what they need,
+until the next build stores it again.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.layout import LATEST_FISCAL_YEAR, ORDER_KEY
-from tallyhouse.maintenance import corrections, dimensions, fiscal_years, orders
-from tallyhouse.plans.tables import DIM_DEPARTMENT, DIM_SUPPLIER, STAGED, Tables, raw_table, staged_table
+from tallyhouse.maintenance import corrections, deliveries, dimensions, fiscal_years, housekeeping, orders
+from tallyhouse.plans.quality import enforce_keys
+from tallyhouse.plans.revisions import REVISED, with_origins
+from tallyhouse.plans.tables import DIM_DEPARTMENT, DIM_SUPPLIER, RAW, SPECS, STAGED, Tables, staged_table
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.inputs import CORRECTIONS, LINE_FEED, REEXPORT, read_input
 from tallyhouse.sources.store import TableStore
+from tallyhouse.streaming.backfill import Arrivals, backfill
+from tallyhouse.streaming.ingest import FEED_REJECTED, FEED_STAGED, stage_feed
+
+
+def _staged_warehouse(
+    spark: SparkSession, data_dir: str, target: str | None, partition: Column | None = None
+) -> Warehouse:
+    warehouse = Warehouse(spark, target)
+    if RAW not in warehouse.store:
+        warehouse.link_raw(data_dir)
+    if STAGED not in warehouse.store:
+        warehouse.stage(warehouse.store.read(RAW), partition)
+    return warehouse
+
+
+def warehouse_apply_changes(
+    spark: SparkSession, data_dir: str, target: str | None = None, fiscal_year: str = LATEST_FISCAL_YEAR
+) -> DataFrame:
+    """Carry corrections, a re-exported year and the feed through a warehouse, and trace each line of its new fact."""
+    warehouse = _staged_warehouse(spark, data_dir, target, fiscal_years.year_created())
+    warehouse.build()
+    corrections.replay(warehouse, warehouse.store.read(RAW), read_input(spark, data_dir, CORRECTIONS))
+    fiscal_years.replace_year(warehouse, read_input(spark, data_dir, REEXPORT), fiscal_year)
+    orders.merge_feed(warehouse, read_input(spark, data_dir, LINE_FEED))
+    warehouse.build()
+    enforce_keys(warehouse.tables)
+    return deliveries.traced_fact(warehouse.tables)
+
+
+def warehouse_housekeeping(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
+    """Load the export, the re-export over it and the feed, clean up, and compare what is read with what is stored."""
+    warehouse = Warehouse(spark, target)
+    for export in (RAW, REEXPORT):
+        warehouse.load_raw(read_input(spark, data_dir, export))
+        warehouse.build()
+    backfill(data_dir, LINE_FEED, warehouse.store, stage_feed, source)
+    housekeeping.clean_up(warehouse)
+    return housekeeping.storage_report(warehouse.store, [*SPECS, FEED_STAGED, FEED_REJECTED])
 
 
 def fiscal_year_replace(
     spark: SparkSession, data_dir: str, target: str | None = None, fiscal_year: str = LATEST_FISCAL_YEAR
 ) -> DataFrame:
     """Replace one fiscal year of the stored lines from the re-export, and compare every year before and after."""
-    store = TableStore(spark, target)
-    if fiscal_years.STAGED_BY_YEAR not in store:
-        fiscal_years.store_by_year(store, staged_table(spark, data_dir, heavy=True))
-    before = store.read(fiscal_years.STAGED_BY_YEAR)
-    fiscal_years.replace_year(store, read_input(spark, data_dir, REEXPORT), fiscal_year)
-    return fiscal_years.compare_years(before, store.read(fiscal_years.STAGED_BY_YEAR))
+    warehouse = _staged_warehouse(spark, data_dir, target, fiscal_years.year_created())
+    before = warehouse.store.read(STAGED)
+    fiscal_years.replace_year(warehouse, read_input(spark, data_dir, REEXPORT), fiscal_year)
+    return fiscal_years.compare_years(before, warehouse.store.read(STAGED))
 
 
 def order_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Merge the feed's new and re-sent orders into the stored lines, and return the lines that are then current."""
-    store = TableStore(spark, target)
-    if orders.ORDER_LINES not in store:
-        orders.store_export(store, raw_table(spark, data_dir, heavy=True))
-    orders.merge_feed(store, read_input(spark, data_dir, LINE_FEED))
-    lines = store.read(orders.ORDER_LINES)
+    warehouse = _staged_warehouse(spark, data_dir, target)
+    orders.merge_feed(warehouse, read_input(spark, data_dir, LINE_FEED))
+    lines = with_origins(warehouse.store.read(STAGED), warehouse.store.read(REVISED))
     return lines.select("origin", "row_id", *ORDER_KEY, "supplier_code", "creation_date", "total_price")
 
 
@@ -56,10 +95,8 @@ def dim_department_append(spark: SparkSession, data_dir: str, target: str | None
 
 def quarantine_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Apply the hand corrections to the stored staging and quarantine tables, and list each row's outcome."""
-    warehouse, raw = Warehouse(spark, target), raw_table(spark, data_dir)
-    if STAGED not in warehouse.store:
-        warehouse.stage(raw)
-    return corrections.replay(warehouse, raw, read_input(spark, data_dir, CORRECTIONS))
+    warehouse = _staged_warehouse(spark, data_dir, target)
+    return corrections.replay(warehouse, warehouse.store.read(RAW), read_input(spark, data_dir, CORRECTIONS))
 
 
 def supplier_qualification_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -1,48 +1,40 @@
-"""Merging the line feed into stored orders. Lines have no identifier, so an order is always replaced whole."""
-
-from functools import partial
+"""Merging the line feed into a warehouse's staged lines. Lines have no identifier, so an order is replaced whole."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import ORDER_KEY
+from tallyhouse.maintenance.deliveries import Delivery, staged_form
+from tallyhouse.operators.bloom import sparse_lookup
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.operators.joins import JoinSide, lookup
+from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import staging
-from tallyhouse.session import concurrently
-from tallyhouse.sources.changes import merge
+from tallyhouse.plans.revisions import FEED_QUARANTINE, FROM_FEED, REVISED, with_origins
+from tallyhouse.plans.tables import STAGED
+from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.sources.changes import upsert
 from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 
-ORDER_LINES = "order_lines"
-FEED_QUARANTINE = "feed_quarantine"
-
-FROM_EXPORT = "export"
-FROM_FEED = "feed"
 NO_ORDER_KEY = "department or order number missing"
 
-_LINEAGE = ("origin", "row_id", "changed_at")
-
-
-def _order_lines(rows: DataFrame, origin: str, row_id: str) -> DataFrame:
-    return staging.accepted_lines(rows.withColumns({"origin": F.lit(origin), "row_id": F.col(row_id)}), _LINEAGE)
-
 
-def store_export(store: TableStore, raw: DataFrame) -> None:
-    """Start the order lines from an export. Its lines have no ``changed_at``, and any feed version replaces them."""
-    undated = raw.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))
-    lines = store.write(ORDER_LINES, _order_lines(undated, FROM_EXPORT, "raw_row_id"))
-    store.publish(lines, withdraw=[FEED_QUARANTINE])
+def _stored_lines(store: TableStore, arrived: DataFrame) -> DataFrame:
+    """The ids and origins of the stored lines of the orders that have arrived, found by scanning three columns."""
+    orders, narrow = arrived.select(*ORDER_KEY).distinct(), store.read(STAGED).select("raw_row_id", *ORDER_KEY)
+    lines = checkpoint(sparse_lookup(narrow, orders, ORDER_KEY, "raw_row_id", "left_semi"))
+    if REVISED not in store:
+        return with_origins(lines, None)
+    return with_origins(lines, sparse_lookup(store.read(REVISED), lines.select("raw_row_id"), ["raw_row_id"], None))
 
 
-def _current_lines(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Of both, the lines of each order's latest version, each once. Lines of one version may have come apart."""
-    is_fed = F.col("origin") == FROM_FEED
-    fed = stored.where(is_fed)
-    lines = stored.unionByName(incoming.join(fed, "row_id", "left_anti"))
-    latest = fed.unionByName(incoming).groupBy(*ORDER_KEY).agg(F.max("changed_at").alias("latest"))
-    dated = lookup(lines, latest, ORDER_KEY, spread_by="row_id", how="left")
-    return dated.where(F.col("changed_at").eqNullSafe(F.col("latest"))).select(*stored.columns)
+def _contenders(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored lines and those that are new, and whether each ``is_current``. A version may come in pieces."""
+    new = arrived.select(*stored.columns).join(stored.where(F.col("origin") == FROM_FEED), "row_id", "left_anti")
+    lines = checkpoint(stack([stored.withColumn("is_new", F.lit(False)), new.withColumn("is_new", F.lit(True))]))
+    latest = lines.groupBy(*ORDER_KEY).agg(F.max("changed_at").alias("latest"))
+    return lookup(lines, latest, ORDER_KEY, "raw_row_id").withColumn("is_current", F.expr("changed_at <=> latest"))
 
 
 def _new_quarantine_entries(store: TableStore, feed: DataFrame) -> DataFrame:
@@ -53,16 +45,21 @@ def _new_quarantine_entries(store: TableStore, feed: DataFrame) -> DataFrame:
     return entries.join(store.read(FEED_QUARANTINE), "feed_row_id", "left_anti")
 
 
-def merge_feed(store: TableStore, feed: DataFrame) -> None:
+def merge_feed(warehouse: Warehouse, feed: DataFrame) -> None:
     """Merge feed rows, in any order and any number of times; an older version never replaces a newer one.
 
-    Rows that are rejected or name no order go to the feed's quarantine.
+    Any feed version replaces exported and re-exported lines. Rows that are rejected or name no order go to the feed's
+    quarantine. What is shuffled and written follows the size of the feed, not that of the table.
     """
-    incoming = checkpoint(_order_lines(feed.where(~any_null(ORDER_KEY)).distinct(), FROM_FEED, "feed_row_id"))
-    orders = JoinSide(incoming.select(*ORDER_KEY).distinct())
-    changes = concurrently(
-        store.spark,
-        lambda: merge(store, ORDER_LINES, orders, "row_id", partial(_current_lines, incoming)),
+    store = warehouse.store
+    delivery = Delivery(warehouse, feed.where(~any_null(ORDER_KEY)).distinct(), FROM_FEED, "feed_row_id")
+    contenders = _contenders(_stored_lines(store, delivery.lines), delivery.lines)
+    outgoing = contenders.where("NOT is_new AND NOT is_current")
+    winners = contenders.where("is_new AND is_current").select("raw_row_id")
+    incoming = lookup(delivery.lines, winners, ["raw_row_id"], None, "left_semi")
+    delivery.publish(
+        incoming,
+        outgoing,
+        lambda: upsert(store, STAGED, "raw_row_id", staged_form(incoming), remove=outgoing),
         lambda: store.write_more(FEED_QUARANTINE, _new_quarantine_entries(store, feed)),
     )
-    store.publish(*changes)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import percent, total
@@ -18,14 +18,21 @@ LARGE_SET = 100_000
 def number_copies(rows: DataFrame, row_id: str, columns: Sequence[str], large_set: int = LARGE_SET) -> DataFrame:
     """For each row that has a copy: its unique ``row_id`` and its ``occurrence`` among the copies, by that id."""
     contents = checkpoint(rows.select(row_id, fingerprint(*columns).alias("content")))
+    return number_contents(contents, row_id, [row_id], large_set)
+
+
+def number_contents(
+    contents: DataFrame, row_id: str, order: Sequence[Column | str], large_set: int = LARGE_SET
+) -> DataFrame:
+    """:func:`number_copies`, in an ``order`` without ties, for stored rows whose digest is their ``content``."""
     sets = contents.groupBy("content").agg(F.count("*").alias("copies"))
     repeated = JoinSide(sets.where("copies > 1"), largest=F.max("copies"))
     members = lookup(contents, repeated, ["content"], spread_by=row_id)
     is_large = F.col("copies") > large_set
-    by_id = Window.partitionBy("content").orderBy(row_id)
-    numbered = members.where(~is_large).withColumn("occurrence", F.row_number().over(by_id).cast("long"))
+    ordered = Window.partitionBy("content").orderBy(*order)
+    numbered = members.where(~is_large).withColumn("occurrence", F.row_number().over(ordered).cast("long"))
     if (repeated.measures["largest"] or 0) > large_set:
-        numbered = numbered.unionByName(number_rows(members.where(is_large), "occurrence", [row_id], ["content"]))
+        numbered = numbered.unionByName(number_rows(members.where(is_large), "occurrence", order, ["content"]))
     return numbered.select(row_id, "occurrence")
 
 

@@ -1,9 +1,16 @@
-"""Exporting tables as CSV and Parquet for a reporting tool, published only once both are proven to read back."""
+"""Exporting tables as CSV and Parquet for a reporting tool, put in place only once both are proven to read back.
+
+``<target>/<format>/<table>`` holds the current export and nothing else. The one that it replaces is kept under
+``<target>/_superseded`` for as long as the folder's owner wants it.
+"""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from functools import partial
+from itertools import product
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,21 +21,38 @@ from tallyhouse.functions.rows import named
 from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.tables import SPECS, Tables
 from tallyhouse.session import concurrently
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import checkpoint
-from tallyhouse.sources.store import TableStore, TableVersion
 
 STAR_SCHEMA = tuple(name for name, spec in SPECS.items() if spec.layer == "marts")
 
+# CSV that loses nothing: quotes are doubled, white space is kept, null is an empty field and empty text is "".
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
+# With the default null marker, the empty string, Spark would read "" as null too; a random one matches no value.
+_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid4().hex}}
+
+
+def write_and_reread(rows: DataFrame, path: str, file_format: str) -> DataFrame:
+    """Write rows to a new folder and return what a reader finds there."""
+    rows.write.save(path, file_format, **_WRITE_OPTIONS[file_format])
+    return rows.sparkSession.read.load(path, file_format, rows.schema, **_READ_OPTIONS[file_format])
 
-def _measure(store: TableStore, table_name: str, version: TableVersion) -> DataFrame:
+
+def _measure(rows: DataFrame, table_name: str, file_format: str) -> DataFrame:
     """One row of figures on the files as read back, with a checksum that ignores row order."""
-    rows = store.read_version(version)
     nulls = [named(column).isNull() for column in rows.columns]
     texts = [named(column.name) for column in rows.schema if isinstance(column.dataType, StringType)]
     price = F.col("total_price") if "total_price" in rows.columns else F.lit(None).cast(AMOUNT)
     return rows.agg(
         F.lit(table_name).alias("table_name"),
-        F.lit(version.file_format).alias("file_format"),
+        F.lit(file_format).alias("file_format"),
         F.count("*").alias("row_count"),
         total(F.size(F.array_remove(F.array(*nulls), False))).alias("null_cells"),
         total(F.length(F.concat_ws("", *texts))).alias("text_length"),
@@ -37,18 +61,44 @@ def _measure(store: TableStore, table_name: str, version: TableVersion) -> DataF
     )
 
 
-def _export_table(tables: Tables, store: TableStore, name: str) -> tuple[list[TableVersion], DataFrame]:
-    parquet = store.write(f"parquet/{name}", tables[name])
-    csv = store.write(f"csv/{name}", store.read_version(parquet), "csv")
-    figures = checkpoint(stack(_measure(store, name, version) for version in (parquet, csv)))
+def _draft_table(tables: Tables, draft: str, name: str) -> DataFrame:
+    written = Observation()
+    rows = tables[name].observe(written, F.count("*").alias("rows"))
+    parquet = write_and_reread(rows, f"{draft}/parquet/{name}", "parquet")
+    csv = write_and_reread(parquet, f"{draft}/csv/{name}", "csv")
+    figures = checkpoint(stack([_measure(parquet, name, "parquet"), _measure(csv, name, "csv")]))
     first, second = figures.drop("file_format").collect()
-    if first != second or first.row_count != parquet.rows:
-        raise ExportError(f"{name} was written with {parquet.rows} rows but reads back as {first} and {second}")
-    return [parquet, csv], figures.drop("checksum")
+    if first != second or first.row_count != written.get["rows"]:
+        raise ExportError(f"{name} was written with {written.get['rows']} rows but reads back as {first} and {second}")
+    return figures.drop("checksum")
+
+
+def _put_in_place(target: Folder, draft: str, names: Sequence[str]) -> None:
+    """Swap the drafted folders in by renaming. If a rename fails, those before it are undone."""
+    superseded = f"_superseded/{uuid4().hex}"
+    with ExitStack() as undo:
+
+        def move(source: str, destination: str) -> None:
+            target.move(source, destination)
+            undo.callback(target.move, destination, source)
+
+        for folder in map("/".join, product(_WRITE_OPTIONS, names)):
+            if target.has(folder):
+                move(folder, f"{superseded}/{folder}")
+            move(f"{draft}/{folder}", folder)
+        undo.pop_all()
+
 
+def export_tables(tables: Tables, target: str, names: Sequence[str] = STAR_SCHEMA) -> DataFrame:
+    """Replace ``parquet/<table>`` and ``csv/<table>`` under ``target``, and return what each holds when read back.
 
-def export_tables(tables: Tables, store: TableStore, names: Sequence[str] = STAR_SCHEMA) -> DataFrame:
-    """Replace the store's ``parquet/<table>`` and ``csv/<table>``, and return what each holds when read back."""
-    exports = concurrently(tables.spark, *(partial(_export_table, tables, store, name) for name in names))
-    store.publish(*(version for versions, _ in exports for version in versions))
-    return stack(figures for _, figures in exports)
+    An export that fails leaves the earlier one as it was.
+    """
+    folder = Folder(tables.spark, target)
+    draft = folder.resolve(folder.new_subfolder("_drafts"))
+    try:
+        figures = concurrently(tables.spark, *(partial(_draft_table, tables, draft, name) for name in names))
+        _put_in_place(folder, draft, names)
+    finally:
+        folder.remove_own(draft)
+    return stack(figures)

@@ -4,13 +4,16 @@ Each reads the tables in ``data_dir``. Those that store something do so under ``
 scratch space if none is given.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.errors import QualityError
+from tallyhouse.functions.dates import in_calendar
 from tallyhouse.operators.constraints import orphans
 from tallyhouse.operators.reshape import stack
-from tallyhouse.plans import cleaning, export, landing, marts, quality
+from tallyhouse.plans import catalog, cleaning, export, landing, marts, quality
 from tallyhouse.plans.tables import (
     BRIDGE,
     CANONICAL_NAMES,
@@ -33,9 +36,12 @@ from tallyhouse.plans.views import register_view
 from tallyhouse.plans.warehouse import FILE_REPORT, Warehouse, build_warehouse
 from tallyhouse.sources.csv_files import records_of_folder, records_of_texts
 from tallyhouse.sources.inputs import EXPORT_FILES, REEXPORT, read_input
+from tallyhouse.sources.scratch import scratch_folder
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.unpacking import unpack_exports, unpacked_file_id
 
+log = logging.getLogger(__name__)
+
 
 def warehouse_build(
     spark: SparkSession, data_dir: str, target: str | None = None, last_stage: str = "all"
@@ -78,6 +84,15 @@ def warehouse_resume(spark: SparkSession, data_dir: str, target: str | None = No
     return restarted.inventory([name for name in SPECS if name != RAW]).join(attempts, "table_name")
 
 
+def warehouse_catalog(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Build the warehouse, publish it for SQL as four described layers, and list what is found under those names."""
+    warehouse = Warehouse(spark, target)
+    warehouse.load_raw(read_input(spark, data_dir))
+    warehouse.build()
+    warehouse.publish_catalog()
+    return catalog.contents(spark)
+
+
 def data_quality_report(
     spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -90,7 +105,7 @@ def data_quality_report(
 
 def marts_export(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Export the star schema as CSV and Parquet, and report what each folder holds when read back."""
-    return export.export_tables(Tables.at(spark, data_dir, heavy=True), TableStore(spark, target))
+    return export.export_tables(Tables.at(spark, data_dir, heavy=True), target or scratch_folder(spark, "export"))
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -141,6 +156,14 @@ def transform_po_classification(spark: SparkSession, data_dir: str, target: str
     return Warehouse(spark, target).rebuild(CLASSIFICATION, Tables.at(spark, data_dir))
 
 
+def dim_date(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Replace the calendar, and report how many accepted lines were created outside it."""
+    tables = Tables.at(spark, data_dir)
+    outside = tables[STAGED].where(~in_calendar(F.col("creation_date"))).count()
+    log.log(logging.WARNING if outside else logging.INFO, "%d line(s) were created outside the calendar", outside)
+    return Warehouse(spark, target).rebuild(DIM_DATE, tables)
+
+
 def dim_department(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replace the department dimension, numbering its keys from 1."""
     return Warehouse(spark, target).rebuild(DIM_DEPARTMENT, Tables.at(spark, data_dir))
@@ -203,6 +226,11 @@ def spend_by_unspsc_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return register_view(Tables.at(spark, data_dir), "v_spend_by_unspsc_segment")
 
 
+def sql_cleaning_functions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer the four cleaning rules to SQL, and show through them what each would do to every raw column."""
+    return cleaning.rule_effects(raw_table(spark, data_dir, heavy=True))
+
+
 def amount_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row's quantity and prices as exact numbers, with a count of the texts that cannot be read."""
     return cleaning.parsed_amounts(raw_table(spark, data_dir))

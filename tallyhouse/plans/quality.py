@@ -2,8 +2,6 @@
 
 import logging
 from collections.abc import Iterator
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +10,12 @@ from tallyhouse.errors import QualityError
 from tallyhouse.functions.counts import total
 from tallyhouse.functions.dates import in_calendar
 from tallyhouse.functions.rows import record
-from tallyhouse.functions.text import is_repairable
 from tallyhouse.layout import DROPPED_COLUMN, REPORTING_END, REPORTING_START
 from tallyhouse.operators.constraints import any_null, check_key, dangling_values
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.reshape import stack, summary_rows
-from tallyhouse.plans.staging import texts_to_repair
+from tallyhouse.plans.revisions import REVISED, SUPERSEDED, later_lines, staged_texts
+from tallyhouse.plans.staging import is_repaired
 from tallyhouse.plans.tables import (
     BRIDGE,
     DIM_DATE,
@@ -83,6 +81,23 @@ def warn_of_fact_gaps(staged: DataFrame) -> None:
             log.warning("%d line(s) %s", lines, finding)
 
 
+def _key_checks(tables: Tables) -> DataFrame:
+    """The repeats in every table's key and in the department names. Tables with the same key share a shuffle."""
+    declared = [*((name, spec.key) for name, spec in SPECS.items()), (DIM_DEPARTMENT, ("department_name",))]
+    checks = []
+    for key in dict.fromkeys(key for _, key in declared):
+        alike = (tables[name] for name, own_key in declared if own_key == key)
+        keys = stack(table.select(F.lit(number).alias("table"), *key) for number, table in enumerate(alike))
+        checks.append(check_key(keys, keys.columns).withColumn("key", F.lit(" and ".join(key))))
+    return stack(checks)
+
+
+def enforce_keys(tables: Tables) -> None:
+    """Raise if a table's key or a department's name repeats."""
+    if broken := _key_checks(tables).where("surplus_rows > 0").collect():
+        raise QualityError(", ".join(f"{check.surplus_rows} row(s) repeat their {check.key}" for check in broken))
+
+
 def _counts(table: DataFrame, **checks: Column) -> DataFrame:
     """Evaluate several counting aggregates in one pass, as rows of ``(check_name, violations)``."""
     return summary_rows(table, (record(check_name=F.lit(name), violations=count) for name, count in checks.items()))
@@ -96,12 +111,12 @@ def _hard_checks(tables: Tables) -> Iterator[DataFrame]:
     yield _counts(tables[RAW], reconciliation=rows)
     yield _counts(staged, reconciliation=-rows, creation_date_range=F.count_if(out_of_period))
     yield _counts(tables[REJECTED], reconciliation=-rows)
+    if tables.is_stored(SUPERSEDED):
+        yield _counts(later_lines(tables[REVISED]), reconciliation=rows)
+        yield _counts(tables[SUPERSEDED], reconciliation=-rows)
     yield _counts(staged.join(fact, "raw_row_id", "left_anti"), fact_grain=rows)
 
-    for key in dict.fromkeys(spec.key for spec in SPECS.values()):
-        alike = (tables[name] for name, spec in SPECS.items() if spec.key == key)
-        keys = stack(table.select(F.lit(number).alias("table"), *key) for number, table in enumerate(alike))
-        yield _counts(check_key(keys, keys.columns), primary_keys=total("surplus_rows"))
+    yield _counts(_key_checks(tables), primary_keys=total("surplus_rows"))
     yield _counts(fact, required_columns=F.count_if(any_null(["department_key", "creation_date_key", *FLAGS])))
 
     yield _counts(dangling_values(fact, dimension_keys(tables)), fact_references=total("row_count"))
@@ -114,8 +129,11 @@ def _hard_checks(tables: Tables) -> Iterator[DataFrame]:
 
 def _soft_checks(tables: Tables) -> Iterator[DataFrame]:
     """Counts of what is odd in the source but was kept."""
-    repaired = tables[RAW].where(reduce(or_, map(is_repairable, texts_to_repair().values())))
-    yield _counts(tables[STAGED].join(repaired, "raw_row_id", "left_semi"), repaired_rows=F.count("*"))
+    if tables.is_stored(REVISED):
+        repaired = staged_texts(tables[RAW], tables[STAGED], tables[REVISED]).where("is_repaired")
+    else:
+        repaired = tables[STAGED].join(tables[RAW].where(is_repaired()), "raw_row_id", "left_semi")
+    yield _counts(repaired, repaired_rows=F.count("*"))
     yield _counts(tables[ENRICHED], **{flag: F.count_if(flag) for flag in BOOLEAN_FLAGS})
     yield _counts(tables[RAW], dropped_column=F.count(DROPPED_COLUMN))
 

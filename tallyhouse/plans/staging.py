@@ -16,7 +16,7 @@ from tallyhouse.errors import ReconciliationError
 from tallyhouse.functions import addresses
 from tallyhouse.functions.amounts import is_money, is_number, money_value, number_value
 from tallyhouse.functions.dates import date_value, is_date
-from tallyhouse.functions.text import collapse_whitespace, repair_mojibake
+from tallyhouse.functions.text import collapse_whitespace, is_repairable, repair_mojibake
 from tallyhouse.layout import DROPPED_COLUMN, TEXT_COLUMNS
 
 
@@ -85,6 +85,12 @@ def texts_to_repair() -> dict[str, Column]:
     }
 
 
+@cache
+def is_repaired() -> Column:
+    """Whether staging undoes mojibake anywhere in a raw row."""
+    return reduce(or_, map(is_repairable, texts_to_repair().values()))
+
+
 @cache
 def staged_values() -> dict[str, Column]:
     """Every staged column as an expression over an accepted raw row, in the order of the export.

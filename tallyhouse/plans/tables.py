@@ -5,14 +5,20 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.operators.joins import JoinSide, broadcast_if_small
+from tallyhouse.functions.rows import fingerprint
+from tallyhouse.layout import TEXT_COLUMNS
+from tallyhouse.operators.duplicates import number_contents, number_copies
+from tallyhouse.operators.joins import JoinSide
 from tallyhouse.operators.reshape import spread
 from tallyhouse.operators.votes import majority
 from tallyhouse.plans import marts, staging, transform
+from tallyhouse.plans.revisions import ORIGINS, REVISED, staged_texts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import RAW, read_input
+from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore
 
 STAGED = "staging_purchase_orders"
@@ -28,6 +34,8 @@ DIM_UNSPSC = "dim_unspsc"
 FACT = "fact_purchase_orders"
 BRIDGE = "bridge_po_classification"
 
+_OUTLINE = ("creation_date", "department_name", "supplier_code", "supplier_name", "total_price")
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -45,12 +53,11 @@ def _not_loaded(tables: "Tables") -> DataFrame:
 
 
 def _fact(tables: "Tables") -> DataFrame:
-    lines, departments = concurrently(
-        tables.spark,
-        lambda: tables.with_flags(marts.fact_lines(tables[STAGED])),
-        lambda: JoinSide(tables[DIM_DEPARTMENT]),
-    )
-    return marts.with_department_key(lines, departments).select(*marts.FACT_COLUMNS)
+    def departments() -> DataFrame:
+        return tables[DIM_DEPARTMENT] if tables.is_stored(DIM_DEPARTMENT) else marts.dim_department(tables.outline())
+
+    staged, keys = concurrently(tables.spark, tables.with_flags, lambda: JoinSide(departments()))
+    return marts.with_department_key(marts.fact_lines(staged), keys).select(*marts.FACT_COLUMNS)
 
 
 SPECS = {
@@ -88,7 +95,7 @@ SPECS = {
         "The quality flags of each accepted line.",
         ("raw_row_id",),
         (RAW, STAGED),
-        lambda tables: tables.judge(tables[STAGED]).select("raw_row_id", *transform.FLAGS),
+        lambda tables: tables.judge().select("raw_row_id", *transform.FLAGS),
     ),
     CLASSIFICATION: TableSpec(
         "transform",
@@ -180,29 +187,56 @@ class Tables:
         """Whether the table is read rather than derived."""
         return self._store is not None and name in self._store
 
-    def __getitem__(self, name: str) -> DataFrame:
-        if self.is_stored(name):
-            return self._store.read(name)
+    def _once(self, name: str, derive: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._derived:
-                self._derived[name] = SPECS[name].derive(self)
+                self._derived[name] = derive()
             return self._derived[name]
 
-    def _copies(self) -> DataFrame:
-        return broadcast_if_small(transform.exact_copies(self[RAW]))
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._store.read(name) if self.is_stored(name) else self._once(name, lambda: SPECS[name].derive(self))
+
+    def outline(self) -> DataFrame:
+        """The few staged columns that flags, department keys and warnings need, taken from the raw rows in one scan."""
 
-    def judge(self, lines: DataFrame) -> DataFrame:
-        """Some or all staged lines with their quality flags, worked out anew among all staged lines."""
-        copies, threshold = concurrently(self.spark, self._copies, lambda: transform.outlier_threshold(self[STAGED]))
-        flags = {**transform.own_flags(), "is_price_outlier": transform.is_price_outlier(threshold)}
-        return transform.with_rare_flags(lines.withColumns(flags), copies)
+        def derive() -> DataFrame:
+            digested = self[RAW].withColumn("content", fingerprint(*TEXT_COLUMNS))
+            keep = ("raw_row_id", "content")
+            return checkpoint(staging.accepted_lines(digested, keep).select(*keep, *_OUTLINE))
 
-    def with_flags(self, lines: DataFrame) -> DataFrame:
+        return self[STAGED] if self.is_stored(STAGED) else self._once("outline", derive)
+
+    def _copies(self) -> DataFrame:
+        """The duplicate flags among accepted lines. Until lines are revised, equal rows are accepted together."""
+        if self.is_stored(REVISED):
+            contents = checkpoint(staged_texts(self[RAW], self[STAGED], self[REVISED]).drop("is_repaired"))
+            by_origin = F.array_position(F.lit(list(ORIGINS)), F.col("origin"))
+            copies = number_contents(contents, "raw_row_id", [by_origin, "row_id"])
+        elif self.is_stored(STAGED):
+            copies = number_copies(self[RAW], "raw_row_id", TEXT_COLUMNS)
+        else:
+            copies = number_contents(self.outline().select("raw_row_id", "content"), "raw_row_id", ["raw_row_id"])
+        return transform.duplicate_flags(copies)
+
+    def _staged_with(self, flagged: DataFrame) -> DataFrame:
+        """The staged lines with rare flags. Raw rows are joined before they are cleaned, so none is cleaned twice."""
+        if self.is_stored(STAGED):
+            return transform.with_rare_flags(self[STAGED], flagged)
+        return staging.accepted_lines(transform.with_rare_flags(self[RAW], flagged), flagged.columns)
+
+    def judge(self) -> DataFrame:
+        """The staged lines with their quality flags, worked out anew."""
+        lines, threshold = concurrently(
+            self.spark, lambda: self._staged_with(self._copies()), lambda: transform.outlier_threshold(self.outline())
+        )
+        return lines.withColumns({**transform.own_flags(), "is_price_outlier": transform.is_price_outlier(threshold)})
+
+    def with_flags(self) -> DataFrame:
         """Like :meth:`judge`, but the flags that depend on other lines are read if they are stored."""
         if not self.is_stored(ENRICHED):
-            return self.judge(lines)
+            return self.judge()
         flagged = self[ENRICHED].where("is_exact_duplicate OR is_price_outlier").drop(*transform.own_flags())
-        return transform.with_rare_flags(lines.withColumns(transform.own_flags()), broadcast_if_small(flagged))
+        return self._staged_with(flagged).withColumns(transform.own_flags())
 
     def lines(self) -> DataFrame:
         """The fact's lines with their department's name, for reports that need no flags.
@@ -219,11 +253,11 @@ class Tables:
 
     def numbered_lines(self) -> DataFrame:
         """:meth:`lines` with the two duplicate flags."""
-        return self.lines() if self.is_stored(FACT) else transform.with_rare_flags(self.lines(), self._copies())
+        return self.lines() if self.is_stored(FACT) else marts.fact_lines(self._staged_with(self._copies()))
 
     def flagged_lines(self) -> DataFrame:
         """:meth:`lines` with all quality flags."""
-        return self.lines() if self.is_stored(FACT) else self.with_flags(self.lines())
+        return self.lines() if self.is_stored(FACT) else marts.fact_lines(self.with_flags())
 
     def commodity_titles(self) -> DataFrame:
         """The code dimension's ``commodity_title`` per ``unspsc_code``, without deriving the rest of it."""

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.amounts import is_price_inconsistent
 from tallyhouse.functions.codes import LEVEL_DIGITS, ancestor, is_full_code, listed_codes
 from tallyhouse.functions.dates import fiscal_year, is_implausible_purchase
-from tallyhouse.layout import TEXT_COLUMNS
-from tallyhouse.operators.duplicates import number_copies
+from tallyhouse.operators.bloom import sparse_lookup
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.votes import count_results, majority, tally_ballots
 
@@ -87,13 +86,13 @@ def is_price_outlier(threshold: Decimal | None) -> Column:
     return F.coalesce(F.col("total_price") > F.lit(threshold), F.lit(False))
 
 
-def exact_copies(raw: DataFrame) -> DataFrame:
-    """The two duplicate flags of just those rows whose raw text equals another's.
+def duplicate_flags(copies: DataFrame) -> DataFrame:
+    """The two duplicate flags of just those lines whose raw text equals another's, from their ``occurrence``.
 
-    Equal rows are accepted or rejected together, so this needs no staging. They are flagged and kept: without a
-    line identifier, an export glitch cannot be told from an item that was ordered twice.
+    They are flagged and kept: without a line identifier, an export glitch cannot be told from an item that was
+    ordered twice.
     """
-    return number_copies(raw, "raw_row_id", TEXT_COLUMNS).select(
+    return copies.select(
         "raw_row_id", F.lit(True).alias("is_exact_duplicate"), F.col("occurrence").cast("int").alias("dup_occurrence")
     )
 
@@ -101,10 +100,10 @@ def exact_copies(raw: DataFrame) -> DataFrame:
 def with_rare_flags(lines: DataFrame, flagged: DataFrame) -> DataFrame:
     """Add flags that are given for the few lines that have them; all other lines are unflagged.
 
-    Joining only those few leaves the wide lines unshuffled as long as they fit a broadcast.
+    If those few do not fit a broadcast, only the lines that a Bloom filter of their ids lets through are shuffled.
     """
     unflagged = {flag: 1 if flag == "dup_occurrence" else False for flag in FLAGS if flag in flagged.columns}
-    return lines.join(flagged, "raw_row_id", "left").fillna(unflagged)
+    return sparse_lookup(lines, flagged, ["raw_row_id"], None, "left").fillna(unflagged)
 
 
 @cache

@@ -1,7 +1,7 @@
 """Loading, building, resuming and publishing a stored warehouse."""
 
 import logging
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.errors import MissingTableError, ReconciliationError
 from tallyhouse.functions.amounts import AMOUNT, spend
+from tallyhouse.functions.sql_functions import register_cleaning_functions
 from tallyhouse.operators.reshape import labels, spread, stack
-from tallyhouse.plans import landing, quality, staging, views
+from tallyhouse.plans import catalog, landing, quality, staging, views
+from tallyhouse.plans.revisions import CHANGE_RECORDS
 from tallyhouse.plans.tables import FACT, RAW, REJECTED, SPECS, STAGED, Tables, built_on
 from tallyhouse.session import concurrently
 from tallyhouse.sources.csv_files import records_of_folder
@@ -81,16 +83,19 @@ class Warehouse:
         schema = read_input(self.spark, data_dir).schema.jsonValue()
         self.publish(TableVersion(RAW, schema, [path], tags=self._tags(RAW)))
 
-    def stage(self, raw: DataFrame) -> None:
-        """Replace the staging and quarantine tables, unless together they do not account for every raw row."""
+    def stage(self, raw: DataFrame, partition: Column | None = None) -> None:
+        """Replace the staging and quarantine tables, unless together they do not account for every raw row.
+
+        Earlier corrections and deliveries are forgotten. The lines get a folder for each value of ``partition``.
+        """
         raw_count, staged, rejected = concurrently(
             self.spark,
             raw.count,
-            partial(self.write, STAGED, staging.accepted_lines(spread(raw))),
+            partial(self.write, STAGED, staging.accepted_lines(spread(raw)), partition),
             partial(self.write, REJECTED, staging.rejected_lines(raw)),
         )
         staging.reconcile(raw_count, staged.rows, rejected.rows)
-        self.publish(staged, rejected)
+        self.publish(staged, rejected, withdraw=CHANGE_RECORDS)
 
     def build(self, last_stage: str = "all", leave_out: Collection[str] = ()) -> None:
         """Build the tables up to ``last_stage`` that the warehouse lacks, publishing each as it completes."""
@@ -108,36 +113,45 @@ class Warehouse:
 
     def rebuild(self, name: str, tables: Tables) -> DataFrame:
         """Replace one table by what ``tables`` derive for it, and return it as stored."""
-        reports = [partial(quality.warn_of_fact_gaps, tables[STAGED])] if name == FACT else []
+        reports = [partial(quality.warn_of_fact_gaps, tables.outline())] if name == FACT else []
         version, *_ = concurrently(self.spark, lambda: self.write(name, SPECS[name].derive(tables)), *reports)
         self.publish(version)
         return self.store.read(name)
 
-    def write(self, name: str, rows: DataFrame) -> TableVersion:
+    def write(self, name: str, rows: DataFrame, partition: Column | None = None) -> TableVersion:
         """Write a version of a warehouse table without publishing it."""
-        return self.store.write(name, rows, **self._tags(name))
+        return self.store.write(name, rows, partition, **self._tags(name))
 
     def _tags(self, name: str) -> dict[str, object]:
         spec, attempt = SPECS[name], None if name == RAW else self.store.marks.get("attempt")
         return {"layer": spec.layer, "description": spec.description, "built_in_attempt": attempt}
 
-    def publish(self, *versions: TableVersion) -> None:
+    def publish(
+        self, *versions: TableVersion, withdraw: Collection[str] = (), marks: Mapping[str, int] | None = None
+    ) -> None:
         """Make written tables visible, and withdraw every table and view that was built on their old rows."""
         replaced = [version.name for version in versions]
-        stale = {*built_on(*replaced), QUALITY_REPORT}
+        stale = {*built_on(*replaced), *withdraw, QUALITY_REPORT}
         if RAW in replaced:
-            stale.add(FILE_REPORT)
+            stale, marks = {*stale, *CHANGE_RECORDS, FILE_REPORT}, {"attempt": 0}
         outdated = [name for name in (*replaced, *stale) if name in self.store]
-        self.store.publish(*versions, withdraw=stale, marks={"attempt": 0} if RAW in replaced else None)
+        self.store.publish(*versions, withdraw=stale, marks=marks)
         if outdated:
             for name in (*outdated, *views.VIEWS):
                 self.spark.catalog.dropTempView(name)
+            if catalog.is_attached(self.store):
+                catalog.follow(self.store, *SPECS.keys() & outdated)
         for version in versions:
             if version.name in SPECS and version.rows is not None:
                 log.info("%s layer: %s has %d rows", SPECS[version.name].layer, version.name, version.rows)
 
     def register(self) -> None:
-        """Offer the stored tables to ``spark.sql``, and the spend views too once the star schema is complete."""
+        """Offer the stored tables to ``spark.sql``, and the spend views too once the star schema is complete.
+
+        If the warehouse is in the catalog, its layered names are brought up to date as well.
+        """
+        if catalog.is_attached(self.store):
+            catalog.attach(self.store)
         for name in SPECS.keys() & self.store.versions.keys():
             self.store.read(name).createOrReplaceTempView(name)
         if all(name in self.store for name, spec in SPECS.items() if spec.layer == "marts"):
@@ -145,11 +159,27 @@ class Warehouse:
             for name in views.VIEWS:
                 views.register_view(tables, name)
 
-    def check(self, strict: bool = False) -> DataFrame:
-        """Store and return the quality report; if ``strict``, then raise on any hard violation."""
+    def _complete_tables(self) -> Tables:
         if missing := [name for name in SPECS if name not in self.store]:
             raise MissingTableError(f"the warehouse lacks {', '.join(missing)}")
-        report = self.store.save(QUALITY_REPORT, quality.quality_report(self.tables))
+        return self.tables
+
+    def publish_catalog(self) -> None:
+        """Enter the four layers, their tables and the spend views in Spark's catalog, unless a key repeats."""
+        quality.enforce_keys(self._complete_tables())
+        catalog.attach(self.store)
+
+    def sql(self, query: str) -> DataFrame:
+        """Answer Spark SQL over the layered names, the plain ones and the cleaning functions, in any session."""
+        self.register()
+        if not catalog.is_attached(self.store):
+            catalog.attach(self.store)
+        register_cleaning_functions(self.spark)
+        return self.spark.sql(query)
+
+    def check(self, strict: bool = False) -> DataFrame:
+        """Store and return the quality report; if ``strict``, then raise on any hard violation."""
+        report = self.store.save(QUALITY_REPORT, quality.quality_report(self._complete_tables()))
         if strict:
             quality.enforce(report)
         return report

@@ -1,72 +1,80 @@
 """Changing part of a stored table at the cost of that part. Each function returns a version yet to be published."""
 
-from collections.abc import Callable, Sequence
 from dataclasses import replace
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import JoinSide, lookup
-from tallyhouse.sources.store import TableStore, TableVersion
+from tallyhouse.session import concurrently
+from tallyhouse.sources.store import PARTITION, TableStore, TableVersion
 
-_PARTITION = "part"
+# A table with more patches than this is rewritten, so that reading it stays cheap.
+MAX_PATCHES = 16
 
+# The size that merged files are given.
+FILE_BYTES = 128 * 1024 * 1024
 
-def write_partitioned(store: TableStore, name: str, rows: DataFrame, partition: Column) -> TableVersion:
-    """Write a table with one folder for each value of ``partition``."""
-    root = f"{name}/{uuid4().hex}"
-    rows.withColumn(_PARTITION, partition).write.partitionBy(_PARTITION).parquet(store.folder.resolve(root))
-    return TableVersion(name, rows.schema.jsonValue(), [f"{root}/{folder}" for folder in store.folder.names(root)])
 
+def _patched(store: TableStore, version: TableVersion, key: str, rows: DataFrame, remove: DataFrame) -> TableVersion:
+    added, removed = concurrently(
+        store.spark, lambda: store.write(version.name, rows), lambda: store.write(version.name, remove.select(key))
+    )
+    if not added.rows and not removed.rows:
+        return version
+    patches = [*version.patches, {"removed": removed.paths[0], "added": added.paths[0]}]
+    patched = replace(version, key=key, patches=patches, rows=None)
+    return compact(store, patched) if len(patches) > MAX_PATCHES else patched
 
-def replace_partition(store: TableStore, name: str, value: str, rows: DataFrame) -> TableVersion:
-    """Put ``rows``, even none, in place of one partition. The other partitions' files are neither read nor written."""
-    current, folder = store.versions[name], f"{_PARTITION}={value}"
-    if not all(f"/{_PARTITION}=" in path for path in current.paths):
-        raise ValueError(f"{name} is not stored in partitions")
-    path = f"{name}/{uuid4().hex}/{folder}"
-    rows.write.parquet(store.folder.resolve(path))
-    return replace(current, paths=[kept for kept in current.paths if folder not in kept.split("/")] + [path], rows=None)
 
+def upsert(store: TableStore, name: str, key: str, rows: DataFrame, remove: DataFrame | None = None) -> TableVersion:
+    """Insert or replace ``rows`` by their unique ``key``. ``remove``, if given, lists all keys to take out first.
 
-def merge(
-    store: TableStore, name: str, keys: JoinSide, spread_by: str, rewrite: Callable[[DataFrame], DataFrame]
-) -> TableVersion:
-    """Replace the rows of the files that hold any of ``keys`` by ``rewrite`` of those rows; keep all other files.
-
-    Finding the files reads the key columns only. ``spread_by`` is a column that varies within a key.
+    Only those rows and keys are written; the table is not even read. Readers resolve them.
     """
-    current = store.versions[name]
-    located = store.read(name).withColumn("_file", F.col("_metadata.file_name"))
-    holding = lookup(located, keys, keys.rows.columns, spread_by, "left_semi").select("_file").distinct()
-    touched_names = {file for (file,) in holding.collect()}
-    kept, touched = [], []
-    for path in current.paths:
-        files = _files_at(store, path)
-        hit = {file for file in files if file.rpartition("/")[2] in touched_names}
-        kept += sorted(files - hit) if hit else [path]
-        touched += sorted(hit)
-    written = store.write(name, rewrite(store.read_version(replace(current, paths=touched))))
-    return replace(current, paths=kept + written.paths, rows=None)
-
-
-def _files_at(store: TableStore, path: str) -> set[str]:
-    return {path} if path.endswith(".parquet") else {f"{path}/{file}" for file in store.folder.names(path)}
+    if name not in store:
+        return store.write(name, rows)
+    return _patched(store, store.versions[name], key, rows, rows if remove is None else remove)
 
 
-def upsert(
-    store: TableStore, name: str, key: Sequence[str], rows: DataFrame, remove: DataFrame | None = None
+def replace_partition(
+    store: TableStore, name: str, key: str, partition: Column, value: str, rows: DataFrame
 ) -> TableVersion:
-    """Insert or replace ``rows`` by their unique ``key``. ``remove``, if given, lists all keys to take out first."""
-    keys = JoinSide((rows if remove is None else remove).select(*key))
+    """Put ``rows``, even none, in place of those whose ``partition`` is ``value``. No other row is written.
 
-    def rewrite(stored: DataFrame) -> DataFrame:
-        return lookup(stored, keys, key, key[0], "left_anti").unionByName(rows)
-
-    return merge(store, name, keys, key[0], rewrite)
-
-
-def compact(store: TableStore, name: str) -> TableVersion:
-    """The same rows in files of a good size, for a table that many appends or merges have left in small ones."""
-    return store.write(name, store.read(name).hint("rebalance"), **store.versions[name].tags)
+    The partition's own folder is dropped, and rows of it that lie elsewhere are removed by their ``key``. The new
+    rows must have keys that the table has never had.
+    """
+    current = store.versions[name]
+    others = replace(current, paths=[path for path in current.paths if not path.endswith(f"/{PARTITION}={value}")])
+    others, written = concurrently(
+        store.spark,
+        lambda: _patched(store, others, key, rows.limit(0), store.read_version(others).where(partition == value)),
+        lambda: store.write(name, rows, F.lit(value)),
+    )
+    return replace(others, paths=others.paths + written.paths, rows=None)
+
+
+def compact(store: TableStore, version: TableVersion) -> TableVersion:
+    """The same rows without patches, in files of a good size."""
+    return store.write(version.name, store.read_version(version).hint("rebalance"), **version.tags)
+
+
+def data_files(store: TableStore, *paths: str) -> DataFrame:
+    """The ``path`` and ``length`` of the Parquet files in and below some folders of a store."""
+    reader = store.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return reader.load(list(map(store.folder.resolve, paths)), "binaryFile").select("path", "length")
+
+
+def merge_small_files(store: TableStore, version: TableVersion, small_bytes: int) -> TableVersion:
+    """Rewrite as one those appended folders that hold files below ``small_bytes``; at most one such file remains."""
+    if not version.tags.get("appended") or version.patches:
+        return version
+    folders = data_files(store, *version.paths).groupBy(F.element_at(F.split("path", "/"), -2).alias("name"))
+    sizes = folders.agg(F.count_if(F.col("length") < small_bytes).alias("small"), F.sum("length").alias("bytes"))
+    littered = sizes.where("small > 0").collect()
+    if sum(folder.small for folder in littered) < 2:
+        return version
+    paths = [f"{version.name}/{folder.name}" for folder in littered]
+    files = max(1, sum(folder.bytes for folder in littered) // max(FILE_BYTES, 4 * small_bytes))
+    merged = store.write(version.name, store.read_version(replace(version, paths=paths)).repartition(files))
+    return replace(version, paths=[path for path in version.paths if path not in paths] + merged.paths)

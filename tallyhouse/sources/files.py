@@ -1,10 +1,14 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark is configured for."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The URIs of the folders that this run has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
+
 
 def arrow_uri(uri: Column) -> Column:
     """The URI under which a task opens a file with PyArrow, which knows S3 by one scheme where Hadoop has three."""
@@ -27,6 +31,34 @@ class Folder:
         """The full URI of a path. One that is already full stays as it is."""
         return self._at(relative).toString()
 
+    def has(self, relative: str) -> bool:
+        """Whether a file or folder exists."""
+        return self._files.exists(self._at(relative))
+
+    def usage(self, relative: str) -> tuple[int, int]:
+        """The files in and below a folder, and their bytes."""
+        summary = self._files.getContentSummary(self._at(relative))
+        return summary.getFileCount(), summary.getLength()
+
+    def new_subfolder(self, parent: str) -> str:
+        """A relative path under ``parent`` that nothing has used, for this run to write to."""
+        relative = f"{parent}/{uuid4().hex}"
+        _own_folders.add(self.resolve(relative))
+        return relative
+
+    def subfolders(self, parent: str) -> list[str]:
+        """The names under ``parent`` that :meth:`new_subfolder` has given, in this run or another."""
+        return [name for name in self.names(parent) if re.fullmatch("[0-9a-f]{32}", name)]
+
+    def remove_own(self, relative: str) -> bool:
+        """Remove a folder if this run made it with :meth:`new_subfolder`, and say whether that was so."""
+        uri = self.resolve(relative)
+        if uri not in _own_folders:
+            return False
+        self._files.delete(self._at(relative), True)
+        _own_folders.remove(uri)
+        return True
+
     def create(self) -> None:
         """Make the folder if it does not exist."""
         self._files.mkdirs(self._root)
@@ -37,16 +69,11 @@ class Folder:
 
     def names(self, relative: str) -> list[str]:
         """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
-        if not self._files.exists(self._at(relative)):
+        if not self.has(relative):
             return []
         found = (status.getPath().getName() for status in self._files.listStatus(self._at(relative)))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
-    def last_match(self, pattern: str) -> str | None:
-        """The URI that sorts last among the matches of a glob; None if nothing matches."""
-        matches = self._files.globStatus(self._at(pattern))
-        return matches[-1].getPath().toString() if matches else None
-
     def read_text(self, relative: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._at(relative))

@@ -1,56 +1,55 @@
-"""Named tables in a folder, changed by writing new files and then publishing a manifest that points at them.
+"""Named Parquet tables in a folder, changed by writing new files and then publishing a manifest that points at them.
 
 Readers follow the latest manifest, so any number of tables change together or not at all, and what a failed job
-leaves behind is never read. Files are never overwritten or deleted: a query that is running keeps its snapshot.
-One application writes to a store at a time.
+leaves behind is never read. Files are never overwritten: a query that is running keeps its snapshot. One application
+writes to a store at a time.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from threading import Lock
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
+from tallyhouse.operators.bloom import sparse_lookup
+from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
-_MANIFESTS = "_manifests"
-
-# CSV that loses nothing: quotes are doubled, white space is kept, null is an empty field and empty text is "".
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-_WRITE_OPTIONS = {"parquet": {}, "csv": _CSV}
-# With the default null marker, the empty string, Spark would read "" as null too; a random one matches no value.
-_READ_OPTIONS = {"parquet": {}, "csv": {**_CSV, "multiLine": True, "mode": "FAILFAST", "nullValue": uuid4().hex}}
+PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class TableVersion:
-    """The folders and files that make up a table. ``rows`` is None where the write did not count them."""
+    """The folders that make up a table. ``rows`` is None where the write did not count them.
+
+    Each of ``patches`` names a folder of values of ``key`` that are ``removed`` from all before it, and a folder of
+    rows that are then ``added``.
+    """
 
     name: str
     schema: dict[str, Any]
     paths: list[str]
     rows: int | None = None
     tags: dict[str, Any] = field(default_factory=dict)
-    file_format: str = "parquet"
+    key: str | None = None
+    patches: list[dict[str, str]] = field(default_factory=list)
 
 
 def _column_types(version: TableVersion) -> dict[str, str]:
     return {column.name: column.dataType.simpleString() for column in StructType.fromJson(version.schema)}
 
 
+def _manifest(sequence: int) -> str:
+    return f"_manifests/{sequence:012d}.json"
+
+
 class TableStore:
     """The tables under ``root``; without a root, a new store in the session's scratch space."""
 
@@ -61,11 +60,17 @@ class TableStore:
         self._opened: dict[str, tuple[TableVersion, DataFrame]] = {}
         self.refresh()
 
+    def _last_sequence(self) -> int:
+        """Manifests are numbered from 1 without gaps, so bisection finds the last without listing them."""
+        beyond = 1
+        while self.folder.has(_manifest(beyond)):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda sequence: not self.folder.has(_manifest(sequence)))
+
     def refresh(self) -> None:
         """Catch up with what other applications have published."""
-        manifest = self.folder.last_match(f"{_MANIFESTS}/*.json")
-        latest = json.loads(self.folder.read_text(manifest)) if manifest else {}
-        self._sequence: int = latest.get("sequence", 0)
+        self._sequence = self._last_sequence()
+        latest = json.loads(self.folder.read_text(_manifest(self._sequence))) if self._sequence else {}
         self.marks: dict[str, Any] = latest.get("marks", {})
         self.versions = {table["name"]: TableVersion(**table) for table in latest.get("tables", [])}
 
@@ -82,34 +87,52 @@ class TableStore:
             self._opened[name] = version, rows
         return rows
 
+    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
+        return self.spark.read.load(list(map(self.folder.resolve, paths)), "parquet", schema)
+
     def read_version(self, version: TableVersion) -> DataFrame:
-        """The rows of a version, published or not."""
-        paths, schema = list(map(self.folder.resolve, version.paths)), StructType.fromJson(version.schema)
-        return self.spark.read.load(paths, version.file_format, schema, **_READ_OPTIONS[version.file_format])
+        """The rows of a version, published or not. Only rows that a patch may have removed are ever shuffled."""
+        schema = StructType.fromJson(version.schema)
+        base = self._scan(schema, *version.paths)
+        if not version.patches:
+            return base
+        layers, removals = [base.withColumn("_added_in", F.lit(0))], []
+        for number, patch in enumerate(version.patches, start=1):
+            layers.append(self._scan(schema, patch["added"]).withColumn("_added_in", F.lit(number)))
+            removals.append(self._scan(schema, patch["removed"]).select(version.key, F.lit(number).alias("number")))
+        removed = stack(removals).groupBy(version.key).agg(F.max("number").alias("_removed_in"))
+        dated = sparse_lookup(stack(layers), removed, [version.key], None, "left")
+        return dated.where("_added_in >= coalesce(_removed_in, 0)").select(*base.columns)
 
     def row_count(self, name: str) -> int:
         """The size of a published table, from the manifest if it is recorded there."""
         recorded = self.versions[name].rows
         return self.read(name).count() if recorded is None else recorded
 
-    def write(self, name: str, rows: DataFrame, file_format: str = "parquet", **tags: Any) -> TableVersion:
-        """Write a new, unpublished version of a table, counting its rows on the way."""
-        path, counted = f"{name}/{uuid4().hex}", Observation()
+    def write(self, name: str, rows: DataFrame, partition: Column | None = None, **tags: Any) -> TableVersion:
+        """Write a new, unpublished version of a table, counting its rows on the way.
+
+        With a ``partition``, each of its values gets a folder of its own.
+        """
+        path, counted = self.folder.new_subfolder(name), Observation()
         observed = rows.observe(counted, F.count("*").alias("rows"))
-        observed.write.save(self.folder.resolve(path), file_format, **_WRITE_OPTIONS[file_format])
-        return TableVersion(name, rows.schema.jsonValue(), [path], counted.get["rows"], tags, file_format)
+        if partition is None:
+            observed.write.parquet(self.folder.resolve(path))
+            paths = [path]
+        else:
+            observed.withColumn(PARTITION, partition).write.parquet(self.folder.resolve(path), partitionBy=PARTITION)
+            paths = [f"{path}/{folder}" for folder in self.folder.names(path)]
+        return TableVersion(name, rows.schema.jsonValue(), paths, counted.get["rows"], tags)
 
     def appended(self, added: TableVersion) -> TableVersion:
         """An unpublished version with the rows of the published table, if there is one, and those of ``added``."""
-        current = self.versions.get(added.name)
-        if current is None:
-            return added
+        current = self.versions.get(added.name, replace(added, paths=[], rows=0))
         if _column_types(current) != _column_types(added):
             raise ValueError(f"{added.name} has the columns {_column_types(current)}, not {_column_types(added)}")
-        if added.rows == 0:
+        if added.rows == 0 and current.paths:
             return current
         count = None if None in (current.rows, added.rows) else current.rows + added.rows
-        return replace(current, paths=current.paths + added.paths, rows=count)
+        return replace(current, paths=current.paths + added.paths, rows=count, tags=current.tags | {"appended": True})
 
     def write_more(self, name: str, rows: DataFrame) -> TableVersion:
         """Write an unpublished version that adds rows to a table."""
@@ -124,8 +147,8 @@ class TableStore:
             tables = {name: version for name, version in self.versions.items() if name not in withdrawn}
             tables.update((version.name, version) for version in versions)
             sequence, marks = self._sequence + 1, {**self.marks, **(marks or {})}
-            manifest = {"sequence": sequence, "marks": marks, "tables": [asdict(table) for table in tables.values()]}
-            self.folder.create_text(f"{_MANIFESTS}/{sequence:012d}.json", json.dumps(manifest))
+            manifest = {"marks": marks, "tables": [asdict(table) for table in tables.values()]}
+            self.folder.create_text(_manifest(sequence), json.dumps(manifest))
             self._sequence, self.marks, self.versions = sequence, marks, tables
 
     def save(self, name: str, rows: DataFrame, **tags: Any) -> DataFrame:
@@ -134,7 +157,9 @@ class TableStore:
         return self.read(name)
 
     def unused_folders(self, name: str) -> list[str]:
-        """A table's folders that the latest manifest does not use, for a retention job to remove."""
-        paths = self.versions[name].paths if name in self else []
-        used = {path.split("/")[1] for path in paths}
-        return [self.folder.resolve(f"{name}/{folder}") for folder in self.folder.names(name) if folder not in used]
+        """A table's superseded and unfinished folders: those that the latest manifest does not use."""
+        version = self.versions.get(name)
+        paths = [*version.paths, *(path for patch in version.patches for path in patch.values())] if version else []
+        used = {part for path in paths for part in path.split("/")}
+        unused = (folder for folder in self.folder.subfolders(name) if folder not in used)
+        return [self.folder.resolve(f"{name}/{folder}") for folder in unused]

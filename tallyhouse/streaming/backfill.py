@@ -1,78 +1,48 @@
-"""Feeding a stored input table to a streaming job, in several micro-batches of bounded size."""
+"""Running a streaming job over the Parquet files that have arrived, in micro-batches of bounded size."""
 
-import math
+import re
 from collections.abc import Callable
-from functools import partial
-from uuid import uuid4
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.reshape import scanned_bytes
 from tallyhouse.session import SHUFFLE_PARTITIONS, shuffle_partitions
-from tallyhouse.sources.files import Folder
-from tallyhouse.sources.inputs import input_path, read_input
+from tallyhouse.sources.inputs import SCHEMAS, input_path
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.sinks import starting_with
 
 StreamingJob = Callable[[DataFrame, TableStore], StreamingQuery]
 
-INSTALMENTS = 3
-
 _BYTES_PER_STATE_PARTITION = 64 * 1024 * 1024
 
 
-def _arrival(table: DataFrame) -> Column:
-    """A number that rises with a row's arrival."""
-    if "received_at" in table.columns:
-        return F.unix_micros(F.col("received_at").cast("timestamp"))
-    return F.col("raw_row_id")
+@dataclass(frozen=True)
+class Arrivals:
+    """A folder in which Parquet files arrive, or a single file. A file must not change once it is there."""
 
+    path: str
+    files_per_batch: int = 1000
 
-def _write_instalments(table: DataFrame, folder: Folder) -> None:
-    """Cut the table by arrival into about equal parts, which appear together in the folder ``waiting``."""
-    fractions = [part / INSTALMENTS for part in range(1, INSTALMENTS)]
-    (cuts,) = table.agg(F.percentile_approx(_arrival(table), fractions)).first()
-    number = sum((F.when(_arrival(table) > cut, 1).otherwise(0) for cut in cuts or []), F.lit(0))
-    draft = f"draft-{uuid4().hex}"
-    table.withColumn("instalment", number).write.partitionBy("instalment").parquet(folder.resolve(draft))
-    if not folder.names(draft):
-        table.write.parquet(folder.resolve(f"{draft}/empty"))
-    folder.move(draft, "waiting")
+    def stream(self, spark: SparkSession, schema: StructType | str) -> DataFrame:
+        """Every file once, however old it is when it arrives."""
+        reader = spark.readStream.schema(schema).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d"
+        )
+        # Spark streams a single file only if a pattern names it.
+        return reader.parquet(re.sub(r"([^/]+)/*\Z", r"{\1}", self.path))
 
 
-def _catch_up(job: StreamingJob, store: TableStore, table: DataFrame, source: str, files_per_batch: int) -> None:
-    """Run the job until it has read the files of ``table`` that are in ``source``.
+def backfill(data_dir: str, name: str, store: TableStore, job: StreamingJob, source: Arrivals | None = None) -> None:
+    """Run ``job`` over the files of an input table, or of ``source``, that it has not read yet, and then stop.
 
     Spark never merges partitions of state, so a small table gets no more of them than there are cores.
     """
-    spark = store.spark
-    needed = max(spark.sparkContext.defaultParallelism, scanned_bytes(table) // _BYTES_PER_STATE_PARTITION)
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    spark, source = store.spark, source or Arrivals(input_path(data_dir, name))
+    size = scanned_bytes(spark.read.schema(SCHEMAS[name]).parquet(source.path, recursiveFileLookup=True))
+    needed = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_STATE_PARTITION)
     with starting_with(spark, {SHUFFLE_PARTITIONS: str(min(needed, shuffle_partitions(spark)))}):
-        query = job(reader.parquet(source), store)
+        query = job(source.stream(spark, SCHEMAS[name]), store)
     query.awaitTermination()
-
-
-def backfill(data_dir: str, name: str, store: TableStore, job: StreamingJob) -> None:
-    """Run ``job`` over an input table. A backfill that was interrupted goes on where it stopped.
-
-    A table of many files is streamed where it lies. One of too few files for that is first cut into instalments;
-    the job is started for each and stops once it has caught up.
-    """
-    table, most_files = read_input(store.spark, data_dir, name), shuffle_partitions(store.spark)
-    folder = Folder(store.spark, store.folder.resolve(f"backfills/{job.__name__}"))
-    catch_up = partial(_catch_up, job, store, table)
-    if "waiting" not in folder.names("."):
-        file_count = len(table.inputFiles())
-        if file_count >= INSTALMENTS:
-            catch_up(input_path(data_dir, name), min(math.ceil(file_count / INSTALMENTS), most_files))
-            return
-        _write_instalments(table, folder)
-    waiting = folder.names("waiting")
-    for instalment in waiting:
-        folder.move(f"waiting/{instalment}", f"inbox/{instalment.replace('=', '-')}")
-        catch_up(folder.resolve("inbox"), most_files)
-    if not waiting:
-        catch_up(folder.resolve("inbox"), most_files)

@@ -12,18 +12,21 @@ from tallyhouse.plans import landing, staging
 from tallyhouse.plans.tables import RAW, REJECTED, STAGED
 from tallyhouse.plans.warehouse import FILE_REPORT
 from tallyhouse.session import concurrently, shuffle_partitions
-from tallyhouse.sources.csv_files import records_of_texts
+from tallyhouse.sources.csv_files import as_scanned, records_of_texts
 from tallyhouse.sources.scratch import checkpoint_and_measure
 from tallyhouse.sources.store import TableStore, TableVersion
 from tallyhouse.streaming.redeliveries import first_deliveries
-from tallyhouse.streaming.sinks import CATCH_UP, Trigger, start
+from tallyhouse.streaming.sinks import CATCH_UP, Trigger, files_of_batch, start
 
-FEED_STAGED = "feed_staging"
-FEED_REJECTED = "feed_rejected_rows"
+FEED_STAGED = "feed_staged"
+FEED_REJECTED = "feed_rejected"
 
 # If a file has more records than this, its batch is dealt out over all tasks before it is landed and staged.
 LARGE_FILE_RECORDS = 20_000
 
+# Marks ids that are the paths of a file source. It yields no row for an empty file, which must still be reported.
+_IS_PATH = "is_path"
+
 
 def _route(
     store: TableStore, raw: DataFrame, raw_count: int, keep: list[str], accepted_to: str, rejected_to: str
@@ -41,11 +44,12 @@ def _route(
 def arriving_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """The CSV files that appear in a folder, as a stream for :func:`ingest_exports`. A file's id is its path.
 
-    Each file is read by one task and empty ones are not seen. Exports of gigabytes belong in a batch load.
+    Each file is read by one task. Exports of gigabytes belong in a batch load.
     """
     reader = spark.readStream.format("binaryFile").option("maxFilesPerTrigger", files_per_batch)
     files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(folder)
-    return files.selectExpr("path AS file_id", "string(content) AS csv_text")
+    file_id = F.col("_metadata.file_path").alias("file_id", metadata={_IS_PATH: True})
+    return files.select(file_id, F.col("content").cast("string").alias("csv_text"))
 
 
 def ingest_exports(files: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
@@ -53,6 +57,9 @@ def ingest_exports(files: DataFrame, store: TableStore, trigger: Trigger = CATCH
 
     def ingest(batch: DataFrame, batch_id: int) -> list[TableVersion]:
         records, sizes = records_of_texts(batch), Observation()
+        if files.schema["file_id"].metadata.get(_IS_PATH):
+            listed = files_of_batch(store, "ingest_exports", batch_id)
+            records = stack([records, listed.select(as_scanned(F.col("path")).alias("file_id"))])
         inspected = landing.inspect_files(records).observe(sizes, F.max("record_count").alias("largest"))
         report = store.write(FILE_REPORT, inspected)
         if (sizes.get["largest"] or 0) > LARGE_FILE_RECORDS:

@@ -1,7 +1,8 @@
 """Entry points that backfill a streaming job from the tables in ``data_dir`` and return what it has stored.
 
-Tables and checkpoints go under ``target``, or into the session's scratch space if none is given. To follow a live
-source instead, pass its streaming DataFrame to the job's own function.
+Tables and checkpoints go under ``target``, or into the session's scratch space if none is given. A rerun on the same
+target takes up the files that have arrived since, in the table or in ``source``. To follow any other live source, pass
+its streaming DataFrame to the job's own function.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,58 +13,72 @@ from tallyhouse.plans.tables import Tables, staged_table
 from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, RAW
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import ingest, monitors, orders
-from tallyhouse.streaming.backfill import backfill
+from tallyhouse.streaming.backfill import Arrivals, backfill
 
 
-def stream_csv_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Validate, land and stage each CSV export as it arrives, and report what became of every file."""
     store = TableStore(spark, target)
-    backfill(data_dir, EXPORT_FILES, store, ingest.ingest_exports)
+    backfill(data_dir, EXPORT_FILES, store, ingest.ingest_exports, source)
     return ingest.file_outcomes(store)
 
 
-def stream_staging(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_staging(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Clean the feed, dropping redeliveries and quarantining bad rows, and list every message once."""
     store = TableStore(spark, target)
-    backfill(data_dir, LINE_FEED, store, ingest.stage_feed)
+    backfill(data_dir, LINE_FEED, store, ingest.stage_feed, source)
     messages = stack([store.read(ingest.FEED_STAGED), store.read(ingest.FEED_REJECTED)])
     shown = ("creation_date", "department_name", "supplier_code", "item_name", "quantity", "total_price")
     return messages.select("feed_row_id", F.col("reason").isNotNull().alias("is_rejected"), "reason", *shown)
 
 
-def stream_order_versions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_order_versions(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Keep the current version of every order in the feed."""
     store = TableStore(spark, target)
-    backfill(data_dir, LINE_FEED, store, orders.track_orders)
+    backfill(data_dir, LINE_FEED, store, orders.track_orders, source)
     return orders.CURRENT_ORDERS.read(store)
 
 
-def stream_spend_by_department_quarter(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_spend_by_department_quarter(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Keep spend per department and quarter current as the feed adds orders and replaces the export's."""
     store = TableStore(spark, target)
     if orders.QUARTERLY_SPEND not in store:
         orders.store_quarterly_spend(store, staged_table(spark, data_dir))
-    backfill(data_dir, LINE_FEED, store, orders.track_quarterly_spend)
+    backfill(data_dir, LINE_FEED, store, orders.track_quarterly_spend, source)
     return store.read(orders.QUARTERLY_SPEND).drop("priced_lines")
 
 
-def stream_duplicate_groups(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_duplicate_groups(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Find exact duplicate rows while they land, however far apart the copies arrive."""
     store = TableStore(spark, target)
-    backfill(data_dir, RAW, store, monitors.watch_duplicates)
+    backfill(data_dir, RAW, store, monitors.watch_duplicates, source)
     sets = monitors.DUPLICATE_SETS.read(store)
     return sets.select("first_row_id", "last_row_id", "copy_count", "purchase_order_number")
 
 
-def stream_daily_quality(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_daily_quality(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Monitor the feed per day of change: volume, reject rate, redeliveries and late arrivals."""
     store = TableStore(spark, target)
-    backfill(data_dir, LINE_FEED, store, monitors.watch_daily_quality)
+    backfill(data_dir, LINE_FEED, store, monitors.watch_daily_quality, source)
     return monitors.DAILY_QUALITY.read(store)
 
 
-def stream_line_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_line_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
+) -> DataFrame:
     """Raise alerts for feed lines with outlying or inconsistent prices, or unknown suppliers, departments or codes."""
     store, alerts = TableStore(spark, target), monitors.LineAlerts(Tables.at(spark, data_dir))
-    backfill(data_dir, LINE_FEED, store, alerts.watch_lines)
+    backfill(data_dir, LINE_FEED, store, alerts.watch_lines, source)
     return store.read(monitors.ALERTS)

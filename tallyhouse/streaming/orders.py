@@ -1,79 +1,106 @@
 """Following orders through their versions, which arrive late, in pieces and out of order.
 
-A batch is reduced to subtotals per order and version, which are appended to a ledger. Only the ledger rows of the
-orders that the batch touches are shuffled to work out what changed.
+Each order's subtotals live in keyed streaming state, so a batch touches only its own orders, however long the history.
 """
 
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tallyhouse.functions.amounts import spend, spend_and_lines, summed_spend_and_lines
+from tallyhouse.functions.amounts import SPEND, spend
 from tallyhouse.functions.dates import in_calendar, quarter_label
 from tallyhouse.layout import ORDER_KEY
 from tallyhouse.operators.constraints import any_null
-from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.reshape import stack
 from tallyhouse.plans import staging
-from tallyhouse.sources.scratch import checkpoint
 from tallyhouse.sources.store import TableStore, TableVersion
+from tallyhouse.streaming.backfill import Arrivals
 from tallyhouse.streaming.redeliveries import first_deliveries
 from tallyhouse.streaming.sinks import CATCH_UP, KeyedTable, Trigger, start
 
 CURRENT_ORDERS = KeyedTable("current_orders", ORDER_KEY)
-VERSION_LEDGER = "order_version_ledger"
 
 QUARTERLY_SPEND = "quarterly_spend"
-QUARTER_LEDGER = "order_quarter_ledger"
+EXPORT_SUBTOTALS = "export_order_subtotals"
 
 _GROUP = ("department_name", "quarter_label")
 _MEASURES = ("total_spend", "line_count", "priced_lines")
+_MEASURE_TYPES = f"total_spend {SPEND}, line_count long, priced_lines long"
 
+# A version is its time as text, which sorts like the time. The export's sorts before all others.
+_EXPORT_VERSION = ""
 
-def _order_messages(feed: DataFrame) -> DataFrame:
-    """The accepted messages that name an order, each once."""
-    lines = staging.accepted_lines(feed.where(~any_null(ORDER_KEY)), ["feed_row_id", "changed_at"])
-    narrow = lines.select("feed_row_id", *ORDER_KEY, "changed_at", "creation_date", "total_price")
-    return first_deliveries(narrow)
 
+def _measured(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each line as a subtotal of its own. One outside the calendar gets no quarter but still dates its version."""
+    created = F.col("creation_date")
+    return lines.select(
+        *keep,
+        *ORDER_KEY,
+        "version",
+        F.when(in_calendar(created), quarter_label(created)).otherwise("").alias("quarter_label"),
+        F.coalesce("total_price", F.lit(0)).cast(SPEND).alias("total_spend"),
+        F.lit(1).cast("long").alias("line_count"),
+        F.col("total_price").isNotNull().cast("long").alias("priced_lines"),
+    )
 
-def _history(ledger: DataFrame, additions: DataFrame) -> DataFrame:
-    """The ledger's rows of the orders that have additions."""
-    return lookup(ledger, additions.select(*ORDER_KEY), ORDER_KEY, spread_by="changed_at", how="left_semi")
+
+def _feed_subtotals(feed: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The accepted messages that name an order, each once, summed per Arrow batch so that no order is a hot key."""
+    lines = staging.accepted_lines(feed.where(~any_null(ORDER_KEY)), ["feed_row_id", "changed_at"])
+    keys, version = [*ORDER_KEY, *within], F.col("changed_at").cast("string")
+    messages = first_deliveries(_measured(lines.withColumn("version", version), "feed_row_id"))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in _MEASURES])
+            yield from sums.rename_columns(batch.schema.names).to_batches()
+
+    narrow = messages.select(*keys, *_MEASURES)
+    return narrow.mapInArrow(add_up, narrow.schema)
+
+
+def _order_summaries(subtotals: DataFrame) -> DataFrame:
+    """For each order in a batch, its number of versions and the subtotals of the first and the current one."""
+
+    def summarise(order: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        versions = dict(state.get[0]) if state.exists else {}
+        for *_, version, amount, lines, priced in (row for piece in pieces for row in piece.values.tolist()):
+            versions[version] = tuple(map(sum, zip(versions.get(version, (0, 0, 0)), (amount, lines, priced))))
+        state.update((versions,))
+        (first, _, first_priced), (amount, lines, priced) = versions[min(versions)], versions[max(versions)]
+        summary = {"version_count": len(versions), "changed_at": max(versions), "line_count": lines}
+        spends = {"total_spend": amount if priced else None, "first_spend": first if first_priced else None}
+        yield pd.DataFrame([dict(zip(ORDER_KEY, order)) | summary | spends], dtype=object)
+
+    summaries = subtotals.groupBy(*ORDER_KEY).applyInPandasWithState(
+        summarise,
+        "department_name string, purchase_order_number string, version_count long, changed_at string, "
+        f"line_count long, total_spend {SPEND}, first_spend {SPEND}",
+        f"versions map<string, struct<{_MEASURE_TYPES}>>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return summaries.withColumn("changed_at", F.col("changed_at").cast("timestamp_ntz"))
 
 
 def track_orders(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep one row per order: its number of versions, its current version's size and spend, and its first spend."""
 
     def update(batch: DataFrame, batch_id: int) -> list[TableVersion]:
-        added = store.write(VERSION_LEDGER, batch.groupBy(*ORDER_KEY, "changed_at").agg(*spend_and_lines()))
-        ledger = store.appended(added)
-        history = _history(store.read_version(ledger), store.read_version(added))
-        versions = history.groupBy(*ORDER_KEY, "changed_at").agg(*summed_spend_and_lines())
-        orders = versions.groupBy(*ORDER_KEY).agg(
-            F.count("*").alias("version_count"),
-            F.max("changed_at").alias("changed_at"),
-            F.max_by("line_count", "changed_at").alias("line_count"),
-            F.max_by("total_spend", "changed_at").alias("total_spend"),
-            F.min_by("total_spend", "changed_at").alias("first_spend"),
-        )
-        return [ledger, CURRENT_ORDERS.upsert(store, orders, batch_id)]
-
-    return start(_order_messages(feed).drop("creation_date"), store, CURRENT_ORDERS.name, update, trigger)
-
-
-def _subtotals(lines: DataFrame) -> DataFrame:
-    """Lines per order, version and quarter. Those outside the calendar get no quarter but still date their version."""
-    created = F.col("creation_date")
-    quarter = F.when(in_calendar(created), quarter_label(created)).alias("quarter_label")
-    priced_lines = F.count("total_price").alias("priced_lines")
-    return lines.groupBy(*ORDER_KEY, "changed_at", quarter).agg(*spend_and_lines(), priced_lines)
+        return [CURRENT_ORDERS.upsert(store, batch, batch_id)]
+
+    return start(_order_summaries(_feed_subtotals(feed, ["version"])), store, CURRENT_ORDERS.name, update, trigger)
 
 
 def _summary(subtotals: DataFrame) -> DataFrame:
     """Add up subtotals, some of them negative. A group that has lost all its prices is null, not 0."""
     priced_lines = F.sum("priced_lines")
-    groups = subtotals.dropna(subset=_GROUP).groupBy(*_GROUP).agg(
+    groups = subtotals.where("department_name IS NOT NULL AND quarter_label <> ''").groupBy(*_GROUP).agg(
         F.when(priced_lines > 0, spend("total_spend")).alias("total_spend"),
         F.sum("line_count").alias("line_count"),
         priced_lines.alias("priced_lines"),
@@ -81,34 +108,55 @@ def _summary(subtotals: DataFrame) -> DataFrame:
     return groups.where("line_count > 0")
 
 
-def _adjustments(ledger: DataFrame, additions: DataFrame) -> DataFrame:
-    """The subtotals that the additions make current, and, negated, those that they replace."""
-    is_known, changed_at = F.col("is_known"), F.col("changed_at")
-    known = _history(ledger, additions).withColumn("is_known", F.lit(True))
-    rows = checkpoint(stack([known, additions.withColumn("is_known", F.lit(False))]))
-    latest = rows.groupBy(*ORDER_KEY).agg(
-        F.max(F.when(is_known, changed_at)).alias("latest_before"), F.max(changed_at).alias("latest")
+def _adjustments(subtotals: DataFrame) -> DataFrame:
+    """What each order in a batch adds to the summary and takes back. The state holds its current version's quarters."""
+
+    def adjust(order: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        current, quarters = state.get if state.exists else (_EXPORT_VERSION, {})
+        quarters, changes = dict(quarters), {}
+
+        def add(totals: dict, quarter: str, measures: Sequence, sign: int = 1) -> None:
+            totals[quarter] = tuple(old + sign * new for old, new in zip(totals.get(quarter, (0, 0, 0)), measures))
+
+        for _, _, version, quarter, *measures in (row for piece in pieces for row in piece.values.tolist()):
+            if version > current:
+                for replaced in quarters.items():
+                    add(changes, *replaced, sign=-1)
+                current, quarters = version, {}
+            if version == current:
+                add(quarters, quarter, measures)
+            # The summary starts out with the export's lines in it.
+            if sign := (version == current) - (version == _EXPORT_VERSION):
+                add(changes, quarter, measures, sign)
+        state.update((current, quarters))
+        if changes:
+            found = [(order[0], quarter, *measures) for quarter, measures in changes.items()]
+            yield pd.DataFrame(found, columns=[*_GROUP, *_MEASURES], dtype=object)
+
+    return subtotals.groupBy(*ORDER_KEY).applyInPandasWithState(
+        adjust,
+        f"department_name string, quarter_label string, {_MEASURE_TYPES}",
+        f"version string, quarters map<string, struct<{_MEASURE_TYPES}>>",
+        "append",
+        GroupStateTimeout.NoTimeout,
     )
-    was_current = is_known & changed_at.eqNullSafe(F.col("latest_before"))
-    is_current = changed_at.eqNullSafe(F.col("latest"))
-    sign = is_current.cast("int") - was_current.cast("int")
-    signed = (F.when(sign > 0, F.col(name)).otherwise(-F.col(name)).alias(name) for name in _MEASURES)
-    return lookup(rows, latest, ORDER_KEY, spread_by="changed_at").where(sign != 0).select(*_GROUP, *signed)
 
 
 def store_quarterly_spend(store: TableStore, staged: DataFrame) -> None:
-    """Start the summary from an export. Its lines have no ``changed_at``, and any feed version replaces them."""
-    ledger = store.write(QUARTER_LEDGER, _subtotals(staged.withColumn("changed_at", F.lit(None).cast("timestamp_ntz"))))
-    store.publish(ledger, store.write(QUARTERLY_SPEND, _summary(store.read_version(ledger))))
+    """Start the summary from an export, and keep its orders' subtotals, which seed the stream's state once."""
+    lines = _measured(staged.withColumn("version", F.lit(_EXPORT_VERSION)))
+    orders = lines.groupBy(*ORDER_KEY, "version", "quarter_label").agg(*(F.sum(name).alias(name) for name in _MEASURES))
+    subtotals = store.write(EXPORT_SUBTOTALS, orders)
+    store.publish(subtotals, store.write(QUARTERLY_SPEND, _summary(store.read_version(subtotals))))
 
 
 def track_quarterly_spend(feed: DataFrame, store: TableStore, trigger: Trigger = CATCH_UP) -> StreamingQuery:
     """Keep the summary of :func:`store_quarterly_spend` current as the feed adds and replaces orders."""
+    (folder,) = store.versions[EXPORT_SUBTOTALS].paths
+    exported = Arrivals(store.folder.resolve(folder)).stream(store.spark, store.read(EXPORT_SUBTOTALS).schema)
+    subtotals = _feed_subtotals(feed, ["version", "quarter_label"]).unionByName(exported.where(~any_null(ORDER_KEY)))
 
     def update(batch: DataFrame, batch_id: int) -> list[TableVersion]:
-        added = store.write(QUARTER_LEDGER, _subtotals(batch))
-        adjustments = _adjustments(store.read(QUARTER_LEDGER), store.read_version(added))
-        summary = _summary(store.read(QUARTERLY_SPEND).unionByName(adjustments))
-        return [store.appended(added), store.write(QUARTERLY_SPEND, summary)]
+        return [store.write(QUARTERLY_SPEND, _summary(store.read(QUARTERLY_SPEND).unionByName(batch)))]
 
-    return start(_order_messages(feed), store, QUARTERLY_SPEND, update, trigger)
+    return start(_adjustments(subtotals), store, QUARTERLY_SPEND, update, trigger)

@@ -1,22 +1,22 @@
 """Passing each message of the feed on once, however often and however late it is delivered."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
     """The stream without rows whose ``feed_row_id`` it has had before. The state holds only the ids.
 
     Spark's stateful de-duplication has no step before its shuffle, so all copies of a message that a sender repeats
-    endlessly would meet in one task. Repeats within each Arrow batch are therefore dropped first.
+    endlessly would meet in one task. Repeats within each Arrow batch are therefore dropped first; only the ids go to
+    Python for that.
     """
 
-    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, first_positions = np.unique(batch["feed_row_id"].to_numpy(), return_index=True)
-            yield batch.take(first_positions)
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        _, first_positions = np.unique(ids.to_numpy(), return_index=True)
+        return pa.array(np.bincount(first_positions, minlength=len(ids)) > 0)
 
-    return feed.mapInArrow(drop_repeats, feed.schema).dropDuplicates(["feed_row_id"])
+    return feed.where(is_first_in_batch.asNondeterministic()("feed_row_id")).dropDuplicates(["feed_row_id"])

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.session import temporary_settings
+from tallyhouse.sources.changes import FILE_BYTES, merge_small_files
 from tallyhouse.sources.store import TableStore, TableVersion
 
 Trigger = Mapping[str, Any]
@@ -17,7 +18,7 @@ Trigger = Mapping[str, Any]
 # Process what has arrived and stop. Pass for example ``{"processingTime": "1 minute"}`` to keep running.
 CATCH_UP: Trigger = {"availableNow": True}
 
-# A table of changes is folded into its current rows once it has this many batches.
+# After this many batches, a table of changes is folded into its current rows and small appended files are merged.
 COMPACT_AFTER = 24
 
 _BATCH = "batch_id"
@@ -56,6 +57,10 @@ def _start_with_defaults(writer: DataStreamWriter, spark: SparkSession, checkpoi
         return writer.option("checkpointLocation", checkpoints).start()
 
 
+def _checkpoints(store: TableStore, name: str) -> str:
+    return store.folder.resolve(f"_streams/{name}")
+
+
 def start(
     stream: DataFrame,
     store: TableStore,
@@ -77,10 +82,19 @@ def start(
         # A stateful query turns adaptive execution off. Its own plan is fixed by now, and without adaptive
         # execution every batch would write a file for each shuffle partition.
         with temporary_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            store.publish(*apply(batch, batch_id), marks={name: batch_id})
+            versions = apply(batch, batch_id)
+            if (batch_id + 1) % COMPACT_AFTER == 0:
+                versions = [merge_small_files(store, version, FILE_BYTES // 4) for version in versions]
+            store.publish(*versions, marks={name: batch_id})
 
     writer = stream.writeStream.foreachBatch(publish_batch).outputMode(output_mode).trigger(**trigger)
-    return _start_with_defaults(writer, stream.sparkSession, store.folder.resolve(f"_streams/{name}"))
+    return _start_with_defaults(writer, stream.sparkSession, _checkpoints(store, name))
+
+
+def files_of_batch(store: TableStore, name: str, batch_id: int) -> DataFrame:
+    """The ``path`` of every file that a query's file source has put in a batch, even of those that gave no row."""
+    log = f"{_checkpoints(store, name)}/sources/0/{{{batch_id},{batch_id}.compact}}"
+    return store.spark.read.json(log, "path string, batchId long").where(F.col("batchId") == batch_id).select("path")
 
 
 class KeyedTable:

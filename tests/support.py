@@ -1,7 +1,9 @@
 """Building small inputs and comparing results. Every order, firm and fault here is made up for the tests."""
 
 import math
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -120,6 +122,26 @@ def write_inputs(folder: Path, **tables):
     return str(folder)
 
 
+def deliver(folder: Path, name, *files):
+    """Add a file for each list of rows to an input table that is a folder."""
+    table = Path(input_path(str(folder), name))
+    table.mkdir(exist_ok=True)
+    for found in files:
+        pq.write_table(arrow_table(name, found), table / f"{len(list(table.iterdir()))}.parquet")
+
+
+@contextmanager
+def rows_moved(spark):
+    """Count the rows that the stages run in the block have ``read`` from files, ``shuffled`` and ``written``."""
+    context, counts = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield counts
+    context.listenerBus().waitUntilEmpty()
+    stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    for stage in map(context.statusStore().lastStageAttempt, stages):
+        counts.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def large_data_paths(spark):
     """Make small frames take the paths of large ones: nothing fits a broadcast and shuffles keep their partitions."""
     settings = {

@@ -10,6 +10,10 @@ FIXED_ROWS = {
     "warehouse_build": 13,
     "warehouse_reload": 36,
     "warehouse_resume": 12,
+    "warehouse_catalog": 18,
+    "warehouse_housekeeping": 15,
+    "sql_cleaning_functions": 128,
+    "dim_date": 6026,
     "data_quality_report": 17,
     "marts_export": 12,
     "csv_profile_report": 32,
@@ -28,7 +32,7 @@ FIXED_ROWS = {
 }
 
 # Counts that are null by design where they do not apply.
-OPTIONAL_COUNTS = {"top_count", "currency_count", "parenthesized_count"}
+OPTIONAL_COUNTS = {"top_count", "currency_count", "parenthesized_count", "changed_count", "result_length"}
 
 
 @pytest.fixture(scope="module")

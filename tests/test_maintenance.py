@@ -1,19 +1,36 @@
 """The promises of the incremental jobs: repeating or reordering changes makes no difference."""
 
-from tallyhouse.maintenance import corrections, dimensions, fiscal_years, orders
+import pytest
+from pyspark.sql import functions as F
+
+from tallyhouse.maintenance import corrections, dimensions, fiscal_years, jobs, orders
 from tallyhouse.plans import marts
+from tallyhouse.plans.jobs import spend_by_fiscal_year
+from tallyhouse.plans.revisions import FEED_QUARANTINE, REEXPORT_QUARANTINE, REVISED, with_origins
 from tallyhouse.plans.staging import accepted_lines
-from tallyhouse.plans.tables import DIM_DEPARTMENT, DIM_SUPPLIER, REJECTED, STAGED
+from tallyhouse.plans.tables import DIM_DEPARTMENT, DIM_SUPPLIER, FACT, REJECTED, STAGED
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.inputs import CORRECTIONS
 from tallyhouse.sources.store import TableStore
-from tests.support import feed_frame, frame, line, message, moment, raw_frame, rows
+from tests.support import feed_frame, frame, line, message, moment, numbered, raw_frame, rows, rows_moved, write_inputs
+
+
+def staged_warehouse(raw, partition=None):
+    warehouse = Warehouse(raw.sparkSession)
+    warehouse.stage(raw, partition)
+    return warehouse
+
+
+def correction_log(*edits):
+    return [
+        {"correction_id": n, "raw_row_id": row, "column_name": name, "new_value": value, "corrected_at": moment(day)}
+        for n, (row, name, value, day) in enumerate(edits)
+    ]
 
 
 def test_orders_merge_in_pieces_out_of_order_and_twice(spark):
-    store = TableStore(spark)
     export = raw_frame(spark, line(), line(department_name="Roads"), line(purchase_order_number=None))
-    orders.store_export(store, export)
+    warehouse = staged_warehouse(export)
     unusable = [message(5, 9, quantity="many"), message(6, 9, department_name=None)]
     pieces = [
         [message(1, day=2)],
@@ -22,22 +39,84 @@ def test_orders_merge_in_pieces_out_of_order_and_twice(spark):
         [message(4, day=3), message(2, day=3), *unusable],
     ]
     for piece in pieces:
-        orders.merge_feed(store, feed_frame(spark, *piece))
-    current = rows(store.read(orders.ORDER_LINES), "origin", "row_id")
+        orders.merge_feed(warehouse, feed_frame(spark, *piece))
+    store = warehouse.store
+    current = rows(with_origins(store.read(STAGED), store.read(REVISED)), "origin", "row_id")
     assert current == [("export", 2), ("export", 3), ("feed", 2), ("feed", 4)]
-    assert rows(store.read(orders.FEED_QUARANTINE)) == [(5, "quantity unparseable: many"), (6, orders.NO_ORDER_KEY)]
+    assert rows(store.read(FEED_QUARANTINE)) == [(5, "quantity unparseable: many"), (6, orders.NO_ORDER_KEY)]
 
 
 def test_replacing_a_year_leaves_the_files_of_other_years_alone(spark):
-    store, earlier = TableStore(spark), line(1, creation_date="6/30/2014")
-    fiscal_years.store_by_year(store, accepted_lines(raw_frame(spark, earlier, line(2), line(3))))
-    others = {file for file in store.read(fiscal_years.STAGED_BY_YEAR).inputFiles() if "2013-2014" in file}
+    earlier = line(1, creation_date="6/30/2014")
+    warehouse = staged_warehouse(raw_frame(spark, earlier, line(2), line(3)), fiscal_years.year_created())
+    others = {file for file in warehouse.store.read(STAGED).inputFiles() if "2013-2014" in file}
     for reexport, strays, prices in [([line(4), earlier, line("?")], 1, [1, 4])] * 2 + [([], 0, [1])]:
-        assert fiscal_years.replace_year(store, raw_frame(spark, *reexport), "2014-2015") == strays
-        stored = store.read(fiscal_years.STAGED_BY_YEAR)
+        assert fiscal_years.replace_year(warehouse, raw_frame(spark, *reexport), "2014-2015") == strays
+        stored = warehouse.store.read(STAGED)
         assert [price for (price,) in rows(stored, "total_price")] == prices
-        assert others and others <= set(stored.inputFiles())
-        assert store.row_count(fiscal_years.REEXPORT_QUARANTINE) == strays
+        assert others and others <= set(stored.inputFiles()) and not warehouse.store.versions[STAGED].patches
+        assert warehouse.store.row_count(REEXPORT_QUARANTINE) == strays
+
+
+def test_scattered_changes_cost_what_they_change(spark, as_if_large):
+    ids = spark.range(20_000, numPartitions=10).selectExpr("id AS raw_row_id", "string(id) AS purchase_order_number")
+    cells = {name: F.lit(value).cast("string") for name, value in line().items() if name not in ids.columns}
+    raw, touched = ids.withColumns(cells), range(0, 20_000, 1_000)
+    warehouse = staged_warehouse(raw)
+    feed = feed_frame(spark, *(message(n, 1, price=1, purchase_order_number=str(n)) for n in touched))
+    log = frame(spark, CORRECTIONS, correction_log(*((n + 1, "total_price", "2", 1) for n in touched)))
+    with rows_moved(spark) as merged:
+        orders.merge_feed(warehouse, feed)
+    with rows_moved(spark) as replayed:
+        corrections.replay(warehouse, raw, log)
+    assert all(20 <= moved["written"] <= 200 and moved["shuffled"] < 2_000 for moved in (merged, replayed))
+    assert rows(warehouse.store.read(STAGED).groupBy("total_price").count()) == [(1, 20), (2, 20), (10, 19_960)]
+
+
+def test_copies_are_numbered_among_accepted_lines_by_their_corrected_text(spark):
+    raw = raw_frame(spark, *[line(7, quantity="two")] * 2, *[line(10)] * 2, line(3), line(3, item_name="rak"))
+    warehouse = Warehouse(spark)
+    warehouse.load_raw(raw)
+    warehouse.stage(raw)
+    log = correction_log((2, "quantity", "1", 1), (3, "calcard", "?", 1), (6, "item_name", "rake", 1))
+    corrections.replay(warehouse, raw, frame(spark, CORRECTIONS, log))
+    warehouse.build()
+    flags = rows(warehouse.store.read(FACT), "raw_row_id", "is_exact_duplicate", "dup_occurrence")
+    assert flags == [(2, False, 1), (4, False, 1), (5, True, 1), (6, True, 2)]
+
+
+@pytest.mark.parametrize("job, spend", [(jobs.fiscal_year_replace, 99), (jobs.order_upsert, 55)])
+def test_a_change_reaches_the_reports_of_a_built_warehouse(spark, tmp_path, job, spend):
+    tables = {"po_reexport": numbered([line(99)]), "po_line_feed": [message(1, 1, price=55)]}
+    data_dir, warehouse = write_inputs(tmp_path, raw_purchase_orders=numbered([line(10)]), **tables), Warehouse(spark)
+    warehouse.link_raw(data_dir)
+    warehouse.build()
+    job(spark, data_dir, warehouse.store.folder.uri)
+    assert rows(spend_by_fiscal_year(spark, warehouse.store.folder.uri)) == [("2014-2015", spend, 1)]
+
+
+def test_all_changes_apply_twice_alike_and_every_row_stays_accounted_for(spark, tmp_path):
+    old = {"creation_date": "5/5/2013", "purchase_order_number": "OLD"}
+    data_dir = write_inputs(
+        tmp_path,
+        raw_purchase_orders=numbered([line(1, **old, quantity="one"), line(2), line("?")]),
+        po_corrections=correction_log((1, "quantity", "1", 1), (2, "item_name", "hoe", 1)),
+        po_reexport=numbered([line(3), *[line(4, purchase_order_number="B")] * 2]),
+        po_line_feed=[message(1, 2, price=5), message(2, 1, price=6)],
+    )
+    target = str(tmp_path / "target")
+    for _ in range(2):
+        lines = jobs.warehouse_apply_changes(spark, data_dir, target)
+        assert rows(lines, "origin", "row_id", "total_price", "dup_occurrence") == [
+            ("export", 1, 1, 1),
+            ("feed", 1, 5, 1),
+            ("reexport", 2, 4, 1),
+            ("reexport", 3, 4, 2),
+        ]
+    warehouse = Warehouse(spark, target)
+    warehouse.check(strict=True)
+    assert rows(warehouse.sql("FROM marts.v_spend_by_fiscal_year")) == [("2012-2013", 1, 1), ("2014-2015", 13, 3)]
+    assert rows(warehouse.sql("SELECT sum(total_price) FROM staging.purchase_orders")) == [(14,)]
 
 
 def test_name_votes_add_up_across_loads_but_a_message_votes_once(spark):
@@ -67,12 +146,7 @@ def test_departments_keep_their_keys(spark):
 def test_corrections_move_rows_between_the_stored_tables_once(spark):
     raw = raw_frame(spark, line(quantity="two"), line(), line(calcard="?"), line())
     edits = [(1, "quantity", "2", 2), (1, "quantity", "9", 1), (2, "calcard", None, 1), (3, "item_name", "hoe", 1)]
-    log = [
-        {"correction_id": n, "raw_row_id": row, "column_name": name, "new_value": value, "corrected_at": moment(day)}
-        for n, (row, name, value, day) in enumerate(edits)
-    ]
-    warehouse = Warehouse(spark)
-    warehouse.stage(raw)
+    log, warehouse = correction_log(*edits), staged_warehouse(raw)
     stored = []
     for _ in range(2):
         outcomes = corrections.replay(warehouse, raw, frame(spark, CORRECTIONS, log))

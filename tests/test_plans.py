@@ -10,7 +10,7 @@ from tallyhouse.plans.staging import HARD_RULES
 from tallyhouse.plans.tables import BRIDGE, FACT, REJECTED, STAGED, Tables
 from tallyhouse.session import temporary_settings
 from tallyhouse.sources.csv_files import records_of_folder
-from tests.support import csv_text, line
+from tests.support import csv_text, line, numbered, rows, rows_moved, write_inputs
 
 
 def executed(table):
@@ -27,6 +27,24 @@ def test_wide_lines_are_neither_shuffled_nor_sent_to_python(spark, sample_dir, n
     assert not re.search(r"\bExchange|Python|Arrow", planned(Tables.at(spark, sample_dir)[name]))
 
 
+def test_without_broadcasts_only_the_lines_that_may_be_flagged_are_shuffled(spark, sample_dir, as_if_large):
+    lines = Tables.at(spark, sample_dir).flagged_lines()
+    with rows_moved(spark) as moved:
+        found = lines.collect()
+    assert sum(row.is_exact_duplicate for row in found) <= moved["shuffled"] < 0.06 * len(found)
+
+
+def test_the_side_inputs_of_the_fact_share_one_scan(spark, tmp_path):
+    data_dir = write_inputs(tmp_path, raw_purchase_orders=numbered([line(), line()]))
+    tables, raw = Tables.at(spark, data_dir), tmp_path / "raw_purchase_orders.parquet"
+    tables.outline()
+    content = raw.read_bytes()
+    raw.write_bytes(b"any further scan fails")
+    fact = tables[FACT]
+    raw.write_bytes(content)
+    assert planned(fact).count("FileScan") == 1 and rows(fact, "dup_occurrence") == [(1,), (2,)]
+
+
 def test_a_view_reads_and_cleans_only_the_columns_it_needs(spark, sample_dir, capsys):
     all_jobs()["spend_by_fiscal_year"](spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.layout import TEXT_COLUMNS
-from tallyhouse.plans import landing
+from tallyhouse.plans import export, landing
+from tallyhouse.session import temporary_settings
 from tallyhouse.sources import changes, scratch
 from tallyhouse.sources.csv_files import records_of_folder
 from tallyhouse.sources.inputs import EXPORT_FILES
@@ -58,6 +59,26 @@ def test_each_kind_of_faulty_file_is_told_apart(spark, tmp_path, piece_bytes):
     assert rows(found, "file_id", "status", "record_count", "bad_width_count") == expected
 
 
+def test_quotes_inside_an_unquoted_field_stay(spark, tmp_path):
+    names = ['pipe 5" x 3" long', '"big" pipe', 'pipe "big"']
+    (tmp_path / "a.csv").write_bytes(csv_text([line(item_name="{}")] * 3).format(*names).encode())
+    records = records_of_folder(spark, str(tmp_path))
+    landed = landing.raw_rows(records, landing.inspect_files(records))
+    assert rows(landed, "raw_row_id", "item_name") == [*enumerate(names, 1)]
+
+
+def test_large_files_are_read_through_the_sessions_file_system_and_reported_like_small_ones(spark, tmp_path):
+    sound = csv_text(LINES).encode()
+    files = [sound, sound[:-1], sound[:-2], b"\xef\xbb\xbf" + sound, b"\xef\xbb\xbf" + sound[:-2], b"\n" * 400]
+    for number, content in enumerate([*files, b'Date,"Order\r\n' + b"a,b\r\n" * 400]):
+        (tmp_path / f"{number}.csv").write_bytes(content)
+    mounted = {"fs.viewfs.mounttable.exports.link./in": tmp_path.as_uri(), "spark.sql.files.maxPartitionBytes": "1000"}
+    with temporary_settings(spark, mounted):
+        small, large = (records_of_folder(spark, "viewfs://exports/in", file_name, size) for size in (10**6, 300))
+        assert rows(landing.inspect_files(large)) == rows(landing.inspect_files(small))
+        assert rows(large.where("file_id < '6'")) == rows(small.where("file_id < '6'"))
+
+
 def test_unpacked_files_equal_their_text(spark, tmp_path):
     files = awkward_tables()[EXPORT_FILES]
     unpack_exports(frame(spark, EXPORT_FILES, files), str(tmp_path / "new folder"))
@@ -98,36 +119,49 @@ def test_appending_needs_the_same_columns_and_a_withdrawn_table_cannot_be_read(s
         store.read("numbers")
 
 
-def test_csv_tables_lose_nothing(spark):
+def test_csv_tables_lose_nothing(spark, tmp_path):
     values = [None, "", " ", " x ", "a\r", "a\r\nb", "\n", '"', '""', '"a"', '\\"', "a,b"]
     values += ["#c", "\ufeffz", "é😀", "null"]
     table = spark.createDataFrame([(value, value) for value in values], "first string, last string")
-    assert rows(TableStore(spark).save("texts", table, file_format="csv")) == rows(table)
+    assert rows(export.write_and_reread(table, str(tmp_path / "texts"), "csv")) == rows(table)
 
 
-def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark):
-    store = TableStore(spark)
+def test_an_upsert_writes_only_its_rows_until_patches_are_folded_in(spark, monkeypatch, as_if_large):
+    monkeypatch.setattr(changes, "MAX_PATCHES", 3)
+    store, expected = TableStore(spark), dict.fromkeys(range(40), "old")
     before = store.save("items", spark.range(40, numPartitions=4).withColumn("label", F.lit("old")))
-    for changed in ([3, 99], [4, 15], []):
-        update = spark.createDataFrame([(key, "new") for key in changed], "id long, label string")
-        store.publish(changes.upsert(store, "items", ["id"], update))
-    after = store.read("items")
-    assert rows(after) == [(key, "new" if key in (3, 4, 15, 99) else "old") for key in (*range(40), 99)]
-    assert len(set(before.inputFiles()) & set(after.inputFiles())) == 2
+    steps = [([3, 99], [], 1), ([4, 3], [99, 15], 2), ([], [], 2), ([15], [], 3), ([5], [4], 0)]
+    for step, (changed, gone, patches) in enumerate(steps):
+        update = spark.createDataFrame([(key, str(step)) for key in changed + gone], "id long, label string")
+        store.publish(changes.upsert(store, "items", "id", update.where(F.col("id").isin(changed)), remove=update))
+        expected = {
+            key: label for key, label in expected.items() if key not in gone
+        } | dict.fromkeys(changed, str(step))
+        after = TableStore(spark, store.folder.uri).read("items")
+        assert rows(after) == sorted(expected.items()) and len(store.versions["items"].patches) == patches
+        assert (set(before.inputFiles()) <= set(after.inputFiles())) == (patches > 0)
 
 
 def test_compaction_keeps_the_rows_in_fewer_files(spark):
     store = TableStore(spark)
     before = store.save("numbers", spark.range(40, numPartitions=8))
-    store.publish(changes.compact(store, "numbers"))
+    store.publish(changes.compact(store, store.versions["numbers"]))
     assert rows(store.read("numbers")) == rows(before) and len(store.read("numbers").inputFiles()) == 1
 
 
-def test_a_partition_cannot_be_replaced_in_a_table_that_has_none(spark):
+def test_a_partition_is_replaced_by_key_in_a_table_that_has_no_folder_for_it(spark):
     store = TableStore(spark)
-    store.save("numbers", spark.range(4))
-    with pytest.raises(ValueError, match="partitions"):
-        changes.replace_partition(store, "numbers", "odd", spark.range(1))
+    before = store.save("numbers", spark.range(4))
+    store.publish(changes.replace_partition(store, "numbers", "id", F.expr("string(id % 2)"), "1", spark.range(7, 8)))
+    after = store.read("numbers")
+    assert rows(after) == [(0,), (2,), (7,)] and set(before.inputFiles()) <= set(after.inputFiles())
+
+
+def test_the_latest_manifest_is_found_after_any_number_of_steps(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for step in range(10):
+        store.publish(marks={"step": step})
+        assert TableStore(spark, str(tmp_path)).marks == {"step": step}
 
 
 def test_scratch_space_lies_in_the_configured_folder(spark):

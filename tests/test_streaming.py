@@ -1,5 +1,6 @@
 """Streams under bad conditions: shuffled arrival, copies in different batches, and a crash after publishing."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -7,12 +8,25 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.definitions import sql_for
-from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, RAW, SCHEMAS
+from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, RAW, SCHEMAS, input_path
 from tallyhouse.sources.store import TableStore
-from tallyhouse.streaming import ingest, jobs
+from tallyhouse.streaming import ingest, jobs, sinks
+from tallyhouse.streaming.backfill import Arrivals
 from tallyhouse.streaming.sinks import KeyedTable
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_same_as_sql, csv_text, line, message, rows, write_inputs
+from tests.support import (
+    arrow_table,
+    assert_same_as_sql,
+    csv_text,
+    deliver,
+    line,
+    message,
+    numbered,
+    rows,
+    rows_moved,
+    run_ahead,
+    write_inputs,
+)
 
 SOURCES = {
     "stream_csv_ingest": EXPORT_FILES,
@@ -26,48 +40,76 @@ SOURCES = {
 
 
 class CrashingStore(TableStore):
-    """Fails after a batch is published but before Spark has recorded it as done."""
+    """Fails after the first batch is published but before Spark has recorded it as done."""
 
     def publish(self, *versions, **options):
         super().publish(*versions, **options)
-        raise OSError("power cut")
+        if 0 in options.get("marks", {}).values():
+            raise OSError("power cut")
+
+
+@pytest.fixture(scope="module")
+def after_bad_deliveries(request, spark, tmp_path_factory):
+    tables = awkward_tables(seed=1)
+    complete = write_inputs(tmp_path_factory.mktemp("complete"), **tables)
+    folders = {name: tmp_path_factory.mktemp("arriving") for name in SOURCES}
+
+    def check(name):
+        source, folder, job = SOURCES[name], folders[name], getattr(jobs, name)
+        arriving = random.Random(1).sample(tables[source], len(tables[source]))
+        if source != RAW:
+            deliver(folder, RAW, tables[RAW])
+        deliver(folder, source, arriving[::2])
+        with pytest.raises(StreamingQueryException, match="power cut"):
+            job(spark, str(folder), str(folder / "target"))
+        deliver(folder, source, arriving[1::2])
+        assert_same_as_sql(job(spark, str(folder), str(folder / "target")), complete, sql_for(name))
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(jobs, "TableStore", CrashingStore)
+        return run_ahead(request, check)
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_the_result_survives_any_order_and_a_repeated_batch(spark, tmp_path, monkeypatch, name):
-    tables, source, inbox = awkward_tables(seed=1), SOURCES[name], tmp_path / "inbox"
-    arriving = random.Random(1).sample(tables[source], len(tables[source]))
-
-    def deliver_badly(data_dir, table, store, job):
-        inbox.mkdir()
-        stream = spark.readStream.schema(SCHEMAS[source]).parquet(str(inbox))
-        pq.write_table(arrow_table(source, arriving[::2]), inbox / "first.parquet")
-        with pytest.raises(StreamingQueryException, match="power cut"):
-            job(stream, CrashingStore(spark, store.folder.uri)).awaitTermination()
-        pq.write_table(arrow_table(source, arriving[1::2]), inbox / "second.parquet")
-        store.refresh()
-        job(stream, store).awaitTermination()
+def test_the_result_survives_any_order_a_repeated_batch_and_a_later_file(after_bad_deliveries, name):
+    after_bad_deliveries[name].result()
 
-    monkeypatch.setattr(jobs, "backfill", deliver_badly)
-    data_dir = write_inputs(tmp_path, **tables)
-    assert_same_as_sql(getattr(jobs, name)(spark, data_dir), data_dir, sql_for(name))
 
+@pytest.mark.parametrize("files", [1, 2, 3])
+def test_a_rerun_takes_up_new_files_and_equals_a_fresh_run(spark, tmp_path, files):
+    data_dir, target = str(tmp_path), str(tmp_path / "target")
+    deliver(tmp_path, LINE_FEED, *([message(number, 1)] for number in range(files)))
+    assert jobs.stream_staging(spark, data_dir, target).count() == files
+    deliver(tmp_path, LINE_FEED, [message(8, 2), message(9, 2), message(0, 1)])
+    os.utime(f"{input_path(data_dir, LINE_FEED)}/{files}.parquet", (10**9, 10**9))
+    rerun = rows(jobs.stream_staging(spark, data_dir, target))
+    assert len(rerun) == files + 2 and rerun == rows(jobs.stream_staging(spark, data_dir))
 
-def test_a_backfill_takes_several_batches_and_is_not_applied_twice(spark, tmp_path):
-    data_dir = write_inputs(tmp_path, po_line_feed=[message(day, day) for day in range(1, 10)])
-    target = str(tmp_path / "target")
+
+def test_a_backfill_takes_several_batches_merges_their_files_and_is_not_applied_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "COMPACT_AFTER", 3)
+    deliver(tmp_path, LINE_FEED, *([message(day, day), message(0, 1)] for day in range(1, 7)))
+    target, source = str(tmp_path / "target"), Arrivals(input_path(str(tmp_path), LINE_FEED), files_per_batch=2)
     for _ in range(2):
-        assert jobs.stream_staging(spark, data_dir, target).count() == 9
-    assert TableStore(spark, target).marks == {"stage_feed": 2}
+        assert jobs.stream_staging(spark, str(tmp_path), target, source).count() == 7
+    store = TableStore(spark, target)
+    assert store.marks == {"stage_feed": 2} and len(store.read(ingest.FEED_STAGED).inputFiles()) == 1
+
 
+@pytest.mark.parametrize("job", [jobs.stream_order_versions, jobs.stream_spend_by_department_quarter])
+def test_a_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tmp_path_factory, job):
+    def cost_after(orders):
+        folder, numbers = tmp_path_factory.mktemp("history"), [{"purchase_order_number": str(n)} for n in range(orders)]
+        deliver(folder, RAW, numbered(line(**number) for number in numbers))
+        deliver(folder, LINE_FEED, [message(n, 1, **number) for n, number in enumerate(numbers)])
+        job(spark, str(folder), str(folder / "target"))
+        deliver(folder, LINE_FEED, [message(-1, 2, **numbers[0])])
+        with rows_moved(spark) as moved:
+            job(spark, str(folder), str(folder / "target"))
+        return moved
 
-def test_a_table_of_many_files_is_streamed_without_being_copied(spark, tmp_path):
-    feed, target = tmp_path / f"{LINE_FEED}.parquet", tmp_path / "target"
-    feed.mkdir()
-    for day in range(1, 7):
-        pq.write_table(arrow_table(LINE_FEED, [message(day, day), message(0, 1)]), feed / f"{day}.parquet")
-    assert jobs.stream_staging(spark, str(tmp_path), str(target)).count() == 7
-    assert TableStore(spark, str(target)).marks == {"stage_feed": 2} and not (target / "backfills").exists()
+    short, long = cost_after(100), cost_after(1000)
+    assert short == long and 0 < long["read"] < 10
 
 
 def test_csv_files_dropped_into_a_folder_are_ingested_once(spark, tmp_path):
@@ -79,6 +121,15 @@ def test_csv_files_dropped_into_a_folder_are_ingested_once(spark, tmp_path):
     assert rows(store.read(RAW), "raw_row_id") == [(1,), (2,), (3,)]
 
 
+def test_an_empty_file_is_reported_whether_it_arrives_alone_or_not(spark, tmp_path):
+    store = TableStore(spark)
+    (tmp_path / "full é.csv").write_bytes(csv_text([line()]).encode())
+    for name in ("empty one.csv", "empty two.csv"):
+        (tmp_path / name).touch()
+        ingest.ingest_exports(ingest.arriving_exports(spark, str(tmp_path)), store).awaitTermination()
+    assert rows(ingest.file_outcomes(store), "status", "raw_rows") == [("bad_header", 0), ("bad_header", 0), ("ok", 1)]
+
+
 def test_a_large_export_is_landed_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(ingest, "LARGE_FILE_RECORDS", 10)
     (tmp_path / "large.csv").write_bytes(csv_text(map(line, range(1, 41))).encode())

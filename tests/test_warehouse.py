@@ -6,12 +6,13 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyarrow.dataset import dataset
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.errors import ExportError, HeaderMismatchError, MissingTableError, QualityError, ReconciliationError
-from tallyhouse.plans import export, landing, marts, staging
+from tallyhouse.plans import catalog, export, landing, marts, staging
 from tallyhouse.plans.tables import (
     BRIDGE,
     DIM_DATE,
@@ -23,10 +24,12 @@ from tallyhouse.plans.tables import (
     REJECTED,
     SPECS,
     STAGED,
+    Tables,
 )
 from tallyhouse.plans.transform import BOOLEAN_FLAGS
 from tallyhouse.plans.warehouse import Warehouse
 from tallyhouse.sources.csv_files import records_of_folder
+from tallyhouse.sources.files import Folder
 from tallyhouse.sources.store import TableStore
 from tests.support import HEADER, csv_text, garbled, line, raw_frame, rows
 
@@ -221,30 +224,52 @@ def test_every_hard_check_notices_its_kind_of_damage(copy):
     )
 
 
+def test_a_repeated_department_name_fails_the_key_check_and_the_catalog(spark, copy):
+    copy.store.save(DIM_DEPARTMENT, copy.store.read(DIM_DEPARTMENT).withColumn("department_name", F.lit("Parks")))
+    assert dict(rows(copy.check(), "check_name", "violations"))["primary_keys"] == 1
+    with pytest.raises(QualityError, match="repeat their department_name"):
+        copy.publish_catalog()
+    assert not catalog.is_attached(copy.store)
+
+
 def test_exports_give_back_the_tables_and_measure_them(spark, built, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    figures = {(name, kind): rest for name, kind, *rest in export.export_tables(built.tables, store).collect()}
+    figures = {(name, kind): rest for name, kind, *rest in export.export_tables(built.tables, str(tmp_path)).collect()}
     assert len(figures) == 12
     for (name, kind), found in figures.items():
         table = rows(built.tables[name])
         cells = [cell for row in table for cell in row]
         length = sum(len(cell) for cell in cells if isinstance(cell, str))
-        assert rows(store.read(f"{kind}/{name}")) == table
+        assert rows(spark.read.load(f"{tmp_path}/{kind}/{name}", kind, built.tables[name].schema, header=True)) == table
         assert found == [len(table), cells.count(None), length, 1000 if name == FACT else None]
 
 
-def test_an_export_that_reads_back_changed_is_not_published(spark, built, monkeypatch):
-    store = TableStore(spark)
-    read_version = store.read_version
+def exported_departments(folder):
+    """The names that a reader without Spark finds in the Parquet and in the CSV folder."""
+    found = (dataset(folder / kind / DIM_DEPARTMENT, format=kind).to_table() for kind in ("parquet", "csv"))
+    return [sorted(table["department_name"].to_pylist()) for table in found]
+
+
+def test_an_export_replaces_the_earlier_one_unless_it_fails(spark, built, tmp_path, monkeypatch):
+    zoo = Tables(spark, raw_frame(spark, line(department_name="Zoo")))
+    write_and_reread, move = export.write_and_reread, Folder.move
+
+    def read_csv_wrongly(table, path, file_format):
+        found = write_and_reread(table, path, file_format)
+        return found.replace("Zoo", "Zoe") if file_format == "csv" else found
 
-    def read_csv_wrongly(version):
-        table = read_version(version)
-        return table.replace("Parks", "Perks") if version.file_format == "csv" else table
+    def fail_on_the_last_move(folder, source, destination):
+        if "_drafts" in source and "/csv/" in source:
+            raise OSError("disk on fire")
+        move(folder, source, destination)
 
-    monkeypatch.setattr(store, "read_version", read_csv_wrongly)
-    with pytest.raises(ExportError):
-        export.export_tables(built.tables, store, [DIM_DEPARTMENT])
-    assert not store.versions
+    export.export_tables(built.tables, str(tmp_path), [DIM_DEPARTMENT])
+    for fault in ((export, "write_and_reread", read_csv_wrongly), (Folder, "move", fail_on_the_last_move)):
+        with monkeypatch.context() as patch, pytest.raises((ExportError, OSError)):
+            patch.setattr(*fault)
+            export.export_tables(zoo, str(tmp_path), [DIM_DEPARTMENT])
+        assert exported_departments(tmp_path) == [["Parks", "Roads"]] * 2
+    export.export_tables(zoo, str(tmp_path), [DIM_DEPARTMENT])
+    assert exported_departments(tmp_path) == [["Zoo"]] * 2 and not list((tmp_path / "_drafts").iterdir())
 
 
 def test_command_line_exits_with_a_message_on_bad_data(spark, source, tmp_path):
@@ -253,7 +278,7 @@ def test_command_line_exits_with_a_message_on_bad_data(spark, source, tmp_path):
 
 
 def test_command_line_queries_reports_and_profiles(spark, source, built, tmp_path, capsys):
-    main(["sql", built.store.folder.uri, "SELECT max(supplier_name) FROM v_top_suppliers"])
+    main(["sql", built.store.folder.uri, "SELECT max(collapse_whitespace(supplier_name)) FROM marts.v_top_suppliers"])
     assert "Elm, Ltd" in capsys.readouterr().out
     main(["--output", str(tmp_path / "credits"), "run", "credit_matching", built.store.folder.uri])
     assert rows(spark.read.parquet(str(tmp_path / "credits"))) == [(7, -25, None, None)]
