@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import IS_WORD_BYTE, bounds_of, byte_set, hash_spans, owners, runs, slices, text_bytes
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.training import Adam, LabelledTexts, labelled_sample, sigmoid
 
 # The kinds of character whose shares describe a line. Bytes outside ASCII are one more kind, and all others the last.
@@ -202,6 +203,7 @@ def score_quality(documents: DataFrame, model: LineModel) -> DataFrame:
     def judge(texts: pa.Array) -> pa.Array:
         return model.judge(texts)
 
+    use_small_batches(documents.sparkSession)
     verdict = judge("text")
     scored = documents.withColumns({"score": verdict["score"], "line_scores": verdict["line_scores"]})
     return scored.withColumn("good_lines", F.transform("line_scores", lambda good: good >= 0.5))

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import WORD, slices
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.shingles import MinHash
 from tallyhouse.operators.bloom import sparse_lookup
 from tallyhouse.operators.components import connected_components
@@ -46,6 +47,7 @@ def _sketch(documents: DataFrame, method: MinHash) -> DataFrame:
             columns = {"n_shingles": sizes, "fingerprint": fingerprints, "signature": signatures}
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
+    use_small_batches(documents.sparkSession)
     return documents.mapInArrow(sketch, "doc_id long, n_shingles long, fingerprint binary, signature binary")
 
 

@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import use_small_batches
+
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
 
 
@@ -41,6 +43,7 @@ def with_spans(documents: DataFrame, find: Finder) -> DataFrame:
     def scan(texts: pa.Array) -> pa.Array:
         return pa.array(list(find(texts.fill_null(""))), pa.list_(_SPAN))
 
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("spans", scan("text"))
 
 
@@ -63,6 +66,7 @@ def with_redacted_text(documents: DataFrame, find: Finder) -> DataFrame:
         changed = [redact(text.as_py(), spans) if spans else None for text, spans in found]
         return pc.coalesce(pa.array(changed, texts.type), texts)
 
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("text", scrub("text"))
 
 

@@ -120,16 +120,18 @@ def gradients(
 
 def _document_counts(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> pd.DataFrame:
     """For the commonest buckets, the number of ``texts`` that hold each and how many of those are ``positive``."""
-    found, first = [], 0
+    found, in_positive, first = [], [], 0
     for buckets, bounds in hashed:
-        pairs = pd.unique(((owners(bounds) + first << 32) | buckets).ravel())
-        found.append((pairs.astype(np.uint32), labels[pairs >> 32] == 1))
+        pairs = pd.unique((((owners(bounds) + first) << 32) | buckets).ravel())
+        found.append(pairs.astype(np.uint32))
+        in_positive.append(labels[pairs >> 32] == 1)
         first += len(bounds) - 1
-    buckets, is_positive = map(np.concatenate, zip(*found))
-    texts = pd.Series(buckets).value_counts().sort_index()
-    texts = texts[texts > 1].nlargest(MAX_BUCKETS)
-    positive = pd.Series(buckets[is_positive]).value_counts().reindex(texts.index, fill_value=0)
-    return pd.DataFrame({"texts": texts, "positive": positive})
+    buckets, texts = np.unique(np.concatenate(found), return_counts=True)
+    commonest = np.argsort(-texts, kind="stable")[: min(MAX_BUCKETS, np.count_nonzero(texts > 1))]
+    stored, positive = pd.Index(buckets[commonest]), np.zeros(len(commonest) + 1, np.int64)
+    for part, is_positive in zip(found, in_positive):
+        np.add.at(positive, stored.get_indexer(part[is_positive]), 1)
+    return pd.DataFrame({"texts": texts[commonest], "positive": positive[:-1]}, stored)
 
 
 def _marker_probability(counts: pd.DataFrame) -> np.ndarray:
@@ -158,7 +160,7 @@ def _initial_model(counts: pd.DataFrame, random: np.random.Generator) -> TextCnn
 
 def _without_near_copies(sample: LabelledTexts) -> LabelledTexts:
     """Keep one of the texts that agree in label and lowest shingles. Copies would make all their rare words markers."""
-    lowest = [members[:2].tobytes() for members in MinHash().shingle_sets(sample.texts)]
+    lowest = [members[:2].tobytes() for part in slices(sample.texts) for members in MinHash().shingle_sets(part)]
     is_first = ~pd.DataFrame({"lowest": lowest, "label": sample.labels}).duplicated().to_numpy()
     return LabelledTexts(sample.texts.filter(is_first), sample.labels[is_first])
 
@@ -173,6 +175,7 @@ def train_cnn(sample: LabelledTexts, seed: int = 0) -> TextCnn:
         return _initial_model(pd.DataFrame({"texts": [], "positive": []}, np.array([], np.uint32)), random)
     sample = _without_near_copies(sample)
     hashed = [hash_words(part) for part in slices(sample.texts)]
+    pa.default_memory_pool().release_unused()
     model = _initial_model(_document_counts(hashed, sample.labels), random)
     encoded = []
     while hashed:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import bounds_of, owners, ranges, slices, text_bytes
+from tallyhouse.llm.batches import use_small_batches
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 1 << 23
+_SLICE_BYTES = 1 << 21
 
 # How the byte-level pre-tokenizer splits a text.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -155,6 +156,8 @@ def token_pieces(documents: DataFrame, tokenizer_path: str, window: int = 2048,
                 ended, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
                 yield _cut(batch["doc_id"].slice(done, len(texts)), ended, bounds, window)
                 done += len(texts)
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(tokenize, "doc_id long, start long, length long, doc_tokens long, ids binary")

@@ -4,6 +4,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.llm.batches import use_small_batches
 from tallyhouse.llm.text_cnn import TextCnn, train_cnn
 from tallyhouse.llm.training import labelled_sample
 from tallyhouse.operators.bloom import sparse_lookup
@@ -30,6 +31,7 @@ def score_toxicity(documents: DataFrame, model: TextCnn) -> DataFrame:
     def toxicity(texts: pa.Array) -> pa.Array:
         return pa.array(model.predict(texts))
 
+    use_small_batches(documents.sparkSession)
     return documents.withColumn("score", toxicity("text"))
 
 

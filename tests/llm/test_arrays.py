@@ -4,6 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tallyhouse.llm.arrays import IS_WORD_BYTE, hash_spans, runs, slices, text_bytes
+from tallyhouse.llm.batches import BATCH_BYTES, use_small_batches
 from tallyhouse.llm.training import labelled_sample
 from tests.llm.support import documents, labels, prose
 
@@ -26,6 +27,13 @@ def test_slices_hold_every_text_whole(texts, size):
     assert [text for part in slices(pa.array(texts, pa.string()), size) for text in part.to_pylist()] == texts
 
 
+def test_a_worker_gets_a_few_megabytes_at_a_time(spark):
+    use_small_batches(spark)
+    texts = spark.range(300, numPartitions=1).selectExpr("repeat(string(id), 30000) AS text")
+    sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"size": [one.nbytes]}) for one in batches), "size long")
+    assert max(sizes.collect()).size < 1.1 * BATCH_BYTES
+
+
 def test_a_sample_keeps_its_bounds_under_any_partitioning(spark):
     texts = [prose(seed) for seed in range(60)] + ["long " * 10_000, None, "unlabelled", "mislabelled"]
     marks = labels(spark, [seed % 2 for seed in range(62)] + [None, 7])
