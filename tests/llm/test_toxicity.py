@@ -31,6 +31,9 @@ def model():
 def test_gradients_equal_finite_differences():
     texts = [prose(seed, 1) for seed in range(12)]
     model = train_cnn(sample(texts, [0, 1] * 6))
+    # Large weights keep a small step away from the corners of pooling and rectifying.
+    model.embeddings[:-1] = np.random.default_rng(0).normal(0, 0.5, model.embeddings[:-1].shape)
+    model.layers["filter_bias"][:] = 0.1
     encoded, marks = model.encode(*hash_words(pa.array(texts))), np.array([1, 1, 0] * 4)
 
     def slope(values, place):
@@ -44,10 +47,10 @@ def test_gradients_equal_finite_differences():
     by_layer, window_rows, by_vector = gradients(model, *encoded, marks)
     for name, gradient in by_layer.items():
         place = np.unravel_index(np.abs(gradient).argmax(), gradient.shape)
-        assert slope(model.layers[name], place) == pytest.approx(gradient[place], rel=0.05)
+        assert slope(model.layers[name], place) == pytest.approx(gradient[place], rel=0.01)
     row = window_rows.max()
     by_row = sum(by_vector[part == row].sum(axis=0) for part in window_rows)
-    assert slope(model.embeddings, (row, 0)) == pytest.approx(by_row[0], rel=0.05, abs=1e-3)
+    assert slope(model.embeddings, (row, 0)) == pytest.approx(by_row[0], rel=0.01, abs=1e-3)
 
 
 def test_one_insult_is_found_anywhere_in_a_very_long_text(model):
