@@ -32,6 +32,9 @@ from tallyhouse.sources.scratch import checkpoint, materialize
 BLOCK_LOAD = 500_000
 _TEXT_LOAD = 1_000
 
+# Blocks that meet only a bucket's lowest text are so many times smaller: just that one text is copied for each.
+_STAR_DIVISOR = 8
+
 
 def _sketch(documents: DataFrame, method: MinHash) -> DataFrame:
     """``(doc_id, n_shingles, fingerprint, signature)`` for every row."""
@@ -70,10 +73,10 @@ def _shared_buckets(sketches: DataFrame, method: MinHash, block_load: int) -> Da
     buckets = F.array(*(F.xxhash64(F.lit(number), band) for number, band in enumerate(bands)))
     load = F.col("n_shingles") + _TEXT_LOAD
     members = sketches.select(F.explode(buckets).alias("bucket"), "doc_id", load.alias("load"))
+    # A power of two, so that buckets with nearly the same members are cut alike and share their tiles.
+    blocks = F.pow(2, F.ceil(F.log2(_blocks(_STAR_DIVISOR * F.sum("load"), block_load)))).cast("int")
     sizes = members.groupBy("bucket").agg(
-        F.min("doc_id").alias("lowest"),
-        F.max("doc_id").alias("highest"),
-        _blocks(F.sum("load"), block_load).alias("blocks"),
+        F.min("doc_id").alias("lowest"), F.max("doc_id").alias("highest"), blocks.alias("blocks")
     )
     return sparse_lookup(members, sizes.where("lowest < highest").drop("highest"), ["bucket"], "doc_id")
 
