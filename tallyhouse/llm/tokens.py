@@ -3,7 +3,7 @@
 import json
 import os
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -78,20 +78,17 @@ class WordEncoder:
     """The same ids for a plain byte-level BPE, many times faster: each distinct word of a slice is merged once."""
 
     def __init__(self, ranks: dict[bytes, int], definition: str):
-        self._definition = definition
+        self._definition, self._general = definition, None
         self._separator_id = max(ranks.values()) + 1
         self._encoding = tiktoken.Encoding(
             "words", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self._separator_id}
         )
 
-    @cached_property
-    def _general(self) -> TextEncoder:
-        return TextEncoder(self._definition)
-
     def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
         is_long = pc.binary_length(words).to_numpy() > _LONGEST_WORD
         if not is_long.any():
             return self._merge(words)
+        self._general = self._general or TextEncoder(self._definition)
         ids, bounds = self._general.encode(words.filter(is_long))
         both = [self._merge(pc.if_else(is_long, "", words)), pa.LargeListArray.from_arrays(bounds, ids)]
         places = np.where(is_long, len(words) + np.cumsum(is_long) - 1, np.arange(len(words)))
