@@ -181,8 +181,8 @@ def rows(table, *columns):
 def database(data_dir):
     """An in-memory DuckDB connection that sees a data folder's tables."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{input_path(data_dir, name)}'")
+    for table in Path(data_dir).glob("*.parquet"):
+        connection.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{table}'")
     return connection
 
 
