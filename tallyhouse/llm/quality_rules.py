@@ -17,14 +17,16 @@ from tallyhouse.llm.training import first_by_hash
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
-# Runs of ASCII punctuation are tokens of their own, so that clutter shows whatever word it clings to.
-_PUNCTUATION = r"!-/:-@\[-`{-~"
-_TOKEN = rf"[^\x00-\x20{_PUNCTUATION}]+|[{_PUNCTUATION}]+"
 _SYMBOLS = "[#*$%&|<>]+"
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(pattern), 0)
+def ngram_tokens(text: Column) -> Column:
+    """What lies between spaces and control characters, with runs of ASCII punctuation as tokens of their own.
+
+    Clutter then shows whatever word it clings to. Splitting is several times faster than matching every token.
+    """
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), r"(\p{Punct}+)|[\x00-\x1F]", " $1 ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def _ngram_pairs(tokens: Column) -> Column:
@@ -40,7 +42,7 @@ def _buckets(pair: Column, buckets: int) -> list[Column]:
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
     """The n-grams in each bucket. A task sends at most ``buckets`` sums, however frequent a word is."""
-    tokens = documents.select(_matches(F.col("text"), _TOKEN).alias("tokens"))
+    tokens = documents.select(ngram_tokens(F.col("text")).alias("tokens"))
     pairs = tokens.select(F.explode(_ngram_pairs(F.col("tokens"))).alias("pair"))
     hashed = pairs.select(F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
     return dict(hashed.groupBy("bucket").count().collect())
@@ -106,8 +108,8 @@ def judge_documents(documents: DataFrame, log_ratios: Sequence[float], threshold
     symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, ""))
     split = documents.select(F.struct("*").alias("row"), F.coalesce(text, F.lit("")).alias("text")).select(
         "row",
-        _matches(text, WORD).alias("words"),
-        _matches(text, _TOKEN).alias("tokens"),
+        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        ngram_tokens(text).alias("tokens"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         symbols.alias("symbols"),
     )

@@ -1,11 +1,12 @@
 import re
 from collections import Counter
+from string import punctuation
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import quality_verdicts
-from tallyhouse.llm.quality_rules import fit_log_ratios, judge_documents
+from tallyhouse.llm.quality_rules import fit_log_ratios, judge_documents, ngram_tokens
 from tests.llm.support import ODD_TEXTS, assert_native, clutter, documents, plan_of, prose, read, words
 from tests.support import rows
 
@@ -33,6 +34,14 @@ def test_measures_equal_brute_force_on_odd_rows(spark):
     assert judged.where("kept = base_failed OR words <> 'mine' OR row <> `a.b`").isEmpty()
 
 
+def test_tokens_are_words_and_runs_of_punctuation(spark):
+    marks = re.escape(punctuation)
+    token = re.compile(f"[^\0- {marks}]+|[{marks}]+")
+    texts = [*ODD_TEXTS, "a$1b \\$ c!!\x01d", "«é»—x", "a".join(map(chr, range(200))), clutter(1)]
+    found = documents(spark, texts).select("doc_id", ngram_tokens(F.col("text"))).orderBy("doc_id").collect()
+    assert [tokens for _, tokens in found] == [token.findall(text or "") for text in texts]
+
+
 def test_texts_unlike_the_trusted_ones_go_at_any_length(spark):
     trusted = documents(spark, [prose(seed) for seed in range(200)])
     corpus = trusted.union(documents(spark, [clutter(seed) for seed in range(60)]))
@@ -57,4 +66,5 @@ def test_the_job_keeps_good_documents_without_python_or_a_shuffle(spark, sample_
     outcomes = [kept[row["doc_id"]] == row["quality"] for row in read(sample_dir, "labels") if row["doc_id"] in kept]
     assert sum(outcomes) > 0.99 * len(outcomes)
     assert_native(judged)
-    assert "Exchange" not in plan_of(judged) and plan_of(judged.where("kept")).count("regexp_extract_all") == 2
+    assert "Exchange" not in plan_of(judged)
+    assert [plan_of(judged.where("kept")).count(split) for split in ("regexp_extract_all", "array_remove")] == [1, 1]
