@@ -6,6 +6,7 @@ harmless word then practically never shares a bucket with an offensive one.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ FILTERS_PER_WIDTH = 4
 DIMENSIONS = 8
 PREFIX_BYTES = (4, 6)
 
+# Pooling keeps so many of a filter's highest responses (Kalchbrenner et al., 2014). With the highest alone, a stray
+# word that resembles an insult weighs as much as several insults.
+MAXIMA = 3
+
 # At most this many buckets are stored, which bounds the model at about 5 MB.
 MAX_BUCKETS = 1 << 17
 
@@ -32,6 +37,7 @@ _PRIOR, _LEAK, _PREFIX_TRUST = 1e-4, 0.03, 0.2
 
 _WORDS_AT_ONCE = 1 << 14
 _REACH = max(WIDTHS) - 1
+_BLANKS = max(_REACH, MAXIMA)
 
 # For each filter, which places of the widest window it reads.
 _READS = np.arange(max(WIDTHS)) < np.repeat(WIDTHS, FILTERS_PER_WIDTH)[:, None]
@@ -53,6 +59,17 @@ def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return buckets, np.searchsorted(starts, text_bounds)
 
 
+def max_pool(responses: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest responses and their places, both shaped (texts, filters, ``MAXIMA``). Overwrites ``responses``."""
+    filters, peaks, places = np.arange(len(responses)), [], []
+    for _ in range(MAXIMA):
+        winners = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in pairwise(bounds)])
+        peaks.append(responses[filters, winners])
+        places.append(winners)
+        responses[filters, winners] = -np.inf
+    return np.stack(peaks, axis=-1), np.stack(places, axis=-1)
+
+
 @dataclass(frozen=True)
 class TextCnn:
     """The stored buckets, their embeddings with a last row of zeros for all others, and the layers above them."""
@@ -63,7 +80,7 @@ class TextCnn:
 
     def encode(self, buckets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedding rows of hashed words. Blanks follow each text, so that no window reaches into the next."""
-        padded = bounds + _REACH * np.arange(len(bounds))
+        padded = bounds + _BLANKS * np.arange(len(bounds))
         rows = np.full((len(buckets), padded[-1]), -1, np.int32)
         rows[:, ranges(padded[:-1], np.diff(bounds))] = self.buckets.get_indexer(buckets.ravel()).reshape(buckets.shape)
         return rows, padded
@@ -80,21 +97,22 @@ class TextCnn:
             for place in range(_REACH + 1):
                 part = self.layers["filters"][:, place] @ vectors[place : place + _WORDS_AT_ONCE].T
                 responses[:, first : first + part.shape[1]] += part
-        responses[:, bounds[1:, None] - np.arange(1, _REACH + 1)] = 0
+        responses[:, bounds[1:, None] - np.arange(1, _BLANKS + 1)] = 0
         return responses
 
     def classify(self, peaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the probability of label 1, from each text's highest response to every filter."""
-        hidden = np.maximum(peaks + self.layers["filter_bias"], 0)
-        return hidden, sigmoid(hidden.astype(np.float64) @ self.layers["output"] + self.layers["output_bias"])
+        """The hidden layer and the probability of label 1, from each text's highest responses to every filter."""
+        hidden = np.maximum(peaks + self.layers["filter_bias"][:, None], 0)
+        log_odds = np.tensordot(hidden.astype(np.float64), self.layers["output"]) + self.layers["output_bias"]
+        return hidden, sigmoid(log_odds)
 
     def predict(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each of one or more whole texts."""
         scores = []
         for part in slices(texts):
             rows, bounds = self.encode(*hash_words(part))
-            peaks = np.maximum.reduceat(self.convolve(rows, bounds), bounds[:-1], axis=1)
-            scores.append(self.classify(peaks.T)[1])
+            peaks, _ = max_pool(self.convolve(rows, bounds), bounds)
+            scores.append(self.classify(peaks)[1])
         return np.concatenate(scores)
 
 
@@ -102,20 +120,19 @@ def gradients(
     model: TextCnn, rows: np.ndarray, bounds: np.ndarray, labels: np.ndarray
 ) -> tuple[dict[str, np.ndarray], np.ndarray, np.ndarray]:
     """The mean log loss's gradient for the layers; the rows of the words in winning windows; and theirs."""
-    responses = model.convolve(rows, bounds)
-    winners = np.stack([start + responses[:, start:end].argmax(axis=1) for start, end in zip(bounds, bounds[1:])])
-    hidden, predicted = model.classify(responses[np.arange(len(_READS)), winners])
-    window_rows = rows[:, np.minimum(winners[..., None] + np.arange(_REACH + 1), bounds[1:, None, None] - 1)]
+    peaks, winners = max_pool(model.convolve(rows, bounds), bounds)
+    hidden, predicted = model.classify(peaks)
+    window_rows = rows[:, np.minimum(winners[..., None] + np.arange(_REACH + 1), bounds[1:, None, None, None] - 1)]
 
     by_output = (predicted - labels) / len(labels)
-    by_peak = by_output[:, None] * model.layers["output"] * (hidden > 0)
+    by_peak = by_output[:, None, None] * model.layers["output"] * (hidden > 0)
     by_layer = {
-        "filters": np.einsum("tf,tfpd->fpd", by_peak, model.embed(window_rows)) * _READS[..., None],
-        "filter_bias": by_peak.sum(axis=0),
-        "output": by_output @ hidden,
+        "filters": np.einsum("tfm,tfmpd->fpd", by_peak, model.embed(window_rows)) * _READS[..., None],
+        "filter_bias": by_peak.sum(axis=(0, 2)),
+        "output": np.tensordot(by_output, hidden, 1),
         "output_bias": by_output.sum(keepdims=True),
     }
-    return by_layer, window_rows, by_peak[..., None, None] * model.layers["filters"]
+    return by_layer, window_rows, by_peak[..., None, None] * model.layers["filters"][:, None]
 
 
 def _document_counts(hashed: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray) -> pd.DataFrame:
@@ -151,7 +168,7 @@ def _initial_model(counts: pd.DataFrame, random: np.random.Generator) -> TextCnn
     embeddings[:-1, 0] = _marker_probability(counts) * np.where(counts.index % 4 == 0, 1, _PREFIX_TRUST)
     embeddings[-1] = 0
     filters = random.normal(0, 0.1, (*_READS.shape, DIMENSIONS)) * _READS[..., None]
-    output = random.normal(0, 0.1, len(_READS))
+    output = random.normal(0, 0.1, (len(_READS), MAXIMA))
     filters[::FILTERS_PER_WIDTH, 0, 0], output[::FILTERS_PER_WIDTH] = 1, 2
     layers = {"filters": filters, "filter_bias": np.zeros(len(_READS)), "output": output, "output_bias": [-4]}
     layers = {name: np.array(values, np.float32) for name, values in layers.items()}

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import toxicity_scores
-from tallyhouse.llm.text_cnn import gradients, hash_words, train_cnn
+from tallyhouse.llm.text_cnn import MAXIMA, gradients, hash_words, max_pool, train_cnn
 from tallyhouse.llm.toxicity import calibrate_thresholds, drop_toxic, judge_toxicity
 from tallyhouse.llm.training import LabelledTexts
 from tests.llm.support import ODD_TEXTS, documents, held_out_accuracy, labels, prose
@@ -53,6 +53,24 @@ def test_gradients_equal_finite_differences():
     assert slope(model.embeddings, (row, 0)) == pytest.approx(by_row[0], rel=0.01, abs=1e-3)
 
 
+def test_pooling_keeps_the_highest_responses_of_each_text_ties_included():
+    responses = np.random.default_rng(0).integers(-3, 4, (5, 40)).astype(np.float32)
+    bounds = np.array([0, MAXIMA, 20, 40])
+    peaks, places = max_pool(responses.copy(), bounds)
+    assert np.array_equal(peaks, [-np.sort(-text)[:, :MAXIMA] for text in np.split(responses, bounds[1:-1], axis=1)])
+    assert (responses[np.arange(5)[:, None], places] == peaks).all() and np.diff(np.sort(places)).all()
+
+
+def test_a_stray_rough_word_is_told_from_a_tirade():
+    def rough(seed, times):
+        return prose(seed).replace("\n", " blarg\n", times)
+
+    marks = [int(seed % 4 == 0) for seed in range(500)]
+    texts = [rough(seed, (3, 1, 0, 0)[seed % 4]) for seed in range(500)]
+    model = train_cnn(sample(texts[:400], marks[:400]))
+    assert np.mean((model.predict(pa.array(texts[400:])) > 0.5) == marks[400:]) > 0.95
+
+
 def test_one_insult_is_found_anywhere_in_a_very_long_text(model):
     long = prose(1000, 10_000)
     scores = model.predict(pa.array([long, f"{long} ZORBLAT!", f"“Quinch” {long}", prose(1001), rude(1002)]))
