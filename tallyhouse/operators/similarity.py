@@ -1,6 +1,6 @@
 """An exact self-join on edit distance that never compares all the texts of a group with each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import JoinSide, lookup
@@ -42,7 +42,7 @@ def _segment_keys(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataF
 
 
 def _deletion_keys(texts: DataFrame) -> DataFrame:
-    """Each text with a hash of every way to delete up to ``MAX_EDITS`` of its characters, ready to be joined."""
+    """Each text with a hash of every way to delete up to ``MAX_EDITS`` of its characters, partitioned by it."""
     partitions = shuffle_partitions(texts.sparkSession)
     variants = texts.withColumns({"rest": F.col("text"), "at": F.lit(1)})
     for _ in range(MAX_EDITS):
@@ -54,6 +54,21 @@ def _deletion_keys(texts: DataFrame) -> DataFrame:
     return keyed.repartition(partitions, *_BLOCK).distinct()
 
 
+def pairs_by_deletion(texts: DataFrame, block_size: int) -> DataFrame:
+    """The pairs ``text < other`` of a ``group``, once for each deletion variant, or ``key``, that they share.
+
+    The texts of a common variant are cut into blocks of about ``block_size``, which different tasks pair with them all.
+    """
+    counted = _deletion_keys(texts).withColumn("texts", F.count("*").over(Window.partitionBy(*_BLOCK)))
+    shared = checkpoint(counted.where("texts > 1"))
+    blocks, tile = F.ceil(F.col("texts") / block_size).cast("int"), [*_BLOCK, "block"]
+    dealt = shared.withColumn("block", F.pmod(F.hash("text"), blocks))
+    copied = shared.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    partitions = shuffle_partitions(texts.sparkSession)
+    left, right = (side.select(*tile, "text").repartition(partitions, *tile) for side in (dealt, copied))
+    return left.join(right.toDF(*tile, "other").hint("merge"), tile).where("text < other").drop("block")
+
+
 def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
     """Pairs of ``text`` and ``other`` that include all near ones, in one order or both.
 
@@ -67,8 +82,7 @@ def _candidates(texts: DataFrame, crowd: int) -> DataFrame:
         return lookup(probes, index, _BLOCK, spread_by="text").drop("key")
     telling = lookup(index, common, ["key"], spread_by="other", how="left_anti")
     crowded = lookup(probes, common, ["key"], spread_by="text", how="left_semi").drop("key").distinct()
-    deletions = _deletion_keys(crowded).hint("merge")
-    by_deletion = deletions.join(deletions.toDF("group", "other", "key"), _BLOCK).where("text < other")
+    by_deletion = pairs_by_deletion(crowded, max(crowd, 1))
     return lookup(probes, telling, _BLOCK, spread_by="text").unionByName(by_deletion).drop("key")
 
 

@@ -14,7 +14,7 @@ from tallyhouse.operators.duplicates import duplicate_summary, number_copies
 from tallyhouse.operators.joins import JoinSide, lookup
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.ranking import running_totals
-from tallyhouse.operators.similarity import similar_pairs
+from tallyhouse.operators.similarity import pairs_by_deletion, similar_pairs
 from tallyhouse.operators.votes import majority
 from tests.support import rows
 
@@ -147,6 +147,14 @@ def edits(a, b):
     return costs[-1]
 
 
+def test_the_pairs_of_one_common_deletion_variant_are_made_by_many_tasks(spark):
+    names = [("x", f"firm {a}{b}") for a, b in itertools.product("ABCDEFGHIJKLMNO", repeat=2)]
+    pairs = pairs_by_deletion(spark.createDataFrame(names, ["group", "text"]), block_size=4)
+    made = pairs.groupBy("key", F.spark_partition_id()).count()
+    commonest = made.groupBy("key").agg(F.sum("count").alias("pairs"), F.max("count")).orderBy(F.desc("pairs")).first()
+    assert commonest.pairs == len(names) * (len(names) - 1) // 2 and commonest[2] < commonest.pairs / 3
+
+
 @pytest.mark.parametrize("crowd", [0, 4, 1000])
 def test_similar_pairs_equal_all_pairs_within_two_edits(spark, crowd):
     chance = random.Random(5)
