@@ -2,7 +2,8 @@
 
 A source first gives as many complete epochs as fit its target. For the fraction that remains, every document draws
 an exponential key divided by its quality weight, and documents are taken in key order until their sizes add up to
-it. Sums run over ranges of that order, so a dominant source is spread like any other. Only Spark SQL is used.
+it. Sums run over ranges of that order, so a dominant source is spread like any other. Where the next document is too
+long for what is left, those after it close the gap. Only Spark SQL is used.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,6 +18,9 @@ from tallyhouse.sources.scratch import checkpoint, checkpoint_and_measure
 
 MIX_COLUMNS = ("source_size", "target", "copies", "taken")
 
+# So many documents after a source's last fitting one may close the gap to its budget.
+RESERVE = 256
+
 _GROUP, _PLAN = "_mix_source", "_mix_plan"
 
 
@@ -63,19 +67,49 @@ def _draw(quality: Column, seed: int) -> Column:
     return F.struct(key.alias("key"), "doc_id")
 
 
+def _fillers(reserve: Column, gap: Column) -> Column:
+    """The draws that close a gap: each of the reserve that still fits, then the shortest other if most of it does."""
+
+    def take_if_it_fits(state: Column, document: Column) -> Column:
+        left, taken = state["gap"] - document["size"], F.array_append(state["taken"], document)
+        return F.when(left >= 0, F.struct(left.alias("gap"), taken.alias("taken"))).otherwise(state)
+
+    def round_off(state: Column) -> Column:
+        others, draws = F.array_except(reserve, state["taken"]), state["taken"]["draw"]
+        shortest = F.get(others, (F.array_position(others["size"], F.array_min(others["size"])) - 1).cast("int"))
+        return F.when(shortest["size"] / 2 < state["gap"], F.array_append(draws, shortest["draw"])).otherwise(draws)
+
+    start = F.struct(gap.alias("gap"), F.slice(reserve, 1, 0).alias("taken"))
+    return F.aggregate(reserve, start, take_if_it_fits, round_off)
+
+
+def _fractional_epoch(draws: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Add to each source's ``budget`` the ``last_draw`` up to which all documents fit it, and the later ``fillers``."""
+    has_size, reached, budget = F.col("size") > 0, F.col("reached"), F.col("budget")
+    summed = running_totals(draws, ["draw"], [_GROUP], reached=F.col("size"), rank=has_size.cast("long"))
+    fits = (reached <= budget) & (budget > 0)
+    prefixes = lookup(summed, budgets, [_GROUP], "draw").groupBy(*budgets.columns).agg(
+        F.max(F.when(fits, F.col("draw"))).alias("last_draw"),
+        F.count_if(fits & has_size).alias("last_rank"),
+        (budget - F.max(F.when(fits, reached).otherwise(0))).alias("gap"),
+    )
+    edges, is_next = JoinSide(prefixes), (F.col("rank") - F.col("last_rank")).between(1, RESERVE)
+    following = lookup(summed, edges, [_GROUP], "draw").where(has_size & is_next).groupBy(_GROUP, "gap")
+    reserves = following.agg(F.sort_array(F.collect_list(F.struct("draw", "size"))).alias("reserve"))
+    fillers = reserves.select(_GROUP, _fillers(F.col("reserve"), F.col("gap")).alias("fillers"))
+    return lookup(edges.rows, fillers, [_GROUP], None, "left")
+
+
 def _plan(draws: DataFrame, weigh: Callable[[DataFrame], DataFrame], share: float, max_epochs: int) -> DataFrame:
-    """For each source its size, target and complete epochs, and the last draw that the fractional epoch takes."""
+    """For each source its size, target and complete epochs, and the draws that the fractional epoch takes."""
     sizes = checkpoint(draws.groupBy(F.col(_GROUP)["source"].alias("source")).agg(F.sum("size").alias("source_size")))
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     targets = source_targets(weigh(sizes), share, max_epochs).select(
         F.struct("source").alias(_GROUP), "source_size", "target", epochs.alias("epochs")
     )
-    budgets = JoinSide(targets.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size")))
-    summed = running_totals(draws, ["draw"], [_GROUP], reached=F.col("size"))
-    fits = F.col("reached") - F.col("size") / 2 < F.col("budget")
-    last = lookup(summed, budgets, [_GROUP], "draw").where(fits).groupBy(_GROUP).agg(F.max("draw").alias("last_draw"))
-    plan = lookup(budgets.rows, last, [_GROUP], None, "left")
-    return plan.select(_GROUP, F.struct("source_size", "target", "epochs", "last_draw").alias(_PLAN))
+    budgets = targets.withColumn("budget", F.col("target") - F.col("epochs") * F.col("source_size"))
+    plan = F.struct("source_size", "target", "epochs", "last_draw", "fillers")
+    return _fractional_epoch(draws, budgets).select(_GROUP, plan.alias(_PLAN))
 
 
 def mix_sources(
@@ -89,9 +123,10 @@ def mix_sources(
 ) -> DataFrame:
     """Add or replace ``source_size``, ``target``, ``copies`` and ``taken`` (copies times size) on every row.
 
-    ``weigh`` adds a ``weight`` to the table of ``(source, source_size)``. Documents are taken whole; the one at the
-    edge of the budget is taken if more than half of it fits. Null is a source of its own and a null size is 0. A
-    quality that is null, NaN or not positive is drawn last. Rows that repeat an id all count, and are taken together.
+    ``weigh`` adds a ``weight`` to the table of ``(source, source_size)``. Documents are taken whole, and a source
+    misses its target by at most half of the shortest document that is left of its reserve. Null is a source of its own
+    and a null size is 0. A quality that is null, NaN or not positive is drawn last. Rows that repeat an id all count,
+    and are taken together.
     Rows meet only a table of sources, so they are not shuffled unless that is too large to broadcast.
     """
     size, draw = F.coalesce(size.cast("long"), F.lit(0)), _draw(quality.cast("double"), seed)
@@ -99,7 +134,8 @@ def mix_sources(
     draws = checkpoint(grouped.groupBy(_GROUP, draw.alias("draw")).agg(F.sum(size).alias("size")))
     planned = lookup(grouped, _plan(draws, weigh, share, max_epochs), [_GROUP], "doc_id")
     plan = F.col(_PLAN)
-    copies = plan["epochs"] + F.when(draw <= plan["last_draw"], 1).otherwise(0)
+    is_drawn = (draw <= plan["last_draw"]) | F.array_contains(plan["fillers"], draw)
+    copies = plan["epochs"] + F.when(is_drawn, 1).otherwise(0)
     added = (plan["source_size"], plan["target"], copies, copies * size)
     return planned.withColumns(dict(zip(MIX_COLUMNS, added))).drop(_GROUP, _PLAN)
 

@@ -55,6 +55,18 @@ def test_documents_are_drawn_in_proportion_to_quality_under_any_partitioning(spa
     assert one == other and len(one) == 1500 and drawn[0] == 0 and drawn[2] / drawn[1] == pytest.approx(2, rel=0.15)
 
 
+def test_short_documents_close_the_gap_that_a_long_one_leaves(spark):
+    size = "if(id % 5 = 0, 20000, 7 + id % 4) AS size"
+    frame = spark.range(2400).selectExpr("id AS doc_id", "string(id % 12) AS source", size, "1 AS quality")
+    totals = mix(frame, share=0.0005).groupBy("source", "target").sum("taken").collect()
+    assert len(totals) == 12 and all(200 < target < 700 and abs(taken - target) <= 5 for _, target, taken in totals)
+
+
+def test_a_lone_document_is_taken_if_most_of_it_fits(spark):
+    frame = spark.range(3).selectExpr("id AS doc_id", "string(id) AS source", "100 AS size", "1 AS quality")
+    assert rows(mix(frame, share=0.8), "doc_id", "copies") == [(0, 0), (1, 1), (2, 1)]
+
+
 def test_own_weights_repeated_rows_and_clashing_columns(spark):
     records = [
         (1, "a", 10, None), (1, "a", 10, None), (2, "b", 10, float("nan")), (3, "c", 30, -1.0), (None, "b", None, 1.0)
