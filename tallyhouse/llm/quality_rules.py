@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import WORD
+from tallyhouse.llm.arrays import WHITE_SPACE, WORD
 from tallyhouse.llm.training import first_by_hash
 
 MIN_WORDS = 50
@@ -29,22 +29,21 @@ def ngram_tokens(text: Column) -> Column:
     return F.array_remove(F.split(spaced, " "), "")
 
 
-def _ngram_pairs(tokens: Column) -> Column:
-    """Each token with the next; the last one has null after it."""
-    return F.arrays_zip(tokens.alias("token"), F.slice(tokens, 2, F.size(tokens)).alias("next"))
+def _next_tokens(tokens: Column) -> Column:
+    """The token after each one. Zipped with the tokens, it gives the last of them a null."""
+    return F.slice(tokens, 2, F.size(tokens))
 
 
-def _buckets(pair: Column, buckets: int) -> list[Column]:
+def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
     """The buckets of the unigram and of the bigram that begin at a token."""
-    hashes = F.hash(pair["token"]), F.hash(F.lit(2), pair["token"], pair["next"])
-    return [F.pmod(value, F.lit(buckets)) for value in hashes]
+    return [F.pmod(value, F.lit(buckets)) for value in (F.hash(token), F.hash(F.lit(2), token, following))]
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
     """The n-grams in each bucket. A task sends at most ``buckets`` sums, however frequent a word is."""
     tokens = documents.select(ngram_tokens(F.col("text")).alias("tokens"))
-    pairs = tokens.select(F.explode(_ngram_pairs(F.col("tokens"))).alias("pair"))
-    hashed = pairs.select(F.explode(F.array(*_buckets(F.col("pair"), buckets))).alias("bucket"))
+    pairs = tokens.select(F.inline(F.arrays_zip("tokens", _next_tokens(F.col("tokens")))).alias("token", "next"))
+    hashed = pairs.select(F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets))).alias("bucket"))
     return dict(hashed.groupBy("bucket").count().collect())
 
 
@@ -72,18 +71,45 @@ def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:
     # Parsed once when the plan is optimised; a list would become one expression for each bucket.
     table = F.from_json(F.lit(json.dumps([round(ratio, 4) for ratio in log_ratios])), "array<double>")
 
-    def add(total: Column, pair: Column) -> Column:
-        return sum((table[bucket] for bucket in _buckets(pair, len(log_ratios))), total)
+    def ratio_at(token: Column, following: Column) -> Column:
+        unigram, bigram = _buckets(token, following, len(log_ratios))
+        return table[unigram] + table[bigram]
 
-    return F.aggregate(_ngram_pairs(tokens), F.lit(0.0), add) / F.greatest(2 * F.size(tokens), F.lit(1))
+    summed = F.aggregate(F.zip_with(tokens, _next_tokens(tokens), ratio_at), F.lit(0.0), lambda a, b: a + b)
+    return summed / F.greatest(2 * F.size(tokens), F.lit(1))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """All windows of three words with their places, sorted so that equal windows are neighbours."""
-    count = F.greatest(F.size(words) - 2, F.lit(0))
-    parts = (F.slice(words, place, count).alias(f"word{place}") for place in (1, 2, 3))
-    places = F.slice(F.sequence(F.lit(0), count), 1, count)
-    return F.sort_array(F.arrays_zip(F.arrays_zip(*parts).alias("words"), places.alias("place")))
+def _words(text: Column) -> Column:
+    """What lies between ASCII white space. Plain replacing and splitting take a third of the time of a pattern."""
+    for gap in WHITE_SPACE.decode().replace(" ", ""):
+        text = F.replace(text, F.lit(gap), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
+def _window_keys(words: Column) -> Column:
+    """A number for each window of three words, with its hash in the high half and its place in the low one; sorted."""
+
+    def key(word: Column, place: Column) -> Column:
+        return F.shiftleft(F.hash(word, words[place + 1], words[place + 2]).cast("long"), 32).bitwiseOR(place)
+
+    return F.sort_array(F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), key))
+
+
+def _suspect_windows(words: Column, keys: Column) -> Column:
+    """The windows that share their hash with another, with their places, sorted so that equal ones are neighbours.
+
+    Sorting by words is slow, so the hashes first rule out most windows. The words decide, and a collision is harmless.
+    """
+
+    def shares_hash(key: Column, index: Column) -> Column:
+        before, after = (F.shiftright(key.bitwiseXOR(F.get(keys, index + step)), 32) == 0 for step in (-1, 1))
+        return before | after
+
+    def window(key: Column) -> Column:
+        place = key.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.struct(*(words[place + word] for word in range(3))).alias("words"), place.alias("place"))
+
+    return F.sort_array(F.transform(F.filter(keys, shares_hash), window))
 
 
 def _words_in_repeats(windows: Column) -> Column:
@@ -108,7 +134,7 @@ def judge_documents(documents: DataFrame, log_ratios: Sequence[float], threshold
     symbols = F.octet_length(text) - F.octet_length(F.regexp_replace(text, _SYMBOLS, ""))
     split = documents.select(F.struct("*").alias("row"), F.coalesce(text, F.lit("")).alias("text")).select(
         "row",
-        F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
+        _words(text).alias("words"),
         ngram_tokens(text).alias("tokens"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
         symbols.alias("symbols"),
@@ -122,9 +148,10 @@ def judge_documents(documents: DataFrame, log_ratios: Sequence[float], threshold
     }
     measures = [count.cast("long").alias(name) for name, count in counts.items()]
     ratio = _mean_log_ratio(F.col("tokens"), log_ratios).alias("log_ratio")
+    keyed = split.withColumn("keys", _window_keys(words))
     # A generator keeps a later filter on the verdict from being pushed down, where it would split the text anew for
     # every use of its words.
-    measured = split.withColumn("windows", _sorted_windows(words)).select(
+    measured = keyed.withColumn("windows", _suspect_windows(words, F.col("keys"))).select(
         "row", F.inline(F.array(F.struct(*measures, ratio)))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))

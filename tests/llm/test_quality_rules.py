@@ -34,6 +34,14 @@ def test_measures_equal_brute_force_on_odd_rows(spark):
     assert judged.where("kept = base_failed OR words <> 'mine' OR row <> `a.b`").isEmpty()
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    firsts = spark.range(300_000).select(F.md5(F.col("id").cast("string")).alias("word"))
+    alike = firsts.groupBy(F.hash("word", F.lit("b"), F.lit("c"))).agg(F.collect_list("word").alias("words"))
+    one, other = alike.where(F.size("words") == 2).first().words
+    frame = documents(spark, [f"{one} b c {other} b c", f"{one} b c {other} b c {one} b c"])
+    assert rows(judge_documents(frame, [0.0]), "doc_id", "n_repeat_words") == [(0, 0), (1, 6)]
+
+
 def test_tokens_are_words_and_runs_of_punctuation(spark):
     marks = re.escape(punctuation)
     token = re.compile(f"[^\0- {marks}]+|[{marks}]+")
@@ -67,4 +75,5 @@ def test_the_job_keeps_good_documents_without_python_or_a_shuffle(spark, sample_
     assert sum(outcomes) > 0.99 * len(outcomes)
     assert_native(judged)
     assert "Exchange" not in plan_of(judged)
-    assert [plan_of(judged.where("kept")).count(split) for split in ("regexp_extract_all", "array_remove")] == [1, 1]
+    # The text is split once into words and once into tokens; keys and suspect windows are each sorted once.
+    assert [plan_of(judged.where("kept")).count(step) for step in ("array_remove", "sort_array")] == [2, 2]
