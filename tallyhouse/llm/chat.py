@@ -35,16 +35,23 @@ def _turns(conversations: DataFrame) -> DataFrame:
     return turns.withColumns({"place": place, "size": F.length("speaker") + F.length("content") + _TURN_OVERHEAD})
 
 
-def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
-    """Number the stretch of ``part_chars`` in which each turn begins. Only longer conversations need running sums."""
-    sizes = turns.groupBy("conversation").agg(F.sum("size").alias("size"))
-    long = JoinSide(sizes.where(F.col("size") > part_chars).select("conversation"))
-    whole = lookup(turns, long, ["conversation"], "place", "left_anti").withColumn("part", F.lit(0).cast("long"))
-    if not long.measures["row_count"]:
-        return whole
-    long_turns = lookup(turns, long, ["conversation"], "place", "left_semi")
-    summed = running_totals(long_turns, ["place"], ["conversation"], part=F.col("size"))
-    return whole.unionByName(summed.withColumn("part", F.floor((F.col("part") - F.col("size")) / part_chars)))
+def _seen_whole(turns: DataFrame) -> DataFrame:
+    """The turns of short conversations, all in part 0, once for each participant as ``perspective``."""
+    speakers = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(Window.partitionBy("conversation"))
+    whole = turns.withColumns({"part": F.lit(0).cast("long"), "speakers": speakers})
+    return whole.withColumn("perspective", F.explode("speakers"))
+
+
+def _seen_in_parts(turns: DataFrame, part_chars: int) -> DataFrame:
+    """The turns of long conversations, each in the stretch of ``part_chars`` where it begins, once per participant.
+
+    The participants are joined on, because a window over a whole conversation would gather it in one task.
+    """
+    summed = running_totals(turns, ["place"], ["conversation"], part=F.col("size"))
+    parted = summed.withColumn("part", F.floor((F.col("part") - F.col("size")) / part_chars))
+    spoken = turns.where(F.col("speaker") != SYSTEM)
+    participants = spoken.select("conversation", F.col("speaker").alias("perspective")).distinct()
+    return lookup(parted, participants, ["conversation"], "place")
 
 
 def _message() -> Column:
@@ -54,22 +61,9 @@ def _message() -> Column:
     return F.struct(role.alias("role"), F.when(role == "user", speaker).alias("name"), "content")
 
 
-def rotate_perspectives(conversations: DataFrame, part_chars: int = 200_000) -> DataFrame:
-    """``(conv_id, part, perspective, text, loss_spans, messages)`` from ``(conv_id, turn, role, text)``.
-
-    Every role but ``system`` is a participant. ``loss_spans`` are the code point ranges of ``text``, end exclusive,
-    that hold the participant's own words and end markers. A conversation longer than ``part_chars`` continues in
-    further parts, cut between turns and each rendered for those who speak in it, so that no task gathers more.
-
-    A null or blank role is ``unknown``, a null text is empty, and null ids form one conversation. Turns go by number,
-    null last, then by speaker and a digest of the text; repeated rows are repeated turns. A part with only system
-    turns has nobody to learn from and gives no row. Markers inside a text are defused; other columns are ignored.
-    """
-    part = Window.partitionBy("conversation", "part")
-    speakers = F.collect_set(F.nullif("speaker", F.lit(SYSTEM))).over(part)
-    turns = _with_parts(_turns(conversations), part_chars).withColumn("speakers", speakers)
-    seen = turns.withColumn("perspective", F.explode("speakers")).withColumn("message", _message())
-
+def _render(turns: DataFrame) -> DataFrame:
+    """One row for the turns of each conversation, part and perspective."""
+    seen = turns.withColumn("message", _message())
     header = F.concat(F.lit(START), F.concat_ws(" name=", "message.role", "message.name"), F.lit("\n"))
     so_far = Window.partitionBy("conversation", "part", "perspective").orderBy("place")
     rendered = seen.withColumn("rendered", F.concat(header, "content", F.lit(END + "\n"))).withColumn(
@@ -92,3 +86,25 @@ def rotate_perspectives(conversations: DataFrame, part_chars: int = 200_000) ->
         F.transform(own_turns, loss_span).alias("loss_spans"),
         F.col("turns.message").alias("messages"),
     )
+
+
+def rotate_perspectives(conversations: DataFrame, part_chars: int = 200_000) -> DataFrame:
+    """``(conv_id, part, perspective, text, loss_spans, messages)`` from ``(conv_id, turn, role, text)``.
+
+    Every role but ``system`` is a participant. ``loss_spans`` are the code point ranges of ``text``, end exclusive,
+    that hold the participant's own words and end markers. A conversation longer than ``part_chars`` continues in
+    further parts, cut between turns, so that no task gathers more. Every part is rendered for every participant of
+    the conversation, without spans where they are silent: joined in order, their parts are the whole dialogue.
+
+    A null or blank role is ``unknown``, a null text is empty, and null ids form one conversation. Turns go by number,
+    null last, then by speaker and a digest of the text; repeated rows are repeated turns. A conversation with only
+    system turns has no participant and gives no row. Markers inside a text are defused; other columns are ignored.
+    """
+    turns = _turns(conversations)
+    sizes = turns.groupBy("conversation").agg(F.sum("size").alias("size"))
+    long = JoinSide(sizes.where(F.col("size") > part_chars).select("conversation"))
+    whole = _render(_seen_whole(lookup(turns, long, ["conversation"], "place", "left_anti")))
+    if not long.measures["row_count"]:
+        return whole
+    long_turns = lookup(turns, long, ["conversation"], "place", "left_semi")
+    return whole.unionByName(_render(_seen_in_parts(long_turns, part_chars)))

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat import END, rotate_perspectives
@@ -52,6 +53,37 @@ def test_a_huge_conversation_continues_in_bounded_parts(spark, as_if_large):
     assert len(own) > 20 and max(len(row.text) for row in own) < 1_100
 
 
+def test_a_reply_keeps_the_prompt_and_the_long_question_before_it(spark):
+    turns = [(1, 0, "system", "Be kind"), (1, 1, "user", "x" * 250_000), (1, 2, "assistant", "Yes")]
+    found = rotate_perspectives(table(spark, "conversations", turns))
+    own = found.where("perspective = 'assistant'").orderBy("part").collect()
+    assert [[message.role for message in row.messages] for row in own] == [["system", "user"], ["assistant"]]
+    assert list(map(learnt, own)) == [[], [f"Yes{END}"]]
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_the_parts_of_a_perspective_join_to_its_uncut_rendering(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("as_if_large")
+    speakers = ["system"] * 4 + ["ada"] * 5 + ["system"] * 6 + ["bob", None, "ada"] + ["system"] * 6
+    turns = [(conv_id, n, who, f"é\U0001f600 {n} " * 9) for conv_id in (1, None) for n, who in enumerate(speakers)]
+    turns += [turns[5]] * 4 + [(1, None, "cy", "Bye"), (2, 0, "di", "Hi"), (3, 0, "system", "alone " * 100)]
+    frame = table(spark, "conversations", turns)
+
+    def joined(renderings):
+        found = defaultdict(lambda: ("", [], []))
+        for row in renderings:
+            text, spans, messages = found[row.conv_id, row.perspective]
+            shifted = [(len(text) + span.start, len(text) + span.end) for span in row.loss_spans]
+            found[row.conv_id, row.perspective] = text + row.text, spans + shifted, messages + row.messages
+        return found
+
+    cut, uncut = (rotate_perspectives(frame, size).orderBy("part").collect() for size in (200, 1_000_000))
+    assert {row.part for row in uncut} == {0} and cut[-1].part > 10
+    assert joined(cut) == joined(uncut)
+    assert max(len(row.text) for row in cut) < 300
+
+
 def test_the_job_equals_rendering_by_hand_with_one_shuffle(spark, sample_dir):
     conversations = defaultdict(list)
     for turn in sorted(read(sample_dir, "conversations"), key=lambda turn: turn["turn"]):
