@@ -10,7 +10,7 @@ from tallyhouse.llm.mixing import mix_sources, prose_weight, word_count
 from tallyhouse.llm.near_duplicates import near_duplicate_groups
 from tallyhouse.llm.packing import place_pieces
 from tallyhouse.llm.personal_data import KINDS, find_personal_data
-from tallyhouse.llm.quality_rules import fit_log_ratios, judge_documents, trusted_documents
+from tallyhouse.llm.quality_rules import fit_log_ratios_by_id, judge_documents
 from tallyhouse.llm.secret_scan import RULE_KINDS, find_secrets, fit_scanner, labelled_tokens
 from tallyhouse.llm.shingles import MinHash
 from tallyhouse.llm.similar_vectors import similar_vector_groups
@@ -90,5 +90,5 @@ def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's word statistics, and whether it passes them and resembles the documents labelled good."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    trusted = trusted_documents(documents, read_labels(spark, data_dir, "quality").where("label = 1"))
-    return judge_documents(documents, fit_log_ratios(trusted, documents)).drop("text")
+    good = read_labels(spark, data_dir, "quality").where("label = 1")
+    return judge_documents(documents, fit_log_ratios_by_id(good, documents)).drop("text")

@@ -1,18 +1,18 @@
 """Keeping documents that pass plain word rules and resemble trusted text more than they resemble the raw corpus.
 
 Resemblance is the log-likelihood ratio of two multinomials over hashed unigrams and bigrams (Xie et al., 2023),
-divided by the number of n-grams and held against a fixed threshold. Only Spark SQL is used, and no text is shuffled.
+divided by the number of n-grams and held against a fixed threshold. Only Spark SQL is used; judging needs no shuffle.
 """
 
 import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.arrays import WHITE_SPACE, WORD
-from tallyhouse.llm.training import first_by_hash
+from tallyhouse.operators.bloom import sparse_lookup
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -39,17 +39,23 @@ def _buckets(token: Column, following: Column, buckets: int) -> list[Column]:
     return [F.pmod(value, F.lit(buckets)) for value in (F.hash(token), F.hash(F.lit(2), token, following))]
 
 
-def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
-    """The n-grams in each bucket. A task sends at most ``buckets`` sums, however frequent a word is."""
-    tokens = documents.select(ngram_tokens(F.col("text")).alias("tokens"))
-    pairs = tokens.select(F.inline(F.arrays_zip("tokens", _next_tokens(F.col("tokens")))).alias("token", "next"))
-    hashed = pairs.select(F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets))).alias("bucket"))
-    return dict(hashed.groupBy("bucket").count().collect())
+def _bucket_counts(documents: DataFrame, buckets: int, is_trusted: Column) -> list[Row]:
+    """Each ``bucket`` with its n-grams: ``total``, and ``trusted`` for those in the rows so marked.
 
+    A task sends at most ``buckets`` pairs of sums, however frequent a word is.
+    """
+    tokens = documents.select(is_trusted.alias("trusted"), ngram_tokens(F.col("text")).alias("tokens"))
+    pair = F.inline(F.arrays_zip("tokens", _next_tokens(F.col("tokens")))).alias("token", "next")
+    bucket = F.explode(F.array(*_buckets(F.col("token"), F.col("next"), buckets))).alias("bucket")
+    hashed = tokens.select("trusted", pair).select("trusted", bucket)
+    return hashed.groupBy("bucket").agg(F.count_if("trusted").alias("trusted"), F.count("*").alias("total")).collect()
 
-def trusted_documents(documents: DataFrame, trusted_ids: DataFrame, limit: int = 20_000) -> DataFrame:
-    """The documents of at most ``limit`` of the ids, chosen by hash."""
-    return documents.join(F.broadcast(first_by_hash(trusted_ids.select("doc_id"), limit)), "doc_id", "left_semi")
+
+def _log_ratios(target: dict[int, int], raw: dict[int, int], buckets: int, smoothing: float) -> list[float]:
+    if not any(raw.values()):
+        return [0.0] * buckets
+    scale = sum(target.values()) / sum(raw.values())
+    return [math.log((target.get(at, 0) + smoothing) / (scale * raw.get(at, 0) + smoothing)) for at in range(buckets)]
 
 
 def fit_log_ratios(
@@ -60,11 +66,25 @@ def fit_log_ratios(
     The trusted counts gain ``smoothing`` in each bucket, and the corpus is mixed with the uniform distribution in the
     same proportion, so a small trusted set does not punish rare words. If either is empty, all ratios are 0.
     """
-    target, raw = _bucket_counts(trusted, buckets), _bucket_counts(corpus, buckets)
-    if not raw:
-        return [0.0] * buckets
-    scale = sum(target.values()) / sum(raw.values())
-    return [math.log((target.get(at, 0) + smoothing) / (scale * raw.get(at, 0) + smoothing)) for at in range(buckets)]
+    marked = trusted.select("text", F.lit(True).alias("trusted")).union(corpus.select("text", F.lit(False)))
+    counts = _bucket_counts(marked, buckets, F.col("trusted"))
+    raw = {row.bucket: row.total - row.trusted for row in counts}
+    return _log_ratios({row.bucket: row.trusted for row in counts}, raw, buckets, smoothing)
+
+
+def fit_log_ratios_by_id(
+    trusted_ids: DataFrame, corpus: DataFrame, buckets: int = 1 << 14, smoothing: float = 2.0
+) -> list[float]:
+    """:func:`fit_log_ratios` where the trusted texts are all those of ``corpus`` with a ``doc_id`` in ``trusted_ids``.
+
+    Each text is split once for both counts. Repeated, null and unknown ids add nothing. Texts are shuffled only if
+    the ids are too many to broadcast; see :func:`~tallyhouse.operators.bloom.sparse_lookup`.
+    """
+    ids = trusted_ids.select("doc_id").distinct().withColumn("trusted", F.lit(True))
+    marked = sparse_lookup(corpus.select("doc_id", "text"), ids, ["doc_id"], None, "left")
+    counts = _bucket_counts(marked, buckets, F.col("trusted").isNotNull())
+    raw = {row.bucket: row.total for row in counts}
+    return _log_ratios({row.bucket: row.trusted for row in counts}, raw, buckets, smoothing)
 
 
 def _mean_log_ratio(tokens: Column, log_ratios: Sequence[float]) -> Column:

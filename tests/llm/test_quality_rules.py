@@ -6,8 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.jobs import quality_verdicts
-from tallyhouse.llm.quality_rules import fit_log_ratios, judge_documents, ngram_tokens
-from tests.llm.support import ODD_TEXTS, assert_native, clutter, documents, plan_of, prose, read, words
+from tallyhouse.llm.quality_rules import fit_log_ratios, fit_log_ratios_by_id, judge_documents, ngram_tokens
+from tests.llm.support import ODD_TEXTS, assert_native, clutter, documents, plan_of, prose, read, words, write_corpus
 from tests.support import rows
 
 MEASURES = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -65,6 +65,26 @@ def test_the_threshold_itself_passes_and_nothing_trusted_judges_nothing(spark):
     assert set(fit_log_ratios(frame.limit(0), frame, buckets=16)) == {0.0}
 
 
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_trusting_ids_equals_trusting_their_texts(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("as_if_large")
+    corpus = documents(spark, [prose(0), None, prose(2), clutter(3), prose(4)])
+    corpus = corpus.union(corpus.withColumn("doc_id", F.nullif("doc_id", F.lit(2))))
+    ids = spark.createDataFrame([(0,), (0,), (1,), (2,), (99,), (None,)], "doc_id bigint")
+    expected = fit_log_ratios(corpus.where("doc_id <= 2"), corpus, buckets=64)
+    assert fit_log_ratios_by_id(ids, corpus, buckets=64) == expected and any(expected)
+    assert set(fit_log_ratios_by_id(ids.where("doc_id < 0"), corpus, buckets=64)) == {0.0}
+    assert set(fit_log_ratios_by_id(ids, corpus.limit(0), buckets=64)) == {0.0}
+
+
+def test_the_job_counts_every_document_labelled_good(spark, tmp_path):
+    ids = range(25_000)
+    data_dir = write_corpus(tmp_path, documents=[(n, f"word{n}") for n in ids], labels=[(n, 1) for n in ids])
+    # When all documents are trusted, the two distributions are the same.
+    assert rows(quality_verdicts(spark, data_dir).select("log_ratio").distinct()) == [(0.0,)]
+
+
 def test_the_job_keeps_good_documents_without_python_or_a_shuffle(spark, sample_dir):
     judged = quality_verdicts(spark, sample_dir)
     assert rows(judged, *MEASURES) == sorted(
