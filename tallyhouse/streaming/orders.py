@@ -49,8 +49,16 @@ def _measured(lines: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def _feed_subtotals(feed: DataFrame, within: Sequence[str]) -> DataFrame:
-    """The accepted messages that name an order, each once, summed per Arrow batch so that no order is a hot key."""
+def _latest_versions(subtotals: pa.Table) -> pa.Table:
+    latest = subtotals.group_by(list(ORDER_KEY), use_threads=False).aggregate([("version", "max")])
+    return subtotals.join(latest, [*ORDER_KEY, "version"], [*ORDER_KEY, "version_max"], "left semi", use_threads=False)
+
+
+def _feed_subtotals(feed: DataFrame, within: Sequence[str], every_version: bool = True) -> DataFrame:
+    """The accepted messages that name an order, each once, summed per Arrow batch so that no order is a hot key.
+
+    Without ``every_version``, one that is already replaced within its Arrow batch is left out.
+    """
     lines = staging.accepted_lines(feed.where(~any_null(ORDER_KEY)), ["feed_row_id", "changed_at"])
     keys, version = [*ORDER_KEY, *within], F.col("changed_at").cast("string")
     messages = first_deliveries(_measured(lines.withColumn("version", version), "feed_row_id"))
@@ -58,7 +66,8 @@ def _feed_subtotals(feed: DataFrame, within: Sequence[str]) -> DataFrame:
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sums = pa.table(batch).group_by(keys, use_threads=False).aggregate([(name, "sum") for name in _MEASURES])
-            yield from sums.rename_columns(batch.schema.names).to_batches()
+            sums = sums.rename_columns(batch.schema.names)
+            yield from (sums if every_version else _latest_versions(sums)).to_batches()
 
     narrow = messages.select(*keys, *_MEASURES)
     return narrow.mapInArrow(add_up, narrow.schema)
@@ -109,37 +118,23 @@ def _summary(subtotals: DataFrame) -> DataFrame:
 
 
 def _adjustments(subtotals: DataFrame) -> DataFrame:
-    """What each order in a batch adds to the summary and takes back. The state holds its current version's quarters."""
-
-    def adjust(order: tuple, pieces: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        current, quarters = state.get if state.exists else (_EXPORT_VERSION, {})
-        quarters, changes = dict(quarters), {}
-
-        def add(totals: dict, quarter: str, measures: Sequence, sign: int = 1) -> None:
-            totals[quarter] = tuple(old + sign * new for old, new in zip(totals.get(quarter, (0, 0, 0)), measures))
-
-        for _, _, version, quarter, *measures in (row for piece in pieces for row in piece.values.tolist()):
-            if version > current:
-                for replaced in quarters.items():
-                    add(changes, *replaced, sign=-1)
-                current, quarters = version, {}
-            if version == current:
-                add(quarters, quarter, measures)
-            # The summary starts out with the export's lines in it.
-            if sign := (version == current) - (version == _EXPORT_VERSION):
-                add(changes, quarter, measures, sign)
-        state.update((current, quarters))
-        if changes:
-            found = [(order[0], quarter, *measures) for quarter, measures in changes.items()]
-            yield pd.DataFrame(found, columns=[*_GROUP, *_MEASURES], dtype=object)
-
-    return subtotals.groupBy(*ORDER_KEY).applyInPandasWithState(
-        adjust,
-        f"department_name string, quarter_label string, {_MEASURE_TYPES}",
-        f"version string, quarters map<string, struct<{_MEASURE_TYPES}>>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
+    """What each order in a batch adds to the summary and takes back, for a query in update mode.
+
+    The state holds an order's subtotals, each with the time of the batch that brought it, so it tells what counted
+    before this batch and what counts now. It is a native aggregation because Python keeps the state of every order
+    that yields no row in memory, and most exported orders never yield one.
+    """
+    batch_time, version = F.current_timestamp(), F.col("version")
+    entry = F.struct("batch_time", "version", "quarter_label", *_MEASURES)
+    orders = subtotals.withColumn("batch_time", batch_time).groupBy(*ORDER_KEY).agg(F.collect_list(entry).alias("seen"))
+    earlier = F.filter("seen", lambda subtotal: subtotal["batch_time"] != batch_time)
+    dated = orders.withColumns({"current": F.array_max("seen.version"), "previous": F.array_max(earlier["version"])})
+    entries = dated.select("department_name", "current", "previous", F.inline("seen"))
+    # The summary starts out with the export's lines in it.
+    counted = F.when(F.col("batch_time") == batch_time, F.lit(_EXPORT_VERSION)).otherwise(F.col("previous"))
+    sign = (version == F.col("current")).cast("int") - (version == counted).cast("int")
+    signed = (F.when(sign > 0, F.col(name)).otherwise(-F.col(name)).alias(name) for name in _MEASURES)
+    return entries.where(sign != 0).select(*_GROUP, *signed)
 
 
 def store_quarterly_spend(store: TableStore, staged: DataFrame) -> None:
@@ -154,9 +149,10 @@ def track_quarterly_spend(feed: DataFrame, store: TableStore, trigger: Trigger =
     """Keep the summary of :func:`store_quarterly_spend` current as the feed adds and replaces orders."""
     (folder,) = store.versions[EXPORT_SUBTOTALS].paths
     exported = Arrivals(store.folder.resolve(folder)).stream(store.spark, store.read(EXPORT_SUBTOTALS).schema)
-    subtotals = _feed_subtotals(feed, ["version", "quarter_label"]).unionByName(exported.where(~any_null(ORDER_KEY)))
+    arriving = _feed_subtotals(feed, ["version", "quarter_label"], every_version=False)
+    subtotals = arriving.unionByName(exported.where(~any_null(ORDER_KEY)))
 
     def update(batch: DataFrame, batch_id: int) -> list[TableVersion]:
         return [store.write(QUARTERLY_SPEND, _summary(store.read(QUARTERLY_SPEND).unionByName(batch)))]
 
-    return start(_adjustments(subtotals), store, QUARTERLY_SPEND, update, trigger)
+    return start(_adjustments(subtotals), store, QUARTERLY_SPEND, update, trigger, "update")

@@ -12,6 +12,7 @@ from tallyhouse.sources.inputs import EXPORT_FILES, LINE_FEED, RAW, SCHEMAS, inp
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming import ingest, jobs, sinks
 from tallyhouse.streaming.backfill import Arrivals
+from tallyhouse.streaming.orders import QUARTERLY_SPEND, store_quarterly_spend, track_quarterly_spend
 from tallyhouse.streaming.sinks import KeyedTable
 from tests.awkward import awkward_tables
 from tests.support import (
@@ -25,6 +26,7 @@ from tests.support import (
     rows,
     rows_moved,
     run_ahead,
+    staged_frame,
     write_inputs,
 )
 
@@ -112,6 +114,24 @@ def test_a_batch_reads_no_more_when_history_is_ten_times_as_long(spark, tmp_path
     assert short == long and 0 < long["read"] < 10
 
 
+def test_quarterly_spend_follows_every_batch_without_keeping_orders_in_python(spark, tmp_path):
+    store, spring = TableStore(spark), {"creation_date": "5/5/2014"}
+    store_quarterly_spend(store, staged_frame(spark, line(1), line(2, **spring), line(100, purchase_order_number="B")))
+    steps = [
+        ([message(1, 2, price=4), message(2, 3, price=8)], [("2014-Q3", 108, 2)]),
+        ([message(3, 1, price=16), message(2, 3, price=8)], [("2014-Q3", 108, 2)]),
+        ([message(4, 3, price=32, **spring)], [("2014-Q2", 32, 1), ("2014-Q3", 108, 2)]),
+        ([message(5, 4, total_price=None, **spring)], [("2014-Q2", None, 1), ("2014-Q3", 100, 1)]),
+    ]
+    for messages, expected in steps:
+        deliver(tmp_path, LINE_FEED, messages)
+        feed = Arrivals(input_path(str(tmp_path), LINE_FEED)).stream(spark, SCHEMAS[LINE_FEED])
+        query = track_quarterly_spend(feed, store)
+        query.awaitTermination()
+        assert rows(store.read(QUARTERLY_SPEND), "quarter_label", "total_spend", "line_count") == expected
+        assert {state.operatorName for state in query.lastProgress.stateOperators} == {"dedupe", "stateStoreSave"}
+
+
 def test_csv_files_dropped_into_a_folder_are_ingested_once(spark, tmp_path):
     store = TableStore(spark)
     for name, lines in {"monday.csv": [line(), line("?")], "tuesday.csv": [line(5)]}.items():
