@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.amounts import parse_number
-from tallyhouse.functions.text import without
+from tallyhouse.functions.text import null_if_empty, without
 
 _DOMESTIC_POSTCODE = r"^\d{5}(?:-\d{4})?\z"
 
@@ -21,7 +21,7 @@ def is_foreign_zip(postcode: Column) -> Column:
 
 def location_zip(location: Column) -> Column:
     """The postcode of a location, null if it has none."""
-    return F.nullif(F.trim(F.substring_index(location, "\n", 1)), F.lit(""))
+    return null_if_empty(F.trim(F.substring_index(location, "\n", 1)))
 
 
 def location_point(location: Column) -> tuple[Column, Column]:

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import without
+from tallyhouse.functions.text import null_if_empty, without
 
 AMOUNT = "decimal(20,6)"
 SPEND = "decimal(38,6)"
@@ -59,7 +59,7 @@ def money_value(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a plain number; null for any other text."""
-    return number_value(F.regexp_substr(text, F.lit(NUMBER_PATTERN)))
+    return number_value(null_if_empty(F.regexp_extract(text, NUMBER_PATTERN, 0)))
 
 
 def parse_money(text: Column) -> Column:

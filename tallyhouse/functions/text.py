@@ -12,6 +12,9 @@ MOJIBAKE_MARKS = "ÃÂâ"
 SUSPECT_LATIN1_PATTERN = rf"(?s)^(?=.*?[{MOJIBAKE_MARKS}])[\x00-\xFF]*+\z"
 MAX_REPAIR_PASSES = 5
 
+# Any run of white space but a single space, which needs no replacing.
+_IRREGULAR_SPACE = r"\s(?:\s++|(?<! ))"
+
 DISPLAY_WIDTH = 60
 _DISPLAY_ESCAPES = {"\n": "\\n", "\r": "\\r", "|": "\\|"}
 
@@ -26,6 +29,11 @@ def without(text: Column, characters: str) -> Column:
     return reduce(lambda rest, character: F.replace(rest, F.lit(character)), characters, text)
 
 
+def null_if_empty(text: Column) -> Column:
+    """Empty text as null. For ``nullif``, Spark would copy the whole row once more to evaluate the text only once."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
+
+
 def is_suspect(text: Column) -> Column:
     """Whether the text may be mojibake. Sound accented words can look like it too."""
     return contains_any(text, MOJIBAKE_MARKS)
@@ -44,7 +52,7 @@ def _passes() -> Column:
 
 def is_repairable(text: Column) -> Column:
     """Whether :func:`repair_mojibake` changes the text."""
-    return _decoded_again(text).isNotNull()
+    return F.coalesce(is_suspect(text), F.lit(False)) & _decoded_again(text).isNotNull()
 
 
 def repair_outcome(text: Column) -> Column:
@@ -68,7 +76,7 @@ def repair_mojibake(text: Column) -> Column:
 
 def collapse_whitespace(text: Column) -> Column:
     """Reduce each run of ASCII white space to one space and trim the ends; blank text becomes null."""
-    return F.nullif(F.trim(F.regexp_replace(text, r"\s+", " ")), F.lit(""))
+    return null_if_empty(F.trim(F.regexp_replace(text, _IRREGULAR_SPACE, " ")))
 
 
 def is_padded(text: Column) -> Column:

@@ -58,8 +58,11 @@ def staged_form(lines: DataFrame) -> DataFrame:
 
 
 def traced_fact(tables: Tables) -> DataFrame:
-    """Each fact line of a changed warehouse under its origin and its id there, with what its dimensions call it."""
-    lines = with_origins(tables[FACT], tables[REVISED])
+    """Each fact line of a changed warehouse under its origin and its id there, with what its dimensions call it.
+
+    The two joins by line id come last, so that they share one shuffle.
+    """
+    lines = tables[FACT]
     for table, key, label in (
         (DIM_DEPARTMENT, "department_key", "department_name"),
         (DIM_SUPPLIER, "supplier_code", "supplier_name"),
@@ -67,7 +70,7 @@ def traced_fact(tables: Tables) -> DataFrame:
     ):
         lines = lookup(lines, tables[table].select(key, label), [key], "raw_row_id", "left")
     codes = tables[BRIDGE].groupBy("raw_row_id").agg(F.count("*").alias("code_count"))
-    return lines.join(codes, "raw_row_id", "left").select(
+    return with_origins(lines, tables[REVISED]).join(codes, "raw_row_id", "left").select(
         "origin",
         "row_id",
         "department_name",

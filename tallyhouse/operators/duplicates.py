@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.counts import percent, total
 from tallyhouse.functions.rows import fingerprint
-from tallyhouse.operators.joins import JoinSide, lookup
+from tallyhouse.operators.bloom import sparse_lookup
+from tallyhouse.operators.joins import JoinSide
 from tallyhouse.operators.ranking import number_rows
 from tallyhouse.sources.scratch import checkpoint
 
@@ -27,7 +28,7 @@ def number_contents(
     """:func:`number_copies`, in an ``order`` without ties, for stored rows whose digest is their ``content``."""
     sets = contents.groupBy("content").agg(F.count("*").alias("copies"))
     repeated = JoinSide(sets.where("copies > 1"), largest=F.max("copies"))
-    members = lookup(contents, repeated, ["content"], spread_by=row_id)
+    members = sparse_lookup(contents, repeated, ["content"], spread_by=row_id)
     is_large = F.col("copies") > large_set
     ordered = Window.partitionBy("content").orderBy(*order)
     numbered = members.where(~is_large).withColumn("occurrence", F.row_number().over(ordered).cast("long"))

@@ -14,9 +14,12 @@ def winner(candidate: str) -> Column:
     return F.min(F.when(F.col(candidate).isNotNull(), standing))["candidate"]
 
 
-def majority(rows: DataFrame, key: str, candidate: str) -> DataFrame:
-    """For each non-null key that has a non-null candidate, the commonest one."""
-    tallies = rows.groupBy(key, candidate).agg(F.count("*").alias("votes"))
+def majority(rows: DataFrame, key: str, candidate: str, weight: str | None = None) -> DataFrame:
+    """For each non-null key that has a non-null candidate, the commonest one.
+
+    ``weight`` names a column of row counts if the input is already aggregated.
+    """
+    tallies = rows.groupBy(key, candidate).agg((F.sum(weight) if weight else F.count("*")).alias("votes"))
     return tallies.groupBy(key).agg(winner(candidate).alias(candidate)).dropna()
 
 

@@ -99,17 +99,18 @@ def resolve_suppliers(tallies: DataFrame) -> DataFrame:
     )
 
 
-def dim_supplier(staged: DataFrame) -> DataFrame:
-    """The supplier dimension, with name and address settled in the same scan."""
-    return resolve_suppliers(supplier_tallies(staged))
+def dim_supplier(staged: DataFrame, tallies: DataFrame | None = None) -> DataFrame:
+    """The supplier dimension, with name and address settled in the same scan, or from the lines' ``tallies``."""
+    return resolve_suppliers(supplier_tallies(staged) if tallies is None else tallies)
 
 
-def dim_unspsc(codes: DataFrame, staged: DataFrame) -> DataFrame:
+def dim_unspsc(codes: DataFrame, staged: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """The code dimension. Family and segment titles are voted over the whole family or segment.
 
-    A title that is cut off on all lines of one commodity is thus outvoted by its siblings.
+    A title that is cut off on all lines of one commodity is thus outvoted by its siblings. ``results`` are the lines'
+    :func:`~tallyhouse.plans.transform.title_results`, if they are at hand.
     """
-    results = title_results(staged)
+    results = title_results(staged) if results is None else results
     for level in VOTED_LEVELS:
         code, title = f"{level}_code", f"{level}_title"
         winners = results.where(F.col("ballot") == level).select("key", "winner").toDF(code, title)

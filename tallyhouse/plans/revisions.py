@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.rows import fingerprint
 from tallyhouse.layout import TEXT_COLUMNS
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.membership import KeySets
+from tallyhouse.operators.reshape import stack
 from tallyhouse.plans.staging import is_repaired
 
 REVISED = "staging_revised_lines"
@@ -52,7 +54,11 @@ def later_lines(revised: DataFrame) -> DataFrame:
 
 
 def staged_texts(raw: DataFrame, staged: DataFrame, revised: DataFrame) -> DataFrame:
-    """An entry like those of ``REVISED`` for every staged line, and for no other."""
-    landed = as_revisions(raw, FROM_EXPORT, "raw_row_id").select(*REVISION_COLUMNS)
-    entries = landed.join(revised, "raw_row_id", "left_anti").unionByName(revised)
-    return entries.join(staged, "raw_row_id", "left_semi")
+    """An entry like those of ``REVISED`` for every staged line, and for no other.
+
+    Only those raw rows are digested that are still staged as they landed.
+    """
+    ids, origin = stack([staged.select("raw_row_id"), revised.select("raw_row_id", "origin")]), F.col("origin")
+    sets = KeySets(ids, "raw_row_id", is_staged=origin.isNull(), is_revised=origin.isNotNull())
+    landed = as_revisions(sets.mark(raw).where("is_staged AND NOT is_revised"), FROM_EXPORT, "raw_row_id")
+    return stack(entries.select(*REVISION_COLUMNS) for entries in (landed, sets.mark(revised).where("is_staged")))

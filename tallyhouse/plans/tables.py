@@ -52,6 +52,12 @@ def _not_loaded(tables: "Tables") -> DataFrame:
     raise MissingTableError("no export has been loaded")
 
 
+def _canonical_names(tables: "Tables") -> DataFrame:
+    if tables.is_stored(STAGED):
+        return transform.supplier_canonical(tables.supplier_tallies(), weight="votes")
+    return transform.supplier_canonical(tables[STAGED])
+
+
 def _fact(tables: "Tables") -> DataFrame:
     def departments() -> DataFrame:
         return tables[DIM_DEPARTMENT] if tables.is_stored(DIM_DEPARTMENT) else marts.dim_department(tables.outline())
@@ -81,14 +87,14 @@ SPECS = {
         "The commonest name of each supplier code.",
         ("supplier_code",),
         (STAGED,),
-        lambda tables: transform.supplier_canonical(tables[STAGED]),
+        _canonical_names,
     ),
     CODES: TableSpec(
         "transform",
         "Every commodity code in use, with its hierarchy and voted titles.",
         ("unspsc_code",),
         (STAGED,),
-        lambda tables: transform.unspsc_codes(tables[STAGED]),
+        lambda tables: transform.unspsc_codes(tables[STAGED], tables.title_results()),
     ),
     ENRICHED: TableSpec(
         "transform",
@@ -123,14 +129,14 @@ SPECS = {
         "Suppliers with canonical name, postcode and centroid.",
         ("supplier_code",),
         (STAGED,),
-        lambda tables: marts.dim_supplier(tables[STAGED]),
+        lambda tables: marts.dim_supplier(tables[STAGED], tables.supplier_tallies()),
     ),
     DIM_UNSPSC: TableSpec(
         "marts",
         "Commodity codes with one title per family and per segment.",
         ("unspsc_code",),
         (STAGED, CODES),
-        lambda tables: marts.dim_unspsc(tables[CODES], tables[STAGED]),
+        lambda tables: marts.dim_unspsc(tables[CODES], tables[STAGED], tables.title_results()),
     ),
     FACT: TableSpec(
         "marts",
@@ -206,6 +212,20 @@ class Tables:
 
         return self[STAGED] if self.is_stored(STAGED) else self._once("outline", derive)
 
+    def _counted(self, count: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Votes that several tables need. Stored lines are counted once for all of them."""
+        if not self.is_stored(STAGED):
+            return count(self[STAGED])
+        return self._once(count.__name__, lambda: checkpoint(count(self[STAGED])))
+
+    def supplier_tallies(self) -> DataFrame:
+        """The votes and address per supplier code and name."""
+        return self._counted(marts.supplier_tallies)
+
+    def title_results(self) -> DataFrame:
+        """The outcome of every title vote."""
+        return self._counted(transform.title_results)
+
     def _copies(self) -> DataFrame:
         """The duplicate flags among accepted lines. Until lines are revised, equal rows are accepted together."""
         if self.is_stored(REVISED):

@@ -33,9 +33,12 @@ FLAGS = (
 BOOLEAN_FLAGS = tuple(flag for flag in FLAGS if flag != "dup_occurrence")
 
 
-def supplier_canonical(staged: DataFrame) -> DataFrame:
-    """The commonest name of each supplier code. A code that never has a name gets no row."""
-    return majority(staged, "supplier_code", "supplier_name")
+def supplier_canonical(staged: DataFrame, weight: str | None = None) -> DataFrame:
+    """The commonest name of each supplier code. A code that never has a name gets no row.
+
+    ``weight`` names a column of line counts if the lines are already tallied.
+    """
+    return majority(staged, "supplier_code", "supplier_name", weight)
 
 
 def po_classification(staged: DataFrame) -> DataFrame:
@@ -53,14 +56,15 @@ def title_results(staged: DataFrame) -> DataFrame:
     return count_results(tally_ballots(staged, per_code | per_level))
 
 
-def unspsc_codes(staged: DataFrame) -> DataFrame:
+def unspsc_codes(staged: DataFrame, results: DataFrame | None = None) -> DataFrame:
     """Every code that is a line's main code or on a code list, with its hierarchy and its commonest titles.
 
     ``title_has_majority`` is true where no title was contested, and null for codes that are only listed.
+    ``results`` are the lines' :func:`title_results`, if they are at hand.
     """
     code, listed = F.col("unspsc_code"), listed_codes(F.coalesce("classification_codes_raw", F.lit("")))
     used = staged.select(F.explode(F.array_append(listed, F.col("normalized_unspsc"))).alias("unspsc_code"))
-    results = title_results(staged).where(F.col("ballot").isin(*TITLES))
+    results = (title_results(staged) if results is None else results).where(F.col("ballot").isin(*TITLES))
     titles = results.groupBy(F.col("key").alias("unspsc_code")).agg(
         *(F.max(F.when(F.col("ballot") == title, F.col("winner"))).alias(title) for title in TITLES),
         (F.max("candidates") <= 1).alias("title_has_majority"),

@@ -105,9 +105,10 @@ class Warehouse:
         if STAGED not in self.store or REJECTED not in self.store:
             self.stage(self.store.read(RAW))
         missing = {name for name, spec in SPECS.items() if spec.layer in layers and name not in self.store} - skipped
+        tables = self.tables
         while missing:
             ready = {name for name in missing if missing.isdisjoint(SPECS[name].inputs)}
-            concurrently(self.spark, *(partial(self.rebuild, name, self.tables) for name in sorted(ready)))
+            concurrently(self.spark, *(partial(self.rebuild, name, tables) for name in sorted(ready)))
             missing -= ready
         self.register()
 

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.errors import MissingTableError
-from tallyhouse.operators.bloom import sparse_lookup
+from tallyhouse.operators.membership import KeySets
 from tallyhouse.operators.reshape import stack
 from tallyhouse.sources.files import Folder
 from tallyhouse.sources.scratch import scratch_folder
 
 PARTITION = "part"
 
+# Partitions whose files are smaller than this on average are scanned apart from the others.
+_SLIGHT_FILE_BYTES = 256 * 1024
+
 
 @dataclass(frozen=True)
 class TableVersion:
@@ -90,19 +93,28 @@ class TableStore:
     def _scan(self, schema: StructType, *paths: str) -> DataFrame:
         return self.spark.read.load(list(map(self.folder.resolve, paths)), "parquet", schema)
 
+    def _scan_evenly(self, schema: StructType, paths: list[str]) -> DataFrame:
+        """Spark counts a tiny file as megabytes when it sizes a scan's tasks, which crowds the large ones into few."""
+        usage = {path: self.folder.usage(path) for path in paths if f"/{PARTITION}=" in path}
+        slight = [path for path, (files, size) in usage.items() if size < files * _SLIGHT_FILE_BYTES]
+        if len(slight) in (0, len(paths)):
+            return self._scan(schema, *paths)
+        return stack([self._scan(schema, *(path for path in paths if path not in slight)), self._scan(schema, *slight)])
+
     def read_version(self, version: TableVersion) -> DataFrame:
         """The rows of a version, published or not. Only rows that a patch may have removed are ever shuffled."""
         schema = StructType.fromJson(version.schema)
-        base = self._scan(schema, *version.paths)
+        base = self._scan_evenly(schema, version.paths)
         if not version.patches:
             return base
         layers, removals = [base.withColumn("_added_in", F.lit(0))], []
         for number, patch in enumerate(version.patches, start=1):
             layers.append(self._scan(schema, patch["added"]).withColumn("_added_in", F.lit(number)))
             removals.append(self._scan(schema, patch["removed"]).select(version.key, F.lit(number).alias("number")))
-        removed = stack(removals).groupBy(version.key).agg(F.max("number").alias("_removed_in"))
-        dated = sparse_lookup(stack(layers), removed, [version.key], None, "left")
-        return dated.where("_added_in >= coalesce(_removed_in, 0)").select(*base.columns)
+        later = {f"_removed_after_{layer}": F.col("number") > layer for layer in range(len(removals))}
+        marked = KeySets(stack(removals), version.key, **later).mark(stack(layers[:-1]))
+        kept = marked.where(~F.array(*later)[F.col("_added_in")])
+        return stack(layer.select(*base.columns) for layer in (kept, layers[-1]))
 
     def row_count(self, name: str) -> int:
         """The size of a published table, from the manifest if it is recorded there."""

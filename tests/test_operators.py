@@ -12,6 +12,7 @@ from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.constraints import check_key, orphans
 from tallyhouse.operators.duplicates import duplicate_summary, number_copies
 from tallyhouse.operators.joins import JoinSide, lookup
+from tallyhouse.operators.membership import KeySets
 from tallyhouse.operators.quantiles import Distribution
 from tallyhouse.operators.ranking import running_totals
 from tallyhouse.operators.similarity import pairs_by_deletion, similar_pairs
@@ -171,3 +172,14 @@ def test_similar_pairs_equal_all_pairs_within_two_edits(spark, crowd):
     )
     frame = spark.createDataFrame([*table, (-1, None, "a"), (-2, None, "a"), (-3, "x", None)], ["id", "zone", "name"])
     assert rows(similar_pairs(frame, "id", "name", "zone", crowd)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("kind, max_words", [("long", 100), ("long", 1), ("string", 100)])
+def test_key_sets_are_exact_for_any_keys_whether_they_are_packed_or_not(spark, kind, max_words):
+    keys = [None, -(2**63), -65, -64, -1, 0, 1, 62, 63, 64, 127, 10**15, 2**63 - 1]
+    table = spark.createDataFrame(enumerate(keys), "place int, key long").withColumn("key", F.col("key").cast(kind))
+    listed = table.union(table).where("place <> 6")
+    sets = KeySets(listed, "key", max_words, even=F.expr("place % 2 = 0"), late=F.expr("place > 7"))
+    expected = [(place, place % 2 == 0 and place not in (0, 6), place > 7) for place in range(len(keys))]
+    assert rows(sets.mark(table), "place", "even", "late") == expected

@@ -15,7 +15,7 @@ from tallyhouse.sources.inputs import EXPORT_FILES
 from tallyhouse.sources.store import TableStore
 from tallyhouse.sources.unpacking import unpack_exports
 from tests.awkward import awkward_tables
-from tests.support import HEADER, csv_text, frame, line, rows
+from tests.support import HEADER, csv_text, frame, line, rows, rows_moved
 
 LINES = [line(), line(item_name="", item_description=' say "hi",\r\nthen \\ é\n' * 40), line(item_name="N/A")] * 3
 
@@ -142,6 +142,22 @@ def test_an_upsert_writes_only_its_rows_until_patches_are_folded_in(spark, monke
         assert (set(before.inputFiles()) <= set(after.inputFiles())) == (patches > 0)
 
 
+def test_a_patched_table_is_scanned_once_and_not_shuffled_however_many_keys_are_gone(spark, as_if_large):
+    store = TableStore(spark)
+    store.save("numbers", spark.range(1000))
+    store.publish(changes.upsert(store, "numbers", "id", spark.range(0, 1000, 10), remove=spark.range(0, 1000, 2)))
+    patched = store.read("numbers")
+    with rows_moved(spark) as moved:
+        assert rows(patched) == [(number,) for number in range(1000) if number % 2 or number % 10 == 0]
+    assert (moved["read"], moved["shuffled"]) == (1100, 0)
+
+
+def test_large_and_tiny_partitions_are_read_as_one_table(spark):
+    store, texts = TableStore(spark), spark.range(20_000, numPartitions=1).selectExpr("id", "md5(string(id)) AS text")
+    store.publish(store.write("texts", texts, F.expr("least(id, 3)")))
+    assert rows(store.read("texts")) == rows(texts)
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(spark):
     store = TableStore(spark)
     before = store.save("numbers", spark.range(40, numPartitions=8))
