@@ -13,6 +13,7 @@ from tallyhouse.plans.quality import enforce_keys
 from tallyhouse.plans.revisions import REVISED, with_origins
 from tallyhouse.plans.tables import DIM_DEPARTMENT, DIM_SUPPLIER, RAW, SPECS, STAGED, Tables, staged_table
 from tallyhouse.plans.warehouse import Warehouse
+from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import CORRECTIONS, LINE_FEED, REEXPORT, read_input
 from tallyhouse.sources.store import TableStore
 from tallyhouse.streaming.backfill import Arrivals, backfill
@@ -47,12 +48,18 @@ def warehouse_apply_changes(
 def warehouse_housekeeping(
     spark: SparkSession, data_dir: str, target: str | None = None, source: Arrivals | None = None
 ) -> DataFrame:
-    """Load the export, the re-export over it and the feed, clean up, and compare what is read with what is stored."""
+    """Load the export, the re-export over it and the feed, clean up, and compare what is read with what is stored.
+
+    The feed has tables of its own, so its batches run beside the two builds instead of leaving cores idle after them.
+    """
     warehouse = Warehouse(spark, target)
-    for export in (RAW, REEXPORT):
-        warehouse.load_raw(read_input(spark, data_dir, export))
-        warehouse.build()
-    backfill(data_dir, LINE_FEED, warehouse.store, stage_feed, source)
+
+    def load_and_reload() -> None:
+        for export in (RAW, REEXPORT):
+            warehouse.load_raw(read_input(spark, data_dir, export))
+            warehouse.build()
+
+    concurrently(spark, load_and_reload, lambda: backfill(data_dir, LINE_FEED, warehouse.store, stage_feed, source))
     housekeeping.clean_up(warehouse)
     return housekeeping.storage_report(warehouse.store, [*SPECS, FEED_STAGED, FEED_REJECTED])
 

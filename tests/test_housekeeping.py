@@ -1,8 +1,11 @@
 """Cleaning up changes no table's rows, and deletes nothing but what the run itself has written."""
 
+from threading import Event
+
 import pytest
 from pyspark.errors import PySparkException
 
+from tallyhouse.maintenance import jobs
 from tallyhouse.maintenance.housekeeping import clean_up, storage_report
 from tallyhouse.maintenance.jobs import warehouse_housekeeping
 from tallyhouse.plans.warehouse import Warehouse
@@ -30,6 +33,26 @@ def test_after_a_reload_and_a_feed_only_current_rows_are_stored_and_the_feed_res
     assert stream_staging(spark, data_dir, target).count() == 7
 
 
+def test_the_feed_is_stored_while_the_warehouse_is_built_and_survives_its_reload(spark, tmp_path, monkeypatch):
+    deliver(tmp_path, RAW, numbered([line(1)]))
+    deliver(tmp_path, REEXPORT, numbered([line(5)]))
+    deliver(tmp_path, LINE_FEED, [message(1, 1), message(2, 1, calcard="?")])
+    fed, backfill, build = Event(), jobs.backfill, Warehouse.build
+
+    def feed(*arguments):
+        backfill(*arguments)
+        fed.set()
+
+    def build_once_fed(warehouse):
+        assert fed.wait(120)
+        build(warehouse)
+
+    monkeypatch.setattr(jobs, "backfill", feed)
+    monkeypatch.setattr(Warehouse, "build", build_once_fed)
+    spend = dict(rows(warehouse_housekeeping(spark, str(tmp_path)), "table_name", "total_spend"))
+    assert (spend["feed_staged"], spend["fact_purchase_orders"]) == (10, 5)
+
+
 def test_superseded_and_unfinished_folders_go_even_if_a_first_attempt_stops(spark, tmp_path, monkeypatch):
     warehouse = Warehouse(spark, str(tmp_path))
     store = warehouse.store
